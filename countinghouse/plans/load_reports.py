@@ -86,8 +86,8 @@ def gold_report(wh: Warehouse) -> DataFrame:
     return stack(parts)
 
 
-def object_report(wh: Warehouse) -> DataFrame:
-    """The row count of every table and reporting view."""
+def refresh_report(wh: Warehouse, gate_passed: bool) -> DataFrame:
+    """The row count of every table and reporting view, beside the gate's verdict."""
     objects = [
         *[("bronze", entity, wh.bronze(entity)) for entity in ENTITIES],
         *[("silver", entity, wh.silver(entity)) for entity in ENTITIES],
@@ -97,4 +97,4 @@ def object_report(wh: Warehouse) -> DataFrame:
     return stack(
         labelled(totals(rows, row_count=F.count("*")), layer=layer, object_name=name)
         for layer, name, rows in objects
-    )
+    ).withColumn("gate_passed", F.lit(gate_passed))

@@ -48,9 +48,10 @@ def stored_layer(store: TableStore, layer: str, as_of: date = DEFAULT_AS_OF) ->
     return Warehouse(store.spark, {name: snapshot[name] for name in names}, as_of)
 
 
-def with_load_time(rows: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Stamp rows with the wall-clock time of their load."""
-    return rows.withColumn(LOAD_TIME, F.lit(loaded_at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz"))
+def with_load_time(rows: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+    """Stamp rows with the wall-clock time of their load, by default the present one in UTC."""
+    stamp = (loaded_at or datetime.now(UTC)).replace(tzinfo=None)
+    return rows.withColumn(LOAD_TIME, F.lit(stamp.isoformat()).cast("timestamp_ntz"))
 
 
 def load_bronze(store: TableStore, extracts: str, multiline: Collection[str] = ()) -> None:
@@ -73,8 +74,7 @@ def load_silver(
 ) -> None:
     """Clean the bronze tables of `source` into `silver.<entity>`; rows without an id go to `rejected.<entity>`.
 
-    All rows get the same load time, by default the present one in UTC. Ids are checked as written, before
-    anything is published.
+    All rows get the same load time. Ids are checked as written, before anything is published.
     """
     loaded_at = loaded_at or datetime.now(UTC)
 

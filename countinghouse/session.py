@@ -33,3 +33,8 @@ def in_parallel(spark: SparkSession, job: Callable[[Item], Result], items: Itera
     with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a few unrelated steps `in_parallel`."""
+    return in_parallel(spark, lambda step: step(), steps)

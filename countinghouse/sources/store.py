@@ -13,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.sources.files import Folder
-from countinghouse.sources.scratch import scratch_folder
+from countinghouse.sources.scratch import scratch_folder, small_table
 
 
 class Snapshot(Mapping[str, DataFrame]):
@@ -38,6 +38,10 @@ class Snapshot(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self._tables)
 
+    def or_empty(self, name: str, schema: str) -> DataFrame:
+        """A table, or no rows of the given schema if it has not been written yet."""
+        return self[name] if name in self else small_table(self.spark, [], schema)
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
         return [f"{self._root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
