@@ -11,16 +11,13 @@ MONTH_NAMES = (
 ).split()
 
 _SHORT_NAMES = [name[:3].upper() for name in MONTH_NAMES]
-_DAY = "(0?[1-9]|[12][0-9]|3[01])"
-_MONTH = "(0?[1-9]|1[0-2])"
-_YEAR = "((?!0000)[0-9]{4})"
-_SHORT = "|".join(_SHORT_NAMES)
-_FULL = "|".join(MONTH_NAMES)
+_SHORT, _FULL = "|".join(_SHORT_NAMES), "|".join(MONTH_NAMES)
+_PART, _YEAR = "[0-9]{1,2}", "(?!0000)[0-9]{4}"
 
-_YEAR_FIRST = rf"^{_YEAR}-{_MONTH}-{_DAY}\z"
-_DAY_FIRST = rf"^{_DAY}([/.-]){_MONTH}\2{_YEAR}\z"
-_MONTH_FIRST = rf"^{_MONTH}-{_DAY}-{_YEAR}\z"
-_MONTH_NAMED = rf"(?i)^{_DAY}(?:-(?:{_SHORT})-| (?:{_SHORT}|{_FULL}) ){_YEAR}\z"
+_YEAR_FIRST = rf"^{_YEAR}-{_PART}-{_PART}\z"
+_DAY_FIRST = rf"^{_PART}([/.-])(?:0?[1-9]|1[0-2])\1{_YEAR}\z"
+_MONTH_NAMED = rf"(?i)^{_PART}(?:-(?:{_SHORT})-| (?:{_SHORT}|{_FULL}) ){_YEAR}\z"
+_MONTH_FIRST = rf"^({_PART}-{_PART})-({_YEAR})\z"
 
 
 def parse_date(text: Column | str, extra_formats: Sequence[str] = ()) -> Column:
@@ -33,12 +30,14 @@ def parse_date(text: Column | str, extra_formats: Sequence[str] = ()) -> Column:
     would cost a JVM exception for every miss.
     """
     value = F.trim(text)
-    month_number = F.array_position(F.lit(_SHORT_NAMES), F.upper(F.regexp_extract(value, "[A-Za-z]{3}", 0)))
-    from_name = F.concat_ws("-", F.substring(value, -4, 4), month_number, F.regexp_extract(value, "[0-9]+", 0))
+    day = F.rtrim(F.substring(value, 1, 2), F.lit("/.- "))
+    month = F.trim(F.substr(value, F.lit(3), F.length(value) - 7), F.lit("/.- "))
+    year = F.substring(value, -4, 4)
+    month_number = F.array_position(F.lit(_SHORT_NAMES), F.upper(F.substring(month, 1, 3)))
     iso = (
         F.when(value.rlike(_YEAR_FIRST), value)
-        .when(value.rlike(_DAY_FIRST), F.regexp_replace(value, _DAY_FIRST, "$4-$3-$1"))
-        .when(value.rlike(_MONTH_NAMED), from_name)
+        .when(value.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day))
+        .when(value.rlike(_MONTH_NAMED), F.concat_ws("-", year, month_number, day))
     )
     return F.coalesce(iso.try_cast("date"), *[F.try_to_date(value, pattern) for pattern in extra_formats])
 
@@ -46,7 +45,7 @@ def parse_date(text: Column | str, extra_formats: Sequence[str] = ()) -> Column:
 def parse_month_first(text: Column | str) -> Column:
     """Read 03-09-2024 as 9 March, the way `parse_date` never does; null for any other shape."""
     value = F.trim(text)
-    return F.when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$3-$1-$2")).try_cast("date")
+    return F.when(value.rlike(_MONTH_FIRST), F.regexp_replace(value, _MONTH_FIRST, "$2-$1")).try_cast("date")
 
 
 def date_key(day: Column | str) -> Column:

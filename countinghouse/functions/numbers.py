@@ -32,6 +32,11 @@ def parse_int(text: Column | str) -> Column:
     return _parse(text, _PLAIN_INTEGER, "int")
 
 
+def in_range(number: Column, low: float, high: float | None = None) -> Column:
+    """True from `low` to `high` inclusive; false elsewhere, also for null."""
+    return F.coalesce(number >= low if high is None else number.between(low, high), F.lit(False))
+
+
 def money_sum(amount: Column | str) -> Column:
     """The exact sum of a group's amounts, wide enough for any row count; null without values."""
     amount = F.col(amount) if isinstance(amount, str) else amount

@@ -7,7 +7,7 @@ from countinghouse.functions.text import folded
 from countinghouse.incremental.accounts import latest_updates
 from countinghouse.operators.aggregate import overall, totals
 from countinghouse.operators.constraints import conform
-from countinghouse.operators.joins import MATCH_ID, distinct_ids, flag_known, lookup
+from countinghouse.operators.joins import MATCH_ID, distinct_ids, flag_known, lookup, lookup_id
 from countinghouse.plans import gold
 from countinghouse.plans.loads import with_load_time
 from countinghouse.plans.warehouse import GOLD_LOAD, Warehouse
@@ -26,19 +26,29 @@ def _append_numbered(load: Load, table: str, rows: DataFrame) -> DataFrame:
     return load.append(f"gold.{table}", conform(rows.withColumn(key, F.col(key) + in_use), GOLD[table]))
 
 
-def _describe(wh: Warehouse, posted: DataFrame, accounts: DataFrame, updates: DataFrame) -> DataFrame:
-    arrivals = totals(updates, folded("account_id").alias(MATCH_ID), account_arrived_on=F.min("extract_date"))
-    owners = wh.gold("dim_customer").select("CustomerKey", "customer_id")
-    described = (
-        lookup(accounts, owners, ["CustomerKey"], spread_by="AccountKey")
-        .join(arrivals, F.upper("account_id") == F.col(MATCH_ID))
-        .select("AccountKey", "account_id", "customer_id", "account_arrived_on")
-    )
-    return lookup(posted, described, ["AccountKey"], spread_by="TransactionKey").select(
-        "transaction_id", "account_id", "customer_id", "DateKey", "Amount", "account_arrived_on"
+def _add_new_accounts(load: Load, wh: Warehouse, updates: DataFrame) -> None:
+    """Add the accounts that only the updates know to the silver table and to the dimension."""
+
+    def missing_from(table: DataFrame) -> DataFrame:
+        return latest_updates(updates).join(distinct_ids(table, "account_id"), MATCH_ID, "left_anti")
+
+    members = gold.dim_account(wh.reading({"silver.accounts": missing_from(wh.gold("dim_account"))}))
+    together(
+        load.spark,
+        lambda: load.append("silver.accounts", with_load_time(missing_from(wh.silver("accounts")))),
+        lambda: _append_numbered(load, "dim_account", members),
     )
 
 
+def _describe(posted: DataFrame, accounts: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """Fact rows with the ids that their keys stand for, and the day on which their account was first delivered."""
+    arrivals = totals(updates, folded("account_id").alias(MATCH_ID), account_arrived_on=F.min("extract_date"))
+    rows = lookup(posted, accounts.select("AccountKey", "account_id"), ["AccountKey"], spread_by="TransactionKey")
+    rows = lookup(rows, customers.select("CustomerKey", "customer_id"), ["CustomerKey"], spread_by="TransactionKey")
+    rows = lookup_id(rows, "account_id", arrivals, spread_by="TransactionKey")
+    return rows.select("transaction_id", "account_id", "customer_id", "DateKey", "Amount", "account_arrived_on")
+
+
 def recover_orphan_transactions(store: TableStore, updates: DataFrame) -> DataFrame:
     """Add the new accounts in `updates` to a loaded warehouse, and their waiting transactions to its fact.
 
@@ -54,15 +64,14 @@ def recover_orphan_transactions(store: TableStore, updates: DataFrame) -> DataFr
             waiting = load[WAITING]
         else:
             waiting = wh.silver("transactions").where("transaction_date IS NOT NULL AND NOT is_valid_account")
-
-        arrived = latest_updates(updates).join(wh.ids("accounts"), MATCH_ID, "left_anti")
-        arrived = load.append("silver.accounts", with_load_time(arrived))
-        accounts = _append_numbered(load, "dim_account", gold.dim_account(wh.reading({"silver.accounts": arrived})))
+        _add_new_accounts(load, wh, updates)
+        accounts = load["gold.dim_account"]
 
         def post() -> None:
             rows = wh.with_key(gold.post_transactions(waiting, accounts), "TransactionKey", "transaction_id")
-            recovered = _describe(wh, _append_numbered(load, "fact_transactions", rows), accounts, updates)
-            (load.append if resuming else load.replace)(RECOVERED, recovered)
+            posted = _append_numbered(load, "fact_transactions", rows)
+            record = load.append if resuming else load.replace
+            record(RECOVERED, _describe(posted, accounts, wh.gold("dim_customer"), updates))
 
         def keep_the_rest() -> None:
             ids = distinct_ids(accounts, "account_id")

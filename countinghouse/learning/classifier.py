@@ -4,22 +4,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.aggregate import totals
+from countinghouse.learning.features import indicators, signed_log, standardised
 from countinghouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Rows whose id ends in one of these digits are held out, so a row never changes sides between runs.
 TEST_DIGITS = ("0", "5")
-# Categories are hashed into this many indicators, which bounds the model however many spellings occur.
-CATEGORY_SLOTS = 2**14
 RIDGE_PENALTY = 1e-3
 
 
@@ -38,51 +35,37 @@ def is_held_out(id_column: str) -> Column:
     return F.substring(id_column, -1, 1).isin(*TEST_DIGITS)
 
 
-def signed_log(value: Column | str) -> Column:
-    """sign(x) * ln(1 + |x|): tames amounts that span many orders of magnitude and may be negative."""
-    return F.signum(value) * F.log1p(F.abs(value))
-
-
 def train_and_score(
     examples: DataFrame, label: str, score: str, numbers: Sequence[str], categories: Sequence[str] = ()
 ) -> Scores:
     """Add `score`, the probability that the boolean `label` is true, to examples that have an `is_test` column.
 
-    Only labelled rows that are not test rows shape the model. Each number enters as it is and on a log scale, with
-    the training mean in place of a missing one. If the training rows lack a class, every row gets their share of
-    true labels, or 0.5 if there are none.
+    Only labelled rows that are not test rows shape the model. Each number enters as it is and on a log scale. If
+    the training rows lack a class, every row gets their share of true labels, or 0.5 if there are none.
     """
     examples = materialize(examples)
-    training = ~F.col("is_test") & F.isnotnull(label)
-    testing = F.col("is_test") & F.isnotnull(label)
-    inputs = {f"_{name}": F.col(name).cast("double") for name in numbers}
-    inputs |= {f"_log_{name}": signed_log(name) for name in numbers}
-    seen = totals(
-        examples,
-        share=F.avg(F.when(training, F.col(label).cast("double"))),
-        test_share=F.avg(F.when(testing, F.col(label).cast("double"))),
-        **{name: F.avg(F.when(training, value)) for name, value in inputs.items()},
-    ).first()
-
-    rows = examples.withColumn("_label", F.col(label).cast("double"))
-    if seen.share in (None, 0, 1):
-        rows = rows.withColumn(score, F.lit(0.5 if seen.share is None else seen.share))
+    labelled = examples.where(F.isnotnull(label)).withColumn("label", F.col(label).cast("double"))
+    training, testing = labelled.where("NOT is_test"), labelled.where("is_test")
+    shares = dict(labelled.groupBy("is_test").avg("label").collect())
+    training_share, test_share = shares.get(False), shares.get(True)
+
+    if training_share in (None, 0, 1):
+        probability = F.lit(0.5 if training_share is None else training_share)
     else:
-        rows = rows.withColumns({name: F.coalesce(value, F.lit(seen[name] or 0.0)) for name, value in inputs.items()})
-        rows = _with_features(rows, list(inputs), categories)
-        regression = LogisticRegression(labelCol="_label", regParam=RIDGE_PENALTY, tol=1e-4)
-        rows = regression.fit(rows.where(training)).transform(rows).withColumn(score, vector_to_array("probability")[1])
+        features = standardised(training, [*map(F.col, numbers), *map(signed_log, numbers)])
+        features += [flag for name in categories for flag in indicators(training, name)]
+        probability = _fit(training, features)
 
     test_auc = None
-    if seen.test_share not in (None, 0, 1):
-        test_auc = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol="_label").evaluate(rows.where(testing))
+    if test_share not in (None, 0, 1):
+        test_auc = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(testing.withColumn(score, probability))
     log.info("%s: AUC on the held-out rows is %s", score, test_auc)
-    return Scores(rows.select(*examples.columns, score), test_auc)
+    return Scores(examples.withColumn(score, probability), test_auc)
 
 
-def _with_features(rows: DataFrame, numbers: list[str], categories: Sequence[str]) -> DataFrame:
-    if categories:
-        spellings = {f"_{name}": F.coalesce(F.upper(name), F.lit("")) for name in categories}
-        hasher = FeatureHasher(inputCols=list(spellings), outputCol="_indicators", numFeatures=CATEGORY_SLOTS)
-        rows, numbers = hasher.transform(rows.withColumns(spellings)), [*numbers, "_indicators"]
-    return VectorAssembler(inputCols=numbers, outputCol="features").transform(rows)
+def _fit(training: DataFrame, features: list[Column]) -> Column:
+    """The fitted probability as a plain expression. Newton's method needs only a handful of passes for it."""
+    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
+    model = regression.fit(training.select("label", array_to_vector(F.array(*features)).alias("features")))
+    terms = [weight * feature for weight, feature in zip(model.coefficients.tolist(), features, strict=True)]
+    return 1 / (1 + F.exp(-F.aggregate(F.array(*terms), F.lit(model.intercept), lambda total, term: total + term)))

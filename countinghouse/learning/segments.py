@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.learning.classifier import signed_log
+from countinghouse.learning.features import signed_log, standardised
 from countinghouse.learning.kmeans import fit_centres, nearest_centre
 from countinghouse.marts.customers import customer_summary
-from countinghouse.operators.aggregate import totals
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.sources.scratch import materialize
 
@@ -16,21 +15,11 @@ BEHAVIOUR = ("total_balance", "total_transactions", "corrected_transaction_amoun
 def with_segments(customers: DataFrame, k: int = 5) -> DataFrame:
     """Add a `segment` from 1 to `k` by clustering the standardised logs of the `BEHAVIOUR` columns."""
     customers = materialize(customers)
-    logs = {f"_{name}": signed_log(name) for name in BEHAVIOUR}
-    spreads = {
-        name: F.array(F.avg(value), F.when(F.min(value) < F.max(value), F.stddev_pop(value)))
-        for name, value in logs.items()
-    }
-    seen = totals(customers, customers=F.count("*"), **spreads).first()
-    if not seen.customers:
+    if customers.isEmpty():
         return customers.withColumn("segment", F.lit(1))
-
-    def standardised(name: str):
-        mean, deviation = seen[name]
-        return (logs[name] - mean) / deviation if deviation else F.lit(0.0)
-
-    dimensions = list(logs)
-    points = customers.withColumns({name: standardised(name) for name in dimensions})
+    dimensions = [f"_{name}" for name in BEHAVIOUR]
+    coordinates = standardised(customers, [signed_log(name) for name in BEHAVIOUR])
+    points = customers.withColumns(dict(zip(dimensions, coordinates, strict=True)))
     segment = nearest_centre(dimensions, fit_centres(points, dimensions, k))["cluster"]
     return points.select(*customers.columns, segment.alias("segment"))
 

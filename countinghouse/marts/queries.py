@@ -3,34 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.marts import churn, complaints, customers, estimates, loans, scorecard, transactions
-from countinghouse.marts.views import publish_views
+from countinghouse.marts.views import publish_view
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.sources.store import TableStore
 
 
-def _published(wh: Warehouse, view: str) -> DataFrame:
-    publish_views(wh, view)
-    return wh.spark.table(view)
-
-
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the view of each customer's holdings and activity."""
-    return _published(Warehouse.over_landed(spark, folder, numbered=["CustomerKey"]), "customer_summary")
+    return publish_view(Warehouse.over_landed(spark, folder, numbered=["CustomerKey"]), "customer_summary")
 
 
 def branch_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the view of each branch's accounts, transactions and complaints."""
-    return _published(Warehouse.over_landed(spark, folder, numbered=["BranchKey"]), "branch_performance")
+    return publish_view(Warehouse.over_landed(spark, folder, numbered=["BranchKey"]), "branch_performance")
 
 
 def loan_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the view of each loan type's size, rate and status mix."""
-    return _published(Warehouse.over_landed(spark, folder), "loan_performance")
+    return publish_view(Warehouse.over_landed(spark, folder), "loan_performance")
 
 
 def complaint_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Publish and read the view of complaints per region, branch name and category."""
-    return _published(Warehouse.over_landed(spark, folder), "complaint_analysis")
+    return publish_view(Warehouse.over_landed(spark, folder), "complaint_analysis")
 
 
 def active_customers(spark: SparkSession, folder: str) -> DataFrame:

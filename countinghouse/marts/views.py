@@ -1,5 +1,7 @@
 """Making the warehouse readable with `spark.sql`."""
 
+from pyspark.sql import DataFrame
+
 from countinghouse.marts.complaints import complaint_analysis
 from countinghouse.marts.customers import customer_summary
 from countinghouse.marts.loans import loan_performance
@@ -15,10 +17,17 @@ VIEWS = {
 }
 
 
-def publish_views(wh: Warehouse, *names: str) -> None:
-    """Point the session's reporting views, by default all four, at this warehouse. They store nothing."""
-    for name in names or VIEWS:
-        VIEWS[name](wh).createOrReplaceTempView(name)
+def publish_view(wh: Warehouse, name: str) -> DataFrame:
+    """Point the session's reporting view of that name at this warehouse, and return it. A view stores nothing."""
+    view = VIEWS[name](wh)
+    view.createOrReplaceTempView(name)
+    return view
+
+
+def publish_views(wh: Warehouse) -> None:
+    """Publish all four reporting views over the same load."""
+    for name in VIEWS:
+        publish_view(wh, name)
 
 
 def publish_tables(wh: Warehouse) -> None:

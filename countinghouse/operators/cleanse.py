@@ -21,12 +21,6 @@ def normalize_dates(df: DataFrame, columns: Sequence[str], extra_formats: Sequen
     return apply_rules(df, dict.fromkeys(columns, partial(parse_date, extra_formats=extra_formats)))
 
 
-def flag_range(df: DataFrame, column: str, flag: str, low: float, high: float | None = None) -> DataFrame:
-    """Add `flag`, true where `column` lies from `low` to `high` inclusive and false elsewhere or if null."""
-    within = F.col(column) >= low if high is None else F.col(column).between(low, high)
-    return df.withColumn(flag, F.coalesce(within, F.lit(False)))
-
-
 def mask_invalid(df: DataFrame, column: str, flag: str) -> DataFrame:
     """Set `column` to null where its validity `flag` is false."""
     return df.withColumn(column, F.when(F.col(flag), F.col(column)))

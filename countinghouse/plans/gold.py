@@ -87,8 +87,10 @@ def post_transactions(
 def fact_transactions(wh: Warehouse) -> DataFrame:
     """The dated transactions on known accounts. Each belongs to its account's customer, if that is known."""
     transactions = wh.silver("transactions")
-    posted = post_transactions(transactions, wh.gold("dim_account"), wh.nearest_stored("transactions"))
-    postable = _dated(transactions, "transaction_date").where("is_valid_account")
+    postable = transactions.where("is_valid_account AND transaction_date IS NOT NULL")
+    # A stored flag is a free filter. Computing it would only repeat the join that follows.
+    offered = postable if "silver.transactions" in wh.stored else transactions
+    posted = post_transactions(offered, wh.gold("dim_account"), wh.nearest_stored("transactions"))
     return wh.with_key(posted, "TransactionKey", "transaction_id", same_keys=postable)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from countinghouse.operators.constraints import conform, require_primary_key
 from countinghouse.plans.gold import KEYS_FROM
 from countinghouse.plans.silver import rejected_rows
-from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, Warehouse
+from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, NotLoaded, Warehouse
 from countinghouse.schema import ENTITIES, GOLD, SILVER
 from countinghouse.session import in_parallel
 from countinghouse.sources.extracts import read_extract
@@ -44,7 +44,7 @@ def stored_layer(store: TableStore, layer: str, as_of: date = DEFAULT_AS_OF) ->
     names = [f"{layer}.{entity}" for entity in ENTITIES]
     missing = [name for name in names if name not in snapshot]
     if missing:
-        raise LoadError(f"load the {layer} layer first: {store.location} lacks {', '.join(missing)}")
+        raise NotLoaded(f"load the {layer} layer first: {store.location} lacks {', '.join(missing)}")
     return Warehouse(store.spark, {name: snapshot[name] for name in names}, as_of)
 
 

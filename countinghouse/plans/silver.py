@@ -1,18 +1,19 @@
 """What makes a bronze table a silver one: one typed row per id, with doubtful values flagged and kept."""
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions import text
 from countinghouse.functions.dates import parse_date
-from countinghouse.functions.numbers import parse_int, parse_money, parse_rate
-from countinghouse.operators.cleanse import Rule, apply_rules, flag_range
+from countinghouse.functions.numbers import in_range, parse_int, parse_money, parse_rate
+from countinghouse.operators.cleanse import Rule
 from countinghouse.operators.dedupe import keep_first
 from countinghouse.operators.joins import flag_known
-from countinghouse.schema import Entity
+from countinghouse.schema import ENTITIES, Entity
 
 # The source systems' abbreviations of transaction types.
 TRANSACTION_TYPES = {"WDRL": "Withdrawal", "DEP": "Deposit", "DBT": "Debit", "CR": "Credit", "TRF": "Transfer"}
@@ -52,19 +53,26 @@ RULES: Mapping[str, Mapping[str, Rule]] = {
         "resolution_days": parse_int,
     },
 }
+# The validity flags that need no other table, judged on the raw text. So an outer space makes an email invalid
+# although trimming removes it.
+FLAGS: Mapping[str, Mapping[str, Callable[[], Column]]] = {
+    "customers": {"is_email_valid": lambda: text.is_email("email")},
+    "loans": {"is_interest_rate_valid": lambda: in_range(parse_rate("interest_rate"), *RATE_BOUNDS)},
+    "complaints": {"is_resolution_days_valid": lambda: in_range(parse_int("resolution_days"), low=0)},
+}
+
+
+@lru_cache(maxsize=len(ENTITIES))
+def _typed_columns(context: SparkContext, entity: str) -> dict[str, Column]:
+    """An entity's cleaning expressions. Building them takes hundreds of JVM calls, so it is done once a context."""
+    rules = {**dict.fromkeys(ENTITIES[entity].columns, F.trim), **RULES[entity]}
+    flags = {name: flag() for name, flag in FLAGS.get(entity, {}).items()}
+    return {name: rule(name) for name, rule in rules.items()} | flags
 
 
 def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
-    """Every raw row with its values cleaned, and the validity flags that need no other table."""
-    if "email" in entity.columns:
-        # Judged as delivered: an outer space makes an email invalid although trimming removes it.
-        raw = raw.withColumn("is_email_valid", text.is_email("email"))
-    rows = apply_rules(raw, {**dict.fromkeys(entity.columns, F.trim), **RULES[entity.name]})
-    if "interest_rate" in entity.columns:
-        rows = flag_range(rows, "interest_rate", "is_interest_rate_valid", *RATE_BOUNDS)
-    if "resolution_days" in entity.columns:
-        rows = flag_range(rows, "resolution_days", "is_resolution_days_valid", low=0)
-    return rows
+    """Every raw row with its values cleaned and its own validity flags added."""
+    return raw.withColumns(_typed_columns(raw.sparkSession.sparkContext, entity.name))
 
 
 def first_occurrences(raw: DataFrame, entity: Entity, *within: str) -> DataFrame:

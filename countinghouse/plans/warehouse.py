@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,22 @@ ALL_KEYS = frozenset(next(iter(columns)) for columns in GOLD.values())
 GOLD_LOAD = "gold_load"
 
 
+class NotLoaded(LookupError):
+    """A store does not hold the layer that was asked for."""
+
+
+def _planned_once(method: Callable[["Warehouse", str], DataFrame]) -> Callable[["Warehouse", str], DataFrame]:
+    """Reuse a table's plan within one warehouse instead of building and analysing it again. No data is kept."""
+
+    @wraps(method)
+    def planned(wh: "Warehouse", name: str) -> DataFrame:
+        if (method, name) not in wh._plans:
+            wh._plans[method, name] = method(wh, name)
+        return wh._plans[method, name]
+
+    return planned
+
+
 class Warehouse:
     """The bank's tables, by layer and name.
 
@@ -43,14 +60,14 @@ class Warehouse:
         self.stored = stored
         self.as_of = as_of
         self._numbered = numbered
-        self._plans: dict[str, DataFrame] = {}
+        self._plans: dict[tuple, DataFrame] = {}
 
     @classmethod
     def open(cls, store: TableStore) -> "Warehouse":
         """The warehouse as its last gold load left it, even if a newer refresh is under way or has failed."""
         last = store.snapshot().progress.get(GOLD_LOAD)
         if last is None:
-            raise LookupError(f"no gold layer has been loaded into {store.location}")
+            raise NotLoaded(f"no gold layer has been loaded into {store.location}")
         return cls(store.spark, store.snapshot(last["version"]), date.fromisoformat(last["as_of"]))
 
     @classmethod
@@ -68,14 +85,23 @@ class Warehouse:
         """An extract as delivered, with `row_no`."""
         return self.stored[f"bronze.{entity}"]
 
+    @_planned_once
     def silver(self, entity: str) -> DataFrame:
         """One clean, typed row per id."""
-        return self._table(f"silver.{entity}", lambda: self._clean(entity)).select(*SILVER[entity])
-
+        if f"silver.{entity}" in self.stored:
+            return self.stored[f"silver.{entity}"].selectExpr(*SILVER[entity])
+        rows = silver.first_occurrences(self.bronze(entity), ENTITIES[entity])
+        if entity == "transactions":
+            rows = silver.flag_accounts(rows, self.ids("accounts"), self.bronze(entity))
+        return rows.selectExpr(*SILVER[entity])
+
+    @_planned_once
     def gold(self, table: str) -> DataFrame:
         """A dimension or fact of the star schema."""
-        return self._table(f"gold.{table}", lambda: gold.DEFINITIONS[table](self)).select(*GOLD[table])
+        is_stored = f"gold.{table}" in self.stored
+        return (self.stored[f"gold.{table}"] if is_stored else gold.DEFINITIONS[table](self)).selectExpr(*GOLD[table])
 
+    @_planned_once
     def linked(self, entity: str) -> DataFrame:
         """A silver table with the surrogate key of each of its parents, null where that is unknown."""
         child = ENTITIES[entity]
@@ -98,10 +124,12 @@ class Warehouse:
         """An entity's silver table if that is stored, else its bronze table: rows that cost only a scan."""
         return self.silver(entity) if f"silver.{entity}" in self.stored else self.bronze(entity)
 
+    @_planned_once
     def ids(self, entity: str) -> DataFrame:
         """The `match_id` of each row of a silver table."""
         return distinct_ids(self.nearest_stored(entity), ENTITIES[entity].id_column)
 
+    @_planned_once
     def keys(self, entity: str) -> DataFrame:
         """The `match_id` and the surrogate key of each row of an entity's dimension."""
         dimension, key = DIMENSIONS[entity]
@@ -114,15 +142,3 @@ class Warehouse:
         if key in self._numbered:
             return with_surrogate_key(rows, key, F.upper(id_column), same_keys)
         return rows.withColumn(key, F.upper(id_column))
-
-    def _clean(self, entity: str) -> DataFrame:
-        raw = self.bronze(entity)
-        rows = silver.first_occurrences(raw, ENTITIES[entity])
-        return silver.flag_accounts(rows, self.ids("accounts"), raw) if entity == "transactions" else rows
-
-    def _table(self, name: str, plan: Callable[[], DataFrame]) -> DataFrame:
-        if name in self.stored:
-            return self.stored[name]
-        if name not in self._plans:
-            self._plans[name] = plan()
-        return self._plans[name]

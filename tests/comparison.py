@@ -51,3 +51,8 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str, definitions: S
     if sorting := re.search(r"^ORDER BY (.*)", definitions.select(name), re.MULTILINE):
         for column in [term.split()[0] for term in sorting[1].split(",")]:
             assert tuple(actual[column].to_pylist()) == _close_to(expected[column].to_pylist())
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """A result's rows, or just the named columns of them, as tuples in a fixed order."""
+    return sorted(map(tuple, result.select(*(columns or "*")).collect()), key=repr)

@@ -1,5 +1,6 @@
 """Small banks for tests. All people, contact details and corrupted values here are made up."""
 
+import csv
 import random
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
@@ -174,3 +175,33 @@ def messy_bank(seed: int = 0) -> dict[str, Rows]:
             for line_no in range(1, number % 8 + 2)
         ],
     }
+
+
+def write_extracts(folder: Path, tables: Mapping[str, Rows]) -> str:
+    """Write the six entities as one CSV file each, in `row_no` order where rows have one."""
+    folder.mkdir(exist_ok=True)
+    for name, entity in ENTITIES.items():
+        with open(folder / f"{name}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.DictWriter(file, entity.columns, extrasaction="ignore", lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(sorted(tables.get(f"raw_{name}", []), key=lambda row: row.get("row_no", 0)))
+    return str(folder)
+
+
+def tidy_bank() -> dict[str, list[dict]]:
+    """One customer with two accounts at one branch, three transactions, one loan and two complaints."""
+    owner = {"customer_id": "C1", "branch_id": "B1"}
+    return {
+        "raw_branches": [{"branch_id": "B1", "branch_name": "Quay", "region": "North"}],
+        "raw_customers": [{"customer_id": "C1", "date_of_birth": "1990-06-15", "customer_since": "2020-01-01"}],
+        "raw_accounts": [
+            {"account_id": account, **owner, "account_status": "Active", "current_balance": "5"}
+            for account in ("A1", "A2")
+        ],
+        "raw_transactions": [
+            {"transaction_id": f"T{n}", "account_id": "A1", "transaction_date": f"2025-0{n}-01", "amount": f"{n}0"}
+            for n in (1, 2, 3)
+        ],
+        "raw_loans": [{"loan_id": "L1", **owner, "loan_amount": "100", "loan_start_date": "2024-01-01"}],
+        "raw_complaints": [{"complaint_id": f"P{n}", **owner, "complaint_date": "2025-02-01"} for n in (1, 2)],
+    }
