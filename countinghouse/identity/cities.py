@@ -14,8 +14,8 @@ def repair_city_spellings(customers: DataFrame, dominance: int = 10) -> DataFram
     the city itself. Repairs are not chained.
     """
     cities = totals(customers.where(F.col("city") != ""), "city", customer_count=F.count("*"))
-    close = near_matches(cities, "city", max_edits=1, partners=F.col("customer_count") >= dominance)
-    candidates = close.where(F.col("other.customer_count") >= dominance * F.col("customer_count"))
+    close = near_matches(cities, "city", max_edits=1)
+    candidates = close.where(F.col("other.customer_count") >= dominance * F.col("one.customer_count"))
     most_common = F.min_by("other.city", F.struct(-F.col("other.customer_count"), "other.city"))
-    repairs = totals(candidates, "city", repaired_city=most_common)
+    repairs = totals(candidates, "one.city", repaired_city=most_common)
     return cities.join(repairs, "city", "left").withColumn("repaired_city", F.coalesce("repaired_city", "city"))

@@ -33,8 +33,11 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
         person = F.struct(F.upper("customer_id").alias("order"), "customer_id", "postcode")
         return tiled.select(*BLOCK, F.col("name").alias(f"name_{side}"), tile.alias(f"tile_{side}"), person.alias(side))
 
+    itself = names.select(F.struct("*").alias("one"), F.struct("*").alias("other"), F.lit(0).alias("distance"))
     pairs = (
         near_matches(names, "name", max_edits, within=BLOCK)
+        .unionByName(itself)
+        .select("one.*", "other", "distance")
         .withColumns({"name_a": F.col("name"), "name_b": F.col("other.name")})
         .withColumn("tile_a", every_tile("tiles"))
         .withColumn("tile_b", every_tile("other.tiles"))

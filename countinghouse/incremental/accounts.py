@@ -7,7 +7,7 @@ from countinghouse.functions.text import is_filled
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
 from countinghouse.operators.dedupe import keep_first
-from countinghouse.operators.joins import MATCH_ID
+from countinghouse.operators.joins import MATCH_ID, match_ids, prefilter
 from countinghouse.plans.silver import rejected_rows, typed_rows
 from countinghouse.schema import ACCOUNTS, SILVER
 from countinghouse.session import together
@@ -41,17 +41,18 @@ def store_starting_accounts(load: Load, accounts: DataFrame) -> None:
             "precedence": _precedence(never, F.lit(0)),
             "outcome": F.lit("kept"),
         }
-        CURRENT_ACCOUNTS.merge(load, accounts.withColumns(bookkeeping))
+        CURRENT_ACCOUNTS.merge(load, accounts.withColumns(bookkeeping), match_ids(accounts, "account_id"))
 
 
 def merge_updates(load: Load, updates: DataFrame) -> None:
     """Merge raw updates. Each replaces its account's whole row unless that row is from a later delivery."""
-    from_the_start = CURRENT_ACCOUNTS.rows(load).where(F.col("outcome") != "inserted")
+    ids = match_ids(updates, "account_id")
+    from_the_start = prefilter(CURRENT_ACCOUNTS.rows(load), MATCH_ID, ids).where(F.col("outcome") != "inserted")
     outcomes = from_the_start.select(MATCH_ID, F.lit("updated").alias("outcome"))
     incoming = latest_updates(updates).join(outcomes, MATCH_ID, "left").fillna({"outcome": "inserted"})
     together(
         load.spark,
-        lambda: CURRENT_ACCOUNTS.merge(load, incoming),
+        lambda: CURRENT_ACCOUNTS.merge(load, incoming, ids),
         lambda: set_aside(load, REJECTED, rejected_rows(updates, ACCOUNTS)),
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from countinghouse.incremental.deliveries import catch_up
 from countinghouse.operators.aggregate import stack
 from countinghouse.operators.dedupe import keep_first
+from countinghouse.operators.joins import prefilter
 from countinghouse.plans.silver import first_occurrences
 from countinghouse.schema import ACCOUNTS
 from countinghouse.sources.store import Load, TableStore
@@ -53,7 +54,7 @@ def record_updates(load: Load, accounts: DataFrame, updates: DataFrame) -> None:
         load.replace(HISTORY, versions(load.replace(STATES, stack([delivered, _states(accounts)]))))
         return
     touched = load.append(STATES, delivered).select("account_id").distinct()
-    rebuilt = versions(load[STATES].join(touched, "account_id", "left_semi"))
+    rebuilt = versions(prefilter(load[STATES], "account_id", touched).join(touched, "account_id", "left_semi"))
     load.replace(HISTORY, load[HISTORY].join(touched, "account_id", "left_anti").unionByName(rebuilt))
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import MATCH_ID
+from countinghouse.operators.joins import MATCH_ID, prefilter
 from countinghouse.sources.store import Load, Snapshot
 
 
@@ -46,14 +46,17 @@ class MergedTable:
             return rows
         return rows.join(snapshot[self._retired], [MATCH_ID, self.precedence], "left_anti").select(*rows.columns)
 
-    def merge(self, load: Load, incoming: DataFrame) -> Changes:
-        """Merge rows that have one `match_id` each."""
+    def merge(self, load: Load, incoming: DataFrame, ids: DataFrame) -> Changes:
+        """Merge rows that have one `match_id` each.
+
+        `ids` holds at least those ids and is cheap to compute. Only the stored rows that it names are shuffled.
+        """
         memento = F.struct(self.precedence, *self.remembered)
         is_first = self.name not in load
         if is_first:
             winners = incoming.withColumn("beats", F.when(F.lit(False), memento))
         else:
-            stored = self.rows(load).select(MATCH_ID, memento.alias("beats"))
+            stored = prefilter(self.rows(load), MATCH_ID, ids).select(MATCH_ID, memento.alias("beats"))
             wins = F.isnull("beats") | (F.col(self.precedence) < F.col("beats")[self.precedence])
             winners = incoming.join(stored, MATCH_ID, "left").where(wins)
         added = load.append(self.name, winners)

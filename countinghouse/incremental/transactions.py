@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
-from countinghouse.operators.joins import MATCH_ID
+from countinghouse.operators.joins import MATCH_ID, match_ids
 from countinghouse.plans.silver import first_occurrences, flag_accounts, rejected_rows
 from countinghouse.schema import SILVER, TRANSACTIONS
 from countinghouse.session import together
@@ -22,7 +22,7 @@ def merge_transactions(load: Load, delivery: DataFrame, account_ids: DataFrame)
     )
     together(
         load.spark,
-        lambda: CLEAN_TRANSACTIONS.merge(load, clean),
+        lambda: CLEAN_TRANSACTIONS.merge(load, clean, match_ids(delivery, "transaction_id")),
         lambda: set_aside(load, REJECTED, rejected_rows(delivery, TRANSACTIONS)),
     )
 

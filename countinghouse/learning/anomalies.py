@@ -91,7 +91,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         F.round(F.expm1(F.col("type_mean") + usual_size * F.col("type_spread")), 2).alias("typical_amount"),
         *[F.round(surprise, 3).alias(f"{aspect}_surprise") for aspect, surprise in surprises.items()],
     )
-    ranked = [F.struct(F.col(f"{aspect}_surprise").alias("nats"), F.lit(aspect).alias("aspect")) for aspect in surprises]
+    ranked = [F.struct(F.col(f"{name}_surprise").alias("nats"), F.lit(name).alias("aspect")) for name in surprises]
     return scored.withColumns(
         {
             "anomaly_score": F.round(sum(entry["nats"] for entry in ranked), 3),

@@ -58,7 +58,7 @@ def train_and_score(
 
     test_auc = None
     if test_share not in (None, 0, 1):
-        test_auc = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(testing.withColumn(score, probability))
+        test_auc = BinaryClassificationEvaluator().evaluate(testing.withColumn("rawPrediction", probability))
     log.info("%s: AUC on the held-out rows is %s", score, test_auc)
     return Scores(examples.withColumn(score, probability), test_auc)
 

@@ -25,7 +25,8 @@ def churn_examples(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:
         transaction_count=F.count(days_before),
         churned=F.every(days_before.isNotNull()),
     ).where(F.col("transaction_count") > 0)
-    earlier_complaints = wh.gold("fact_complaints").withColumn("cutoff", cutoff).where(F.col("DateKey") < date_key("cutoff"))
+    complaints = wh.gold("fact_complaints").withColumn("cutoff", cutoff)
+    earlier_complaints = complaints.where(F.col("DateKey") < date_key("cutoff"))
     customers = activity.join(wh.gold("dim_customer"), "CustomerKey")
     return summarize_children(customers, "CustomerKey", (earlier_complaints, {"complaint_count": F.count("*")})).select(
         "customer_id",

@@ -20,7 +20,10 @@ def last_activity(wh: Warehouse, key: str, months: int = CHURN_MONTHS) -> DataFr
     The null key keeps its row, because its transactions count towards the latest date.
     """
     last = totals(wh.in_calendar("fact_transactions"), key, last_transaction_date=F.max("FullDate"))
-    return flag_inactive(last, "last_transaction_date", months)
+    # Always just the key. Written so, a later join cannot push its null filter below the aggregation, and the
+    # latest date and the flags share one pass over the fact.
+    same_key = F.when(F.isnotnull("last_transaction_date"), F.col(key))
+    return flag_inactive(last, "last_transaction_date", months).withColumn(key, same_key)
 
 
 def churn_risk(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:

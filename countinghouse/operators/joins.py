@@ -1,15 +1,18 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import folded, is_filled
+from countinghouse.operators.aggregate import overall
 
 MATCH_ID = "match_id"
 
 # Join keys are counted in this many hash slots, which bounds the table of counts whatever the keys are.
 SLOTS = 8192
 MIN_ROWS_PER_SALT = 1000
+# A Bloom filter of this many 64-bit words passes about 1% of other keys when it holds ten million.
+FILTER_WORDS = 2**21
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -46,16 +49,17 @@ def lookup(
     slot = F.pmod(F.xxhash64(*on), F.lit(SLOTS))
     busy = F.broadcast(_busy_slots((rows if keys_like is None else keys_like).select(slot.alias("_slot"))))
 
-    def salted(df: DataFrame, salt) -> DataFrame:
-        counted = df.withColumn("_slot", slot).join(busy, "_slot", "left")
-        return counted.withColumn("_salt", salt).drop("_slot", "_salts")
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.withColumn("_slot", slot).join(busy, "_slot", "left").withColumn("_salt", salt).drop("_salts")
 
+    # The slot leads because Spark sorts by a key's first bytes, and those of ids tend to be all the same.
+    salted_key = ["_slot", "_salt", *on]
     salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again sends each row to the same place.
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
     # Stating that the copies are unique lets Catalyst drop the whole lookup if no column of it is used.
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).dropDuplicates([*on, "_salt"])
-    return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).dropDuplicates(salted_key)
+    return spread.join(copies, salted_key, how).drop("_slot", "_salt")
 
 
 def _busy_slots(slots: DataFrame) -> DataFrame:
@@ -68,9 +72,30 @@ def _busy_slots(slots: DataFrame) -> DataFrame:
     return slots.groupBy("_slot").count().select("_slot", salts.alias("_salts")).where(F.col("_salts") > 1)
 
 
+def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """All rows of a large `table` whose `key` is in `wanted`, and a few others, found without shuffling it.
+
+    This goes before a join with far fewer rows that are still too many to broadcast. The range of the wanted keys
+    lets Parquet skip whole files, and a Bloom filter of fixed size drops nearly all of the rest during the scan.
+    """
+    if fits_broadcast(table):
+        return table
+    word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(FILTER_WORDS)).alias("_word")
+    three_bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12)))
+    words = wanted.groupBy(word).agg(F.bit_or(three_bits).alias("_bits"))
+    in_range = table.where(F.col(key).between(overall(wanted, F.min(key)), overall(wanted, F.max(key))))
+    probed = in_range.select("*", word).join(F.broadcast(words), "_word")
+    return probed.where(F.col("_bits").bitwiseAND(three_bits) == three_bits).select(*table.columns)
+
+
+def match_ids(df: DataFrame, id_column: str) -> DataFrame:
+    """The id of each row that has one, trimmed and upper-cased, as `match_id`. Null and blank are not ids."""
+    return df.where(is_filled(id_column)).select(folded(id_column).alias(MATCH_ID))
+
+
 def distinct_ids(df: DataFrame, id_column: str) -> DataFrame:
-    """The different ids of a table, trimmed and upper-cased, as `match_id`. Null and blank are not ids."""
-    return df.where(is_filled(id_column)).select(folded(id_column).alias(MATCH_ID)).distinct()
+    """The different `match_ids` of a table."""
+    return match_ids(df, id_column).distinct()
 
 
 def lookup_id(
@@ -83,11 +108,10 @@ def lookup_id(
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """`lookup` a loosely spelled id in a table that has one row per `match_id`."""
-    match_id = folded(id_column)
-    if keys_like is not None:
-        keys_like = keys_like.select(match_id.alias(MATCH_ID))
-    keyed = rows.withColumn(MATCH_ID, match_id)
-    return lookup(keyed, table, [MATCH_ID], spread_by=spread_by, how=how, keys_like=keys_like).drop(MATCH_ID)
+    named = folded(id_column).alias("_named")
+    rows, table = rows.select("*", named), table.withColumnRenamed(MATCH_ID, "_named")
+    keys_like = None if keys_like is None else keys_like.select(named)
+    return lookup(rows, table, ["_named"], spread_by=spread_by, how=how, keys_like=keys_like).drop("_named")
 
 
 def flag_known(

@@ -5,6 +5,7 @@ the signature gives the candidates, and the true distance over the whole texts d
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,69 +19,65 @@ SHORT_TEXT = 64
 SMALL_BLOCK = 64
 
 
-def _deletion_signatures(text: Column, edits: int) -> Column:
-    """All that is left after deleting up to `edits` characters. Close texts have such a remainder in common."""
+def _segments(text: Column, edits: int) -> Column:
+    """Every stretch of the text that could be a whole segment of a close text that is cut into `edits` + 1.
 
-    def shorter(variant: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(variant) + 1), lambda at: F.overlay(variant, F.lit(""), at, 1))
-
-    variants = F.array(text)
-    for _ in range(edits):
-        variants = F.array_distinct(F.flatten(F.transform(variants, shorter)))
-    return F.transform(variants, lambda variant: F.xxhash64(variant))
-
-
-def _segment_signatures(text: Column, edits: int, slack: int) -> Column:
-    """The text cut into `edits` + 1 segments, one of which any close text still holds, at most `edits` away.
-
-    With a `slack` of `edits`, these are all the places where a close text's segments could lie in this one.
+    The edits must leave one of those segments intact, and can move it by at most `edits` places.
     """
-    parts = edits + 1
-    offsets = range(-slack, slack + 1)
-    cuts = ", ".join(f"({part}, {longer}, {shift})" for part in range(parts) for longer in offsets for shift in offsets)
+    parts, offsets = edits + 1, range(-edits, edits + 1)
+    cuts = ", ".join(f"array{cut}" for cut in product(range(parts), offsets, offsets))
 
     def segment(cut: Column) -> Column:
-        part, length, shift = cut["col1"], F.length(text) + cut["col2"], cut["col3"]
-        start, end = (length * part / parts).cast("int"), (length * (part + 1) / parts).cast("int")
-        return F.xxhash64(length, part, F.substr(text, start + shift + 1, end - start))
+        part, other_length, shift = cut[0], F.length(text) + cut[1], cut[2]
+        start, end = F.floor(other_length * part / parts), F.floor(other_length * (part + 1) / parts)
+        return F.substr(text, F.greatest(start + shift + 1, F.lit(1)), end - start)
 
     return F.array_distinct(F.transform(F.expr(f"array({cuts})"), segment))
 
 
-def _signatures(text: Column, edits: int, slack: int) -> Column:
-    none = F.array().cast("array<bigint>")
-    return F.concat(
-        F.when(F.length(text) <= SHORT_TEXT + edits, _deletion_signatures(text, edits)).otherwise(none),
-        F.when(F.length(text) > SHORT_TEXT, _segment_signatures(text, edits, slack)).otherwise(none),
-    )
+def _with_signatures(rows: DataFrame, text: Column, edits: int) -> DataFrame:
+    """One row per `_signature`: a short text less up to `edits` characters, or a segment of a long one.
+
+    Texts around the limit get both kinds. All rows that are not `_crowded` get the same, empty signature.
+    """
+    whole = F.when(F.length(text) <= SHORT_TEXT + edits, F.array(text)).otherwise(F.array())
+    segments = F.when(F.length(text) > SHORT_TEXT, _segments(text, edits)).otherwise(F.array())
+    stems = F.when(F.col("_crowded"), F.concat(whole, segments)).otherwise(F.array(F.lit("")))
+
+    # Characters are deleted from left to right. Deleting the one past the end leaves the text as it is.
+    signature, earliest, at = F.col("_signature"), F.col("_earliest"), F.col("_at")
+    past_the_end = F.length(signature) + 1
+    rows = rows.withColumn("_signature", F.explode(stems))
+    rows = rows.withColumn("_earliest", F.when(signature == text, 1).otherwise(past_the_end))
+    for _ in range(edits):
+        starts_a_run = (at == earliest) | (F.substring(signature, at, 1) != F.substring(signature, at - 1, 1))
+        rows = rows.withColumn("_at", F.explode(F.sequence(earliest, past_the_end))).where(starts_a_run)
+        rows = rows.withColumns({"_signature": F.overlay(signature, F.lit(""), at, 1), "_earliest": at})
+    return rows
 
 
-def near_matches(
-    texts: DataFrame, text: str, max_edits: int, within: Sequence[str] = (), partners: Column | None = None
-) -> DataFrame:
-    """Pair each row with every row, itself included, whose `text` is at most `max_edits` edits away.
+def near_matches(texts: DataFrame, text: str, max_edits: int, within: Sequence[str] = ()) -> DataFrame:
+    """Every ordered pair of different rows whose `text` is at most `max_edits` edits apart.
 
-    `texts` has one row per value of `within` and `text`. Only rows that agree on the `within` columns are paired,
-    and only rows that satisfy `partners` are offered as the second of a pair. The result is the first row's
-    columns, the second row as the struct `other`, and their `distance`.
+    `texts` has one row per value of `within` and `text`, and only rows that agree on `within` are paired. The
+    result holds the two rows as the structs `one` and `other`, and their `distance`.
     """
-    block = list(within)
     rows = texts.withColumn("_crowded", F.lit(True))
-    if block:
-        crowded = totals(texts, *block, _crowded=F.count("*") > SMALL_BLOCK).where("_crowded")
-        rows = lookup(texts, crowded, block, spread_by=text)
-
-    def signature(slack: int) -> Column:
-        own = F.when(F.col("_crowded"), _signatures(F.col(text), max_edits, slack))
-        return F.explode(own.otherwise(F.array(F.lit(0)))).alias("_signature")
-
-    seeking = rows.select(*texts.columns, signature(slack=max_edits))
-    offered = (rows if partners is None else rows.where(partners)).select(
-        *block, F.struct(*texts.columns).alias("other"), signature(slack=0)
+    if within:
+        crowded = totals(texts, *within, _crowded=F.count("*") > SMALL_BLOCK).where("_crowded")
+        rows = lookup(texts, crowded, list(within), spread_by=text)
+    signed = _with_signatures(rows, F.col(text), max_edits).select(
+        F.xxhash64(*within, "_signature"), F.struct(*texts.columns)
     )
-    return (
-        seeking.join(offered, [*block, "_signature"])
-        .select(*texts.columns, "other", F.levenshtein(text, f"other.{text}", max_edits).alias("distance"))
+
+    one, other = F.col("one"), F.col("other")
+    candidates = signed.toDF("bucket", "one").join(signed.toDF("bucket", "other"), "bucket")
+    close = (
+        candidates.where(one[text] < other[text])
+        .where(F.struct(*[one[name] for name in within]) == F.struct(*[other[name] for name in within]))
+        .select(one, other, F.levenshtein(one[text], other[text], max_edits).alias("distance"))
         .where(F.col("distance") >= 0)
         .distinct()
     )
+    both_ways = F.array(F.struct(one, other), F.struct(other.alias("one"), one.alias("other")))
+    return close.select(F.inline(both_ways), "distance")

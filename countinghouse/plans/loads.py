@@ -5,6 +5,7 @@ import time
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,18 +99,17 @@ def load_gold(store: TableStore, source: Warehouse, tables: Collection[str] = GO
     Each table takes its keys from the dimensions stored just before it. The calendar is only filled if it is
     missing or empty. `Warehouse.open` moves on to the load only if it holds the whole star schema.
     """
-    written: dict[str, DataFrame] = {}
-    wh = source.reading(written)
 
-    def write(table: str) -> None:
+    def write(wh: Warehouse, table: str) -> None:
         with _loading(f"gold.{table}"):
             store_rows = load.fill_if_empty if table == "dim_date" else load.replace
             store_rows(f"gold.{table}", conform(wh.gold(table), GOLD[table]))
 
+    written: dict[str, DataFrame] = {}
     with store.load() as load:
         for wave in _dimensions_first(tables):
-            in_parallel(store.spark, write, wave)
-            written.update({f"gold.{table}": load[f"gold.{table}"] for table in wave})
+            in_parallel(store.spark, partial(write, source.reading(written)), wave)
+            written = written | {f"gold.{table}": load[f"gold.{table}"] for table in wave}
         if len(written) == len(GOLD):
             load.progress[GOLD_LOAD] = {"version": load.version, "as_of": source.as_of.isoformat()}
 

@@ -8,9 +8,11 @@ from countinghouse.functions.numbers import money_sum, parse_money, zero_if_null
 from countinghouse.functions.text import folded, is_filled
 from countinghouse.marts.views import VIEWS
 from countinghouse.operators.aggregate import labelled, stack, totals
-from countinghouse.operators.joins import MATCH_ID, flag_known, lookup_id
+from countinghouse.operators.joins import MATCH_ID, flag_known, lookup, prefilter
+from countinghouse.plans.silver import rejected_rows
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.schema import TOTAL
+from countinghouse.schema import TOTAL, TRANSACTIONS
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import TableStore
 
 NOT_LOADED = "rejected.transactions_not_loaded"
@@ -39,41 +41,44 @@ VIEW_MEASURES = {
 UNASSIGNED = {"customer_summary": "no_customer", "branch_performance": "no_branch"}
 
 
-def transaction_outcomes(wh: Warehouse) -> DataFrame:
-    """Every raw transaction row with its `outcome` on the way into the fact.
+def transactions_not_loaded(wh: Warehouse) -> DataFrame:
+    """The raw transaction rows that do not reach the fact, each with the `outcome` that says why.
 
-    That is the first that fits of 'no_id', 'duplicate', 'no_account', 'no_date' and 'loaded'. Identical rows
-    with the same outcome are one row that counts its `copies`.
+    That is the first that fits of 'no_id', 'duplicate', 'no_account' and 'no_date'. Identical rows with the same
+    outcome are one row that counts its `copies`. The few ids that lose a row are found on narrow columns first,
+    and only then are their full rows fetched.
     """
     raw = wh.bronze("transactions")
-    rows = totals(raw, *raw.columns, delivered=F.count("*"))
-    repeated_ids = totals(
-        raw, folded("transaction_id").alias(MATCH_ID), first_row=F.min("row_no"), last_row=F.max("row_no")
-    ).where(F.col("first_row") != F.col("last_row"))
-    rows = lookup_id(rows, "transaction_id", repeated_ids, spread_by="row_no", keys_like=raw)
-    rows = flag_known(rows, "account_id", wh.ids("accounts"), "has_account", spread_by="row_no", keys_like=raw)
-
-    identified = is_filled("transaction_id")
-    first_copy = (
-        F.when(~identified, "no_id")
-        .when(F.col("row_no") != F.col("first_row"), "duplicate")
-        .when(~F.col("has_account"), "no_account")
+    identified = raw.where(is_filled("transaction_id")).withColumn(MATCH_ID, folded("transaction_id"))
+    first = F.min(F.struct("row_no", "account_id", "transaction_date"))
+    ids = totals(identified, MATCH_ID, rows=F.count("*"), first=first).select(MATCH_ID, "rows", "first.*")
+    fate = (
+        F.when(~F.col("has_account"), "no_account")
         .when(parse_date("transaction_date").isNull(), "no_date")
         .otherwise("loaded")
     )
-    other_copies = F.when(identified, "duplicate").otherwise("no_id")
+    troubled = materialize(
+        flag_known(ids, "account_id", wh.ids("accounts"), "has_account", spread_by=MATCH_ID, keys_like=raw)
+        .where((F.col("rows") > 1) | (fate != "loaded"))
+        .select(MATCH_ID, F.col("row_no").alias("first_row_no"), fate.alias("fate"))
+    )
+
+    different = totals(prefilter(identified, MATCH_ID, troubled), *identified.columns, delivered=F.count("*"))
+    rows = lookup(different, troubled, [MATCH_ID], how="inner", spread_by="row_no", keys_like=identified)
+    kept = (F.col("row_no") == F.col("first_row_no")).cast("bigint")
     shares = F.array(
-        F.struct(first_copy.alias("outcome"), F.lit(1).cast("bigint").alias("copies")),
-        F.struct(other_copies.alias("outcome"), (F.col("delivered") - 1).alias("copies")),
+        F.struct(F.col("fate").alias("outcome"), kept.alias("copies")),
+        F.struct(F.lit("duplicate").alias("outcome"), (F.col("delivered") - kept).alias("copies")),
     )
-    return rows.select(*raw.columns, F.inline(shares)).where(F.col("copies") > 0)
+    lost = rows.select(*raw.columns, F.inline(shares)).where("copies > 0 AND outcome <> 'loaded'")
+    without_id = totals(rejected_rows(raw, TRANSACTIONS), *raw.columns, copies=F.count("*"))
+    return stack([lost, labelled(without_id, outcome="no_id")])
 
 
 def reconcile_transactions(wh: Warehouse, store: TableStore) -> DataFrame:
     """Store the raw transactions that do not reach the fact, and total all rows by delivery month and outcome."""
-    outcomes = transaction_outcomes(wh)
     with store.load() as load:
-        not_loaded = load.replace(NOT_LOADED, outcomes.where(F.col("outcome") != "loaded"))
+        not_loaded = load.replace(NOT_LOADED, transactions_not_loaded(wh))
     # What is loaded is what was delivered less what was set aside, which spares finding the duplicates again.
     entries = stack(
         [

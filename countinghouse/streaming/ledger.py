@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.incremental.merge import Changes, MergedTable
-from countinghouse.operators.joins import MATCH_ID, lookup_id
+from countinghouse.operators.joins import MATCH_ID, lookup_id, match_ids
 from countinghouse.plans.silver import first_occurrences
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import TRANSACTIONS, Entity
@@ -39,4 +39,4 @@ def record_batch(load: Load, ledger: MergedTable, batch: DataFrame, accounts: Da
             "transaction_date": F.when(F.col("has_account"), F.col("transaction_date")),
         }
     )
-    return ledger.merge(load, entries.select(MATCH_ID, "row_no", *ledger.remembered))
+    return ledger.merge(load, entries.select(MATCH_ID, "row_no", *ledger.remembered), match_ids(batch, "transaction_id"))

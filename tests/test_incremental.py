@@ -58,7 +58,8 @@ def test_a_stopped_job_resumes_after_its_last_load(spark, store, messy_dir, monk
     monkeypatch.setattr(transactions, "merge_transactions", merge_and_stop_once)
     with pytest.raises(InterruptedError):
         transactions.load_new_transactions(store, wh.bronze("transactions"), wh.ids("accounts"))
-    assert transactions.current_transactions(store.snapshot()).agg(F.max("extract_date")).first()[0] == date(2025, 12, 28)
+    so_far = transactions.current_transactions(store.snapshot())
+    assert max(rows_of(so_far, "extract_date")) == (date(2025, 12, 28),)
 
     for _ in range(2):
         transactions.load_new_transactions(store, wh.bronze("transactions"), wh.ids("accounts"), loads=1)

@@ -13,7 +13,7 @@ from countinghouse.operators.aggregate import side_by_side, summarize_children,
 from countinghouse.operators.components import connected_components
 from countinghouse.operators.constraints import ConstraintViolation, check_constraints, require_primary_key
 from countinghouse.operators.dedupe import keep_first
-from countinghouse.operators.joins import fits_broadcast, lookup
+from countinghouse.operators.joins import fits_broadcast, lookup, prefilter
 from countinghouse.operators.keys import with_ordered_key, with_surrogate_key
 from countinghouse.operators.ranges import join_within_days
 from countinghouse.sources.scratch import small_table
@@ -57,6 +57,14 @@ def test_only_small_tables_pass_the_broadcast_check(spark, shuffling_spark):
     assert not fits_broadcast(shuffling_spark.range(1))
 
 
+def test_prefilter_keeps_every_wanted_row_and_few_others(wide_spark):
+    table = wide_spark.range(300_000).select(F.col("id").cast("string").alias("key"))
+    wanted = table.where(F.col("key").endswith("7"))
+    kept = prefilter(table, "key", wanted)
+    assert wanted.exceptAll(kept).isEmpty()
+    assert kept.count() < 30_100
+
+
 def test_surrogate_keys_are_dense_and_ignore_partitioning(wide_spark):
     ids = wide_spark.range(100_000).select(F.concat(F.lit("T"), "id").alias("id"))
     numbered = [dict(with_surrogate_key(ids.repartition(n), "key", F.col("id")).collect()) for n in (1, 5)]
@@ -71,7 +79,8 @@ def test_ordered_keys_follow_code_points(wide_spark):
 
 
 def test_constraints_count_each_kind_of_violation(spark):
-    rows = small_table(spark, [("a", "😀😀"), (" A", "abc"), ("a", None), (" ", "abc"), (None, "")], "id string, v string")
+    values = [("a", "😀😀"), (" A", "abc"), ("a", None), (" ", "abc"), (None, "")]
+    rows = small_table(spark, values, "id string, v string")
     assert tuple(check_constraints(rows, "id", {"v": 2}).first()) == (5, 2, 2, 2, False)
     with pytest.raises(ConstraintViolation, match="missing in 2 rows and repeated in 2"):
         require_primary_key(rows, "id")
@@ -90,9 +99,8 @@ def test_children_do_not_multiply_each_other(spark):
 
 
 def test_side_by_side_keeps_nulls(spark):
-    assert rows_of(side_by_side(spark.range(3).agg(F.count("*").alias("n")), spark.range(0).agg(F.max("id").alias("m")))) == [
-        (3, None)
-    ]
+    count, nothing = spark.range(3).agg(F.count("*").alias("n")), spark.range(0).agg(F.max("id").alias("m"))
+    assert rows_of(side_by_side(count, nothing)) == [(3, None)]
 
 
 def test_range_join_equals_brute_force(spark):
@@ -127,15 +135,16 @@ def test_near_matches_equal_brute_force(spark, max_edits):
     texts = sorted(crowded | {("small", misspelt(stems[2])) for _ in range(20)})
     assert len(crowded) > similarity.SMALL_BLOCK
 
-    found = similarity.near_matches(small_table(spark, texts, "block string, word string"), "word", max_edits, ["block"])
+    words = small_table(spark, texts, "block string, word string")
+    found = similarity.near_matches(words, "word", max_edits, within=["block"])
 
     expected = [
         (block, a, b, next(edits for edits in range(3) if within_edits(a, b, edits)))
         for block, a in texts
         for other, b in texts
-        if block == other and within_edits(a, b, max_edits)
+        if block == other and a != b and within_edits(a, b, max_edits)
     ]
-    assert sorted(rows_of(found, "block", "word", "other.word", "distance")) == expected
+    assert sorted(rows_of(found, "one.block", "one.word", "other.word", "distance")) == expected
 
 
 @pytest.mark.parametrize("batch_rows", [2, 10_000])

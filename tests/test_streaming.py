@@ -44,7 +44,8 @@ def stream_with_a_restart(inbox: Inbox, start) -> None:
 
 
 def test_feed_landing(spark, store, tmp_path, messy_dir):
-    stream_with_a_restart(Inbox(spark, tmp_path, "feed_lines"), lambda lines: feed_landing.start_feed_landing(lines, store))
+    inbox = Inbox(spark, tmp_path, "feed_lines")
+    stream_with_a_restart(inbox, lambda lines: feed_landing.start_feed_landing(lines, store))
     assert_matches_sql(feed_landing.line_outcomes(store), messy_dir, "parsed_feed_lines")
 
     sent = {(line["file_name"], line["line_no"]): line["line_text"] for line in messy_bank()["feed_lines"]}
