@@ -4,13 +4,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from countinghouse.identity import cities, groups, matching, pairs
+from countinghouse.identity import branches, cities, groups, matching, pairs
 from countinghouse.learning import anomalies, risk, segments
 from countinghouse.marts import churn, complaints, customers, estimates, loans, scorecard, transactions
 from countinghouse.marts.views import VIEWS
 from countinghouse.plans import load_reports
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.quality import audits, counts, reconciliation
+from countinghouse.quality import audits, counts, plausibility, reconciliation
 
 Reports = dict[str, Callable[[Warehouse], DataFrame]]
 
@@ -45,6 +45,7 @@ DASHBOARDS: Reports = {
     "dashboard_transaction_totals": transactions.dashboard_transaction_totals,
     "inactive_accounts": churn.inactive_accounts,
     "monthly_churn_history": churn.monthly_churn_history,
+    "cohort_retention": customers.cohort_retention,
     "complaint_backlog": complaints.complaint_backlog,
     "activity_around_complaints": complaints.activity_around_complaints,
     "approx_monthly_active_customers": estimates.approx_monthly_active_customers,
@@ -68,6 +69,7 @@ AUDITS: Reports = {
     "orphan_references": audits.orphan_references,
     "date_format_audit": audits.date_format_audit,
     "approx_column_profile": audits.column_profile,
+    "implausible_records": plausibility.implausible_records,
     "mart_consistency": reconciliation.mart_consistency,
 }
 IDENTITY: Reports = {
@@ -75,6 +77,7 @@ IDENTITY: Reports = {
     "similar_customer_pairs": lambda wh: pairs.similar_customer_pairs(wh.silver("customers")),
     "customer_identity_groups": lambda wh: groups.identity_groups(wh.silver("customers")),
     "merged_customer_view": groups.merged_customer_view,
+    "merged_branch_view": branches.merged_branch_view,
     "learned_customer_matching": lambda wh: matching.score_customer_matches(wh.silver("customers")),
     "learned_match_weights": lambda wh: matching.match_weights(wh.silver("customers")),
 }

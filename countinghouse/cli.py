@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.catalog import REPORTS
 from countinghouse.incremental import accounts, history, orphans, transactions
-from countinghouse.marts.views import publish_tables, publish_views
+from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views
 from countinghouse.plans import loads
 from countinghouse.plans.refresh import refresh as refresh_warehouse
 from countinghouse.plans.warehouse import NotLoaded, Warehouse
@@ -81,6 +81,11 @@ def load_gold(spark: SparkSession, store: str, as_of: date) -> None:
     loads.load_gold(tables, loads.stored_layer(tables, "silver", as_of))
 
 
+def publish(spark: SparkSession, store: str, prefix: str) -> None:
+    """Expose the loaded warehouse in the Spark catalog, as the schemas bronze, silver and gold."""
+    publish_to_catalog(TableStore(spark, store), prefix)
+
+
 def gate(spark: SparkSession, store: str, landed: str | None) -> None:
     """Apply the ten assertions to the loaded warehouse."""
     _announce(gates.warehouse_gate(_open(spark, store, landed)))
@@ -166,6 +171,7 @@ ARGUMENTS = {
     "--inbox": {"help": "folder in which Parquet files arrive"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "day for ages and tenure (today)"},
     "--multiline": {"nargs": "+", "choices": ENTITIES, "default": [], "help": "extracts with quoted line breaks"},
+    "--prefix": {"default": "", "help": "text to put before each schema's name"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
     "--output": {"help": f"new folder for the whole result as Parquet, instead of printing {SHOWN_ROWS} rows"},
 }
@@ -175,6 +181,7 @@ COMMANDS: dict[Callable[..., None], tuple[str, str]] = {
     load_bronze: ("--store --extracts", "--multiline"),
     load_silver: ("--store", "--landed"),
     load_gold: ("--store", "--as-of"),
+    publish: ("--store", "--prefix"),
     gate: ("--store", "--landed"),
     source_gate: ("--landed", ""),
     report: ("name", "--store --landed --output"),

@@ -9,9 +9,19 @@ from pyspark.sql import functions as F
 EMAIL_SHAPE = "_%@_%._%"
 
 
+def upper(text: Column | str) -> Column:
+    """Unicode's full upper case. Without the collation Spark follows the JVM's locale, where i may give İ."""
+    return F.upper(F.collate(text, "UNICODE")).cast("string")
+
+
+def lower(text: Column | str) -> Column:
+    """Unicode's full lower case, in any locale."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")
+
+
 def folded(text: Column | str) -> Column:
     """Trimmed and upper-cased: the form in which ids are matched and cities are stored."""
-    return F.upper(F.trim(text))
+    return upper(F.trim(text))
 
 
 def is_filled(text: Column | str) -> Column:
@@ -32,12 +42,12 @@ def blank_to_default(text: Column | str, default: str) -> Column:
 def proper_case(text: Column | str) -> Column:
     """Capitalise only the first character of the whole value: 'car LOAN' gives 'Car loan', blank null."""
     value = blank_to_null(text)
-    return F.concat(F.upper(F.substring(value, 1, 1)), F.lower(F.substr(value, F.lit(2))))
+    return F.concat(upper(F.substring(value, 1, 1)), lower(F.substr(value, F.lit(2))))
 
 
 def postcode(text: Column | str) -> Column:
     """Upper-cased, without any spaces."""
-    return F.upper(F.replace(text, F.lit(" ")))
+    return upper(F.replace(text, F.lit(" ")))
 
 
 def decode_label(text: Column | str, codes: Mapping[str, str]) -> Column:
@@ -49,7 +59,7 @@ def decode_label(text: Column | str, codes: Mapping[str, str]) -> Column:
 
 def has_label(text: Column | str, *labels: str) -> Column:
     """True if cleaned text is one of `labels` ignoring case; false otherwise, also for null."""
-    return F.coalesce(F.upper(text).isin([label.upper() for label in labels]), F.lit(False))
+    return F.coalesce(upper(text).isin([label.upper() for label in labels]), F.lit(False))
 
 
 def is_email(text: Column | str) -> Column:

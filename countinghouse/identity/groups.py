@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.marts.customers import customer_summary
 from countinghouse.operators.aggregate import sums_of, totals
 from countinghouse.operators.components import connected_components
@@ -25,7 +26,7 @@ HOLDINGS = (
 
 def comparable_email() -> Column:
     """A silver customer's email in upper case; null if it is invalid."""
-    return F.when(F.col("is_email_valid"), F.upper("email"))
+    return F.when(F.col("is_email_valid"), upper("email"))
 
 
 def comparable_phone() -> Column:
@@ -35,7 +36,7 @@ def comparable_phone() -> Column:
 
 
 def _comparable_home() -> Column:
-    parts = [F.upper("first_name"), F.upper("last_name"), F.col("date_of_birth").cast("string"), F.col("postcode")]
+    parts = [upper("first_name"), upper("last_name"), F.col("date_of_birth").cast("string"), F.col("postcode")]
     return F.when(F.forall(F.array(*parts), lambda part: part != ""), F.to_json(F.array(*parts)))
 
 
@@ -55,7 +56,7 @@ def shared_value_links(customers: DataFrame, max_holders: int = MAX_HOLDERS) ->
 def identity_groups(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Each silver customer with the `master_id` (the first id) and size of all who are linked to them in a chain."""
     linked = connected_components(shared_value_links(customers, max_holders))
-    groups = totals(linked, "leader", master_id=F.min_by("node", F.upper("node")), group_size=F.count("*"))
+    groups = totals(linked, "leader", master_id=F.min_by("node", upper("node")), group_size=F.count("*"))
     members = lookup(linked, groups, ["leader"], spread_by="node").withColumnRenamed("node", "customer_id")
     return customers.join(members, "customer_id", "left").select(
         "customer_id",
@@ -71,7 +72,7 @@ def merged_customer_view(wh: Warehouse) -> DataFrame:
     """
 
     def first_usable(name: str, usable: Column) -> Column:
-        return F.min_by(name, F.when(usable, F.upper("customer_id")))
+        return F.min_by(name, F.when(usable, upper("customer_id")))
 
     customers = wh.silver("customers")
     holdings = customer_summary(wh).select("customer_id", *HOLDINGS)

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.identity.groups import MAX_HOLDERS, comparable_email, comparable_phone
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import lookup
@@ -81,7 +82,7 @@ def _records(customers: DataFrame) -> DataFrame:
     """The comparable values of each silver customer; null where blank, invalid or a placeholder."""
     records = customers.select(
         "customer_id",
-        *[F.nullif(F.upper(name), F.lit("")).alias(name) for name in ("first_name", "last_name", "postcode", "city")],
+        *[F.nullif(upper(name), F.lit("")).alias(name) for name in ("first_name", "last_name", "postcode", "city")],
         "date_of_birth",
         comparable_email().alias("email"),
         comparable_phone().alias("phone"),
@@ -105,7 +106,7 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
         for number, columns in enumerate(BLOCKING_KEYS)
     ]
     keyed = records.select(F.col("customer_id").alias("id_b"), F.explode(F.array(*keys)).alias("key")).dropna()
-    blocks = totals(keyed, "key", id_a=F.min_by("id_b", F.upper("id_b")), size=F.count("*")).where("size > 1")
+    blocks = totals(keyed, "key", id_a=F.min_by("id_b", upper("id_b")), size=F.count("*")).where("size > 1")
     pairs = lookup(keyed, blocks, ["key"], how="inner", spread_by="id_b").where("id_a <> id_b")
     ids = materialize(pairs.select("id_a", "id_b").distinct())
 

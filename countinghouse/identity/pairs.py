@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import lookup
 from countinghouse.operators.similarity import near_matches
@@ -18,7 +19,7 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
 
     The search runs on different names. Customers only come back in to spell out the pairs that it found.
     """
-    name = F.upper(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
+    name = upper(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
     people = customers.where(F.col("city") != "").select(*BLOCK, name, "customer_id", "postcode")
     people = materialize(people.dropna(subset=[*BLOCK, "name"]))
 
@@ -30,7 +31,7 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
 
     def members(side: str) -> DataFrame:
         tile = F.pmod(F.xxhash64("customer_id"), F.coalesce("tiles", F.lit(1)))
-        person = F.struct(F.upper("customer_id").alias("order"), "customer_id", "postcode")
+        person = F.struct(upper("customer_id").alias("order"), "customer_id", "postcode")
         return tiled.select(*BLOCK, F.col("name").alias(f"name_{side}"), tile.alias(f"tile_{side}"), person.alias(side))
 
     itself = names.select(F.struct("*").alias("one"), F.struct("*").alias("other"), F.lit(0).alias("distance"))

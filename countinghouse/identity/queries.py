@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.identity import cities, groups, matching, pairs
+from countinghouse.identity import branches, cities, groups, matching, pairs
 from countinghouse.plans.warehouse import Warehouse
 
 
@@ -38,3 +38,8 @@ def learned_customer_matching(spark: SparkSession, folder: str) -> DataFrame:
 def learned_match_weights(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each kind of agreement between two customers indicates one person."""
     return matching.match_weights(_customers(spark, folder))
+
+
+def merged_branch_view(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per real branch, with the business of all the ids that it is listed under."""
+    return branches.merged_branch_view(Warehouse.over_landed(spark, folder))

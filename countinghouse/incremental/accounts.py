@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.text import is_filled
+from countinghouse.functions.text import is_filled, upper
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
 from countinghouse.operators.dedupe import keep_first
@@ -26,7 +26,7 @@ def _precedence(updated_on: Column, row_no: Column) -> Column:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each account's cleaned update from its latest delivery. Within a delivery the first occurrence wins."""
     rows = typed_rows(updates.where(is_filled("account_id")), ACCOUNTS).withColumns(
-        {MATCH_ID: F.upper("account_id"), "precedence": _precedence(F.col("extract_date"), F.col("row_no"))}
+        {MATCH_ID: upper("account_id"), "precedence": _precedence(F.col("extract_date"), F.col("row_no"))}
     )
     return keep_first(rows, [MATCH_ID], "precedence").withColumnRenamed("extract_date", "updated_on").drop("row_no")
 
@@ -36,7 +36,7 @@ def store_starting_accounts(load: Load, accounts: DataFrame) -> None:
     if CURRENT_ACCOUNTS.name not in load:
         never = F.lit(None).cast("date")
         bookkeeping = {
-            MATCH_ID: F.upper("account_id"),
+            MATCH_ID: upper("account_id"),
             "updated_on": never,
             "precedence": _precedence(never, F.lit(0)),
             "outcome": F.lit("kept"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.incremental.deliveries import catch_up
 from countinghouse.operators.aggregate import stack
 from countinghouse.operators.dedupe import keep_first
@@ -17,7 +18,7 @@ TRACKED = ("customer_id", "branch_id", "account_status")
 
 
 def _states(accounts: DataFrame, *others: str) -> DataFrame:
-    return accounts.select(*[F.upper(name).alias(name) for name in ("account_id", *TRACKED)], *others)
+    return accounts.select(*[upper(name).alias(name) for name in ("account_id", *TRACKED)], *others)
 
 
 def versions(states: DataFrame) -> DataFrame:

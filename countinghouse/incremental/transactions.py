@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
 from countinghouse.operators.joins import MATCH_ID, match_ids
@@ -18,7 +19,7 @@ REJECTED = "rejected.transaction_deliveries"
 def merge_transactions(load: Load, delivery: DataFrame, account_ids: DataFrame) -> None:
     """Clean raw transactions and merge them. A row replaces a stored one only if its `row_no` is lower."""
     clean = flag_accounts(first_occurrences(delivery, TRANSACTIONS), account_ids, delivery).withColumns(
-        {MATCH_ID: F.upper("transaction_id"), "delivery_days": F.datediff("extract_date", "transaction_date")}
+        {MATCH_ID: upper("transaction_id"), "delivery_days": F.datediff("extract_date", "transaction_date")}
     )
     together(
         load.spark,

@@ -8,6 +8,7 @@ and counts, so learning it is a plain aggregation however busy the account is.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.operators.aggregate import sums_of, totals, with_share_of_total
 from countinghouse.operators.joins import lookup
 from countinghouse.plans.warehouse import Warehouse
@@ -23,7 +24,7 @@ DEFAULT_THRESHOLD = 10.0
 
 
 def _label(name: str) -> Column:
-    return F.coalesce(F.upper(name), F.lit(""))
+    return F.coalesce(upper(name), F.lit(""))
 
 
 def _observations(transactions: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def _observations(transactions: DataFrame) -> DataFrame:
     well_formed = transactions.where("is_valid_account").dropna(subset=["transaction_date", "amount"])
     rows = materialize(well_formed.drop("is_valid_account")).withColumns(
         {
-            "account": F.upper("account_id"),
+            "account": upper("account_id"),
             "type": _label("transaction_type"),
             "channel": _label("transaction_channel"),
             "merchant": _label("merchant_name"),

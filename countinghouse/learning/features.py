@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
+
 # This many of a column's most common values get a weight of their own. All rarer ones share the baseline.
 OWN_WEIGHTS = 100
 
@@ -24,6 +26,6 @@ def standardised(training: DataFrame, values: list[Column]) -> list[Column]:
 
 def indicators(training: DataFrame, name: str) -> list[Column]:
     """A 0 or 1 for each common value of a text column, ignoring case. Null is a value like any other."""
-    value = F.upper(name)
+    value = upper(name)
     common = training.groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(OWN_WEIGHTS)
     return [value.eqNullSafe(row.value).cast("double") for row in common.collect()]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import date_key
-from countinghouse.functions.text import has_label
+from countinghouse.functions.text import has_label, upper
 from countinghouse.learning.classifier import Scores, is_held_out, train_and_score
 from countinghouse.marts.churn import CHURN_MONTHS
 from countinghouse.operators.aggregate import overall, summarize_children, totals
@@ -47,7 +47,7 @@ def predict_churn(wh: Warehouse, months: int = CHURN_MONTHS) -> Scores:
 def loan_examples(wh: Warehouse) -> DataFrame:
     """Every loan's terms and borrower, and whether it `defaulted`; null for a loan that is not finished."""
     borrowers = wh.silver("customers").select(
-        F.upper("customer_id").alias(MATCH_ID), "annual_income", "employment_status"
+        upper("customer_id").alias(MATCH_ID), "annual_income", "employment_status"
     )
     loans = mask_invalid(wh.silver("loans"), "interest_rate", "is_interest_rate_valid")
     defaulted = F.when(has_label("loan_status", "Defaulted"), True).when(has_label("loan_status", "Paid Off"), False)

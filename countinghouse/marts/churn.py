@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import ratio
-from countinghouse.functions.text import has_label
+from countinghouse.functions.text import has_label, upper
 from countinghouse.operators.activity import flag_inactive
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import MATCH_ID
@@ -46,7 +46,7 @@ def inactive_accounts(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:
     """The accounts that are marked active but have had no transaction in the last `months`, or ever."""
     marked_active = wh.silver("accounts").where(has_label("account_status", "Active"))
     return (
-        marked_active.withColumn(MATCH_ID, F.upper("account_id"))
+        marked_active.withColumn(MATCH_ID, upper("account_id"))
         .join(wh.keys("accounts"), MATCH_ID)
         .join(last_activity(wh, "AccountKey", months), "AccountKey", "left")
         .where(F.coalesce("is_inactive", F.lit(True)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import key_date, month_start
 from countinghouse.functions.numbers import money_sum, ratio
-from countinghouse.functions.text import has_label
+from countinghouse.functions.text import has_label, upper
 from countinghouse.marts.churn import CHURN_MONTHS, churn_status
 from countinghouse.marts.transactions import accounts_with_region
 from countinghouse.operators.aggregate import Measures, overall, sums_of, totals, totals_ignoring_case
@@ -79,12 +79,12 @@ def complaint_rate_by_region(wh: Warehouse) -> DataFrame:
     complaints = totals_ignoring_case(_per_known_branch(wh), "region", **sums_of("complaint_count"))
     customers = totals(
         accounts_with_region(wh),
-        F.upper("region").alias("upper_region"),
+        upper("region").alias("upper_region"),
         customer_count=F.count_distinct("CustomerKey"),
     )
     rate = ratio("complaint_count", "customer_count").alias("complaints_per_customer")
     return (
-        complaints.join(customers, F.upper("region") == F.col("upper_region"))
+        complaints.join(customers, upper("region") == F.col("upper_region"))
         .select("region", "complaint_count", "customer_count", rate)
         .orderBy(F.desc("complaints_per_customer"))
     )
@@ -148,7 +148,7 @@ def activity_around_complaints(wh: Warehouse, days: int = 90) -> DataFrame:
     complaints and transactions costs no more than one who does both daily.
     """
     customers = wh.gold("dim_customer").select(
-        F.upper("customer_id").alias(MATCH_ID), "CustomerKey", F.col("customer_id").alias("known_id")
+        upper("customer_id").alias(MATCH_ID), "CustomerKey", F.col("customer_id").alias("known_id")
     )
     dated = wh.silver("complaints").where(F.col("complaint_date").isNotNull())
     complaints = lookup_id(dated, "customer_id", customers, how="inner", spread_by="complaint_id")

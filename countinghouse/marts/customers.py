@@ -93,3 +93,21 @@ def retention_rate(wh: Warehouse) -> DataFrame:
         retention_rate=ratio(zero_if_null(F.sum(retained_accounts)), F.count("*")),
         corrected_retention_rate=ratio(F.count(retained_accounts), F.count("*")),
     )
+
+
+def cohort_retention(wh: Warehouse) -> DataFrame:
+    """For the customers who joined in each year, the share who transact in that year and in each later one."""
+    joiners = wh.gold("dim_customer").select("CustomerKey", F.year("customer_since").alias("joined_in"))
+    active_years = wh.in_calendar("fact_transactions").select("CustomerKey", "Year").distinct()
+    transacting = totals(
+        active_years.join(joiners, "CustomerKey").where(F.col("Year") >= F.col("joined_in")),
+        "joined_in",
+        (F.col("Year") - F.col("joined_in")).alias("years_since_joining"),
+        transacting_customers=F.count("*"),
+    )
+    return (
+        transacting.join(totals(joiners, "joined_in", cohort_size=F.count("*")), "joined_in")
+        .select("joined_in", "years_since_joining", "cohort_size", "transacting_customers")
+        .withColumn("retained_share", ratio("transacting_customers", "cohort_size"))
+        .orderBy("joined_in", "years_since_joining")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.marts.transactions import monthly_account_activity
 from countinghouse.operators.aggregate import totals
 from countinghouse.plans.warehouse import Warehouse
@@ -48,8 +49,8 @@ def approx_amount_percentiles(wh: Warehouse) -> DataFrame:
     """
     groups = totals(
         wh.gold("fact_transactions").where(F.col("Amount").isNotNull()),
-        F.upper("TransactionType").alias("transaction_type"),
-        F.upper("TransactionChannel").alias("channel"),
+        upper("TransactionType").alias("transaction_type"),
+        upper("TransactionChannel").alias("channel"),
         amount_count=F.count("*"),
         pennies=F.kll_sketch_agg_bigint((F.col("Amount") * 100).cast("bigint"), KLL_SIZE),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.numbers import money_sum, ratio
-from countinghouse.functions.text import has_label
+from countinghouse.functions.text import has_label, upper
 from countinghouse.marts.transactions import accounts_with_region
 from countinghouse.operators.aggregate import sums_of, totals, totals_ignoring_case, with_share_of_total
 from countinghouse.plans.warehouse import Warehouse
@@ -80,12 +80,12 @@ def _loan_uptake(wh: Warehouse, account_order: Column) -> DataFrame:
 
 def loan_uptake_by_region(wh: Warehouse) -> DataFrame:
     """Loans by the alphabetically first region in which the borrower holds an account."""
-    return _loan_uptake(wh, F.struct(F.isnull("region"), F.upper("region"), "region"))
+    return _loan_uptake(wh, F.struct(F.isnull("region"), upper("region"), "region"))
 
 
 def loan_uptake_by_first_account(wh: Warehouse) -> DataFrame:
     """Loans by the region of the borrower's account with the lowest id."""
-    return _loan_uptake(wh, F.upper("account_id"))
+    return _loan_uptake(wh, upper("account_id"))
 
 
 def loan_status_mix(wh: Warehouse) -> DataFrame:

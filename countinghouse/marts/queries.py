@@ -188,3 +188,8 @@ def dashboard_transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
     cube = transactions.dashboard_transaction_totals(Warehouse.over_landed(spark, folder))
     with TableStore.temporary(spark).load() as load:
         return load.replace("report.dashboard_transaction_totals", cube)
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of each year's new customers who transact in each later year."""
+    return customers.cohort_retention(Warehouse.over_landed(spark, folder))

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import money_sum, money_times, ratio
-from countinghouse.operators.aggregate import (
-    Measures,
-    summarize_children,
-    sums_of,
-    totals,
-    totals_ignoring_case,
-)
+from countinghouse.functions.text import upper
+from countinghouse.operators.aggregate import Measures, summarize_children, sums_of, totals, totals_ignoring_case
 from countinghouse.operators.joins import lookup
 from countinghouse.plans.warehouse import Warehouse
 
@@ -109,7 +104,7 @@ def monthly_account_activity(wh: Warehouse, *attributes: Column) -> DataFrame:
     """
     month = month_start("FullDate").alias("month_start")
     activity = totals(wh.in_calendar("fact_transactions"), "AccountKey", month, *attributes, **_volume())
-    accounts = accounts_with_region(wh).select("AccountKey", "CustomerKey", F.upper("region").alias("region"))
+    accounts = accounts_with_region(wh).select("AccountKey", "CustomerKey", upper("region").alias("region"))
     return activity.join(accounts, "AccountKey")
 
 
@@ -119,7 +114,7 @@ def dashboard_transaction_totals(wh: Warehouse) -> DataFrame:
     `rolled_up` tells an attribute that is left out from one that is null: it adds 4 for the month, 2 for the
     region and 1 for the channel.
     """
-    activity = monthly_account_activity(wh, F.upper("TransactionChannel").alias("channel"))
+    activity = monthly_account_activity(wh, upper("TransactionChannel").alias("channel"))
     attributes = ("month_start", "region", "channel")
     cube = activity.cube(*attributes).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

@@ -8,7 +8,10 @@ from countinghouse.marts.loans import loan_performance
 from countinghouse.marts.transactions import branch_performance
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import ENTITIES, GOLD
+from countinghouse.session import in_parallel
+from countinghouse.sources.store import TableStore
 
+LAYERS = ("bronze", "silver", "gold")
 VIEWS = {
     "customer_summary": customer_summary,
     "branch_performance": branch_performance,
@@ -37,3 +40,22 @@ def publish_tables(wh: Warehouse) -> None:
         wh.silver(entity).createOrReplaceTempView(f"silver_{entity}")
     for table in GOLD:
         wh.gold(table).createOrReplaceTempView(table)
+
+
+def publish_to_catalog(store: TableStore, prefix: str = "") -> None:
+    """Make the last complete load readable from any session that shares the catalog, such as a BI tool's.
+
+    The schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` get one catalog view per stored table, and gold
+    gets the four reporting views too, which are computed once for that. Call this after each refresh.
+    """
+    wh = Warehouse.open(store)
+    with store.load() as load:
+        in_parallel(store.spark, lambda name: load.replace(f"report.{name}", VIEWS[name](wh)), VIEWS)
+    folders = {name: wh.stored.folders(name) for name in wh.stored if name.split(".")[0] in LAYERS}
+    folders |= {f"gold.{name}": load.folders(f"report.{name}") for name in VIEWS}
+
+    for layer in LAYERS:
+        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
+    for name, parts in folders.items():
+        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in parts)
+        store.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {rows}")

@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
+
 Measures = Mapping[str, Column]
 
 
@@ -26,7 +28,7 @@ def totals_ignoring_case(df: DataFrame, *labels: str, **measures: Column) -> Dat
     which the minimum of a string would turn into a sort.
     """
     spellings = totals(df, *labels, **measures)
-    groups = [F.upper(label).alias(f"_{label}") for label in labels]
+    groups = [upper(label).alias(f"_{label}") for label in labels]
     least = {label: F.min(label) for label in labels}
     return totals(spellings, *groups, **least, **sums_of(*measures)).select(*labels, *measures)
 

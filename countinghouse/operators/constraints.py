@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.text import any_too_wide, blank_to_null
+from countinghouse.functions.text import any_too_wide, blank_to_null, upper
 from countinghouse.schema import Columns
 
 
@@ -23,7 +23,7 @@ def check_constraints(df: DataFrame, key: str, widths: Mapping[str, int]) -> Dat
 
     Keys are compared trimmed and ignoring case.
     """
-    rows = df.select(F.upper(blank_to_null(key)).alias("key"), any_too_wide(widths).alias("too_wide"))
+    rows = df.select(upper(blank_to_null(key)).alias("key"), any_too_wide(widths).alias("too_wide"))
     counts = rows.agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("key").isNull()).alias("null_key_rows"),

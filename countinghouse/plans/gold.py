@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import age_on, date_key
+from countinghouse.functions.text import upper
 from countinghouse.operators.cleanse import mask_invalid
 from countinghouse.operators.joins import MATCH_ID, lookup_id
 
@@ -71,7 +72,7 @@ def post_transactions(
     transactions: DataFrame, accounts: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Fact rows, yet without a key, for the dated silver transactions on the given `dim_account` rows."""
-    owners = accounts.select(F.upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
+    owners = accounts.select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
     dated = _dated(transactions, "transaction_date")
     posted = lookup_id(dated, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
     return posted.withColumnsRenamed(
@@ -96,7 +97,7 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
 
 def fact_loans(wh: Warehouse) -> DataFrame:
     """The loans that have a start date, whether or not their customer is known."""
-    loans = _dated(wh.linked("loans"), "loan_start_date").withColumn(MATCH_ID, F.upper("loan_id"))
+    loans = _dated(wh.linked("loans"), "loan_start_date").withColumn(MATCH_ID, upper("loan_id"))
     keyed = loans.join(wh.keys("loans"), MATCH_ID, "left").withColumnRenamed("loan_amount", "LoanAmount")
     return wh.with_key(keyed, "FactLoanKey", "loan_id", same_keys=_dated(wh.silver("loans"), "loan_start_date"))
 

@@ -82,7 +82,7 @@ def first_occurrences(raw: DataFrame, entity: Entity, *within: str) -> DataFrame
     copy the parsing into later filters.
     """
     identified = typed_rows(raw.where(text.is_filled(entity.id_column)), entity)
-    return keep_first(identified, [F.upper(entity.id_column), *within], "row_no")
+    return keep_first(identified, [text.upper(entity.id_column), *within], "row_no")
 
 
 def rejected_rows(raw: DataFrame, entity: Entity) -> DataFrame:

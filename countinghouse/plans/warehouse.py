@@ -6,8 +6,8 @@ from datetime import date
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.operators.joins import MATCH_ID, distinct_ids, lookup_id
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import gold, silver
@@ -134,11 +134,11 @@ class Warehouse:
         """The `match_id` and the surrogate key of each row of an entity's dimension."""
         dimension, key = DIMENSIONS[entity]
         if f"gold.{dimension}" in self.stored:
-            return self.gold(dimension).select(F.upper(ENTITIES[entity].id_column).alias(MATCH_ID), key)
+            return self.gold(dimension).select(upper(ENTITIES[entity].id_column).alias(MATCH_ID), key)
         return self.with_key(self.ids(entity), key, MATCH_ID)
 
     def with_key(self, rows: DataFrame, key: str, id_column: str, same_keys: DataFrame | None = None) -> DataFrame:
         """Add the surrogate `key` to rows with a unique id."""
         if key in self._numbered:
-            return with_surrogate_key(rows, key, F.upper(id_column), same_keys)
-        return rows.withColumn(key, F.upper(id_column))
+            return with_surrogate_key(rows, key, upper(id_column), same_keys)
+        return rows.withColumn(key, upper(id_column))

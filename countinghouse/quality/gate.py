@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.functions.numbers import parse_int, parse_rate, zero_if_null
-from countinghouse.functions.text import blank_to_null
+from countinghouse.functions.text import blank_to_null, upper
 from countinghouse.marts.views import VIEWS
 from countinghouse.operators.aggregate import labelled, side_by_side, stack, totals
 from countinghouse.operators.dedupe import repeated_keys
@@ -64,7 +64,7 @@ def evaluate(assertions: Mapping[str, DataFrame]) -> Verdict:
 
 
 def _id(column: str) -> Column:
-    return F.upper(blank_to_null(column))
+    return upper(blank_to_null(column))
 
 
 def unique(table: DataFrame, id_column: str) -> DataFrame:
@@ -94,23 +94,26 @@ def not_empty(*tables: DataFrame) -> DataFrame:
     return totals(witnesses, violations=len(tables) - F.count("*"))
 
 
-def warehouse_gate(wh: Warehouse) -> Verdict:
-    """Check the keys, links and ranges of the silver and gold layers, and that every view has rows."""
+def warehouse_assertions(wh: Warehouse) -> dict[str, DataFrame]:
+    """The assertions on the keys, links and ranges of the silver and gold layers, and that every view has rows."""
     transactions, complaints = wh.gold("fact_transactions"), wh.gold("fact_complaints")
-    return evaluate(
-        {
-            "assert_unique_customers": unique(wh.silver("customers"), "customer_id"),
-            "assert_unique_accounts": unique(wh.silver("accounts"), "account_id"),
-            "assert_unique_transactions": unique(wh.silver("transactions"), "transaction_id"),
-            "assert_no_row_growth": no_larger(wh.silver("customers"), wh.bronze("customers")),
-            "assert_transaction_customers": resolves(transactions, wh.gold("dim_customer"), "CustomerKey"),
-            "assert_transaction_accounts": resolves(transactions, wh.gold("dim_account"), "AccountKey"),
-            "assert_complaint_branches": resolves(complaints, wh.gold("dim_branch"), "BranchKey"),
-            "assert_rate_bounds": holds(wh.gold("dim_loan"), F.col("interest_rate").between(*RATE_BOUNDS)),
-            "assert_resolution_days": holds(complaints, F.col("ResolutionDays") >= 0),
-            "assert_views_nonempty": not_empty(*[view(wh) for view in VIEWS.values()]),
-        }
-    )
+    return {
+        "assert_unique_customers": unique(wh.silver("customers"), "customer_id"),
+        "assert_unique_accounts": unique(wh.silver("accounts"), "account_id"),
+        "assert_unique_transactions": unique(wh.silver("transactions"), "transaction_id"),
+        "assert_no_row_growth": no_larger(wh.silver("customers"), wh.bronze("customers")),
+        "assert_transaction_customers": resolves(transactions, wh.gold("dim_customer"), "CustomerKey"),
+        "assert_transaction_accounts": resolves(transactions, wh.gold("dim_account"), "AccountKey"),
+        "assert_complaint_branches": resolves(complaints, wh.gold("dim_branch"), "BranchKey"),
+        "assert_rate_bounds": holds(wh.gold("dim_loan"), F.col("interest_rate").between(*RATE_BOUNDS)),
+        "assert_resolution_days": holds(complaints, F.col("ResolutionDays") >= 0),
+        "assert_views_nonempty": not_empty(*[view(wh) for view in VIEWS.values()]),
+    }
+
+
+def warehouse_gate(wh: Warehouse) -> Verdict:
+    """Evaluate all `warehouse_assertions`."""
+    return evaluate(warehouse_assertions(wh))
 
 
 def source_gate(wh: Warehouse) -> Verdict:

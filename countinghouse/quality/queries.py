@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.plans.queries import loaded_warehouse
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.quality import audits, counts, gate, reconciliation
+from countinghouse.quality import audits, counts, gate, plausibility, reconciliation
 from countinghouse.quality.feeds import land_whole_files
 from countinghouse.quality.guarded_writes import Candidate, replace_if_valid
 from countinghouse.schema import ENTITIES
@@ -106,3 +106,13 @@ def enforce_write_constraints(spark: SparkSession, folder: str) -> DataFrame:
         for name, entity in ENTITIES.items()
     ]
     return replace_if_valid(TableStore.temporary(spark), candidates)
+
+
+def implausible_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean records whose values contradict each other, such as loans that end before they start."""
+    return plausibility.implausible_records(Warehouse.over_landed(spark, folder))
+
+
+def repair_month_first_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The transactions that the day-first rules lose or misdate, with the date that they most likely mean."""
+    return plausibility.repair_month_first_dates(read_landed(spark, folder, "raw_transactions"))

@@ -11,6 +11,8 @@ CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset this is NUL, which would then vanish from quoted values. U+FFFF is not a character.
+    "charToEscapeQuoteEscaping": "\uffff",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

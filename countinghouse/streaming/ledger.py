@@ -8,6 +8,7 @@ ids live in a stored table instead of in executor state.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.text import upper
 from countinghouse.incremental.merge import Changes, MergedTable
 from countinghouse.operators.joins import MATCH_ID, lookup_id, match_ids
 from countinghouse.plans.silver import first_occurrences
@@ -19,10 +20,10 @@ from countinghouse.sources.store import Load
 
 def account_parents(wh: Warehouse, parent: Entity) -> DataFrame:
     """Each account's `match_id` with the id of its known customer or branch, computed once for all batches."""
-    parents = wh.silver(parent.name).select(F.upper(parent.id_column).alias(MATCH_ID), parent.id_column)
+    parents = wh.silver(parent.name).select(upper(parent.id_column).alias(MATCH_ID), parent.id_column)
     accounts = wh.silver("accounts").select("account_id", F.col(parent.id_column).alias("named"))
     linked = lookup_id(accounts, "named", parents, spread_by="account_id")
-    return materialize(linked.select(F.upper("account_id").alias(MATCH_ID), parent.id_column))
+    return materialize(linked.select(upper("account_id").alias(MATCH_ID), parent.id_column))
 
 
 def record_batch(load: Load, ledger: MergedTable, batch: DataFrame, accounts: DataFrame) -> Changes:
@@ -35,8 +36,9 @@ def record_batch(load: Load, ledger: MergedTable, batch: DataFrame, accounts: Da
     first = first_occurrences(batch, TRANSACTIONS)
     entries = lookup_id(first, "account_id", known, spread_by="transaction_id", keys_like=batch).withColumns(
         {
-            MATCH_ID: F.upper("transaction_id"),
+            MATCH_ID: upper("transaction_id"),
             "transaction_date": F.when(F.col("has_account"), F.col("transaction_date")),
         }
     )
-    return ledger.merge(load, entries.select(MATCH_ID, "row_no", *ledger.remembered), match_ids(batch, "transaction_id"))
+    entries = entries.select(MATCH_ID, "row_no", *ledger.remembered)
+    return ledger.merge(load, entries, match_ids(batch, "transaction_id"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countinghouse.functions.text import is_filled
+from countinghouse.functions.text import is_filled, upper
 from countinghouse.operators.aggregate import stack, sums_of, totals
 from countinghouse.operators.joins import MATCH_ID
 from countinghouse.plans.silver import typed_rows
@@ -32,7 +32,7 @@ def _defects(raw: DataFrame, account_ids: DataFrame) -> DataFrame:
     per_account = totals(
         typed_rows(raw, TRANSACTIONS),
         "extract_date",
-        F.upper("account_id").alias(MATCH_ID),
+        upper("account_id").alias(MATCH_ID),
         row_count=F.count("*"),
         missing_id_count=F.count_if(~is_filled("transaction_id")),
         unparseable_date_count=F.count_if(F.isnull("transaction_date")),

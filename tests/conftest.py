@@ -10,16 +10,23 @@ from tests.made_up import messy_bank, write_landed
 
 pytest.register_assert_rewrite("tests.comparison")
 
+JVM_OPTIONS = (
+    # Thousands of tiny jobs never repay the optimising compiler.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # No result may depend on locale or time zone, so the tests run in awkward ones.
+    "-Duser.language=tr -Duser.country=TR -Duser.timezone=America/Sao_Paulo",
+)
+
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        # Thousands of tiny jobs never repay the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")

@@ -27,6 +27,10 @@ def test_layer_by_layer_then_reports_and_sql(spark, run, tmp_path):
     assert run("report", "customer_summary", "--output", str(tmp_path / "summary"))[0] == 0
     assert rows_of(spark.read.parquet(str(tmp_path / "summary")), "CustomerKey", "age") == [(1, 35)]
 
+    assert run("publish", "--prefix", "bank_")[0] == 0
+    query = "SELECT total_balance FROM bank_gold.customer_summary JOIN bank_bronze.customers USING (customer_id)"
+    assert rows_of(spark.newSession().sql(query)) == [(10,)]
+
 
 def test_a_failed_gate_fails_the_refresh(run, tmp_path):
     status, output = run("refresh", "--extracts", write_extracts(tmp_path, tidy_bank() | {"raw_loans": []}))

@@ -25,8 +25,8 @@ def evaluate(spark, function, values, value_type=None) -> list:
 
 MARCH_9 = date(2011, 3, 9)
 EDGE_VALUES = {
-    "proper_case": (text.proper_case, {" car LOAN ": "Car loan", "ßA": "SSa", "\tx": "\tx", " ": None, None: None}),
-    "folded": (text.folded, {" straße ": "STRASSE", "é ": "É ", " ": "", None: None}),
+    "proper_case": (text.proper_case, {" car LOAN ": "Car loan", "ßÄI": "SSäi", "\tx": "\tx", " ": None, None: None}),
+    "folded": (text.folded, {" weiß ": "WEISS", "é ": "É ", " ": "", None: None}),
     "postcode": (text.postcode, {" zz1  1aa ": "ZZ11AA", " ": "", None: None}),
     "is_filled": (text.is_filled, {"a": True, "\t": True, "  ": False, None: False}),
     "blank_to_default": (partial(text.blank_to_default, default="x"), {" a": "a", " ": "x", None: "x"}),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -69,6 +70,14 @@ def test_rows_keep_their_order_across_files_and_blocks(spark, tmp_path):
     assert landed == [(str(number), ' a,"b" ') for number in range(430)]
 
 
+@pytest.mark.parametrize(("characters", "multiline"), [('", \\a\t#\0\ufeff\u2028', False), ('", \\a\r\n', True)])
+def test_any_text_survives_an_extract(spark, tmp_path, characters, multiline):
+    values = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
+    extracts = write_extracts(tmp_path, {"raw_branches": [dict.fromkeys(BRANCHES.columns, value) for value in values]})
+    landed = read_extract(spark, extracts, BRANCHES, multiline).orderBy("row_no").drop("row_no").collect()
+    assert landed == [(value,) * len(BRANCHES.columns) for value in values]
+
+
 @pytest.mark.parametrize("bad_line", ["L2,C1", "L2,C1,,,,,,,one too many"])
 def test_a_malformed_line_lands_nothing(store, tmp_path, bad_line):
     extracts = write_extracts(tmp_path, tidy_bank())

@@ -14,7 +14,7 @@ QUERIES = {
     name: query
     for package in ("plans", "marts", "quality", "incremental", "identity")
     for name, query in inspect.getmembers(import_module(f"countinghouse.{package}.queries"), inspect.isfunction)
-    if name in DEFINITIONS
+    if name in DEFINITIONS and query.__module__.endswith(".queries")
 }
 CASES = [(setting, name) for setting in ("sample", "messy_without_broadcasts", "empty") for name in QUERIES]
 CASES += [("messy_and_stored", name) for name in REPORTS if name in DEFINITIONS]
