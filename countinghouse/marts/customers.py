@@ -25,7 +25,7 @@ def customer_summary(wh: Warehouse) -> DataFrame:
     summary = summarize_children(
         wh.gold("dim_customer"),
         "CustomerKey",
-        (wh.linked("accounts"), {"total_accounts": rows, "total_balance": money_sum("current_balance")}),
+        (wh.with_parent_keys("accounts"), {"total_accounts": rows, "total_balance": money_sum("current_balance")}),
         (wh.gold("fact_transactions"), {"total_transactions": rows, "transacted": money_sum("Amount")}),
         (wh.gold("fact_loans"), {"total_loans": rows, "borrowed": money_sum("LoanAmount")}),
         (wh.gold("fact_complaints"), {"total_complaints": rows}),
@@ -74,7 +74,8 @@ def volume_by_age_group(wh: Warehouse) -> DataFrame:
 def balance_by_segment(wh: Warehouse) -> DataFrame:
     """Accounts and balances by their owners' employment status, richest first."""
     measures = {"total_accounts": F.count("*"), "total_balance": money_sum("current_balance")}
-    owners = totals(wh.linked("accounts"), "CustomerKey", **measures).join(wh.gold("dim_customer"), "CustomerKey")
+    per_customer = totals(wh.with_parent_keys("accounts"), "CustomerKey", **measures)
+    owners = per_customer.join(wh.gold("dim_customer"), "CustomerKey")
     segments = totals_ignoring_case(owners, "employment_status", **sums_of(*measures))
     return segments.orderBy(F.desc("total_balance"))
 

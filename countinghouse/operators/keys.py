@@ -17,19 +17,14 @@ def _rows_before(group: str) -> Column:
     return F.sum("_rows").over(Window.orderBy(group)) - F.col("_rows")
 
 
-def with_surrogate_key(
-    df: DataFrame, name: str, natural_key: Column, same_keys: DataFrame | None = None
-) -> DataFrame:
+def with_surrogate_key(df: DataFrame, name: str, natural_key: Column) -> DataFrame:
     """Number the rows by the MD5 bucket of their unique `natural_key`, and then by that key.
 
     The numbers depend on the set of natural keys alone, so any cluster, partitioning or retry gives the same
-    ones, and nothing runs until the result is used. The buckets are counted in a pass of their own;
-    `same_keys` can name a cheaper DataFrame with exactly the same natural keys for it.
+    ones, and nothing runs until the result is used. The broadcast offsets have one row per bucket.
     """
     bucket = F.substring(F.md5(natural_key), 1, BUCKET_DIGITS)
-    sizes = (df if same_keys is None else same_keys).groupBy(bucket.alias("_bucket")).agg(
-        F.count("*").alias("_rows")
-    )
+    sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
     offsets = sizes.select("_bucket", _rows_before("_bucket").alias("_offset"))
     return (
         df.withColumn("_bucket", bucket)

@@ -10,7 +10,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.aggregate import totals
+from countinghouse.operators.aggregate import stack, totals
 from countinghouse.operators.joins import lookup
 
 # Up to this length signatures come from deleting characters, beyond it from cutting the text into segments.
@@ -35,25 +35,32 @@ def _segments(text: Column, edits: int) -> Column:
     return F.array_distinct(F.transform(F.expr(f"array({cuts})"), segment))
 
 
-def _with_signatures(rows: DataFrame, text: Column, edits: int) -> DataFrame:
-    """One row per `_signature`: a short text less up to `edits` characters, or a segment of a long one.
+def _signatures(rows: DataFrame, text: Column, edits: int) -> DataFrame:
+    """Each row's `id` in one `bucket` per signature: a short text less up to `edits` characters, or a segment.
 
-    Texts around the limit get both kinds. All rows that are not `_crowded` get the same, empty signature.
+    Texts around the limit between short and long get both kinds.
     """
     whole = F.when(F.length(text) <= SHORT_TEXT + edits, F.array(text)).otherwise(F.array())
     segments = F.when(F.length(text) > SHORT_TEXT, _segments(text, edits)).otherwise(F.array())
-    stems = F.when(F.col("_crowded"), F.concat(whole, segments)).otherwise(F.array(F.lit("")))
+    rows = rows.withColumn("signature", F.explode(F.concat(whole, segments)))
 
     # Characters are deleted from left to right. Deleting the one past the end leaves the text as it is.
-    signature, earliest, at = F.col("_signature"), F.col("_earliest"), F.col("_at")
+    signature, earliest, at = F.col("signature"), F.col("earliest"), F.col("at")
     past_the_end = F.length(signature) + 1
-    rows = rows.withColumn("_signature", F.explode(stems))
-    rows = rows.withColumn("_earliest", F.when(signature == text, 1).otherwise(past_the_end))
+    starts_a_run = (at == earliest) | (F.substring(signature, at, 1) != F.substring(signature, at - 1, 1))
+    rows = rows.withColumn("earliest", F.when(signature == text, 1).otherwise(past_the_end))
     for _ in range(edits):
-        starts_a_run = (at == earliest) | (F.substring(signature, at, 1) != F.substring(signature, at - 1, 1))
-        rows = rows.withColumn("_at", F.explode(F.sequence(earliest, past_the_end))).where(starts_a_run)
-        rows = rows.withColumns({"_signature": F.overlay(signature, F.lit(""), at, 1), "_earliest": at})
-    return rows
+        rows = rows.withColumn("at", F.explode(F.sequence(earliest, past_the_end))).where(starts_a_run)
+        rows = rows.withColumns({"signature": F.overlay(signature, F.lit(""), at, 1), "earliest": at})
+    return rows.select(F.xxhash64("block", "signature").alias("bucket"), "id")
+
+
+def _sharing_a_signature(rows: DataFrame, text: str, edits: int) -> DataFrame:
+    """Candidate pairs. A text has hundreds of signatures, so only hashes are joined and rows are fetched after."""
+    signed = _signatures(rows, F.col("row")[text], edits)
+    ids = signed.toDF("bucket", "a").join(signed.toDF("bucket", "b"), "bucket").where("a <> b").select("a", "b")
+    fetched = ids.distinct().join(rows.toDF("block_a", "a", "one"), "a").join(rows.toDF("block_b", "b", "other"), "b")
+    return fetched.where("block_a = block_b")
 
 
 def near_matches(texts: DataFrame, text: str, max_edits: int, within: Sequence[str] = ()) -> DataFrame:
@@ -62,22 +69,16 @@ def near_matches(texts: DataFrame, text: str, max_edits: int, within: Sequence[s
     `texts` has one row per value of `within` and `text`, and only rows that agree on `within` are paired. The
     result holds the two rows as the structs `one` and `other`, and their `distance`.
     """
-    rows = texts.withColumn("_crowded", F.lit(True))
-    if within:
-        crowded = totals(texts, *within, _crowded=F.count("*") > SMALL_BLOCK).where("_crowded")
-        rows = lookup(texts, crowded, list(within), spread_by=text)
-    signed = _with_signatures(rows, F.col(text), max_edits).select(
-        F.xxhash64(*within, "_signature"), F.struct(*texts.columns)
+    rows = texts.select(
+        F.struct(*within).alias("block"), F.xxhash64(*within, text).alias("id"), F.struct("*").alias("row")
     )
-
-    one, other = F.col("one"), F.col("other")
-    candidates = signed.toDF("bucket", "one").join(signed.toDF("bucket", "other"), "bucket")
-    close = (
-        candidates.where(one[text] < other[text])
-        .where(F.struct(*[one[name] for name in within]) == F.struct(*[other[name] for name in within]))
-        .select(one, other, F.levenshtein(one[text], other[text], max_edits).alias("distance"))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
-    both_ways = F.array(F.struct(one, other), F.struct(other.alias("one"), one.alias("other")))
-    return close.select(F.inline(both_ways), "distance")
+    if within:
+        crowded_blocks = totals(rows, "block", crowded=F.count("*") > SMALL_BLOCK).where("crowded")
+        sized = lookup(rows, crowded_blocks, ["block"], spread_by="id")
+        many, few = sized.where("crowded").drop("crowded"), sized.where("crowded IS NULL").select("block", "row")
+        neighbours = few.toDF("block", "one").join(few.toDF("block", "other"), "block")
+        candidates = stack([neighbours, _sharing_a_signature(many, text, max_edits)])
+    else:
+        candidates = _sharing_a_signature(rows, text, max_edits)
+    distance = F.levenshtein(f"one.{text}", f"other.{text}", max_edits)
+    return candidates.select("one", "other", distance.alias("distance")).where(F.col("distance") > 0)

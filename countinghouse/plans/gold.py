@@ -1,4 +1,8 @@
-"""The star schema: five dimensions and three facts, each defined from silver and the dimensions it uses."""
+"""The star schema: five dimensions and three facts, each defined from silver and the dimensions it uses.
+
+Rows are numbered first and linked last. In a large warehouse that join leaves them clustered by their parent, so
+the stored files compress well, and later totals per account or customer shrink before they are shuffled.
+"""
 
 from __future__ import annotations
 
@@ -55,7 +59,7 @@ def dim_branch(wh: Warehouse) -> DataFrame:
 
 def dim_account(wh: Warehouse) -> DataFrame:
     """Every account. The key of an unknown customer or branch is null."""
-    return wh.with_key(wh.linked("accounts"), "AccountKey", "account_id", same_keys=wh.silver("accounts"))
+    return wh.with_parent_keys("accounts", wh.with_key(wh.silver("accounts"), "AccountKey", "account_id"))
 
 
 def dim_loan(wh: Warehouse) -> DataFrame:
@@ -71,7 +75,7 @@ def _dated(rows: DataFrame, day: str) -> DataFrame:
 def post_transactions(
     transactions: DataFrame, accounts: DataFrame, keys_like: DataFrame | None = None
 ) -> DataFrame:
-    """Fact rows, yet without a key, for the dated silver transactions on the given `dim_account` rows."""
+    """Fact rows for the dated silver transactions on the given `dim_account` rows."""
     owners = accounts.select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
     dated = _dated(transactions, "transaction_date")
     posted = lookup_id(dated, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
@@ -88,32 +92,31 @@ def post_transactions(
 def fact_transactions(wh: Warehouse) -> DataFrame:
     """The dated transactions on known accounts. Each belongs to its account's customer, if that is known."""
     transactions = wh.silver("transactions")
-    postable = transactions.where("is_valid_account AND transaction_date IS NOT NULL")
-    # A stored flag is a free filter. Computing it would only repeat the join that follows.
-    offered = postable if "silver.transactions" in wh.stored else transactions
-    posted = post_transactions(offered, wh.gold("dim_account"), wh.nearest_stored("transactions"))
-    return wh.with_key(posted, "TransactionKey", "transaction_id", same_keys=postable)
+    if "TransactionKey" in wh.numbered:
+        # The rows that posting drops must not leave gaps in the numbers.
+        transactions = transactions.where("is_valid_account AND transaction_date IS NOT NULL")
+    keyed = wh.with_key(transactions, "TransactionKey", "transaction_id")
+    return post_transactions(keyed, wh.gold("dim_account"), wh.nearest_stored("transactions"))
 
 
 def fact_loans(wh: Warehouse) -> DataFrame:
     """The loans that have a start date, whether or not their customer is known."""
-    loans = _dated(wh.linked("loans"), "loan_start_date").withColumn(MATCH_ID, upper("loan_id"))
-    keyed = loans.join(wh.keys("loans"), MATCH_ID, "left").withColumnRenamed("loan_amount", "LoanAmount")
-    return wh.with_key(keyed, "FactLoanKey", "loan_id", same_keys=_dated(wh.silver("loans"), "loan_start_date"))
+    loans = wh.with_key(_dated(wh.silver("loans"), "loan_start_date"), "FactLoanKey", "loan_id")
+    described = loans.withColumn(MATCH_ID, upper("loan_id")).join(wh.keys("loans"), MATCH_ID, "left")
+    return wh.with_parent_keys("loans", described).withColumnRenamed("loan_amount", "LoanAmount")
 
 
 def fact_complaints(wh: Warehouse) -> DataFrame:
     """The dated complaints, with negative resolution times masked."""
-    dated = _dated(wh.linked("complaints"), "complaint_date")
-    complaints = mask_invalid(dated, "resolution_days", "is_resolution_days_valid").withColumnsRenamed(
+    complaints = wh.with_key(_dated(wh.silver("complaints"), "complaint_date"), "ComplaintKey", "complaint_id")
+    masked = mask_invalid(complaints, "resolution_days", "is_resolution_days_valid")
+    return wh.with_parent_keys("complaints", masked).withColumnsRenamed(
         {
             "complaint_category": "ComplaintCategory",
             "complaint_status": "ComplaintStatus",
             "resolution_days": "ResolutionDays",
         }
     )
-    unlinked = _dated(wh.silver("complaints"), "complaint_date")
-    return wh.with_key(complaints, "ComplaintKey", "complaint_id", same_keys=unlinked)
 
 
 DEFINITIONS = {

@@ -59,7 +59,7 @@ class Warehouse:
         self.spark = spark
         self.stored = stored
         self.as_of = as_of
-        self._numbered = numbered
+        self.numbered = numbered
         self._plans: dict[tuple, DataFrame] = {}
 
     @classmethod
@@ -101,11 +101,10 @@ class Warehouse:
         is_stored = f"gold.{table}" in self.stored
         return (self.stored[f"gold.{table}"] if is_stored else gold.DEFINITIONS[table](self)).selectExpr(*GOLD[table])
 
-    @_planned_once
-    def linked(self, entity: str) -> DataFrame:
-        """A silver table with the surrogate key of each of its parents, null where that is unknown."""
+    def with_parent_keys(self, entity: str, rows: DataFrame | None = None) -> DataFrame:
+        """A silver table, or `rows` made from it, with the surrogate key of each parent; null if that is unknown."""
         child = ENTITIES[entity]
-        rows = self.silver(entity)
+        rows = self.silver(entity) if rows is None else rows
         for parent in child.parents:
             rows = lookup_id(
                 rows,
@@ -137,8 +136,8 @@ class Warehouse:
             return self.gold(dimension).select(upper(ENTITIES[entity].id_column).alias(MATCH_ID), key)
         return self.with_key(self.ids(entity), key, MATCH_ID)
 
-    def with_key(self, rows: DataFrame, key: str, id_column: str, same_keys: DataFrame | None = None) -> DataFrame:
+    def with_key(self, rows: DataFrame, key: str, id_column: str) -> DataFrame:
         """Add the surrogate `key` to rows with a unique id."""
-        if key in self._numbered:
-            return with_surrogate_key(rows, key, upper(id_column), same_keys)
+        if key in self.numbered:
+            return with_surrogate_key(rows, key, upper(id_column))
         return rows.withColumn(key, upper(id_column))

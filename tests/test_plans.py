@@ -9,6 +9,7 @@ from countinghouse.marts.views import VIEWS
 from countinghouse.plans.warehouse import Warehouse
 
 LAZY_REPORTS = VIEWS | catalog.BUSINESS_QUESTIONS | catalog.DASHBOARDS | catalog.QUALITY_COUNTS | catalog.AUDITS
+UNSCALABLE = "Cartesian|NestedLoop|Python|Pandas|Arrow"
 
 
 @pytest.fixture(scope="module")
@@ -30,10 +31,15 @@ def test_reports_are_lazy_and_free_of_cross_joins_and_python(large, plan_of, nam
     context = large.spark.sparkContext
     context.setJobGroup(f"planning {name}", name)
     plan = plan_of(LAZY_REPORTS[name](large))
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas|Arrow", plan)
+    assert not re.search(UNSCALABLE, plan)
     assert not context.statusTracker().getJobIdsForGroup(f"planning {name}")
 
 
+@pytest.mark.parametrize("name", [*catalog.IDENTITY, "unusual_transactions"])
+def test_matching_and_scoring_are_free_of_cross_joins_and_python(large, plan_of, name):
+    assert not re.search(UNSCALABLE, plan_of(catalog.REPORTS[name](large)))
+
+
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, large, messy_dir, plan_of):
     for wh in (large, Warehouse.over_landed(spark, messy_dir)):
         plan = plan_of(LAZY_REPORTS["monthly_trend"](wh))
