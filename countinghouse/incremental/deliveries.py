@@ -3,7 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from countinghouse.operators.aggregate import stack, sums_of, totals
+from countinghouse.operators.joins import prefilter
 from countinghouse.sources.store import Load, TableStore
 
 DEFAULT_LOADS = 3
@@ -31,7 +34,11 @@ def catch_up(
 
 
 def set_aside(load: Load, table: str, rejected: DataFrame) -> None:
-    """Add raw rows to a side table, except those that an earlier load of the same delivery put there."""
+    """Add raw rows to a side table, except those that an earlier load of the same delivery put there.
+
+    Identical rows are stored as one that counts its `copies`.
+    """
+    entries = [rejected.withColumn("copies", F.lit(1))]
     if table in load:
-        rejected = rejected.exceptAll(load[table])
-    load.append(table, rejected)
+        entries.append(prefilter(load[table], "row_no", rejected).withColumn("copies", -F.col("copies")))
+    load.append(table, totals(stack(entries), *rejected.columns, **sums_of("copies")).where("copies > 0"))

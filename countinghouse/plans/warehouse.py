@@ -116,8 +116,11 @@ class Warehouse:
         return rows
 
     def in_calendar(self, fact: str) -> DataFrame:
-        """The rows of a fact that are dated within the calendar, with the calendar's columns."""
-        return self.gold(fact).join(self.gold("dim_date"), "DateKey")
+        """The rows of a fact that are dated within the calendar, with the calendar's columns.
+
+        The calendar has one row per day and never grows with the data, so it is always broadcast.
+        """
+        return self.gold(fact).join(self.gold("dim_date").hint("broadcast"), "DateKey")
 
     def nearest_stored(self, entity: str) -> DataFrame:
         """An entity's silver table if that is stored, else its bronze table: rows that cost only a scan."""

@@ -20,6 +20,10 @@ def out_of_order_and_repeated(raw):
     return [raw.where(F.dayofmonth("extract_date") % 3 == remainder) for remainder in (2, 0, 2, 1)]
 
 
+def every_copy(side_table) -> list[tuple]:
+    return [row[:-1] for row in rows_of(side_table) for _ in range(row[-1])]
+
+
 def test_transaction_deliveries_in_any_order(spark, store, messy_dir):
     wh = Warehouse.over_landed(spark, messy_dir)
     raw = wh.bronze("transactions")
@@ -29,7 +33,7 @@ def test_transaction_deliveries_in_any_order(spark, store, messy_dir):
             if number == 1:
                 transactions.CLEAN_TRANSACTIONS.compact(load)
     assert_matches_sql(transactions.current_transactions(store.snapshot()), messy_dir, "incremental_transaction_load")
-    assert rows_of(store.snapshot()[transactions.REJECTED]) == rows_of(raw.where(~is_filled("transaction_id")))
+    assert every_copy(store.snapshot()[transactions.REJECTED]) == rows_of(raw.where(~is_filled("transaction_id")))
 
 
 def test_account_updates_in_any_order(spark, store, messy_dir):
@@ -42,7 +46,7 @@ def test_account_updates_in_any_order(spark, store, messy_dir):
             history.record_updates(load, starting, delivery)
     assert_matches_sql(accounts.current_accounts(store.snapshot()), messy_dir, "upsert_accounts")
     assert_matches_sql(store.snapshot()[history.HISTORY], messy_dir, "account_history")
-    assert rows_of(store.snapshot()[accounts.REJECTED]) == rows_of(updates.where(~is_filled("account_id")))
+    assert every_copy(store.snapshot()[accounts.REJECTED]) == rows_of(updates.where(~is_filled("account_id")))
 
 
 def test_a_stopped_job_resumes_after_its_last_load(spark, store, messy_dir, monkeypatch):
