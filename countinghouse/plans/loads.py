@@ -34,8 +34,8 @@ def _loading(table: str) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        reason = str(error).strip().split("\n\tat ")[0]
-        raise LoadError(f"could not load {table}: {reason}") from error
+        without_stack = "\n".join(line for line in str(error).splitlines() if not line.startswith("\t"))
+        raise LoadError(f"could not load {table}: {without_stack}") from error
     log.info("wrote %s in %.1f s", table, time.monotonic() - started)
 
 

@@ -6,6 +6,7 @@ folders and the load's progress. Readers follow the newest manifest. A store has
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -16,6 +17,10 @@ from countinghouse.sources.files import Folder
 from countinghouse.sources.scratch import scratch_folder, small_table
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
 class Snapshot(Mapping[str, DataFrame]):
     """The tables of a store by name, as one load left them. Later loads do not change it."""
 
@@ -104,7 +109,7 @@ class TableStore:
         unchanged = load.manifest()
         yield load
         if load.manifest() != unchanged:
-            self._manifests.create_text(f"{load.version:08d}.json", load.manifest())
+            self._manifests.create_text(_manifest_name(load.version), load.manifest())
 
     def superseded_folders(self, keep_from: int) -> list[str]:
         """The table folders that no load from version `keep_from` on reads, for a retention job to remove."""
@@ -120,10 +125,17 @@ class TableStore:
         return [folder for folder in written if folder not in in_use]
 
     def _newest_version(self) -> int:
-        published = [name for name in self._manifests.names() if name.endswith(".json")]
-        return int(published[-1].removesuffix(".json")) if published else 0
+        """Found by bisection, because a stream leaves too many manifests to list."""
+
+        def is_unpublished(version: int) -> bool:
+            return not self._manifests.has(_manifest_name(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
 
     def _manifest(self, version: int) -> dict:
         if version == 0:
             return {"tables": {}, "progress": {}}
-        return json.loads(self._manifests.read_text(f"{version:08d}.json"))
+        return json.loads(self._manifests.read_text(_manifest_name(version)))

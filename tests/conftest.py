@@ -12,7 +12,7 @@ pytest.register_assert_rewrite("tests.comparison")
 
 JVM_OPTIONS = (
     # Thousands of tiny jobs never repay the optimising compiler.
-    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages",
     # No result may depend on locale or time zone, so the tests run in awkward ones.
     "-Duser.language=tr -Duser.country=TR -Duser.timezone=America/Sao_Paulo",
 )

@@ -83,7 +83,7 @@ def test_a_malformed_line_lands_nothing(store, tmp_path, bad_line):
     extracts = write_extracts(tmp_path, tidy_bank())
     with open(Path(extracts) / "loans.csv", "a") as file:
         file.write(bad_line)
-    with pytest.raises(loads.LoadError, match="bronze.loans"):
+    with pytest.raises(loads.LoadError, match=f"(?s)bronze.loans.*{bad_line}"):
         loads.load_bronze(store, extracts)
     assert not store.snapshot()
 

@@ -49,6 +49,15 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
     assert store.snapshot()["a"].count() == 2
 
 
+def test_each_load_that_changes_something_is_a_version(store):
+    for number in range(10):
+        assert store.snapshot().version == number
+        with store.load() as load:
+            load.progress["job"] = number
+        with store.load():
+            pass
+
+
 def test_fill_if_empty(spark, store):
     with store.load() as load:
         for rows in (0, 2, 5):
