@@ -1,16 +1,21 @@
-"""Every report that can be asked of a warehouse, by name."""
+"""Every report that can be asked of a warehouse, and every table that a job keeps current, by name."""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from countinghouse.identity import branches, cities, groups, matching, pairs
+from countinghouse.incremental.accounts import current_accounts
+from countinghouse.incremental.history import account_history
+from countinghouse.incremental.transactions import current_transactions
 from countinghouse.learning import anomalies, risk, segments
 from countinghouse.marts import churn, complaints, customers, estimates, loans, scorecard, transactions
 from countinghouse.marts.views import VIEWS
 from countinghouse.plans import load_reports
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality import audits, counts, plausibility, reconciliation
+from countinghouse.sources.store import TableStore
+from countinghouse.streaming import branch_totals, customer_activity, feed_landing, quality_monitor
 
 Reports = dict[str, Callable[[Warehouse], DataFrame]]
 
@@ -89,3 +94,14 @@ MODELS: Reports = {
 }
 
 REPORTS: Reports = VIEWS | BUSINESS_QUESTIONS | DASHBOARDS | QUALITY_COUNTS | AUDITS | IDENTITY | MODELS
+
+MAINTAINED_TABLES: dict[str, Callable[[TableStore], DataFrame]] = {
+    "current_transactions": current_transactions,
+    "current_accounts": current_accounts,
+    "account_history": account_history,
+    "landed_transactions": feed_landing.landed_transactions,
+    "quarantined_lines": feed_landing.quarantined_lines,
+    "daily_branch_totals": branch_totals.daily_branch_totals,
+    "customer_activity": customer_activity.customer_activity,
+    "delivery_quality": quality_monitor.delivery_quality,
+}

@@ -8,19 +8,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.catalog import REPORTS
+from countinghouse.catalog import MAINTAINED_TABLES, REPORTS
 from countinghouse.incremental import accounts, history, orphans, transactions
 from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views
 from countinghouse.plans import loads
 from countinghouse.plans.refresh import refresh as refresh_warehouse
-from countinghouse.plans.warehouse import NotLoaded, Warehouse
+from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality import gate as gates
 from countinghouse.quality.feeds import land_whole_files
 from countinghouse.quality.reconciliation import reconcile_transactions
 from countinghouse.schema import ENTITIES
 from countinghouse.session import session_builder
 from countinghouse.sources.landed import read_landed, stream_landed
-from countinghouse.sources.store import TableStore
+from countinghouse.sources.store import NotLoaded, TableStore
 from countinghouse.streaming import branch_totals, customer_activity, feed_landing, quality_monitor
 
 TRANSACTION_STREAMS = {
@@ -151,6 +151,11 @@ def stream(spark: SparkSession, job: str, store: str, inbox: str, landed: str, e
     TRANSACTION_STREAMS[job](arriving, wh, TableStore(spark, store), every).awaitTermination()
 
 
+def show(spark: SparkSession, table: str, store: str, output: str | None) -> None:
+    """Read a table that an incremental or streaming job keeps current."""
+    _deliver(MAINTAINED_TABLES[table](TableStore(spark, store)), output)
+
+
 def compact(spark: SparkSession, store: str) -> None:
     """Rewrite the incrementally merged tables, and list the folders that the newest load no longer reads."""
     tables = TableStore(spark, store)
@@ -164,6 +169,7 @@ def compact(spark: SparkSession, store: str) -> None:
 ARGUMENTS = {
     "name": {"choices": REPORTS, "metavar": "NAME", "help": "one of: %(choices)s"},
     "statement": {"help": "a SELECT over bronze_<entity>, silver_<entity>, the gold tables and the views"},
+    "table": {"choices": MAINTAINED_TABLES, "metavar": "TABLE", "help": "one of: %(choices)s"},
     "job": {"choices": TRANSACTION_STREAMS},
     "--store": {"help": "folder of the stored tables"},
     "--extracts": {"help": "folder of the <entity>.csv extracts"},
@@ -193,6 +199,7 @@ COMMANDS: dict[Callable[..., None], tuple[str, str]] = {
     recover_orphans: ("--store --landed", "--output"),
     stream_feeds: ("--store --inbox", "--every"),
     stream: ("job --store --inbox --landed", "--every"),
+    show: ("table --store", "--output"),
     compact: ("--store", ""),
 }
 
@@ -217,6 +224,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         run(session_builder(f"countinghouse {run.__name__}").getOrCreate(), **arguments)
     except (loads.LoadError, gates.GateFailure, NotLoaded) as error:
-        print(f"error: {error}", file=sys.stderr)
+        print(f"error: {error.args[0]}", file=sys.stderr)
         return 1
     return 0

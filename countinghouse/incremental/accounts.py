@@ -7,11 +7,11 @@ from countinghouse.functions.text import is_filled, upper
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
 from countinghouse.operators.dedupe import keep_first
-from countinghouse.operators.joins import MATCH_ID, match_ids, prefilter
+from countinghouse.operators.joins import MATCH_ID, match_ids
 from countinghouse.plans.silver import rejected_rows, typed_rows
 from countinghouse.schema import ACCOUNTS, SILVER
 from countinghouse.session import together
-from countinghouse.sources.store import Load, Snapshot, TableStore
+from countinghouse.sources.store import Load, TableStore
 
 CURRENT_ACCOUNTS = MergedTable("current.accounts", precedence="precedence")
 REJECTED = "rejected.account_updates"
@@ -47,7 +47,7 @@ def store_starting_accounts(load: Load, accounts: DataFrame) -> None:
 def merge_updates(load: Load, updates: DataFrame) -> None:
     """Merge raw updates. Each replaces its account's whole row unless that row is from a later delivery."""
     ids = match_ids(updates, "account_id")
-    from_the_start = prefilter(CURRENT_ACCOUNTS.rows(load), MATCH_ID, ids).where(F.col("outcome") != "inserted")
+    from_the_start = CURRENT_ACCOUNTS.rows(load, ids).where(F.col("outcome") != "inserted")
     outcomes = from_the_start.select(MATCH_ID, F.lit("updated").alias("outcome"))
     incoming = latest_updates(updates).join(outcomes, MATCH_ID, "left").fillna({"outcome": "inserted"})
     together(
@@ -64,6 +64,6 @@ def upsert_accounts(store: TableStore, accounts: DataFrame, updates: DataFrame,
     catch_up(store, CURRENT_ACCOUNTS.name, updates, merge_updates, loads)
 
 
-def current_accounts(snapshot: Snapshot) -> DataFrame:
+def current_accounts(store: TableStore) -> DataFrame:
     """Every account as it now stands, with the day of its update and whether it was kept, updated or inserted."""
-    return CURRENT_ACCOUNTS.rows(snapshot).select(*SILVER["accounts"], "updated_on", "outcome")
+    return CURRENT_ACCOUNTS.rows(store.snapshot()).select(*SILVER["accounts"], "updated_on", "outcome")

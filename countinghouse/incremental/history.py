@@ -59,7 +59,11 @@ def record_updates(load: Load, accounts: DataFrame, updates: DataFrame) -> None:
     load.replace(HISTORY, load[HISTORY].join(touched, "account_id", "left_anti").unionByName(rebuilt))
 
 
-def update_history(store: TableStore, accounts: DataFrame, updates: DataFrame, loads: int = 1) -> DataFrame:
-    """Record the deliveries of `updates` that are not recorded yet, and return the stored history."""
+def update_history(store: TableStore, accounts: DataFrame, updates: DataFrame, loads: int = 1) -> None:
+    """Record the deliveries of `updates` that are not recorded yet."""
     catch_up(store, HISTORY, updates, lambda load, rows: record_updates(load, accounts, rows), loads)
+
+
+def account_history(store: TableStore) -> DataFrame:
+    """Every version of every account so far."""
     return store.snapshot()[HISTORY]

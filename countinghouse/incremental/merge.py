@@ -39,9 +39,9 @@ class MergedTable:
     def _retired(self) -> str:
         return f"{self.name}_retired"
 
-    def rows(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of each id."""
-        rows = snapshot[self.name]
+    def rows(self, snapshot: Snapshot, wanted: DataFrame | None = None, key: str = MATCH_ID) -> DataFrame:
+        """The current row of each id or, given `wanted`, those whose `key` is in it and a few others."""
+        rows = snapshot[self.name] if wanted is None else prefilter(snapshot[self.name], key, wanted)
         if self._retired not in snapshot:
             return rows
         return rows.join(snapshot[self._retired], [MATCH_ID, self.precedence], "left_anti").select(*rows.columns)
@@ -56,7 +56,7 @@ class MergedTable:
         if is_first:
             winners = incoming.withColumn("beats", F.when(F.lit(False), memento))
         else:
-            stored = prefilter(self.rows(load), MATCH_ID, ids).select(MATCH_ID, memento.alias("beats"))
+            stored = self.rows(load, ids).select(MATCH_ID, memento.alias("beats"))
             wins = F.isnull("beats") | (F.col(self.precedence) < F.col("beats")[self.precedence])
             winners = incoming.join(stored, MATCH_ID, "left").where(wins)
         added = load.append(self.name, winners)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.incremental import accounts, orphans
-from countinghouse.incremental.history import update_history
+from countinghouse.incremental import accounts, history, orphans
 from countinghouse.incremental.transactions import current_transactions, load_new_transactions
 from countinghouse.plans.loads import load_gold, load_silver
 from countinghouse.plans.warehouse import Warehouse
@@ -15,20 +14,21 @@ def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean transaction table by merging the deliveries in successive loads."""
     wh, store = Warehouse.over_landed(spark, folder), TableStore.temporary(spark)
     load_new_transactions(store, wh.bronze("transactions"), wh.ids("accounts"))
-    return current_transactions(store.snapshot())
+    return current_transactions(store)
 
 
 def upsert_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Store the clean accounts and apply all account updates to them."""
     wh, store = Warehouse.over_landed(spark, folder), TableStore.temporary(spark)
     accounts.upsert_accounts(store, wh.silver("accounts"), read_landed(spark, folder, "raw_account_updates"))
-    return accounts.current_accounts(store.snapshot())
+    return accounts.current_accounts(store)
 
 
 def account_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of each account's owner, branch and status."""
     wh, store = Warehouse.over_landed(spark, folder), TableStore.temporary(spark)
-    return update_history(store, wh.silver("accounts"), read_landed(spark, folder, "raw_account_updates"))
+    history.update_history(store, wh.silver("accounts"), read_landed(spark, folder, "raw_account_updates"))
+    return history.account_history(store)
 
 
 def recover_orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:

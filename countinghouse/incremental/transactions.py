@@ -10,7 +10,7 @@ from countinghouse.operators.joins import MATCH_ID, match_ids
 from countinghouse.plans.silver import first_occurrences, flag_accounts, rejected_rows
 from countinghouse.schema import SILVER, TRANSACTIONS
 from countinghouse.session import together
-from countinghouse.sources.store import Load, Snapshot, TableStore
+from countinghouse.sources.store import Load, TableStore
 
 CLEAN_TRANSACTIONS = MergedTable("current.transactions")
 REJECTED = "rejected.transaction_deliveries"
@@ -35,6 +35,7 @@ def load_new_transactions(
     catch_up(store, CLEAN_TRANSACTIONS.name, raw, lambda load, rows: merge_transactions(load, rows, account_ids), loads)
 
 
-def current_transactions(snapshot: Snapshot) -> DataFrame:
+def current_transactions(store: TableStore) -> DataFrame:
     """The clean transactions, each with its delivery and the days that it took to arrive."""
-    return CLEAN_TRANSACTIONS.rows(snapshot).select(*SILVER["transactions"], "extract_date", "row_no", "delivery_days")
+    rows = CLEAN_TRANSACTIONS.rows(store.snapshot())
+    return rows.select(*SILVER["transactions"], "extract_date", "row_no", "delivery_days")

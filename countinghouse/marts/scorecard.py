@@ -1,35 +1,54 @@
 """The bank's headline figures."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.numbers import money_sum, ratio, zero_if_null
 from countinghouse.functions.text import has_label
-from countinghouse.marts.churn import churn_status
+from countinghouse.marts.churn import CHURN_MONTHS
 from countinghouse.marts.customers import active_customers, retention_rate
 from countinghouse.marts.loans import loan_book
-from countinghouse.operators.aggregate import side_by_side, totals
+from countinghouse.operators.aggregate import side_by_side, sums_of, totals
 from countinghouse.plans.warehouse import Warehouse
 
+COLUMNS = (
+    "total_customers",
+    "active_customers",
+    "corrected_retention_rate",
+    "churn_rate",
+    "total_balance",
+    "total_transactions",
+    "total_transaction_amount",
+    "total_loan_amount",
+    "default_rate",
+    "open_complaints",
+    "avg_resolution_days",
+)
+
+
+def _transaction_figures(wh: Warehouse) -> DataFrame:
+    """Volume, and the customers who have not churned, from a single pass over the fact."""
+    measures = {"total_transactions": F.count("*"), "total_transaction_amount": money_sum("Amount")}
+    dated = wh.gold("fact_transactions").join(F.broadcast(wh.gold("dim_date")), "DateKey", "left")
+    per_customer = totals(dated, "CustomerKey", last_day=F.max("FullDate"), **measures)
+    per_day = totals(per_customer, "last_day", customers=F.count("CustomerKey"), **sums_of(*measures))
+    cutoff = F.add_months(F.max("last_day").over(Window.partitionBy()), -CHURN_MONTHS)
+    recent = per_day.withColumn("stayed", F.when(F.col("last_day") >= cutoff, F.col("customers")))
+    return totals(recent, **sums_of("stayed", *measures)).fillna(0)
+
 
 def kpi_scorecard(wh: Warehouse) -> DataFrame:
     """One row on customers, balances, transactions, loans and complaints, all from the same load."""
-    rows = F.count("*")
-    return side_by_side(
-        totals(wh.keys("customers"), total_customers=rows),
+    figures = side_by_side(
+        totals(wh.keys("customers"), total_customers=F.count("*")),
         active_customers(wh),
-        retention_rate(wh).select("corrected_retention_rate"),
-        totals(churn_status(wh), churn_rate=ratio(F.count_if("churned"), rows)),
+        retention_rate(wh),
         totals(wh.silver("accounts"), total_balance=zero_if_null(money_sum("current_balance"))),
-        totals(
-            wh.gold("fact_transactions"),
-            total_transactions=rows,
-            total_transaction_amount=zero_if_null(money_sum("Amount")),
-        ),
+        _transaction_figures(wh),
         totals(
             loan_book(wh),
             total_loan_amount=zero_if_null(money_sum("LoanAmount")),
-            default_rate=ratio(F.count_if(has_label("loan_status", "Defaulted")), rows),
+            default_rate=ratio(F.count_if(has_label("loan_status", "Defaulted")), F.count("*")),
         ),
         totals(
             wh.gold("fact_complaints"),
@@ -37,3 +56,5 @@ def kpi_scorecard(wh: Warehouse) -> DataFrame:
             avg_resolution_days=F.avg("ResolutionDays"),
         ),
     )
+    churned = F.col("total_customers") - F.col("stayed")
+    return figures.withColumn("churn_rate", ratio(churned, "total_customers")).select(*COLUMNS)

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from countinghouse.operators.constraints import conform, require_primary_key
 from countinghouse.plans.gold import KEYS_FROM
 from countinghouse.plans.silver import rejected_rows
-from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, NotLoaded, Warehouse
+from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, Warehouse
 from countinghouse.schema import ENTITIES, GOLD, SILVER
 from countinghouse.session import in_parallel
 from countinghouse.sources.extracts import read_extract
-from countinghouse.sources.store import TableStore
+from countinghouse.sources.store import NotLoaded, TableStore
 
 log = logging.getLogger(__name__)
 

@@ -13,7 +13,7 @@ from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import gold, silver
 from countinghouse.schema import DIMENSIONS, ENTITIES, GOLD, SILVER
 from countinghouse.sources.landed import LandedBronze
-from countinghouse.sources.store import TableStore
+from countinghouse.sources.store import NotLoaded, TableStore
 
 # The day for which ages and tenure are reported unless the caller names another.
 DEFAULT_AS_OF = date(2026, 1, 1)
@@ -22,10 +22,6 @@ ALL_KEYS = frozenset(next(iter(columns)) for columns in GOLD.values())
 GOLD_LOAD = "gold_load"
 
 
-class NotLoaded(LookupError):
-    """A store does not hold the layer that was asked for."""
-
-
 def _planned_once(method: Callable[["Warehouse", str], DataFrame]) -> Callable[["Warehouse", str], DataFrame]:
     """Reuse a table's plan within one warehouse instead of building and analysing it again. No data is kept."""
 

@@ -76,31 +76,36 @@ def date_format_audit(wh: Warehouse) -> DataFrame:
     return totals(readings, "entity", "column_name", outcome.alias("outcome"), row_count=F.sum("rows"))
 
 
-def _estimate_distinct(text: Column) -> Column:
-    # The sketch is fed hashes because it would skip empty text.
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(text.isNotNull(), F.xxhash64(text)), HLL_BITS))
-
-
 def column_profile(wh: Warehouse) -> DataFrame:
     """Each raw column's gaps, greatest length and estimated cardinality, in one scan and with no data shuffled.
 
     `distinct_raw` well above `distinct_folded` means that the same values come in several spellings.
     """
 
+    def measured(name: str) -> list[Column]:
+        # Text is reduced to numbers in compiled code first. The sketches need hashes anyway: they skip empty text.
+        present = F.isnotnull(name)
+        return [
+            F.length(name).alias(f"{name}_length"),
+            (F.trim(name) == "").alias(f"{name}_blank"),
+            F.when(present, F.xxhash64(name)).alias(f"{name}_raw"),
+            F.when(present, F.xxhash64(folded(name))).alias(f"{name}_folded"),
+        ]
+
     def profile(name: str) -> Column:
-        value = F.col(name)
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(F.trim(value) == "").alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
-            _estimate_distinct(value).alias("distinct_raw"),
-            _estimate_distinct(folded(value)).alias("distinct_folded"),
+            (F.count("*") - F.count(f"{name}_length")).alias("null_count"),
+            F.count_if(f"{name}_blank").alias("blank_count"),
+            F.max(f"{name}_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(f"{name}_raw", HLL_BITS)).alias("distinct_raw"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(f"{name}_folded", HLL_BITS)).alias("distinct_folded"),
         )
 
     def profiles(entity: Entity) -> DataFrame:
-        one_row = totals(wh.bronze(entity.name), columns=F.array(*map(profile, entity.columns)))
+        numbers = wh.bronze(entity.name).select(*[column for name in entity.columns for column in measured(name)])
+        one_row = totals(numbers, columns=F.array(*map(profile, entity.columns)))
         return labelled(one_row.select(F.inline("columns")), entity=entity.name)
 
     return stack(profiles(entity) for entity in ENTITIES.values())

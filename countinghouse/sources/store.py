@@ -17,6 +17,10 @@ from countinghouse.sources.files import Folder
 from countinghouse.sources.scratch import scratch_folder, small_table
 
 
+class NotLoaded(KeyError):
+    """A store does not hold the table or layer that was asked for."""
+
+
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
 
@@ -32,6 +36,8 @@ class Snapshot(Mapping[str, DataFrame]):
         self._tables: dict[str, dict] = manifest["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise NotLoaded(f"{name} has not been loaded into {self._root}")
         return self.spark.read.schema(self._tables[name]["schema"]).parquet(*self.folders(name))
 
     def __contains__(self, name: object) -> bool:

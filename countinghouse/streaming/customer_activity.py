@@ -8,7 +8,7 @@ from countinghouse.incremental.merge import MergedTable
 from countinghouse.marts.churn import CHURN_MONTHS
 from countinghouse.operators.activity import flag_inactive
 from countinghouse.operators.aggregate import stack, totals
-from countinghouse.operators.joins import lookup, prefilter
+from countinghouse.operators.joins import lookup
 from countinghouse.plans.gold import CALENDAR_END, CALENDAR_START
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import CUSTOMERS
@@ -54,7 +54,7 @@ def start_customer_activity(
         activity = _span(both, "first_transaction_date", "last_transaction_date", F.sum("transaction_count"))
         if not changes.retired.isEmpty():
             corrected = changes.retired.select("customer_id").distinct()
-            entries = prefilter(LEDGER.rows(load), "customer_id", corrected)
+            entries = LEDGER.rows(load, corrected, "customer_id")
             entries = lookup(entries, corrected, ["customer_id"], how="inner", spread_by="row_no")
             activity = activity.join(corrected, "customer_id", "left_anti").unionByName(_activity(entries))
         load.replace(ACTIVITY, activity)

@@ -1,12 +1,13 @@
 """The commands, end to end on a made-up bank."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from countinghouse.cli import main
 from countinghouse.incremental.accounts import current_accounts
 from countinghouse.incremental.transactions import current_transactions
 from tests.comparison import rows_of
-from tests.made_up import tidy_bank, write_extracts, write_landed
+from tests.made_up import arrow_table, tidy_bank, write_extracts, write_landed
 
 
 @pytest.fixture
@@ -48,5 +49,28 @@ def test_incremental_commands(run, store, tmp_path):
     for command in ("merge-transactions", "update-accounts", "reconcile", "land-feeds"):
         assert run(command, "--landed", landed)[0] == 0
     assert "current.accounts/" in run("compact")[1]
-    assert current_transactions(store.snapshot()).count() == 3
-    assert rows_of(current_accounts(store.snapshot()), "account_id", "outcome") == [("A2", "kept"), ("a1", "updated")]
+    assert current_transactions(store).count() == 3
+    assert rows_of(current_accounts(store), "account_id", "outcome") == [("A2", "kept"), ("a1", "updated")]
+
+
+def test_commands_on_landed_tables(run, tmp_path):
+    bank = tidy_bank() | {"raw_account_updates": [{"account_id": "A3"}]}
+    bank["raw_transactions"][0]["account_id"] = "A3"
+    landed = ("--landed", write_landed(tmp_path, bank))
+    assert main(["source-gate", *landed]) == 1
+    assert main(["report", "avg_loan_size", *landed]) == 0
+    assert run("load-silver", *landed)[0] == run("load-gold")[0] == 0
+    assert "|T1 " in run("recover-orphans", *landed)[1]
+    assert "bronze.customers has not been loaded" in run("gate")[1]
+    assert run("gate", *landed)[0] == 0
+
+
+def test_stream_commands(run, tmp_path):
+    line = {"file_name": "monday.csv", "line_no": 2, "line_text": "cut,short"}
+    for table, rows in {"raw_transactions": tidy_bank()["raw_transactions"], "feed_lines": [line]}.items():
+        pq.write_to_dataset(arrow_table(table, rows), tmp_path / table)
+    landed = write_landed(tmp_path, tidy_bank())
+    assert run("stream", "branch-totals", "--inbox", str(tmp_path / "raw_transactions"), "--landed", landed)[0] == 0
+    assert "|2025-03-01      |B1 " in run("show", "daily_branch_totals")[1]
+    assert run("stream-feeds", "--inbox", str(tmp_path / "feed_lines"))[0] == 0
+    assert "|malformed|cut,short|" in run("show", "quarantined_lines")[1]

@@ -32,7 +32,7 @@ def test_transaction_deliveries_in_any_order(spark, store, messy_dir):
             transactions.merge_transactions(load, delivery, wh.ids("accounts"))
             if number == 1:
                 transactions.CLEAN_TRANSACTIONS.compact(load)
-    assert_matches_sql(transactions.current_transactions(store.snapshot()), messy_dir, "incremental_transaction_load")
+    assert_matches_sql(transactions.current_transactions(store), messy_dir, "incremental_transaction_load")
     assert every_copy(store.snapshot()[transactions.REJECTED]) == rows_of(raw.where(~is_filled("transaction_id")))
 
 
@@ -44,7 +44,7 @@ def test_account_updates_in_any_order(spark, store, messy_dir):
             accounts.store_starting_accounts(load, starting)
             accounts.merge_updates(load, delivery)
             history.record_updates(load, starting, delivery)
-    assert_matches_sql(accounts.current_accounts(store.snapshot()), messy_dir, "upsert_accounts")
+    assert_matches_sql(accounts.current_accounts(store), messy_dir, "upsert_accounts")
     assert_matches_sql(store.snapshot()[history.HISTORY], messy_dir, "account_history")
     assert every_copy(store.snapshot()[accounts.REJECTED]) == rows_of(updates.where(~is_filled("account_id")))
 
@@ -62,14 +62,14 @@ def test_a_stopped_job_resumes_after_its_last_load(spark, store, messy_dir, monk
     monkeypatch.setattr(transactions, "merge_transactions", merge_and_stop_once)
     with pytest.raises(InterruptedError):
         transactions.load_new_transactions(store, wh.bronze("transactions"), wh.ids("accounts"))
-    so_far = transactions.current_transactions(store.snapshot())
+    so_far = transactions.current_transactions(store)
     assert max(rows_of(so_far, "extract_date")) == (date(2025, 12, 28),)
 
     for _ in range(2):
         transactions.load_new_transactions(store, wh.bronze("transactions"), wh.ids("accounts"), loads=1)
     assert len(merged_rows) == 3
     assert merged_rows[0] + merged_rows[2] == wh.bronze("transactions").count()
-    assert_matches_sql(transactions.current_transactions(store.snapshot()), messy_dir, "incremental_transaction_load")
+    assert_matches_sql(transactions.current_transactions(store), messy_dir, "incremental_transaction_load")
 
 
 def test_late_and_grown_deliveries_are_picked_up(spark, store):

@@ -10,10 +10,10 @@ import pytest
 from countinghouse.plans import loads
 from countinghouse.plans.gold import calendar
 from countinghouse.plans.refresh import refresh
-from countinghouse.plans.warehouse import DEFAULT_AS_OF, NotLoaded, Warehouse
+from countinghouse.plans.warehouse import DEFAULT_AS_OF, Warehouse
 from countinghouse.schema import BRANCHES, ENTITIES, GOLD, SILVER
 from countinghouse.sources.extracts import read_extract
-from countinghouse.sources.store import TableStore
+from countinghouse.sources.store import NotLoaded, TableStore
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import messy_bank, small_warehouse, tidy_bank, write_extracts, write_landed
 

@@ -1,5 +1,7 @@
 """Gates fail when they should, and quality jobs store what they set aside. The corruption is made up."""
 
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from countinghouse.plans.queries import loaded_warehouse
 from countinghouse.quality import feeds
 from countinghouse.quality.gate import GateFailure, source_gate, warehouse_gate
 from countinghouse.quality.guarded_writes import Candidate, replace_if_valid
+from countinghouse.quality.plausibility import repair_month_first_dates
 from countinghouse.quality.reconciliation import NOT_LOADED, reconcile_transactions
 from countinghouse.schema import BRANCHES
 from tests.comparison import rows_of
@@ -104,3 +107,20 @@ def test_rows_that_miss_the_fact_are_stored_with_the_reason(spark, store):
         (4, "no_account", 1),
         (5, "no_date", 1),
     ]
+
+
+def test_the_delivery_day_decides_between_two_readings_of_a_date(spark):
+    sent = [
+        ("lost", "03-29-2025", date(2025, 3, 30)),
+        ("after its delivery", "03-09-2025", date(2025, 3, 10)),
+        ("months too early", "09-03-2025", date(2025, 9, 4)),
+        ("right as it is", "09-03-2025", date(2025, 3, 10)),
+        ("the same either way", "03-03-2025", date(2025, 3, 4)),
+    ]
+    rows = [{"transaction_id": name, "transaction_date": text, "extract_date": day} for name, text, day in sent]
+    repairs = repair_month_first_dates(raw_frame(spark, "raw_transactions", rows))
+    assert rows_of(repairs, "transaction_id", "repaired_date", "repair") == [
+        ("after its delivery", date(2025, 3, 9), "corrected"),
+        ("lost", date(2025, 3, 29), "recovered"),
+        ("months too early", date(2025, 9, 3), "corrected"),
+    ]

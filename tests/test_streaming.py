@@ -32,7 +32,9 @@ class Inbox:
 
     def deliver(self, *deliveries) -> None:
         for rows in deliveries:
-            pq.write_table(arrow_table(self.table, rows), self.folder / f"{len(list(self.folder.iterdir()))}.parquet")
+            name = f"{len(list(self.folder.iterdir()))}.parquet"
+            pq.write_table(arrow_table(self.table, rows), self.folder / f".{name}")
+            (self.folder / f".{name}").rename(self.folder / name)
 
 
 def stream_with_a_restart(inbox: Inbox, start) -> None:
@@ -113,3 +115,15 @@ def test_a_replayed_batch_counts_once(spark, store, tmp_path, monkeypatch, stop_
     start_quality_monitor(inbox.stream, wh, store).awaitTermination()
 
     assert rows_of(delivery_quality(store)) == [(date(2026, 1, 2), 3, 1, 1, 1, 1, 1)]
+
+
+def test_a_running_stream_follows_new_files(spark, store, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    running = start_quality_monitor(inbox.stream, small_warehouse(spark), store, every="100 milliseconds")
+    try:
+        for delivered in (1, 2):
+            inbox.deliver([{}])
+            running.processAllAvailable()
+            assert rows_of(delivery_quality(store), "row_count") == [(delivered,)]
+    finally:
+        running.stop()
