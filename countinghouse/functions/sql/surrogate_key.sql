@@ -1 +1 @@
-row_number() OVER (ORDER BY left(md5(@upper($text)), 4), @upper($text))
+row_number() OVER (ORDER BY left(md5(@upper($text)), 3), @upper($text))

@@ -23,7 +23,7 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
     people = customers.where(F.col("city") != "").select(*BLOCK, name, "customer_id", "postcode")
     people = materialize(people.dropna(subset=[*BLOCK, "name"]))
 
-    names = totals(people, *BLOCK, "name", tiles=F.ceil(F.count("*") / TILE_SIZE))
+    names = totals(people, *BLOCK, "name", namesakes=F.count("*"), tiles=F.ceil(F.count("*") / TILE_SIZE))
     tiled = lookup(people, names.where("tiles > 1"), [*BLOCK, "name"], spread_by="customer_id")
 
     def every_tile(tiles: str) -> Column:
@@ -34,7 +34,10 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
         person = F.struct(upper("customer_id").alias("order"), "customer_id", "postcode")
         return tiled.select(*BLOCK, F.col("name").alias(f"name_{side}"), tile.alias(f"tile_{side}"), person.alias(side))
 
-    itself = names.select(F.struct("*").alias("one"), F.struct("*").alias("other"), F.lit(0).alias("distance"))
+    whole_row = F.struct("*")
+    itself = names.where("namesakes > 1").select(whole_row, whole_row, F.lit(0)).toDF("one", "other", "distance")
+    # Stated, because Spark would merge partitions by their small size before the last join multiplies it.
+    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
         near_matches(names, "name", max_edits, within=BLOCK)
         .unionByName(itself)
@@ -43,6 +46,7 @@ def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFram
         .withColumn("tile_a", every_tile("tiles"))
         .withColumn("tile_b", every_tile("other.tiles"))
         .join(members("a"), [*BLOCK, "name_a", "tile_a"])
+        .repartition(partitions, *BLOCK, "name_b", "tile_b")
         .join(members("b"), [*BLOCK, "name_b", "tile_b"])
         .where(F.col("a.order") < F.col("b.order"))
     )

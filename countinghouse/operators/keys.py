@@ -9,21 +9,19 @@ from pyspark.sql import functions as F
 
 from countinghouse.sources.scratch import materialize
 
-# Four hex digits give 65,536 buckets. Changing this changes every stored surrogate key.
-BUCKET_DIGITS = 4
-
 
 def _rows_before(group: str) -> Column:
     return F.sum("_rows").over(Window.orderBy(group)) - F.col("_rows")
 
 
-def with_surrogate_key(df: DataFrame, name: str, natural_key: Column) -> DataFrame:
+def with_surrogate_key(df: DataFrame, name: str, natural_key: Column, bucket_digits: int = 3) -> DataFrame:
     """Number the rows by the MD5 bucket of their unique `natural_key`, and then by that key.
 
     The numbers depend on the set of natural keys alone, so any cluster, partitioning or retry gives the same
-    ones, and nothing runs until the result is used. The broadcast offsets have one row per bucket.
+    ones, and nothing runs until the result is used. A bucket is named by `bucket_digits` hex digits, so three give
+    4,096. That bounds both the parallelism and the rows of the broadcast offsets; changing it changes every key.
     """
-    bucket = F.substring(F.md5(natural_key), 1, BUCKET_DIGITS)
+    bucket = F.substring(F.md5(natural_key), 1, bucket_digits)
     sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
     offsets = sizes.select("_bucket", _rows_before("_bucket").alias("_offset"))
     return (

@@ -14,7 +14,7 @@ from countinghouse.operators.aggregate import stack, totals
 from countinghouse.operators.joins import lookup
 
 # Up to this length signatures come from deleting characters, beyond it from cutting the text into segments.
-SHORT_TEXT = 64
+SHORT_TEXT = 128
 # Checking a text against this many others costs less than computing its signatures.
 SMALL_BLOCK = 64
 

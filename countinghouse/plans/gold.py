@@ -23,6 +23,8 @@ if TYPE_CHECKING:
 # The days that the calendar covers, both included. Facts may be dated outside it.
 CALENDAR_START = date(2000, 1, 1)
 CALENDAR_END = date(2036, 1, 1)
+# Transactions far outnumber everything else, and are numbered in 65,536 buckets.
+TRANSACTION_BUCKET_DIGITS = 4
 
 
 def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -95,7 +97,7 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
     if "TransactionKey" in wh.numbered:
         # The rows that posting drops must not leave gaps in the numbers.
         transactions = transactions.where("is_valid_account AND transaction_date IS NOT NULL")
-    keyed = wh.with_key(transactions, "TransactionKey", "transaction_id")
+    keyed = wh.with_key(transactions, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS)
     return post_transactions(keyed, wh.gold("dim_account"), wh.nearest_stored("transactions"))
 
 
