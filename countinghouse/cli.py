@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.catalog import MAINTAINED_TABLES, REPORTS
 from countinghouse.incremental import accounts, history, orphans, transactions
-from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views
+from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views, update_catalog
 from countinghouse.plans import loads
 from countinghouse.plans.refresh import refresh as refresh_warehouse
 from countinghouse.plans.warehouse import Warehouse
@@ -79,10 +79,11 @@ def load_gold(spark: SparkSession, store: str, as_of: date) -> None:
     """Build the star schema from the stored silver layer."""
     tables = TableStore(spark, store)
     loads.load_gold(tables, loads.stored_layer(tables, "silver", as_of))
+    update_catalog(tables)
 
 
 def publish(spark: SparkSession, store: str, prefix: str) -> None:
-    """Expose the loaded warehouse in the Spark catalog, as the schemas bronze, silver and gold."""
+    """Expose the loaded warehouse in the Spark catalog, as the schemas bronze, silver and gold, from now on."""
     publish_to_catalog(TableStore(spark, store), prefix)
 
 
@@ -135,8 +136,10 @@ def update_accounts(spark: SparkSession, store: str, landed: str) -> None:
 
 def recover_orphans(spark: SparkSession, store: str, landed: str, output: str | None) -> None:
     """Add newly arrived accounts, and the transactions that waited for them, to the loaded warehouse."""
-    updates = read_landed(spark, landed, "raw_account_updates")
-    _deliver(orphans.recover_orphan_transactions(TableStore(spark, store), updates), output)
+    tables = TableStore(spark, store)
+    recovered = orphans.recover_orphan_transactions(tables, read_landed(spark, landed, "raw_account_updates"))
+    update_catalog(tables)
+    _deliver(recovered, output)
 
 
 def stream_feeds(spark: SparkSession, store: str, inbox: str, every: str | None) -> None:

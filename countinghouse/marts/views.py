@@ -11,6 +11,8 @@ from countinghouse.schema import ENTITIES, GOLD
 from countinghouse.session import in_parallel
 from countinghouse.sources.store import TableStore
 
+# The progress entry in which a store remembers the prefix that it was published under.
+CATALOG_PREFIX = "catalog_prefix"
 LAYERS = ("bronze", "silver", "gold")
 VIEWS = {
     "customer_summary": customer_summary,
@@ -46,11 +48,12 @@ def publish_to_catalog(store: TableStore, prefix: str = "") -> None:
     """Make the last complete load readable from any session that shares the catalog, such as a BI tool's.
 
     The schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` get one catalog view per stored table, and gold
-    gets the four reporting views too, which are computed once for that. Call this after each refresh.
+    gets the four reporting views too, which are computed once for that.
     """
     wh = Warehouse.open(store)
     with store.load() as load:
         in_parallel(store.spark, lambda name: load.replace(f"report.{name}", VIEWS[name](wh)), VIEWS)
+        load.progress[CATALOG_PREFIX] = prefix
     folders = {name: wh.stored.folders(name) for name in wh.stored if name.split(".")[0] in LAYERS}
     folders |= {f"gold.{name}": load.folders(f"report.{name}") for name in VIEWS}
 
@@ -59,3 +62,10 @@ def publish_to_catalog(store: TableStore, prefix: str = "") -> None:
     for name, parts in folders.items():
         rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in parts)
         store.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {rows}")
+
+
+def update_catalog(store: TableStore) -> None:
+    """Move the catalog's views on to the last complete load, if the store has ever been published there."""
+    prefix = store.snapshot().progress.get(CATALOG_PREFIX)
+    if prefix is not None:
+        publish_to_catalog(store, prefix)

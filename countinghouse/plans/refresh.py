@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from countinghouse.marts.views import publish_views
+from countinghouse.marts.views import publish_views, update_catalog
 from countinghouse.plans.loads import load_bronze, load_gold, load_silver, stored_layer
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality.gate import Verdict, warehouse_gate
@@ -21,4 +21,5 @@ def refresh(store: TableStore, extracts: str, as_of: date, multiline: Collection
     load_gold(store, stored_layer(store, "silver", as_of))
     loaded = Warehouse.open(store)
     publish_views(loaded)
+    update_catalog(store)
     return warehouse_gate(loaded)

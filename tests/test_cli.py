@@ -29,8 +29,10 @@ def test_layer_by_layer_then_reports_and_sql(spark, run, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "summary")), "CustomerKey", "age") == [(1, 35)]
 
     assert run("publish", "--prefix", "bank_")[0] == 0
-    query = "SELECT total_balance FROM bank_gold.customer_summary JOIN bank_bronze.customers USING (customer_id)"
-    assert rows_of(spark.newSession().sql(query)) == [(10,)]
+    query = "SELECT age FROM bank_gold.customer_summary JOIN bank_bronze.customers USING (customer_id)"
+    assert rows_of(spark.newSession().sql(query)) == [(35,)]
+    assert run("load-gold", "--as-of", "2027-01-01")[0] == 0
+    assert rows_of(spark.newSession().sql(query)) == [(36,)]
 
 
 def test_a_failed_gate_fails_the_refresh(run, tmp_path):
