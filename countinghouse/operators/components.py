@@ -8,6 +8,7 @@ logarithm of a chain's length, and no component is ever gathered in one place.
 from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,13 @@ from countinghouse.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For `edges` between the text nodes `a` and `b`, each `node` with a `leader` that names its component."""
+    """For `edges` between the non-null nodes `a` and `b`, each `node` with a `leader` that names its component."""
     passes = []
     for seed in count():
-        edges = materialize(_shortcut(edges, seed))
+        edges = materialize(edges)
         if passes and edges.isEmpty():
             break
+        edges = materialize(_shortcut(edges, seed))
         passes.append(materialize(_choose_leaders(edges, seed)))
         moved = _follow(_follow(edges, "a", passes[-1], spread_by="b"), "b", passes[-1], spread_by="_a")
         edges = moved.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -41,22 +43,19 @@ def _shortcut(edges: DataFrame, seed: int) -> DataFrame:
     """
 
     def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def root(parent: dict, node: tuple) -> tuple:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
         for batch in batches:
-            parent = {}
-            for hash_a, a, hash_b, b in zip(*batch.to_pydict().values(), strict=True):
-                low, high = sorted((root(parent, (hash_a, a)), root(parent, (hash_b, b))))
-                parent[high] = low
-            links = {"a": [node[1] for node in parent], "b": [root(parent, node)[1] for node in parent]}
-            yield pa.RecordBatch.from_pydict(links, batch.select(["a", "b"]).schema)
-
-    hashed = edges.select(F.xxhash64("a", F.lit(seed)), "a", F.xxhash64("b", F.lit(seed)), "b")
-    return hashed.mapInArrow(stars, "a string, b string")
+            by_hash = np.argsort(np.concatenate([batch["hash_a"], batch["hash_b"]]), kind="stable")
+            nodes = pa.concat_arrays([batch["a"], batch["b"]]).take(by_hash).dictionary_encode()
+            a, b = np.split(nodes.indices.to_numpy()[np.argsort(by_hash)], 2)
+            root = np.arange(len(nodes.dictionary))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            yield pa.record_batch({"a": nodes.dictionary, "b": nodes.dictionary.take(root)})
+
+    hashes = [F.xxhash64(end, F.lit(seed)).alias(f"hash_{end}") for end in "ab"]
+    return edges.select("a", "b", *hashes).mapInArrow(stars, edges.select("a", "b").schema.toNullable())
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
