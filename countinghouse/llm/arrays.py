@@ -3,11 +3,13 @@
 Rows of different lengths are kept as one flat array plus `bounds`: row `i` is `flat[bounds[i]:bounds[i + 1]]`.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SLICE_BYTES = 1 << 18
 ROW_BYTES = 256
@@ -95,3 +97,14 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
     for batch in batches:
         for rows in slices(batch["text"], max_bytes):
             yield batch[rows]
+
+
+def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: str, text: Column | str) -> Column:
+    """A column of type `result`. Each task calls `prepare` once, and applies what it returns to `small_batches`."""
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = prepare()
+        for rows in small_batches(pa.record_batch({"text": texts}) for texts in batches):
+            yield function(rows["text"])
+
+    return F.arrow_udf(apply, result)(text)

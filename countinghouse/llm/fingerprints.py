@@ -5,14 +5,12 @@ NIPS 2012). An empty bin borrows from the first filled one in a random order of
 densification (Shrivastava, ICML 2017). Only the lowest bits of each bin are stored (Li and König, WWW 2010).
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from countinghouse.llm.arrays import bounds_of, from_bytes, odd_constants, rows_of, scramble, small_batches
+from countinghouse.llm.arrays import bounds_of, from_bytes, odd_constants, rows_of, scramble, text_function
 from countinghouse.llm.words import shingles
 
 _EMPTY = np.iinfo(np.uint64).max
@@ -26,13 +24,11 @@ def fingerprint(text: Column | str, *, shingle_words: int = 5, bins: int = 256,
     """
     _check_layout(bins, bits)
 
-    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def sketcher():
         lenders = np.argsort(odd_constants(bins * bins).reshape(bins, bins), axis=1)
-        for texts in batches:
-            parts = [_sketch(*shingles(rows["text"], shingle_words), lenders, bits) for rows in _sliced(texts)]
-            yield pa.chunked_array(parts, pa.binary()).combine_chunks()
+        return lambda texts: _sketch(*shingles(texts, shingle_words), lenders, bits)
 
-    return F.arrow_udf(fingerprints, "binary")(text)
+    return text_function(sketcher, "binary", text)
 
 
 def likeness(first: Column | str, second: Column | str, *, bins: int = 256, bits: int = 4) -> Column:
@@ -65,10 +61,6 @@ def _check_layout(bins: int, bits: int) -> None:
         raise ValueError(f"bins of 1, 2, 4 or 8 bits must fill whole 32-bit words, which {bins} of {bits} do not")
 
 
-def _sliced(texts: pa.Array) -> Iterator[pa.RecordBatch]:
-    return small_batches([pa.record_batch({"text": texts})])
-
-
 def _sketch(hashes: np.ndarray, bounds: np.ndarray, lenders: np.ndarray, bits: int) -> pa.Array:
     bins, has_words = len(lenders), np.diff(bounds) > 0
     minima = np.full((len(has_words), bins), _EMPTY)

@@ -2,14 +2,22 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countinghouse.llm.language import identify_language, learn_profiles
+from countinghouse.llm.main_text import extract_main_text
+from countinghouse.llm.mixing import plan_mix
 from countinghouse.llm.near_duplicates import near_duplicate_groups
+from countinghouse.llm.neighbours import nearest_neighbours
 from countinghouse.llm.packing import pack_documents
+from countinghouse.llm.personal_data import find_personal_data
+from countinghouse.llm.recognizers import BASE_RECOGNIZERS
 from countinghouse.llm.repeated_passages import remove_repeated_passages
+from countinghouse.llm.toxicity import learn_toxicity, toxicity_score
 
 END_TOKEN = 1
+SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -27,6 +35,11 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), shingle_words=4, similarity=0.8)
 
 
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner product."""
+    return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words each document loses to repeats of 35 words or more, and a digest of what is left."""
     cleaned = remove_repeated_passages(read_table(spark, sf_dir, "documents"), window_words=35)
@@ -38,3 +51,55 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file(), end_token=END_TOKEN)
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents. The others are `held_out`."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(4) == 2
+    found = identify_language("text", learn_profiles(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes from each document, if sources weigh 5, 2 and 1 in turn."""
+    plan = plan_mix(read_table(spark, sf_dir, "documents"), SOURCE_WEIGHTS, total_share=1.0, max_copies=3)
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    texts = extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from four fifths of the labels. The others are `held_out`."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), _fold(5) == 0
+    model = learn_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity_score("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of its emails, IPs, cards and phones."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base_kinds = [recognizer.kind for recognizer in BASE_RECOGNIZERS]
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", find_personal_data("text").alias("found"))
+    return docs.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        listed("found").alias("spans"),
+    )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
