@@ -21,7 +21,8 @@ ENDED_BY["tr"] = {"tr"}
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies footer gdpr header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+    "pagination popup promo related replies share sharing sidebar social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
 
@@ -76,7 +77,7 @@ class Page:
         self._elements, self._open = [self._current], Counter()
         self._blocks: list[tuple[Element, str]] = []
         self._pending: list[str] = []
-        for text, _, closing, tag, attributes in _TOKEN.findall(html.removeprefix("﻿")):
+        for text, _, closing, tag, attributes in _TOKEN.findall(html.removeprefix("\ufeff")):
             if text:
                 self._add_text(text)
             elif closing:
@@ -85,28 +86,27 @@ class Page:
                 self._start(tag.lower(), attributes)
         self._end_block()
         self._add_up()
-        self.containers = [one for one in self._within(self._elements[0]) if one.tag in CONTAINERS or not one.parent]
+        in_page = self._within(self._elements[0])
+        self.containers = [one for one in in_page if in_page[one] and (one.tag in CONTAINERS or not one.parent)]
 
     def text_of(self, container: Element) -> str:
-        """The blocks inside a container, one per line. Of the article's own header only the headings are kept."""
-        inside = self._within(container)
-        for element in self._elements:
-            if element.is_header and element.in_article and element.parent in inside:
-                inside[element] = False
-            elif inside.get(element.parent) is not None and element not in inside and not element.is_furniture:
-                inside[element] = inside[element.parent] or element.tag in HEADINGS
-        return "\n".join(text for element, text in self._blocks if inside.get(element))
+        """The blocks inside a container, one per line."""
+        is_kept = self._within(container)
+        return "\n".join(text for element, text in self._blocks if is_kept.get(element))
 
     def _within(self, container: Element) -> dict[Element, bool]:
-        inside = {container: True}
+        """Which elements of a container are article text. Of the article's own header only the headings are."""
+        is_kept = {container: True}
         for element in self._elements:
-            if element.parent in inside and not element.is_furniture:
-                inside[element] = True
-        return inside
+            if element.parent in is_kept and not element.is_furniture:
+                is_kept[element] = is_kept[element.parent] or element.tag in HEADINGS
+            elif element.parent in is_kept and element.is_header and element.in_article:
+                is_kept[element] = element.tag in HEADINGS
+        return is_kept
 
     def _add_text(self, text: str) -> None:
         if not self._current.is_unreadable:
-            self._pending.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
+            self._pending.append(unescape(_OVERLONG_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._current.in_link:
                 self._current.link_characters += len(text.strip())
                 self._current.prose -= len(text.strip())
@@ -146,7 +146,7 @@ class Page:
         """Pass the counts up. A list of links is a menu, and a wrapper of the whole article is no furniture."""
         page_text = sum(element.characters - element.link_characters for element in self._elements)
         for element in reversed(self._elements[1:]):
-            is_most = element.characters - element.link_characters > page_text / 2
+            is_most = element.tag == "article" or element.characters - element.link_characters > page_text / 2
             if element.holds_main or (element.holds_title and is_most and not element.is_header):
                 element.is_furniture = False
             elif element.links > 2 and element.link_characters > 0.8 * element.characters and element.tag in BLOCKS:

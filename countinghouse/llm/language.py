@@ -80,12 +80,11 @@ def identify_language(text: Column | str, profiles: LanguageProfiles, *, documen
 
 
 def keep_known_languages(docs: DataFrame, profiles: LanguageProfiles, *, min_score: float = 0.1) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose `text` scores at least `min_score` for a learned language.
+    """The rows of `docs`, with all their columns, whose `text` scores above `min_score` for a learned language.
 
     The default rejects texts without letters or in another script, and passes even a single word of a known language.
     """
-    score = identify_language("text", profiles)["score"]
-    return docs.where(score >= min_score if min_score > 0 else score > 0)
+    return docs.where(identify_language("text", profiles)["score"] > min_score)
 
 
 def _letter_table() -> np.ndarray:

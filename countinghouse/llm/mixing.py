@@ -31,10 +31,11 @@ def plan_mix(
 ) -> DataFrame:
     """Per row of `docs` (`doc_id`, `source`, `text`), how many `copies` of it the mix takes.
 
-    The result also has `doc_id`, `source`, the `size` in words, and the source's `source_size` and `target`. The targets
-    share `total_share` of all words by weight. None exceeds `max_copies` times its source; the excess is shared again
-    among the others. A document's inclusion probability is in proportion to its `preference`, a function of its size
-    that may also read other columns. The default favours full documents over stubs. The same `seed` gives the same mix.
+    The result also has `doc_id`, `source`, the `size` in words, and the source's `source_size` and `target`. The
+    targets share `total_share` of all words by weight. None exceeds `max_copies` times its source; the excess is
+    shared again among the others. A document's inclusion probability is in proportion to its `preference`, a function
+    of its size that may also read other columns. The default favours full documents over stubs. The same `seed` gives
+    the same mix.
 
     Null is a source of its own, and a source that `weights` does not name gets nothing. A null or wordless text has
     size 0 and no copy. Repeated rows, and rows without an id, draw the same random number, and rows that tie are taken
@@ -127,8 +128,8 @@ def _ranked(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     # Scaling by the source's own odds keeps the order and spreads the ranks about evenly from 0 to 1.
     ratio = F.try_divide(odds(draw), odds(inclusion)) * odds(F.try_divide("sample_size", "source_size"))
     rank = F.when((inclusion > 0) & (inclusion < 1), 1 - 1 / (1 + ratio))
-    ranked = lookup(sized, sources, ["key"], spread_by="doc_id").withColumns({"is_certain": inclusion >= 1, "rank": rank})
-    return ranked.withColumn("bucket", F.floor(F.col("rank") * F.col("buckets")))
+    ranked = lookup(sized, sources, ["key"], spread_by="doc_id").withColumn("rank", rank)
+    return ranked.withColumns({"is_certain": inclusion >= 1, "bucket": F.floor(F.col("rank") * F.col("buckets"))})
 
 
 def _cutoffs(ranked: DataFrame) -> DataFrame:

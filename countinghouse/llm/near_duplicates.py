@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from countinghouse.llm.arrays import bounds_of, flat_lists, odd_constants, row_sums, scramble, small_batches
 from countinghouse.llm.linking import overlap_counter, regroup_linked
 from countinghouse.llm.words import shingle_sets
+from countinghouse.operators.aggregate import totals
 from countinghouse.operators.components import connected_components
 from countinghouse.operators.dedupe import keep_first
 from countinghouse.operators.joins import lookup
@@ -63,7 +64,8 @@ def near_duplicate_groups(
     resemble = partial(_resemble, shingle_words, Fraction(similarity).limit_denominator(10**6))
     links = regroup_linked(candidates, full_texts, resemble, block_bytes)
 
-    sets = linkable.groupBy(*_SET_DIGEST).agg(F.min("doc_id").alias("node")).join(_smallest_linked(links), "node", "left")
+    sets = linkable.groupBy(*_SET_DIGEST).agg(F.min("doc_id").alias("node"))
+    sets = sets.join(_smallest_linked(links), "node", "left")
     sets = sets.select(*_SET_DIGEST, F.coalesce("smallest", "node").alias("smallest"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return lookup(signed, sets, _SET_DIGEST, spread_by="doc_id").select(
@@ -107,7 +109,8 @@ def _sign(texts: DataFrame, shingle_words: int, coordinates: int) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], sizes, *digest, signatures], names)
 
     names = ["doc_id", "n_shingles", *_SET_DIGEST, "signature"]
-    return texts.mapInArrow(sign, "doc_id long, n_shingles long, digest_high long, digest_low long, signature array<long>")
+    schema = "doc_id long, n_shingles long, digest_high long, digest_low long, signature array<long>"
+    return texts.mapInArrow(sign, schema)
 
 
 def _shared_postings(signed: DataFrame, needed: int) -> DataFrame:
@@ -130,8 +133,8 @@ def _prefix_groups(shared: DataFrame, needed: int) -> DataFrame:
     """Merge the prefix lists that have the same most typical document into one group with that `anchor`."""
     prefix = F.slice("postings", 1, F.size("postings") - needed + 1)
     posted = shared.select("doc_id", "typicality", F.explode(prefix).alias("posting"))
-    lists = posted.groupBy("posting").agg(F.max(F.struct("typicality", "doc_id")).alias("best"), F.count("*").alias("n"))
-    anchors = lists.where(F.col("n") > 1).select("posting", F.col("best.doc_id").alias("anchor"))
+    lists = totals(posted, "posting", best=F.max(F.struct("typicality", "doc_id")), length=F.count("*"))
+    anchors = lists.where(F.col("length") > 1).select("posting", F.col("best.doc_id").alias("anchor"))
     members = lookup(posted, anchors, ["posting"], spread_by="doc_id", how="inner")
     return members.select("anchor", "doc_id", "typicality").distinct()
 

@@ -149,7 +149,8 @@ def _best(queries: pa.Table, candidates: pa.Table | pa.RecordBatch, wanted: int)
         sizes = np.minimum(np.diff(bounds), wanted)
         kept = np.lexsort([ids[candidate], negated, rows_of(bounds)])[ranges(bounds[:-1], sizes)]
         found = pa.StructArray.from_arrays([negated[kept], ids[candidate[kept]]], ["negated", "vec_id"])
-        yield pa.record_batch({"search_id": batch["vec_id"], "found": pa.ListArray.from_arrays(bounds_of(sizes), found)})
+        lists = pa.ListArray.from_arrays(bounds_of(sizes), found)
+        yield pa.record_batch({"search_id": batch["vec_id"], "found": lists})
 
 
 def _merged(found: DataFrame, wanted: int, curves: int) -> DataFrame:
@@ -174,7 +175,8 @@ def _reach_for(recall: float, truth: DataFrame, placed: DataFrame) -> int:
     """The fewest blocks to either side of a search within which some curve has `recall` of the true neighbours."""
     homes = placed.where("is_query").select(F.col("vec_id").alias("search_id"), "curve", F.col("block").alias("home"))
     # The sample bounds what is broadcast: its true neighbours, once per curve.
-    pairs = placed.where("NOT is_query").join(F.broadcast(homes.join(F.broadcast(truth), "search_id")), ["vec_id", "curve"])
+    sought = homes.join(F.broadcast(truth), "search_id")
+    pairs = placed.where("NOT is_query").join(F.broadcast(sought), ["vec_id", "curve"])
     gaps = pairs.groupBy("search_id", "vec_id").agg(F.min(F.abs(F.col("block") - F.col("home"))).alias("gap"))
     return gaps.agg(F.ceil(F.percentile("gap", recall))).first()[0] or 0
 

@@ -40,7 +40,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_token: int, sequ
     placed = placed.withColumn("doc_position", F.col("part_position") + F.col("position_in_part"))
 
     first, end = F.col("doc_position"), F.col("doc_position") + F.col("doc_tokens")
-    touched = F.expr(f"sequence(doc_position DIV {sequence_tokens}, (doc_position + doc_tokens - 1) DIV {sequence_tokens})")
+    touched = F.sequence(*(F.call_function("div", place, F.lit(sequence_tokens)) for place in (first, end - 1)))
     window_start = F.col("sequence_id") * sequence_tokens
     piece_start = F.greatest(first, window_start)
     start, length = piece_start - first, F.least(end, window_start + sequence_tokens) - piece_start

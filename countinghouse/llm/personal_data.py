@@ -75,7 +75,8 @@ def _spans_of(recognizer: Recognizer, order: int, text: Column) -> Column:
     def span(parts: Column, characters: Column, octets: Column, match: Column) -> Column:
         before = F.right(parts[match - 1], F.lit(CHARACTERS_BEFORE))
         nearby = F.concat_ws(" ", before, F.left(parts[match + 1], F.lit(CHARACTERS_AFTER)))
-        shift = CONTEXT_BONUS * mentions(nearby, recognizer.context) - CONTEXT_PENALTY * mentions(before, IMPERSONAL_WORDS)
+        shift = CONTEXT_BONUS * mentions(nearby, recognizer.context)
+        shift -= CONTEXT_PENALTY * mentions(before, IMPERSONAL_WORDS)
         return F.struct(
             characters[match].alias("start"),
             F.lit(order).alias("order"),

@@ -26,7 +26,8 @@ from countinghouse.llm.words import Words, window_hashes
 WINDOWS_AT_ONCE = 1 << 15
 # A stretch of windows is one number: its first window within the document, followed by its length in these bits.
 _LENGTH_BITS = 16
-_KEYED = "high long, low int, occurrences long, doc_id long, stretch long"
+_PLACE = "occurrences long, doc_id long, stretch long"
+_KEYED = f"high long, low int, {_PLACE}"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -45,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50) -> Data
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    anchors = texts.mapInArrow(partial(_anchors, window_words), "anchor long, occurrences long, doc_id long, stretch long")
+    anchors = texts.mapInArrow(partial(_anchors, window_words), f"anchor long, {_PLACE}")
     # Every reader of these joins takes all columns, so Spark shuffles each side only once.
     texts = texts.join(_places(anchors, ["anchor"], lone="lone_anchors"), "doc_id", "left")
     stretches = texts.mapInArrow(partial(_named_stretches, window_words), _KEYED)
@@ -102,12 +103,14 @@ class _Windows:
             starts, ends = cuts[kept], cuts[kept + 1]
             yield anchors[np.searchsorted(firsts, starts, "right") - 1], offset + starts, offset + ends
 
-    def rows(self, key: dict, starts: np.ndarray, ends: np.ndarray, occurrences: np.ndarray | int = 1) -> pa.RecordBatch:
+    def rows(
+        self, key: dict, starts: np.ndarray, ends: np.ndarray, occurrences: np.ndarray | int = 1
+    ) -> pa.RecordBatch:
         """The `key` columns of some stretches, with their `occurrences`, `doc_id` and `stretch`."""
         row = np.searchsorted(self.words.bounds, starts, "right") - 1
         stretch = (starts - self._firsts[row]) << _LENGTH_BITS | (ends - starts)
-        counts = np.full(len(starts), occurrences, np.int64)
-        return pa.record_batch(key | {"occurrences": counts, "doc_id": self.batch["doc_id"].take(row), "stretch": stretch})
+        counts, ids = np.full(len(starts), occurrences, np.int64), self.batch["doc_id"].take(row)
+        return pa.record_batch(key | {"occurrences": counts, "doc_id": ids, "stretch": stretch})
 
 
 def _name(high: np.ndarray, low: np.ndarray) -> dict:
@@ -143,7 +146,8 @@ def _named_windows(width: int, batches: Batches) -> Batches:
 def _cut(width: int, batches: Batches) -> Batches:
     for batch in small_batches(batches):
         windows = _Windows(batch, width)
-        repeated = np.flatnonzero(windows.existing() & ~windows.listed("lone_anchors") & ~windows.listed("lone_windows"))
+        is_unique = windows.listed("lone_anchors") | windows.listed("lone_windows")
+        repeated = np.flatnonzero(windows.existing() & ~is_unique)
         removed, words = covered(windows.size, repeated, repeated + width), windows.words
         counts = {"n_words": np.diff(words.bounds), "n_removed": row_sums(removed, words.bounds)}
         yield pa.record_batch({"doc_id": batch["doc_id"], **counts, "text": words.joined(~removed)})

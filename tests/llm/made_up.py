@@ -13,13 +13,17 @@ CLASHING_NAMES = (
     "anchor block bucket component_id content copies count host ids kept n_words part path position row score "
     "size spans stretch target weight _position _salt _slot"
 ).split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünï cödé 😀 text\x00", "x" * 50_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c ", "one", "Ünï\u00a0cödé 😀 text\x00", "x" * 50_000]
 
 
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def shingles_of(words: list[str], width: int) -> set[tuple]:
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
+
 def prose(rng: random.Random, length: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{rng.randrange(vocabulary)}" for _ in range(length)]
 

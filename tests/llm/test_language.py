@@ -32,7 +32,8 @@ def identified(spark, texts, profiles) -> list[tuple]:
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
-    found = queries.document_languages(spark, sample_dir).join(queries.read_table(spark, sample_dir, "documents"), "doc_id")
+    docs = queries.read_table(spark, sample_dir, "documents")
+    found = queries.document_languages(spark, sample_dir).join(docs, "doc_id")
     accuracy, lowest, highest = (
         found.where("held_out").agg(F.expr("avg(int(lang = lang_pred))"), F.min("score"), F.max("score")).first()
     )

@@ -30,12 +30,12 @@ def own_best(html: str) -> str:
     [
         f"<header><h1>Site</h1></header><nav>{NOISE}</nav><main>{STORY}</main><aside>{NOISE}</aside><footer>{NOISE}",
         f"<div id=cookie-bar>{NOISE}</div><div class='post p-17'>{STORY}</div><div class='comments'><p>{NOISE}</div>",
-        f"<article>{STORY}<div class=ad>{NOISE}</div><section id='comments'><article>{NOISE}</article></section></article>",
+        f"<article>{STORY}<div class=ad>{NOISE}</div><section id='comments'><article>{NOISE}</article></section>",
         f"<title>Tab</title><style>p {{}}</style>{LINKS}{STORY}<script>x = '</p>{NOISE}'</script><!-- <p>{NOISE} -->",
         f"<form action='/a>b'><div class='wrap has-sidebar'><div>{STORY}</div><div>{LINKS}</div></div></form>",
         f"<ARTICLE>{STORY}<form><label>Name</label><input><button>Go</button></form><p hidden>{NOISE}</ARTICLE>",
         "<article><header><h1>Title</h1><p>By someone</header><section>First paragraph.</section><p>Second paragraph.",
-        "<div class=post><h1>Title</h1><div class=post-body><p><b>First\n  para</b>graph.<p>Second<br>paragraph.</div></div>",
+        "<div class=post><h1>Title</h1><div class=post-body><p><b>First\n  para</b>graph.<p>Second<br>paragraph.",
         f"<table><tr><td>{LINKS}<td>{STORY}<tr><td class='footer'>{NOISE}</table>",
     ],
 )

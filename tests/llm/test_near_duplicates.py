@@ -8,7 +8,7 @@ import pytest
 from countinghouse.llm import queries
 from countinghouse.llm.near_duplicates import collisions_needed, drop_near_duplicates, near_duplicate_groups
 from tests.comparison import rows_of
-from tests.llm.made_up import ODD_TEXTS, corpus, edited, prose, words_of
+from tests.llm.made_up import ODD_TEXTS, corpus, edited, prose, shingles_of, words_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -16,8 +16,7 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 def brute_force(texts: dict[int, str | None], width: int) -> list[tuple]:
     sets, holders = {}, defaultdict(list)
     for doc_id, text in sorted(texts.items()):
-        words = words_of((text or "").translate(_LOWER))
-        sets[doc_id] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
+        sets[doc_id] = shingles_of(words_of((text or "").translate(_LOWER)), width)
         for shingle in sets[doc_id]:
             holders[shingle].append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in texts}

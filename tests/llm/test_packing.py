@@ -17,7 +17,7 @@ from countinghouse.llm.packing import assemble_sequences, pack_documents
 from countinghouse.llm.tokens import Encoder
 from tests.llm.made_up import ODD_TEXTS, corpus, prose
 
-FRAGMENTS = ["a", "The", "é", "😀", "'s", "'", "12", ".", " ", "  ", "\n", "\t", " ", " ", "\x1c", "<|endoftext|>"]
+FRAGMENTS = ["a", "The", "é", "😀", "'s", "'", "12", ".", " ", "  ", "\n", *"\t\u00a0\u2003\x1c", "<|endoftext|>"]
 
 
 @cache
@@ -52,7 +52,7 @@ def test_sequences_unpack_to_every_row(spark):
         for piece in sequence.boundaries:
             earlier = unpacked.pop()[1] if piece.start else b""
             assert len(earlier) == 4 * piece.start
-            unpacked.append((piece.doc_id, earlier + sequence.ids[4 * piece.offset : 4 * (piece.offset + piece.length)]))
+            unpacked.append((piece.doc_id, earlier + sequence.ids[4 * piece.offset :][: 4 * piece.length]))
     assert sorted(unpacked, key=repr) == sorted(((doc_id, plain_ids(text)) for doc_id, text in rows), key=repr)
 
 

@@ -28,7 +28,8 @@ PLAIN_RULES = {
     "card": (r"[0-9]([\x20-]?[0-9])+", is_card),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda span: 10 <= len(digits_of(span)) <= 15),
 }
-FRAGMENTS = [*"a_@.-+ ()1\n\x01\x02$\\é😀", "x@y.org", "4111 1111 1111 1111", "10.0.0.1", "0255", "256", "+44 20 7946 0000"]
+FRAGMENTS = [*"a_@.-+ ()1\n\x01\x02$\\é😀"]
+FRAGMENTS += ["x@y.org", "4111 1111 1111 1111", "10.0.0.1", "0255", "256", "+44 20 7946 0000"]
 
 
 def applied(spark, function, texts) -> list:

@@ -1,7 +1,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from countinghouse.llm import queries
 from countinghouse.llm.toxicity import learn_toxicity, toxicity_score
@@ -35,7 +34,8 @@ def training(spark):
 def test_held_out_precision_and_recall_on_the_sample(spark, data_dir):
     folder = str(data_dir / "sf0.1")
     judged = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
-    hits, flagged, toxic = judged.where("held_out").agg(*map(F.sum, [F.expr("predicted * toxic"), "predicted", "toxic"])).first()
+    counts = "sum(predicted * toxic)", "sum(predicted)", "sum(toxic)"
+    hits, flagged, toxic = judged.where("held_out").selectExpr(*counts).first()
     assert hits / flagged > 0.9
     assert hits / toxic > 0.9
 

@@ -5,9 +5,9 @@ from hypothesis import strategies as st
 
 from countinghouse.llm.arrays import slices
 from countinghouse.llm.words import Words, shingle_sets
-from tests.llm.made_up import words_of
+from tests.llm.made_up import shingles_of, words_of
 
-TEXTS = st.lists(st.none() | st.text("aAbé\x00  \t\n\x0b\x1c", max_size=40), max_size=6)
+TEXTS = st.lists(st.none() | st.text("aAbé\x00\u00a0 \t\n\x0b\x1c", max_size=40), max_size=6)
 
 
 @settings(deadline=None)
@@ -25,7 +25,7 @@ def test_words_have_equal_hashes_only_if_they_are_equal(texts):
 @given(TEXTS, st.integers(1, 5))
 def test_shingle_sets_have_the_size_of_the_plain_sets(texts, width):
     lowered = [words_of((text or "").replace("A", "a")) for text in texts]
-    expected = [{tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))} for words in lowered]
+    expected = [shingles_of(words, width) for words in lowered]
     assert np.diff(shingle_sets(pa.array(texts, pa.string()), width)[1]).tolist() == list(map(len, expected))
 
 
