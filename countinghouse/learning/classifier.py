@@ -4,27 +4,30 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.learning.features import indicators, signed_log, standardised
+from countinghouse.learning.features import signed_log, standardised, with_indicators
 from countinghouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 # Rows whose id ends in one of these digits are held out, so a row never changes sides between runs.
 TEST_DIGITS = ("0", "5")
-RIDGE_PENALTY = 1e-3
+# The penalty on squared weights, against the summed loss of all training rows.
+RIDGE_PENALTY = 1.0
 
 
 @dataclass(frozen=True)
 class Scores:
     """Every row with its probability, and the area under the ROC curve on the held-out rows.
 
-    `test_auc` is None if the held-out rows lack a class.
+    `test_auc` is None if the held-out rows lack a class. It is also in the probability column's metadata, under the
+    same name, so it stays with the rows wherever they are passed or stored.
     """
 
     rows: DataFrame
@@ -44,28 +47,36 @@ def train_and_score(
     the training rows lack a class, every row gets their share of true labels, or 0.5 if there are none.
     """
     examples = materialize(examples)
-    labelled = examples.where(F.isnotnull(label)).withColumn("label", F.col(label).cast("double"))
-    training, testing = labelled.where("NOT is_test"), labelled.where("is_test")
-    shares = dict(labelled.groupBy("is_test").avg("label").collect())
+    outcome = F.col(label).cast("double")
+    shares = dict(examples.groupBy("is_test").agg(F.avg(outcome)).collect())
     training_share, test_share = shares.get(False), shares.get(True)
 
     if training_share in (None, 0, 1):
-        probability = F.lit(0.5 if training_share is None else training_share)
+        scored = examples.withColumn(score, F.lit(0.5 if training_share is None else training_share))
     else:
-        features = standardised(training, [*map(F.col, numbers), *map(signed_log, numbers)])
-        features += [flag for name in categories for flag in indicators(training, name)]
-        probability = _fit(training, features)
+        scored = _fit_and_apply(examples, outcome, score, numbers, categories)
 
     test_auc = None
     if test_share not in (None, 0, 1):
-        test_auc = BinaryClassificationEvaluator().evaluate(testing.withColumn("rawPrediction", probability))
+        testing = scored.where(F.col("is_test") & outcome.isNotNull()).withColumn("label", outcome)
+        test_auc = BinaryClassificationEvaluator(rawPredictionCol=score).evaluate(testing)
     log.info("%s: AUC on the held-out rows is %s", score, test_auc)
-    return Scores(examples.withColumn(score, probability), test_auc)
-
-
-def _fit(training: DataFrame, features: list[Column]) -> Column:
-    """The fitted probability as a plain expression. Newton's method needs only a handful of passes for it."""
-    regression = GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY, tol=1e-4)
-    model = regression.fit(training.select("label", array_to_vector(F.array(*features)).alias("features")))
-    terms = [weight * feature for weight, feature in zip(model.coefficients.tolist(), features, strict=True)]
-    return 1 / (1 + F.exp(-F.aggregate(F.array(*terms), F.lit(model.intercept), lambda total, term: total + term)))
+    return Scores(scored.withMetadata(score, {"test_auc": test_auc}), test_auc)
+
+
+def _fit_and_apply(
+    examples: DataFrame, outcome: Column, score: str, numbers: Sequence[str], categories: Sequence[str]
+) -> DataFrame:
+    is_training = ~F.col("is_test") & outcome.isNotNull()
+    training = examples.where(is_training)
+    scaled = standardised(training, [*map(F.col, numbers), *map(signed_log, numbers)])
+    inputs = {f"_number_{place}": value for place, value in enumerate(scaled)}
+    rows = examples.withColumns({"_row": F.xxhash64(*examples.columns), **inputs})
+    for name in categories:
+        rows = with_indicators(rows, training, name, f"_{name}", spread_by="_row")
+    columns = [*inputs, *(f"_{name}" for name in categories)]
+    rows = VectorAssembler(inputCols=columns, outputCol="features").transform(rows)
+
+    regression = LogisticRegression(regParam=RIDGE_PENALTY / training.count(), standardization=False, tol=1e-5)
+    model = regression.fit(rows.where(is_training).select(outcome.alias("label"), "features"))
+    return model.transform(rows).select(*examples.columns, vector_to_array(F.col("probability"))[1].alias(score))

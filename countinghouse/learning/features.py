@@ -1,12 +1,12 @@
-"""Turning columns into model inputs. What is learned from the training rows is a few constants per column."""
+"""Turning columns into model inputs, by what the training rows show of them."""
 
+from pyspark.ml.feature import OneHotEncoder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import upper
-
-# This many of a column's most common values get a weight of their own. All rarer ones share the baseline.
-OWN_WEIGHTS = 100
+from countinghouse.operators.joins import lookup
+from countinghouse.operators.keys import with_ordered_key
 
 
 def signed_log(value: Column | str) -> Column:
@@ -24,8 +24,13 @@ def standardised(training: DataFrame, values: list[Column]) -> list[Column]:
     ]
 
 
-def indicators(training: DataFrame, name: str) -> list[Column]:
-    """A 0 or 1 for each common value of a text column, ignoring case. Null is a value like any other."""
-    value = upper(name)
-    common = training.groupBy(value.alias("value")).count().orderBy(F.desc("count"), "value").limit(OWN_WEIGHTS)
-    return [value.eqNullSafe(row.value).cast("double") for row in common.collect()]
+def with_indicators(rows: DataFrame, training: DataFrame, name: str, output: str, spread_by: str) -> DataFrame:
+    """Add a sparse vector with a place for every value of a text column in the `training` rows, ignoring case.
+
+    Null is a value like any other. Values that the training rows lack share a place, which no model learns to weigh.
+    """
+    value = F.coalesce(F.concat(F.lit("="), upper(name)), F.lit("")).alias("_value")
+    places = with_ordered_key(training.select(value).distinct(), "_index", "_value")
+    placed = lookup(rows.select("*", value), places, ["_value"], spread_by=spread_by).fillna({"_index": 0})
+    encoder = OneHotEncoder(inputCol="_index", outputCol=output, dropLast=False).fit(places)
+    return encoder.transform(placed).select(*rows.columns, output)

@@ -1,23 +1,19 @@
-"""K-means for points of a few standardised dimensions that gives the best of many starts in a few passes.
-
-A single k-means run often ends in a poor local optimum, and repeating MLlib's means a scan per iteration of
-every run. Here one scan reduces the points to weighted grid cells, whose number does not depend on the data's
-size. The starts compete on those cells, and only the winner is refined on all points.
-"""
+"""The best of several k-means runs. A single run often ends in a poor local optimum."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators.aggregate import totals
+from countinghouse.session import in_parallel
+from countinghouse.sources.scratch import materialize
 
-# Cells are half a standard deviation wide and the outermost are open-ended: at most 16 per dimension.
-CELL_WIDTH = 0.5
-CELLS_PER_SIDE = 8
-STARTS = 30
-MAX_STEPS = 100
-# Refinement ends once no more than this share of the points would still change cluster.
-SETTLED_SHARE = 0.005
+STARTS = 10
+# A run goes on, for as many passes as it takes, until no centre moves by more than this.
+SETTLED_DISTANCE = 0.003
+_UNLIMITED = 2**31 - 1
 
 
 def nearest_centre(dimensions: list[str], centres: np.ndarray) -> Column:
@@ -29,64 +25,21 @@ def nearest_centre(dimensions: list[str], centres: np.ndarray) -> Column:
     return F.expr(f"array_min(array({', '.join(options)}))")
 
 
-def fit_centres(points: DataFrame, dimensions: list[str], k: int, seed: int = 0) -> np.ndarray:
-    """`k` centres that each are nearest to some of the points; fewer only if there are fewer different points."""
-    centres = _best_start(*_grid_cells(points, dimensions), k, np.random.default_rng(seed))
-    previous = None
-    point = F.array(*dimensions)
-    for _ in range(MAX_STEPS):
-        placed = points.withColumn("now", nearest_centre(dimensions, centres))
-        before = F.lit(0) if previous is None else nearest_centre(dimensions, previous)["cluster"]
-        clusters = sorted(
-            totals(
-                placed,
-                "now.cluster",
-                size=F.count("*"),
-                moved=F.count_if(F.col("now.cluster") != before),
-                mean=F.array(*map(F.avg, dimensions)),
-                reach=F.when(F.min(point) != F.max(point), F.max("now.distance")),
-                farthest=F.max(F.struct("now.distance", point.alias("point")))["point"],
-            ).collect()
-        )
-        means = np.array([cluster.mean for cluster in clusters])
-        divisible = [cluster for cluster in clusters if cluster.reach is not None]
-        if len(clusters) < k and divisible:
-            centres, previous = np.vstack([means, max(divisible, key=lambda cluster: cluster.reach).farthest]), None
-        elif sum(cluster.moved for cluster in clusters) <= SETTLED_SHARE * sum(cluster.size for cluster in clusters):
-            return previous
-        else:
-            centres, previous = means, centres[[cluster.cluster - 1 for cluster in clusters]]
-    return centres
-
-
-def _grid_cells(points: DataFrame, dimensions: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and the number of the points in each occupied cell."""
-    cell = [
-        F.greatest(F.least(F.floor(F.col(name) / CELL_WIDTH), F.lit(CELLS_PER_SIDE - 1)), F.lit(-CELLS_PER_SIDE))
-        for name in dimensions
-    ]
-    cells = sorted(totals(points, *cell, mean=F.array(*map(F.avg, dimensions)), size=F.count("*")).collect())
-    return np.array([row.mean for row in cells]), np.array([row.size for row in cells], dtype=float)
-
-
-def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """The centres of the best of several weighted k-means++ runs, in ascending order."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((cells[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-    def run() -> np.ndarray:
-        centres = cells[[rng.choice(len(cells), p=weights / weights.sum())]]
-        while len(centres) < min(k, len(cells)):
-            pull = weights * distances(centres).min(axis=1)
-            centres = np.vstack([centres, cells[rng.choice(len(cells), p=pull / pull.sum())]])
-        for _ in range(MAX_STEPS):
-            members = np.eye(len(centres))[distances(centres).argmin(axis=1)].T * weights
-            members = members[members.any(axis=1)]
-            previous, centres = centres, members @ cells / members.sum(axis=1, keepdims=True)
-            if np.array_equal(previous, centres):
-                break
-        return centres
-
-    best = min((run() for _ in range(STARTS)), key=lambda centres: weights @ distances(centres).min(axis=1))
-    return np.array(sorted(best.tolist()))
+def fit_centres(points: DataFrame, dimensions: list[str], k: int) -> np.ndarray:
+    """`k` centres in ascending order that each are nearest to some point, or all different points if they are fewer."""
+    different = materialize(totals(points, *dimensions, weight=F.count("*")))
+    first_points = different.select(dimensions).take(k + 1)
+    if len(first_points) <= k:
+        return np.array(sorted(first_points))
+    vectors = different.select(array_to_vector(F.array(*dimensions)).alias("features"), "weight")
+
+    def run(seed: int) -> KMeansModel:
+        # Only a random start is sure to have k different centres, which matters when there are few more points.
+        start = "k-means||" if seed else "random"
+        kmeans = KMeans(k=k, seed=seed, initMode=start, weightCol="weight", tol=SETTLED_DISTANCE, maxIter=_UNLIMITED)
+        return kmeans.fit(vectors)
+
+    for model in sorted(in_parallel(points.sparkSession, run, range(STARTS)), key=lambda one: one.summary.trainingCost):
+        if all(model.summary.clusterSizes):
+            return np.array(sorted(centre.tolist() for centre in model.clusterCenters()))
+    raise RuntimeError(f"none of {STARTS} k-means runs made use of {k} clusters")

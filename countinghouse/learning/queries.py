@@ -1,4 +1,7 @@
-"""The models, trained and applied on a folder of landed raw tables. Held-out AUCs go to the log."""
+"""The models, trained and applied on a folder of landed raw tables.
+
+A classifier's held-out AUC is in its probability column: `result.schema[-1].metadata["test_auc"]`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

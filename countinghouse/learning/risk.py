@@ -11,6 +11,7 @@ from countinghouse.operators.aggregate import overall, summarize_children, total
 from countinghouse.operators.cleanse import mask_invalid
 from countinghouse.operators.joins import MATCH_ID, lookup_id
 from countinghouse.plans.warehouse import Warehouse
+from countinghouse.sources.scratch import small_table
 
 
 def churn_examples(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:
@@ -72,3 +73,10 @@ def predict_defaults(wh: Warehouse) -> Scores:
         numbers=["interest_rate", "loan_amount", "annual_income"],
         categories=["loan_type", "employment_status"],
     )
+
+
+def model_accuracy(wh: Warehouse) -> DataFrame:
+    """Each classifier's area under the ROC curve on its held-out rows; null if those lack a class."""
+    models = {"churn_prediction": predict_churn, "loan_default_prediction": predict_defaults}
+    rows = [(name, predict(wh).test_auc) for name, predict in models.items()]
+    return small_table(wh.spark, rows, "model string, test_auc double")
