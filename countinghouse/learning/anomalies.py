@@ -1,91 +1,122 @@
 """Transactions that pass every format check but do not fit their account's habits.
 
-Each transaction is judged against the other transactions of its account, never against itself, so an outlier
-cannot hide by widening its own profile. Short histories lean on the whole bank's habits. A profile is only sums
-and counts, so learning it is a plain aggregation however busy the account is.
+A transaction's amount, sign, channel and merchant are each judged against the account's other transactions, so an
+outlier cannot hide by widening its own profile. Each surprise is on one scale: minus the logarithm of the chance of
+something at least as unfamiliar. Short histories lean on the whole bank's habits. A profile is only sums and counts,
+so learning it is a plain aggregation however busy the account is.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import upper
-from countinghouse.operators.aggregate import sums_of, totals, with_share_of_total
+from countinghouse.operators.aggregate import sums_of, totals
 from countinghouse.operators.joins import lookup
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.session import together
 from countinghouse.sources.scratch import materialize
 
-# The bank-wide habits count as much as this many transactions of the account itself.
+CHOICES = ("sign", "channel", "merchant")
+# The bank-wide amounts count as much as this many transactions of the account itself.
 PRIOR_WEIGHT = 10
+# For the choices that weight is learned, within these bounds. It is low where accounts keep to their habits.
+CHOICE_PRIOR_BOUNDS = (0.02, 1000.0)
 # On a log scale: amounts of a type that hardly vary must not make a few pennies look extreme.
 MIN_SPREAD = 0.1
-# In nats. An amount alone reaches it at about 4.5 standard deviations from the account's norm.
-DEFAULT_THRESHOLD = 10.0
+# In nats: a chance of one in a thousand, which is about the most that one aspect flags of ordinary transactions.
+DEFAULT_THRESHOLD = math.log(1000)
 
 
 def _label(name: str) -> Column:
-    return F.coalesce(upper(name), F.lit(""))
+    return F.coalesce(upper(F.regexp_replace(name, r"^\h+|\h+$", "")), F.lit(""))
 
 
 def _observations(transactions: DataFrame) -> DataFrame:
     """The well-formed transactions, with `size`: the log amount in standard deviations from that of its type."""
     well_formed = transactions.where("is_valid_account").dropna(subset=["transaction_date", "amount"])
-    rows = materialize(well_formed.drop("is_valid_account")).withColumns(
-        {
-            "account": upper("account_id"),
-            "type": _label("transaction_type"),
-            "channel": _label("transaction_channel"),
-            "merchant": _label("merchant_name"),
-            "log_amount": F.log1p(F.abs("amount")),
-        }
-    )
+    features = {
+        "account": upper("account_id"),
+        "type": _label("transaction_type"),
+        "sign": F.when(F.col("amount") < 0, "-").otherwise("+"),
+        "channel": _label("transaction_channel"),
+        "merchant": _label("merchant_name"),
+        "log_amount": F.log1p(F.abs("amount")),
+    }
+    rows = materialize(well_formed.drop("is_valid_account").withColumns(features))
     spread = F.greatest(F.stddev_pop("log_amount"), F.lit(MIN_SPREAD))
     types = materialize(totals(rows, "type", type_mean=F.avg("log_amount"), type_spread=spread))
     typed = lookup(rows, types, ["type"], spread_by="transaction_id")
     return typed.withColumn("size", (F.col("log_amount") - F.col("type_mean")) / F.col("type_spread"))
 
 
-def _channel_profiles(rows: DataFrame) -> DataFrame:
-    """Per account and channel: its uses, the channel's share in the bank, and the account's size moments."""
-    moments = {"uses": F.count("*"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
-    cells = materialize(totals(rows, "account", "channel", **moments))
-    accounts = totals(cells, "account", **sums_of(*moments))
-    channels = with_share_of_total(totals(cells, "channel", **sums_of("uses")), "uses", "channel_share")
-    profiles = cells.select("account", "channel", F.col("uses").alias("channel_uses"))
-    profiles = lookup(profiles, channels.drop("uses"), ["channel"], spread_by="account")
-    return lookup(profiles, accounts, ["account"], spread_by="channel", keys_like=cells)
+def _prior_weights(cells: DataFrame, shares: DataFrame) -> DataFrame:
+    """Per aspect, the Dirichlet weight that explains how much more alike one account's choices are than the bank's."""
+    uses = F.col("uses").cast("double")
+    alike = F.try_divide(F.sum(uses * (uses - 1)), F.sum(uses) * (F.sum(uses) - 1))
+    within = totals(totals(cells, "aspect", "account", alike=alike), "aspect", within=F.avg("alike"))
+    both = within.join(totals(shares, "aspect", across=F.sum(F.pow("share", 2))), "aspect")
+    lowest, highest = map(F.lit, CHOICE_PRIOR_BOUNDS)
+    estimate = F.when(F.col("within") > F.col("across"), (1 - F.col("within")) / (F.col("within") - F.col("across")))
+    return both.select("aspect", F.greatest(F.least(estimate, highest), lowest).alias("prior"))
 
 
-def _merchant_profiles(rows: DataFrame) -> DataFrame:
-    """The merchants that an account paid only once, with the chance that it pays a merchant for the first time.
+def _choice_surprises(habits: DataFrame) -> DataFrame:
+    """The `surprise` of each `value` that an `account` chose in an `aspect`. A missing value is no choice.
 
-    That chance is the Good-Turing estimate: the share of the account's other purchases that were one-offs too.
+    All uses of the value are set aside, so that a second payment to a strange merchant does not excuse the first.
+    The chance is that of the account's other values that are no more common, and of all that it has yet to use.
     """
-    cells = materialize(totals(rows.where(F.col("merchant") != ""), "account", "merchant", visits=F.count("*")))
-    one_off = F.col("visits") == 1
-    accounts = totals(cells, "account", new_merchant_chance=F.count_if(one_off) / F.sum("visits"))
-    return lookup(cells.where(one_off).drop("visits"), accounts, ["account"], spread_by="merchant")
+    chosen = habits.unpivot(["account", "uses"], CHOICES, "aspect", "value").where(F.col("value") != "")
+    cells = materialize(totals(chosen, "aspect", "account", "value", **sums_of("uses")))
+    # The two broadcast tables have one row per aspect.
+    in_bank = totals(cells, "aspect", "value", **sums_of("uses"))
+    in_bank = in_bank.join(F.broadcast(totals(cells, "aspect", all_uses=F.sum("uses"))), "aspect")
+    shares = materialize(in_bank.select("aspect", "value", (F.col("uses") / F.col("all_uses")).alias("share")))
+
+    # An account with n transactions has fewer than the square root of 2n different counts, which bounds its window.
+    shared = lookup(cells, shares, ["aspect", "value"], spread_by="account")
+    counts = totals(shared, "aspect", "account", "uses", together=F.sum("uses"), share=F.sum("share"))
+    account, uses, prior = Window.partitionBy("aspect", "account"), F.col("uses"), F.col("prior")
+    as_rare = F.sum("together").over(account.orderBy(uses)) - uses
+    unfamiliar = F.greatest(1 - F.sum("share").over(account.orderBy(uses.desc())), F.lit(0.0)) + F.col("share")
+    chance = (as_rare + uses * prior * unfamiliar) / (F.sum("together").over(account) - uses + prior)
+    surprises = counts.join(F.broadcast(_prior_weights(cells, shares)), "aspect").select(
+        "aspect", "account", "uses", (-F.log(chance)).alias("surprise")
+    )
+    telling = surprises.where(F.col("surprise") > 0)
+    return materialize(lookup(cells, telling, ["aspect", "account", "uses"], spread_by="value", how="inner"))
+
+
+def _profiles(rows: DataFrame) -> DataFrame:
+    """Per account and combination of choices: the surprise of each choice, and the account's size moments."""
+    moments = {"uses": F.count("*"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
+    habits = materialize(totals(rows, "account", *CHOICES, **moments))
+    surprises = _choice_surprises(habits)
+    profiles = habits.select("account", *CHOICES, F.xxhash64(*CHOICES).alias("combination"))
+    for aspect in CHOICES:
+        of_aspect = surprises.where(F.col("aspect") == aspect).select("account", "value", "surprise")
+        of_aspect = of_aspect.toDF("account", aspect, f"{aspect}_surprise")
+        profiles = lookup(profiles, of_aspect, ["account", aspect], spread_by="combination", keys_like=habits)
+    accounts = totals(habits, "account", **sums_of(*moments))
+    return lookup(profiles, accounts, ["account"], spread_by="combination", keys_like=habits)
 
 
 def score_transactions(transactions: DataFrame) -> DataFrame:
-    """Every well-formed silver transaction with how surprising, in nats, its amount, channel and merchant are.
+    """Every well-formed silver transaction with how surprising, in nats, its amount, sign, channel and merchant are.
 
-    A channel only surprises as far as the account uses it less than the bank does. `anomaly_score` is the sum of
-    the three, `reason` the largest, and `typical_amount` what the account usually moves in that transaction type.
+    `anomaly_score` is the largest of the four and `reason` its name. `typical_amount` is what the account usually
+    moves in that transaction type.
     """
     rows = _observations(transactions)
-    channels, merchants = together(rows.sparkSession, lambda: _channel_profiles(rows), lambda: _merchant_profiles(rows))
-    profiled = lookup(rows, channels, ["account", "channel"], spread_by="transaction_id")
-    profiled = lookup(profiled, merchants, ["account", "merchant"], spread_by="transaction_id", keys_like=rows)
+    profiled = lookup(rows, _profiles(rows), ["account", *CHOICES], spread_by="transaction_id")
 
     size, evidence = F.col("size"), F.col("uses") - 1 + PRIOR_WEIGHT
     usual_size = (F.col("size_sum") - size) / evidence
     size_variance = (F.col("size_squares") - size**2 + PRIOR_WEIGHT) / evidence - usual_size**2
-    channel_chance = (F.col("channel_uses") - 1 + PRIOR_WEIGHT * F.col("channel_share")) / evidence
     surprises = {
         "amount": (size - usual_size) ** 2 / (2 * size_variance),
-        "channel": F.greatest(F.log(F.col("channel_share") / channel_chance), F.lit(0.0)),
-        "merchant": F.coalesce(F.log(1 / F.col("new_merchant_chance")), F.lit(0.0)),
+        **{aspect: F.coalesce(f"{aspect}_surprise", F.lit(0.0)) for aspect in CHOICES},
     }
     scored = profiled.select(
         *[name for name in transactions.columns if name != "is_valid_account"],
@@ -93,12 +124,7 @@ def score_transactions(transactions: DataFrame) -> DataFrame:
         *[F.round(surprise, 3).alias(f"{aspect}_surprise") for aspect, surprise in surprises.items()],
     )
     ranked = [F.struct(F.col(f"{name}_surprise").alias("nats"), F.lit(name).alias("aspect")) for name in surprises]
-    return scored.withColumns(
-        {
-            "anomaly_score": F.round(sum(entry["nats"] for entry in ranked), 3),
-            "reason": F.greatest(*ranked)["aspect"],
-        }
-    )
+    return scored.withColumns({"anomaly_score": F.greatest(*ranked)["nats"], "reason": F.greatest(*ranked)["aspect"]})
 
 
 def unusual_transactions(wh: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
