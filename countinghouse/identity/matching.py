@@ -18,6 +18,7 @@ from countinghouse.functions.text import upper
 from countinghouse.identity.groups import MAX_HOLDERS, comparable_email, comparable_phone
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import lookup
+from countinghouse.operators.pairs import pairs_across
 from countinghouse.session import together
 from countinghouse.sources.scratch import materialize, small_table
 
@@ -78,7 +79,7 @@ class MatchModel:
         )
 
 
-def _records(customers: DataFrame) -> DataFrame:
+def _records(customers: DataFrame, max_holders: int) -> DataFrame:
     """The comparable values of each silver customer; null where blank, invalid or a placeholder."""
     records = customers.select(
         "customer_id",
@@ -89,7 +90,7 @@ def _records(customers: DataFrame) -> DataFrame:
     )
     cleaned = records
     for contact in ("email", "phone"):
-        placeholders = totals(records, contact, placeholder=F.count("*") > MAX_HOLDERS).where("placeholder")
+        placeholders = totals(records, contact, placeholder=F.count("*") > max_holders).where("placeholder")
         flagged = lookup(cleaned, placeholders, [contact], spread_by="customer_id", keys_like=records)
         cleaned = flagged.withColumn(contact, F.when(F.isnull("placeholder"), F.col(contact)))
         cleaned = cleaned.select(*records.columns)
@@ -97,23 +98,22 @@ def _records(customers: DataFrame) -> DataFrame:
 
 
 def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Records `a` and `b` for each record and the first record that shares one of its blocking keys.
-
-    Pairing with the first instead of with all keeps the pairs linear in the records, however large a block is.
-    """
+    """Records `a` and `b`, in order of their ids, for every pair that shares a blocking key."""
     keys = [
         F.when(F.isnotnull(F.concat(*columns)), F.xxhash64(F.lit(number), *columns))
         for number, columns in enumerate(BLOCKING_KEYS)
     ]
-    keyed = records.select(F.col("customer_id").alias("id_b"), F.explode(F.array(*keys)).alias("key")).dropna()
-    blocks = totals(keyed, "key", id_a=F.min_by("id_b", upper("id_b")), size=F.count("*")).where("size > 1")
-    pairs = lookup(keyed, blocks, ["key"], how="inner", spread_by="id_b").where("id_a <> id_b")
-    ids = materialize(pairs.select("id_a", "id_b").distinct())
+    keyed = records.select(F.explode(F.array(*keys)).alias("bucket"), "customer_id").dropna()
+    blocks = totals(keyed, "bucket", size=F.count("*")).where("size > 1").select("bucket")
+    members = materialize(lookup(keyed, blocks, ["bucket"], how="inner", spread_by="customer_id"))
+    pairs = pairs_across(members.toDF("bucket", "a"), members.toDF("bucket", "b")).where(upper("a") < upper("b"))
+    ids = materialize(pairs.toDF("id_a", "id_b").distinct())
 
-    def side(name: str) -> DataFrame:
-        return records.select(F.col("customer_id").alias(f"id_{name}"), F.struct("*").alias(name))
+    def with_record(rows: DataFrame, side: str, other: str) -> DataFrame:
+        named = records.select(F.col("customer_id").alias(f"id_{side}"), F.struct("*").alias(side))
+        return lookup(rows, named, [f"id_{side}"], spread_by=f"id_{other}", keys_like=ids)
 
-    return lookup(ids.join(side("b"), "id_b"), side("a"), ["id_a"], spread_by="id_b", keys_like=ids)
+    return with_record(with_record(ids, "a", "b"), "b", "a")
 
 
 def _stranger_pairs(records: DataFrame, record_count: int) -> DataFrame:
@@ -171,9 +171,12 @@ def _fit(candidates: PatternCounts, strangers: PatternCounts, record_count: int)
     return model
 
 
-def learn_matching(customers: DataFrame) -> tuple[MatchModel, DataFrame]:
-    """Fit the model to the silver customers. Returns it and the candidate pairs with their levels of agreement."""
-    records = _records(customers)
+def learn_matching(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> tuple[MatchModel, DataFrame]:
+    """Fit the model to the silver customers. Returns it and the candidate pairs with their levels of agreement.
+
+    An email or phone that more than `max_holders` customers give is a placeholder, and counts as missing.
+    """
+    records = _records(customers, max_holders)
     record_count = records.count()
     ids = F.col("id_a").alias("customer_id_a"), F.col("id_b").alias("customer_id_b")
     compared = _candidate_pairs(records).select(*ids, *_agreement())
@@ -185,15 +188,15 @@ def learn_matching(customers: DataFrame) -> tuple[MatchModel, DataFrame]:
     return _fit(candidates, strangers, record_count), compared
 
 
-def score_customer_matches(customers: DataFrame) -> DataFrame:
+def score_customer_matches(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """Candidate duplicate customers, with how each field agrees and the probability that they are one person."""
-    model, compared = learn_matching(customers)
+    model, compared = learn_matching(customers, max_holders)
     return model.score(compared)
 
 
-def match_weights(customers: DataFrame) -> DataFrame:
+def match_weights(customers: DataFrame, max_holders: int = MAX_HOLDERS) -> DataFrame:
     """What the model learned: the evidence, in bits, of each level of agreement in each field."""
-    model, _ = learn_matching(customers)
+    model, _ = learn_matching(customers, max_holders)
     rows = [(*key, rate, model.strangers[key], model.weight(*key)) for key, rate in model.same_person.items()]
     schema = "field string, level string, same_person_rate double, stranger_rate double, weight double"
     return small_table(customers.sparkSession, rows, schema)

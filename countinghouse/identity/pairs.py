@@ -6,18 +6,18 @@ from pyspark.sql import functions as F
 from countinghouse.functions.text import upper
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import lookup
+from countinghouse.operators.pairs import TILE_SIZE
 from countinghouse.operators.similarity import near_matches
 from countinghouse.sources.scratch import materialize
 
 BLOCK = ["date_of_birth", "city"]
-# Exact namesakes are split into tiles of about this many, so that their pairs are written by many tasks.
-TILE_SIZE = 256
 
 
 def similar_customer_pairs(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every such pair of silver customers once, with the edits between their full names.
 
-    The search runs on different names. Customers only come back in to spell out the pairs that it found.
+    The search runs on different names. Customers only come back in to spell out the pairs that it found, and exact
+    namesakes are split into tiles so that their pairs are written by many tasks.
     """
     name = upper(F.concat("first_name", F.lit(" "), "last_name")).alias("name")
     people = customers.where(F.col("city") != "").select(*BLOCK, name, "customer_id", "postcode")

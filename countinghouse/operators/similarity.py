@@ -2,6 +2,9 @@
 
 Each text gets a set of signatures such that any two texts within the edit distance share one. An equi-join on
 the signature gives the candidates, and the true distance over the whole texts decides. Nothing is missed.
+
+Long texts with a common passage all have that passage as a signature. Such a crowd is split again, by the few short
+chunks of each text that the fewest others hold.
 """
 
 from collections.abc import Sequence
@@ -11,12 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators.aggregate import stack, totals
+from countinghouse.operators.dedupe import keep_first
 from countinghouse.operators.joins import lookup
+from countinghouse.operators.pairs import pairs_across
+from countinghouse.sources.scratch import materialize
 
 # Up to this length signatures come from deleting characters, beyond it from cutting the text into segments.
 SHORT_TEXT = 128
 # Checking a text against this many others costs less than computing its signatures.
 SMALL_BLOCK = 64
+CHUNK = 4
 
 
 def _segments(text: Column, edits: int) -> Column:
@@ -35,31 +42,61 @@ def _segments(text: Column, edits: int) -> Column:
     return F.array_distinct(F.transform(F.expr(f"array({cuts})"), segment))
 
 
-def _signatures(rows: DataFrame, text: Column, edits: int) -> DataFrame:
-    """Each row's `id` in one `bucket` per signature: a short text less up to `edits` characters, or a segment.
+def _meeting(signed: DataFrame) -> DataFrame:
+    """The ids `a` and `b`, in order, that share a bucket."""
+    return signed.toDF("bucket", "a").join(signed.toDF("bucket", "b"), "bucket").where("a < b").select("a", "b")
 
-    Texts around the limit between short and long get both kinds.
-    """
-    whole = F.when(F.length(text) <= SHORT_TEXT + edits, F.array(text)).otherwise(F.array())
-    segments = F.when(F.length(text) > SHORT_TEXT, _segments(text, edits)).otherwise(F.array())
-    rows = rows.withColumn("signature", F.explode(F.concat(whole, segments)))
 
+def _short_candidates(texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs that become equal by deleting up to `edits` characters from each. Only close texts share a bucket."""
+    rows = texts.withColumns({"signature": F.col("text"), "earliest": F.lit(1)})
     # Characters are deleted from left to right. Deleting the one past the end leaves the text as it is.
     signature, earliest, at = F.col("signature"), F.col("earliest"), F.col("at")
-    past_the_end = F.length(signature) + 1
     starts_a_run = (at == earliest) | (F.substring(signature, at, 1) != F.substring(signature, at - 1, 1))
-    rows = rows.withColumn("earliest", F.when(signature == text, 1).otherwise(past_the_end))
     for _ in range(edits):
-        rows = rows.withColumn("at", F.explode(F.sequence(earliest, past_the_end))).where(starts_a_run)
+        rows = rows.withColumn("at", F.explode(F.sequence(earliest, F.length(signature) + 1))).where(starts_a_run)
         rows = rows.withColumns({"signature": F.overlay(signature, F.lit(""), at, 1), "earliest": at})
-    return rows.select(F.xxhash64("block", "signature").alias("bucket"), "id")
+    return _meeting(rows.select(F.xxhash64("block", "signature"), "id"))
+
+
+def _long_candidates(texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs that share a segment which few have, or else one of the rarest chunks of the first."""
+    segments = texts.withColumn("segment", F.explode(_segments(F.col("text"), edits)))
+    signed = materialize(segments.select(F.xxhash64("block", "segment").alias("bucket"), "id"))
+    crowds = totals(signed, "bucket", crowded=F.count("*") > SMALL_BLOCK).where("crowded")
+    sized = lookup(signed, crowds, ["bucket"], spread_by="id")
+    crowded = texts.join(sized.where("crowded"), "id", "left_semi")
+    return _meeting(sized.where("crowded IS NULL").select("bucket", "id")).union(_sharing_a_rare_chunk(crowded, edits))
+
+
+def _sharing_a_rare_chunk(texts: DataFrame, edits: int) -> DataFrame:
+    """Of any `edits` + 1 chunks of a text, a close text holds one intact and at most `edits` places away."""
+    starts = F.explode(F.sequence(F.lit(1), F.length("text") - CHUNK + 1 + edits, F.lit(CHUNK)))
+    placed = texts.withColumn("start", starts).withColumn("shift", F.explode(F.lit(list(range(-edits, edits + 1)))))
+    at = F.col("start") + F.col("shift")
+    bucket = F.xxhash64("block", "start", F.substring("text", at, CHUNK)).alias("bucket")
+    held = materialize(placed.where(at.between(1, F.length("text") - CHUNK + 1)).select(bucket, "id", "shift"))
+    own = lookup(held.where("shift = 0"), totals(held, "bucket", holders=F.count("*")), ["bucket"], spread_by="id")
+    rarest = materialize(keep_first(own, ["id"], F.struct("holders", "bucket"), rows=edits + 1))
+    return pairs_across(rarest.selectExpr("bucket", "id AS a"), held.selectExpr("bucket", "id AS b")).where("a < b")
+
+
+def candidate_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """For `texts` with `block`, `id` and `text`, ids `a` < `b` that include all pairs of a block within `edits`.
+
+    Texts around the limit between short and long count as both.
+    """
+    pairs = _short_candidates(texts.where(F.length("text") <= SHORT_TEXT + edits), edits)
+    long_texts = texts.where(F.length("text") > SHORT_TEXT)
+    return (pairs if long_texts.isEmpty() else pairs.union(_long_candidates(long_texts, edits))).distinct()
 
 
 def _sharing_a_signature(rows: DataFrame, text: str, edits: int) -> DataFrame:
     """Candidate pairs. A text has hundreds of signatures, so only hashes are joined and rows are fetched after."""
-    signed = _signatures(rows, F.col("row")[text], edits)
-    ids = signed.toDF("bucket", "a").join(signed.toDF("bucket", "b"), "bucket").where("a <> b").select("a", "b")
-    fetched = ids.distinct().join(rows.toDF("block_a", "a", "one"), "a").join(rows.toDF("block_b", "b", "other"), "b")
+    rows = materialize(rows)
+    ids = candidate_pairs(rows.select("block", "id", F.col("row")[text].alias("text")), edits)
+    both_ways = ids.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    fetched = both_ways.join(rows.toDF("block_a", "a", "one"), "a").join(rows.toDF("block_b", "b", "other"), "b")
     return fetched.where("block_a = block_b")
 
 
@@ -69,9 +106,8 @@ def near_matches(texts: DataFrame, text: str, max_edits: int, within: Sequence[s
     `texts` has one row per value of `within` and `text`, and only rows that agree on `within` are paired. The
     result holds the two rows as the structs `one` and `other`, and their `distance`.
     """
-    rows = texts.select(
-        F.struct(*within).alias("block"), F.xxhash64(*within, text).alias("id"), F.struct("*").alias("row")
-    )
+    block = F.struct(*within) if within else F.lit(0)
+    rows = texts.select(block.alias("block"), F.xxhash64(*within, text).alias("id"), F.struct("*").alias("row"))
     if within:
         crowded_blocks = totals(rows, "block", crowded=F.count("*") > SMALL_BLOCK).where("crowded")
         sized = lookup(rows, crowded_blocks, ["block"], spread_by="id")

@@ -72,6 +72,17 @@ def test_inputs_are_right_and_every_messy_row_is_scored(shuffling_spark, messy_d
     assert all(0 <= row[-1] <= 1 for row in rows.collect())
 
 
+def test_every_one_of_many_categories_gets_a_weight(spark):
+    rng = np.random.default_rng(0)
+    kinds = rng.integers(300, size=16_000)
+    outcomes = rng.random(len(kinds)) < rng.uniform(0.02, 0.98, 300)[kinds]
+    rows = pd.DataFrame({"kind": kinds.astype(str), "x": rng.random(len(kinds)), "outcome": outcomes})
+    rows["is_test"] = rows.index % 5 == 0
+    scores = train_and_score(spark.createDataFrame(rows), "outcome", "p", ["x"], ["kind"])
+    assert scores.test_auc >= baseline_auc(rows, "outcome", ["x"], ["kind"]) - 0.01
+    assert scores.rows.schema["p"].metadata == {"test_auc": scores.test_auc}
+
+
 def scores_of(spark, rows) -> list[float]:
     examples = small_table(spark, rows, "x int, is_test boolean, outcome boolean")
     return [row.p for row in train_and_score(examples, "outcome", "p", ["x"]).rows.orderBy("x").collect()]
@@ -128,6 +139,12 @@ def test_few_different_points_get_a_segment_each(spark, balances):
     assert sorted(segment for _, segment in pairs) == list(range(1, len(balances) + 1))
 
 
+def test_one_point_more_than_segments_uses_them_all(spark):
+    schema = ", ".join(f"{name} bigint" for name in BEHAVIOUR)
+    rows = [(0, 3, 0, 0)] * 50 + [(10**9 + n, 3, 0, 0) for n in range(5)]
+    assert set(rows_of(with_segments(small_table(spark, rows, schema)), "segment")) == {(n,) for n in range(1, 6)}
+
+
 def test_transactions_are_judged_by_their_own_accounts_habits(spark):
     rng = random.Random(0)
     habits = {f"A{n}": (10 ** (1 + n % 3), ["ATM", "Online"][n % 2], f"Shop {n % 5}") for n in range(12)}
@@ -149,14 +166,40 @@ def test_transactions_are_judged_by_their_own_accounts_habits(spark):
         payment("usual for others", "A0", times=100),
         payment("new channel and shop", "A1", transaction_channel="ATM", merchant_name="Shop 4"),
         payment("only a new shop", "A2", merchant_name="Shop 4"),
+        payment("only a new channel", "A3", transaction_channel="ATM"),
+        payment("reversed", "A4", times=-1),
+        *[payment(f"twice a new shop {n}", "A5", merchant_name="Unheard of") for n in (1, 2)],
     ]
     wh = small_warehouse(spark, accounts=[{"account_id": name} for name in habits], transactions=payments)
-    assert rows_of(unusual_transactions(wh, threshold=8), "transaction_id", "reason") == [
-        ("new channel and shop", "merchant"),
+    assert rows_of(unusual_transactions(wh), "transaction_id", "reason") == [
+        ("new channel and shop", "channel"),
+        ("only a new channel", "channel"),
+        ("only a new shop", "merchant"),
+        ("reversed", "sign"),
+        ("twice a new shop 1", "merchant"),
+        ("twice a new shop 2", "merchant"),
         ("usual for others", "amount"),
     ]
 
 
+def test_few_ordinary_transactions_are_flagged(spark):
+    rng = random.Random(1)
+    payments = [
+        {
+            "transaction_id": f"T{account}-{n}",
+            "account_id": f"A{account}",
+            "transaction_date": "2025-01-01",
+            "amount": f"{rng.lognormvariate(3 + account % 3, 0.8) * rng.choices([1, -1], [50, 1])[0]:.2f}",
+            "transaction_channel": f"Channel {(account + int(rng.expovariate(1))) % 5}",
+            "merchant_name": f"Shop {account + int(rng.paretovariate(1))}",
+        }
+        for account in range(60)
+        for n in range(4000 // (account + 1))
+    ]
+    wh = small_warehouse(spark, accounts=[{"account_id": f"A{n}"} for n in range(60)], transactions=payments)
+    assert unusual_transactions(wh).count() <= 0.002 * len(payments)
+
+
 @pytest.fixture(scope="module")
 def register(spark):
     """Silver customers in which `D<n>` is `C<n>` registered again, and `H<n>` only shares their home and phone."""
@@ -193,6 +236,12 @@ def test_matching_finds_planted_duplicates_but_not_housemates(register):
     assert len(found & planted) >= 0.98 * max(len(planted), len(found))
 
 
+def test_every_pair_of_a_block_is_scored_when_a_stranger_comes_first(spark):
+    people = [{"customer_id": f"C{n}", "first_name": "XAA"[n], "phone_number": "0100 123456"} for n in range(3)]
+    scored = matching.score_customer_matches(small_warehouse(spark, customers=people).silver("customers"))
+    assert rows_of(scored, "customer_id_a", "customer_id_b") == [("C0", "C1"), ("C0", "C2"), ("C1", "C2")]
+
+
 def test_agreement_speaks_for_a_match_and_disagreement_against(register):
     weights = {(row.field, row.level): row.weight for row in matching.match_weights(register).collect()}
     assert all(weights[field, levels[0]] > 0 > weights[field, "different"] for field, levels in matching.LEVELS.items())

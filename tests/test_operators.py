@@ -15,6 +15,7 @@ from countinghouse.operators.constraints import ConstraintViolation, check_const
 from countinghouse.operators.dedupe import keep_first
 from countinghouse.operators.joins import fits_broadcast, lookup, prefilter
 from countinghouse.operators.keys import with_ordered_key, with_surrogate_key
+from countinghouse.operators.pairs import pairs_across
 from countinghouse.operators.ranges import join_within_days
 from countinghouse.sources.scratch import small_table
 from tests.comparison import rows_of
@@ -132,6 +133,7 @@ def test_near_matches_equal_brute_force(spark, max_edits):
     lengths = (1, 5, 18, similarity.SHORT_TEXT, similarity.SHORT_TEXT + 2, 300)
     stems = ["".join(rng.choices("abé😀", k=length)) for length in lengths] + ["a" * 30]
     crowded = {("crowded", misspelt(stem)) for stem in stems for _ in range(30)}
+    crowded |= {("crowded", misspelt(stems[4])) for _ in range(400)}
     texts = sorted(crowded | {("small", misspelt(stems[2])) for _ in range(20)})
     assert len(crowded) > similarity.SMALL_BLOCK
 
@@ -147,6 +149,23 @@ def test_near_matches_equal_brute_force(spark, max_edits):
     assert sorted(rows_of(found, "one.block", "one.word", "other.word", "distance")) == expected
 
 
+def test_long_texts_with_a_common_opening_give_few_candidates(spark):
+    opening = "".join(random.Random(0).choices("abcdefgh ", k=150))
+    text = F.concat(F.lit(opening), F.sha2(F.col("id").cast("string"), 256))
+    texts = spark.range(10_000).select(F.lit(0).alias("block"), "id", text.alias("text"))
+    misspelt = texts.where("id < 50").withColumns({"id": F.col("id") + 10_000, "text": F.substr("text", F.lit(3))})
+    candidates = set(rows_of(similarity.candidate_pairs(texts.union(misspelt), edits=2)))
+    assert candidates >= {(number, number + 10_000) for number in range(50)}
+    assert len(candidates) < 10_000
+
+
+def test_a_crowded_bucket_gives_every_pair_once_from_several_tasks(spark):
+    rows = spark.range(900).select((F.col("id") < 800).alias("bucket"), "id")
+    pairs = pairs_across(rows.toDF("bucket", "a"), rows.toDF("bucket", "b")).withColumn("task", F.spark_partition_id())
+    summary = pairs.agg(F.count("*"), F.count_distinct("a", "b"), F.count_distinct("task") > 3)
+    assert rows_of(summary) == [(650_000, 650_000, True)]
+
+
 @pytest.mark.parametrize("batch_rows", [2, 10_000])
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, batch_rows):
     session = spark.newSession()
