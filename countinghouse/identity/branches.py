@@ -6,20 +6,43 @@ from pyspark.sql import functions as F
 from countinghouse.functions.text import upper
 from countinghouse.marts.transactions import branch_performance
 from countinghouse.operators.aggregate import sums_of, totals
+from countinghouse.operators.joins import lookup
+from countinghouse.operators.pairs import pairs_across
 from countinghouse.plans.warehouse import Warehouse
 
 BUSINESS = ("total_accounts", "total_transactions", "corrected_transaction_amount", "total_complaints")
+MAX_CITY_EDITS = 1
+
+
+def _with_first_twin(branches: DataFrame) -> DataFrame:
+    """Each `BranchKey` with the first upper-cased id, its own included, that lists the same branch."""
+    city = F.coalesce(F.regexp_replace(upper("city"), r"\P{L}", ""), F.lit(""))
+    described = F.struct(upper("branch_name").alias("name"), F.col("opening_date").alias("opened"), city.alias("city"))
+    listing = F.when((F.col("branch_name") != "") & F.isnotnull("opening_date"), described)
+    listed = branches.select("BranchKey", upper("branch_id").alias("id"), listing.alias("listing"))
+    different = totals(listed.dropna(), "listing", id=F.min("id"))
+
+    opened = F.col("listing.opened")
+    either_way = F.struct("listing.name", F.least(*(F.date_format(opened, order) for order in ("yMMdd", "yddMM"))))
+    keyed = different.select(either_way, F.struct("*"))
+    a, b = F.col("a.listing"), F.col("b.listing")
+    lacks_city = (a["city"] == "") | (b["city"] == "")
+    same_city = F.levenshtein(a["city"], b["city"]) <= MAX_CITY_EDITS
+    pairs = pairs_across(keyed.toDF("bucket", "a"), keyed.toDF("bucket", "b"))
+    twins = pairs.where(F.when(lacks_city, a["opened"] == b["opened"]).otherwise(same_city))
+    firsts = totals(twins, a.alias("listing"), twin=F.min("b.id"))
+    matched = lookup(listed, firsts, ["listing"], spread_by="id")
+    return matched.select("BranchKey", F.coalesce("twin", "id").alias("twin"))
 
 
 def merged_branch_view(wh: Warehouse) -> DataFrame:
     """One row per real branch, named by its first id, with the business of all its ids added up.
 
-    Ids are one branch if they have the same name, ignoring case, and opened on the same day. The region is that of
-    the first id that has one.
+    Two ids list the same branch if their names agree ignoring case, the letters of their cities are at most one edit
+    apart, and their opening dates are equal or have day and month swapped. Where a city is missing, the dates must be
+    equal. Each id goes with the first that it matches. The region is that of the first id that has one.
     """
-    listings = branch_performance(wh).join(wh.gold("dim_branch").select("BranchKey", "opening_date"), "BranchKey")
-    comparable = (F.col("branch_name") != "") & F.isnotnull("opening_date")
-    apart = F.when(comparable, None).otherwise(F.col("branch_id"))
+    listings = branch_performance(wh).join(_with_first_twin(wh.gold("dim_branch")), "BranchKey")
     first = upper("branch_id")
     merged = {
         "master_id": F.min_by("branch_id", first),
@@ -28,4 +51,4 @@ def merged_branch_view(wh: Warehouse) -> DataFrame:
         "region": F.min_by("region", F.when(F.col("region") != "", first)),
         **sums_of(*BUSINESS),
     }
-    return totals(listings, upper("branch_name"), "opening_date", apart, **merged).select(*merged)
+    return totals(listings, "twin", **merged).select(*merged)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from countinghouse.identity.branches import merged_branch_view
 from countinghouse.identity.cities import repair_city_spellings
 from countinghouse.identity.groups import MAX_HOLDERS, identity_groups
 from countinghouse.identity.pairs import TILE_SIZE, similar_customer_pairs
@@ -41,3 +42,22 @@ def test_city_repairs_are_not_chained(spark):
     cities = ["Marsh"] * 100 + ["Mars"] * 10 + ["Mar"]
     repairs = repair_city_spellings(silver_customers(spark, [{"city": city} for city in cities]))
     assert rows_of(repairs) == [("MAR", 1, "MARS"), ("MARS", 10, "MARSH"), ("MARSH", 100, "MARSH")]
+
+
+def test_a_branch_is_recognised_with_its_date_written_month_first(spark):
+    listings = {
+        "B1": ("Marsh", "1967-10-06"),
+        "B2": ("marsh\u00a0", "10-06-1967"),
+        "B3": ("Mrsh", "6 October 1967"),
+        "B4": ("Marsh", "1971-02-15"),
+        "B5": ("Heath", "1967-10-06"),
+        "B6": ("Marsh", None),
+    }
+    branches = [
+        {"branch_id": branch, "branch_name": "Campus", "city": city, "opening_date": opened}
+        for branch, (city, opened) in listings.items()
+    ]
+    accounts = [{"account_id": branch, "branch_id": branch} for branch in ("B1", "B2", "B4")]
+    merged = merged_branch_view(small_warehouse(spark, branches=branches, accounts=accounts))
+    expected = [("B1", 3, 2), ("B4", 1, 1), ("B5", 1, 0), ("B6", 1, 0)]
+    assert rows_of(merged, "master_id", "record_count", "total_accounts") == expected
