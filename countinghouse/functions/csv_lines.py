@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
-def split_fields(line: Column, count: int) -> Column:
-    """A line's fields, still quoted, or null unless it is exactly `count` well-formed fields.
+def is_well_formed(line: Column, count: int) -> Column:
+    """Whether a line is exactly `count` fields.
 
     A field is either free of commas and double quotes, or wholly quoted with its inner quotes doubled.
     """
-    well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+    return line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+
+
+def split_fields(line: Column, count: int) -> Column:
+    """A line's fields, still quoted, or null unless it `is_well_formed`."""
+    well_formed = is_well_formed(line, count)
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(well_formed, F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",")))
 

@@ -1,42 +1,102 @@
-"""Reading the source systems' CSV extracts."""
+"""Reading the source systems' CSV extracts. Spark's reader forgives too much, so every line is checked first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from countinghouse.functions.csv_lines import is_well_formed, split_fields, unquote, without_final_return
+from countinghouse.operators.aggregate import totals
 from countinghouse.schema import Entity, ddl
 from countinghouse.sources.files import Folder
+from countinghouse.sources.scratch import materialize
 
 # UTF-8 with a header, double quotes where needed with inner ones doubled, and outer spaces kept.
 CSV_DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    # Left unset this is NUL, which would then vanish from quoted values. U+FFFF is not a character.
-    "charToEscapeQuoteEscaping": "\uffff",
+    # This character can vanish from quoted values. Left unset it is NUL, but no single line holds a line feed.
+    "charToEscapeQuoteEscaping": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+SHOWN_CHARACTERS = 200
+
+
+class MalformedExtract(ValueError):
+    """An extract breaks the CSV rules, so none of it may be landed."""
 
 
 def read_extract(spark: SparkSession, folder: str, entity: Entity, multiline: bool = False) -> DataFrame:
     """Read `<entity>.csv`, one file or a folder of files in name order, as text bound by position.
 
-    Empty fields are null and blank lines are skipped. A line with the wrong number of fields fails the job.
-    `row_no` orders the rows as in the extract without a shuffle: it holds the file's name, the offset of the
-    block that the row was read from, and a number that rises within that block.
+    Empty fields are null. `MalformedExtract` is raised if a file lacks its header, or if any line is blank, is not
+    UTF-8, has the wrong number of fields or has a stray or unclosed quote. `row_no` orders the rows as in the extract:
+    it holds the file's name, the offset of the block that the row was read from, and a number that rises within it.
 
-    Set `multiline` only if quoted values hold line breaks, because each file is then read by one task.
+    Set `multiline` only if quoted values hold line breaks, because putting their records together costs a shuffle.
     """
     name = f"{entity.name}.csv"
     if not Folder(spark, folder).has(name):
         raise FileNotFoundError(f"the extract {name} is missing from {folder}")
-    reader = spark.read.schema(ddl(entity.text_columns)).options(**CSV_DIALECT)
-    rows = reader.csv(f"{folder}/{name}", mode="FAILFAST", multiLine=multiline)
-    if not rows.inputFiles():
+    text = spark.read.text(f"{folder}/{name}", lineSep="\n" if multiline else None)
+    files = len(text.inputFiles())
+    if not files:
         raise FileNotFoundError(f"the extract {name} in {folder} holds no file")
-    place = F.struct(
+
+    records = text.withColumn("row_no", _place())
+    if multiline:
+        records = _join_broken_lines(materialize(records))
+    _require_well_formed(records, name, files, len(entity.columns))
+    if multiline:
+        data = records.where("NOT is_header")
+        split = data.select(split_fields(F.col("value"), len(entity.columns)).alias("fields"), "row_no")
+        values = [unquote(F.col("fields")[place]).alias(column) for place, column in enumerate(entity.columns)]
+        return split.select(*values, "row_no")
+    reader = spark.read.schema(ddl(entity.text_columns)).options(**CSV_DIALECT)
+    return reader.csv(f"{folder}/{name}", mode="FAILFAST").withColumn("row_no", _place())
+
+
+def _place() -> Column:
+    return F.struct(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.monotonically_increasing_id().alias("sequence"),
     )
-    return rows.withColumn("row_no", place)
+
+
+def _require_well_formed(records: DataFrame, name: str, files: int, fields: int) -> None:
+    line = F.col("value")
+    is_bad = ~(F.is_valid_utf8(line) & is_well_formed(line, fields))
+    per_file = records.groupBy("row_no.file_name").agg(F.count_if(is_bad).alias("bad"))
+    with_header, bad = per_file.agg(F.count("*"), F.sum("bad")).first()
+    if with_header < files:
+        raise MalformedExtract(f"{files - with_header} of the {files} files of {name} lack even a header")
+    if bad:
+        shown = F.left(F.make_valid_utf8(line), F.lit(SHOWN_CHARACTERS))
+        file, first = records.where(is_bad).orderBy("row_no").select("row_no.file_name", shown).first()
+        raise MalformedExtract(f"{bad} lines are not {fields} well-formed fields; the first is in {file}: {first!r}")
+
+
+def _join_broken_lines(lines: DataFrame) -> DataFrame:
+    """One row per record. A line continues a record if an odd number of quotes come before it in its file."""
+    block = ["file_name", "block_start"]
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    lines = lines.select("row_no.*", "row_no", "value", quotes.alias("quotes"))
+    earlier_lines = Window.partitionBy(*block).orderBy("sequence").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_blocks = Window.partitionBy("file_name").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
+    lines = lines.withColumn("parity", (F.sum("quotes").over(earlier_lines) - F.col("quotes")) % 2)
+
+    # Which lines of a block begin a record depends on the blocks before, so its last such line is found for both cases.
+    last_starts = F.array(*(F.max(F.when(F.col("parity") == parity, F.col("row_no"))) for parity in (0, 1)))
+    header = F.min(F.when(F.col("block_start") == 0, F.col("row_no")))
+    blocks = totals(lines, *block, quotes=F.sum("quotes"), last_starts=last_starts, header=header)
+    blocks = blocks.withColumn("carried", (F.coalesce(F.sum("quotes").over(earlier_blocks), F.lit(0)) % 2).cast("int"))
+    open_record = F.max(F.col("last_starts")[F.col("carried")]).over(earlier_blocks).alias("open_record")
+
+    own_start = F.max(F.when(F.col("parity") == F.col("carried"), F.col("row_no"))).over(earlier_lines)
+    placed = lines.join(blocks.select(*block, "carried", "header", open_record), block)
+    placed = placed.withColumn("record", F.coalesce(own_start, "open_record"))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("row_no", "value")))["value"], "\n")
+    is_header = F.bool_or(F.col("row_no").eqNullSafe(F.col("header")))
+    records = totals(placed, "record", value=whole, is_header=is_header).withColumnRenamed("record", "row_no")
+    return materialize(records.withColumn("value", without_final_return(F.col("value"))))
