@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from countinghouse.operators.aggregate import stack, sums_of, totals
 from countinghouse.operators.joins import prefilter
+from countinghouse.sources.files import file_versions
+from countinghouse.sources.scratch import materialize, scratch_folder
 from countinghouse.sources.store import Load, TableStore
 
 DEFAULT_LOADS = 3
@@ -17,20 +19,49 @@ def catch_up(
 ) -> None:
     """Pass the new deliveries of `raw` to `apply`, oldest first, spread evenly over at most `loads` loads.
 
-    A delivery is the rows of one `extract_date`. Each load is published together with the row counts of its
-    deliveries, so a job that is stopped resumes after its last load, and a delivery that comes out of order or has
-    grown since is picked up. A job's very first run applies one load even without rows, to create its tables.
+    A delivery is the rows of one `extract_date` in the files that no finished run has read. Each load is published
+    together with fingerprints of its deliveries' content, so a job that is stopped resumes after its last load, and a
+    delivery that comes out of order or has changed in any way is picked up. A job's very first run applies one load
+    even without rows, to create its tables.
     """
-    seen = store.snapshot().progress.get(job)
-    delivered = {day.isoformat(): rows for day, rows in raw.groupBy("extract_date").count().collect()}
-    new = sorted(day for day, rows in delivered.items() if (seen or {}).get(day) != rows)
+    progress, files_entry = store.snapshot().progress, f"{job} files"
+    files, read_files = file_versions(raw), set(progress.get(files_entry, []))
+    if read_files & files.keys():
+        raw = raw.where(F.col("_metadata.file_name").isin([files[new] for new in files.keys() - read_files]))
+
+    seen, delivered = progress.get(job), _fingerprints(raw)
+    new = sorted(day for day, fingerprint in delivered.items() if (seen or {}).get(day) != fingerprint)
     loads = max(min(loads, len(new)), 1 if seen is None else 0)
-    for number in range(loads):
-        days = new[number * len(new) // loads : (number + 1) * len(new) // loads]
-        listed = ", ".join(f"DATE'{day}'" for day in days)
+    groups = [new[number * len(new) // loads : (number + 1) * len(new) // loads] for number in range(loads)]
+    for days, rows in zip(groups, _rows_by_group(raw, groups), strict=True):
         with store.load() as load:
-            apply(load, raw.where(f"extract_date IN ({listed})") if days else raw)
+            apply(load, rows)
             load.progress.setdefault(job, {}).update({day: delivered[day] for day in days})
+    if files:
+        with store.load() as load:
+            load.progress[files_entry] = sorted(files)
+
+
+def _fingerprints(raw: DataFrame) -> dict[str, str]:
+    """Per delivery day, its row count and the sum of its rows' hashes, which no order of rows changes."""
+    row_hash = F.xxhash64(*raw.columns, *map(F.isnull, raw.columns)).cast("decimal(28)")
+    fingerprint = F.concat_ws(" ", F.count("*"), F.sum(row_hash))
+    return dict(raw.groupBy(F.col("extract_date").cast("string")).agg(fingerprint).collect())
+
+
+def _rows_by_group(raw: DataFrame, groups: list[list[str]]) -> list[DataFrame]:
+    """The rows of each group of days. One pass sorts several groups into folders, so each reads only its own."""
+
+    def on(days: list[str]) -> str:
+        return f"""extract_date IN ({", ".join(f"DATE'{day}'" for day in days) or "NULL"})"""
+
+    if len(groups) < 2:
+        return [raw.where(on(days)) for days in groups]
+    folder = f"{scratch_folder(raw.sparkSession)}/deliveries"
+    number = F.coalesce(*(F.when(F.expr(on(days)), number) for number, days in enumerate(groups)))
+    raw.withColumn("load", number).dropna(subset="load").write.partitionBy("load").parquet(folder)
+    reader = raw.sparkSession.read.schema(raw.schema)
+    return [reader.parquet(f"{folder}/load={number}") for number in range(len(groups))]
 
 
 def set_aside(load: Load, table: str, rejected: DataFrame) -> None:
@@ -40,5 +71,6 @@ def set_aside(load: Load, table: str, rejected: DataFrame) -> None:
     """
     entries = [rejected.withColumn("copies", F.lit(1))]
     if table in load:
-        entries.append(prefilter(load[table], "row_no", rejected).withColumn("copies", -F.col("copies")))
+        entries = [materialize(entries[0])]
+        entries.append(prefilter(load[table], "row_no", entries[0]).withColumn("copies", -F.col("copies")))
     load.append(table, totals(stack(entries), *rejected.columns, **sums_of("copies")).where("copies > 0"))

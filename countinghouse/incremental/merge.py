@@ -5,7 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import MATCH_ID, prefilter
+from countinghouse.incremental.tiers import TieredTable
+from countinghouse.operators.joins import MATCH_ID, key_ranges, prefilter
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import Load, Snapshot
 
 
@@ -26,9 +28,9 @@ class Changes:
 class MergedTable:
     """For each `match_id`, the row with the lowest `precedence` among all that were ever merged.
 
-    That makes merging commutative and idempotent: loads may be split, repeated or reordered at will. Stored files
-    are never rewritten. A merge appends its winners, and lists the rows that they beat, with their `remembered`
-    columns, in the small table `<name>_retired`, which readers subtract.
+    That makes merging commutative and idempotent: loads may be split, repeated or reordered at will. A merge
+    appends its winners, and lists the rows that they beat, with their `remembered` columns, in the small table
+    `<name>_retired`, which readers subtract. Both are sorted by id, so a merge reads only the pages around its ids.
     """
 
     name: str
@@ -36,35 +38,41 @@ class MergedTable:
     remembered: tuple[str, ...] = ()
 
     @property
-    def _retired(self) -> str:
-        return f"{self.name}_retired"
+    def _winners(self) -> TieredTable:
+        return TieredTable(self.name, MATCH_ID)
 
-    def rows(self, snapshot: Snapshot, wanted: DataFrame | None = None, key: str = MATCH_ID) -> DataFrame:
-        """The current row of each id or, given `wanted`, those whose `key` is in it and a few others."""
-        rows = snapshot[self.name] if wanted is None else prefilter(snapshot[self.name], key, wanted)
-        if self._retired not in snapshot:
+    @property
+    def _retired(self) -> TieredTable:
+        return TieredTable(f"{self.name}_retired", MATCH_ID)
+
+    def rows(self, snapshot: Snapshot, wanted: DataFrame | None = None) -> DataFrame:
+        """The current row of each id or, given `wanted` ids, those of them and a few others."""
+        rows, nearby = snapshot[self.name], F.lit(True)
+        if wanted is not None:
+            nearby = key_ranges(wanted, MATCH_ID)
+            rows = prefilter(rows.where(nearby), MATCH_ID, wanted)
+        if self._retired.name not in snapshot:
             return rows
-        return rows.join(snapshot[self._retired], [MATCH_ID, self.precedence], "left_anti").select(*rows.columns)
-
-    def merge(self, load: Load, incoming: DataFrame, ids: DataFrame) -> Changes:
-        """Merge rows that have one `match_id` each.
+        retired = snapshot[self._retired.name].where(nearby)
+        return rows.join(retired, [MATCH_ID, self.precedence], "left_anti").select(*rows.columns)
 
-        `ids` holds at least those ids and is cheap to compute. Only the stored rows that it names are shuffled.
-        """
+    def merge(self, load: Load, incoming: DataFrame) -> Changes:
+        """Merge rows that have one `match_id` each. Of the stored rows, only those with these ids are shuffled."""
         memento = F.struct(self.precedence, *self.remembered)
         is_first = self.name not in load
         if is_first:
             winners = incoming.withColumn("beats", F.when(F.lit(False), memento))
         else:
-            stored = self.rows(load, ids).select(MATCH_ID, memento.alias("beats"))
+            incoming = materialize(incoming)
+            stored = self.rows(load, incoming.select(MATCH_ID)).select(MATCH_ID, memento.alias("beats"))
             wins = F.isnull("beats") | (F.col(self.precedence) < F.col("beats")[self.precedence])
             winners = incoming.join(stored, MATCH_ID, "left").where(wins)
-        added = load.append(self.name, winners)
+        added = self._winners.append(load, winners)
         retired = added.where(F.isnotnull("beats")).select(MATCH_ID, "beats.*")
-        return Changes(added, retired.limit(0) if is_first else load.append(self._retired, retired))
+        return Changes(added, retired.limit(0) if is_first else self._retired.append(load, retired))
 
     def compact(self, load: Load) -> None:
-        """Rewrite the table as one folder without its retired rows. Worth doing every few hundred merges."""
-        load.replace(self.name, self.rows(load))
-        if self._retired in load:
-            load.replace(self._retired, load[self._retired].limit(0))
+        """Rewrite the table as one folder without its retired rows, which merging alone never removes."""
+        self._winners.replace(load, self.rows(load))
+        if self._retired.name in load:
+            self._retired.replace(load, load[self._retired.name].limit(0))

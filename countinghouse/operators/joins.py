@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import folded, is_filled
-from countinghouse.operators.aggregate import overall
 
 MATCH_ID = "match_id"
 
@@ -13,6 +12,9 @@ SLOTS = 8192
 MIN_ROWS_PER_SALT = 1000
 # A Bloom filter of this many 64-bit words passes about 1% of other keys when it holds ten million.
 FILTER_WORDS = 2**21
+# Text keys are covered by about this many ranges at most, by ignoring so many of their last characters.
+KEY_RANGES = 32
+_IGNORED_CHARACTERS = (1, 2, 3, 4, 6, 8, 12)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -75,19 +77,38 @@ def _busy_slots(slots: DataFrame) -> DataFrame:
 def prefilter(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """All rows of a large `table` whose `key` is in `wanted`, and a few others, found without shuffling it.
 
-    This goes before a join with far fewer rows that are still too many to broadcast. The range of the wanted keys
-    lets Parquet skip whole files, and a Bloom filter of fixed size drops nearly all of the rest during the scan.
+    This goes before a join with far fewer rows that are still too many to broadcast. A Bloom filter of fixed
+    size drops nearly all other rows during the scan.
     """
     if fits_broadcast(table):
         return table
     word = F.pmod(F.shiftright(F.xxhash64(key), 18), F.lit(FILTER_WORDS)).alias("_word")
     three_bits = F.expr(" | ".join(f"shiftleft(1L, int((xxhash64({key}) >> {shift}) & 63))" for shift in (0, 6, 12)))
     words = wanted.groupBy(word).agg(F.bit_or(three_bits).alias("_bits"))
-    in_range = table.where(F.col(key).between(overall(wanted, F.min(key)), overall(wanted, F.max(key))))
-    probed = in_range.select("*", word).join(F.broadcast(words), "_word")
+    probed = table.select("*", word).join(F.broadcast(words), "_word")
     return probed.where(F.col("_bits").bitwiseAND(three_bits) == three_bits).select(*table.columns)
 
 
+def key_ranges(wanted: DataFrame, key: str) -> Column:
+    """A condition of a few ranges that all text keys in `wanted` meet, by which Parquet skips most of a sorted table.
+
+    Keys that differ only in their last characters form one range, so a stray old key adds a small range of its own
+    instead of widening that of the new keys.
+    """
+
+    def stem(ignored: int) -> Column:
+        return F.left(key, F.length(key) - ignored)
+
+    def within(ranges: list) -> Column:
+        hull, half = F.col(key).between(ranges[0][0], max(last for _, last in ranges)), len(ranges) // 2
+        return hull & (within(ranges[:half]) | within(ranges[half:])) if half else hull
+
+    counts = wanted.agg(*[F.approx_count_distinct(stem(ignored), 0.25) for ignored in _IGNORED_CHARACTERS]).first()
+    stems = [stem(ignored) for ignored, count in zip(_IGNORED_CHARACTERS, counts, strict=True) if count <= KEY_RANGES]
+    ranges = sorted(row[-2:] for row in wanted.dropna().groupBy(stems[:1]).agg(F.min(key), F.max(key)).collect())
+    return within(ranges) if ranges else F.lit(False)
+
+
 def match_ids(df: DataFrame, id_column: str) -> DataFrame:
     """The id of each row that has one, trimmed and upper-cased, as `match_id`. Null and blank are not ids."""
     return df.where(is_filled(id_column)).select(folded(id_column).alias(MATCH_ID))

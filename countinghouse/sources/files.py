@@ -1,8 +1,9 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can write to."""
 
+from hashlib import sha256
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -50,3 +51,20 @@ class Folder:
         self._fs.mkdirs(self._child(name))
         self._fs.deleteOnExit(self._child(name))
         return f"{self.path}/{name}"
+
+
+def file_versions(table: DataFrame) -> dict[str, str]:
+    """The name of each file behind a table, by a digest of its path, size and time of change.
+
+    Empty unless the table is just the content of its files, with no filter or other step in between.
+    """
+    if table._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        return {}
+    jvm, settings, versions = table.sparkSession._jvm, table.sparkSession._jsc.hadoopConfiguration(), {}
+    new_path, new_uri = jvm.org.apache.hadoop.fs.Path, jvm.java.net.URI
+    for uri in table.inputFiles():
+        path = new_path(new_uri(uri))
+        status = path.getFileSystem(settings).getFileStatus(path)
+        digest = sha256(f"{uri} {status.getLen()} {status.getModificationTime()}".encode()).hexdigest()[:20]
+        versions[digest] = uri.rsplit("/", 1)[1]
+    return versions

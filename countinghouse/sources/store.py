@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from countinghouse.sources.files import Folder
 from countinghouse.sources.scratch import scratch_folder, small_table
@@ -53,6 +54,10 @@ class Snapshot(Mapping[str, DataFrame]):
         """A table, or no rows of the given schema if it has not been written yet."""
         return self[name] if name in self else small_table(self.spark, [], schema)
 
+    def first_folder(self, name: str) -> DataFrame:
+        """A table as it was last replaced, without what has been appended since."""
+        return self.spark.read.schema(self._tables[name]["schema"]).parquet(self.folders(name)[0])
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
         return [f"{self._root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
@@ -65,21 +70,25 @@ class Load(Snapshot):
         """Make `rows` the whole table, and return them as stored."""
         return self._write(name, rows, kept=[])
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, creating it if need be, and return just those rows as stored."""
+    def append(self, name: str, rows: DataFrame, keep: int | None = None, options: Mapping | None = None) -> DataFrame:
+        """Add `rows` to the table, creating it if need be, and return just those rows as stored.
+
+        With `keep`, they take the place of all but that many of its first folders. `options` go to the writer.
+        """
         if name not in self:
-            return self.replace(name, rows)
-        return self._write(name, rows.to(self[name].schema), kept=self._tables[name]["folders"])
+            return self._write(name, rows, [], options)
+        table = self._tables[name]
+        return self._write(name, rows.to(StructType.fromDDL(table["schema"])), table["folders"][:keep], options)
 
     def fill_if_empty(self, name: str, rows: DataFrame) -> None:
         """Store `rows` only if the table is missing or has no row."""
         if name not in self or self[name].isEmpty():
             self.replace(name, rows)
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, kept: list[str], options: Mapping | None = None) -> DataFrame:
         folder = f"{self.version:08d}-{uuid4().hex[:12]}"
         path = f"{self._root}/{name}/{folder}"
-        rows.write.parquet(path)
+        rows.write.options(**options or {}).parquet(path)
         schema = rows.schema.toNullable().toDDL()
         self._tables[name] = {"schema": schema, "folders": [*kept, folder]}
         return self.spark.read.schema(schema).parquet(path)
@@ -89,10 +98,14 @@ class Load(Snapshot):
 
 
 class TableStore:
-    """A folder of named tables. It never deletes anything; see `superseded_folders`."""
+    """A folder of named tables. It never deletes anything; see `superseded_folders`.
+
+    `catalog_prefix` goes before the names under which it is published, so that several stores can share a catalog.
+    """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = ""):
         self.spark = spark
+        self.catalog_prefix = catalog_prefix
         self.location = str(location).rstrip("/")
         self.tables_root = f"{self.location}/tables"
         self._manifests = Folder(spark, f"{self.location}/manifests")
@@ -100,7 +113,7 @@ class TableStore:
     @classmethod
     def temporary(cls, spark: SparkSession) -> "TableStore":
         """An empty store on shared storage that lasts as long as the Spark application."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), catalog_prefix=f"scratch_{uuid4().hex[:12]}_")
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of the given load, by default the newest. Version 0 is the empty store."""

@@ -6,7 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countinghouse.functions.numbers import money_sum
 from countinghouse.incremental.merge import MergedTable
-from countinghouse.operators.aggregate import stack, sums_of, totals
+from countinghouse.incremental.tiers import TieredTable
+from countinghouse.operators.aggregate import sums_of, totals
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import BRANCHES, TOTAL
 from countinghouse.sources.store import Load, TableStore
@@ -18,10 +19,15 @@ LEDGER = MergedTable("live.daily_branch_ledger", remembered=("transaction_date",
 _STORED = f"transaction_date date, branch_id string, transaction_count bigint, amounts bigint, amount {TOTAL}"
 
 
+def _added_up(corrections: DataFrame) -> DataFrame:
+    counts = sums_of("transaction_count", "amounts")
+    return totals(corrections, "transaction_date", "branch_id", **counts, amount=money_sum("amount"))
+
+
 def start_branch_totals(
     transactions: DataFrame, wh: Warehouse, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, add its new transactions to the totals and take out those that it displaced."""
+    """After each batch, store what its new transactions add to the totals and what those that it displaced take out."""
     accounts = account_parents(wh, BRANCHES)
 
     def apply(load: Load, batch: DataFrame) -> None:
@@ -33,14 +39,7 @@ def start_branch_totals(
             F.when(F.isnotnull("amount"), F.col("sign")).alias("amounts"),
             (F.col("amount") * F.col("sign")).alias("amount"),
         )
-        days = totals(
-            stack([load.or_empty(TOTALS, _STORED), corrections]),
-            "transaction_date",
-            "branch_id",
-            **sums_of("transaction_count", "amounts"),
-            amount=money_sum("amount"),
-        )
-        load.replace(TOTALS, days.where(F.col("transaction_count") > 0))
+        TieredTable(TOTALS, "transaction_date", _added_up).append(load, _added_up(corrections))
 
     return start_loads(transactions, store, TOTALS, apply, every)
 
@@ -48,5 +47,5 @@ def start_branch_totals(
 def daily_branch_totals(store: TableStore) -> DataFrame:
     """The totals so far. Transactions on accounts without a known branch are under the null branch."""
     total_amount = F.when(F.col("amounts") > 0, F.col("amount")).alias("total_amount")
-    days = store.snapshot().or_empty(TOTALS, _STORED)
+    days = _added_up(store.snapshot().or_empty(TOTALS, _STORED)).where(F.col("transaction_count") > 0)
     return days.select("transaction_date", "branch_id", "transaction_count", total_amount)

@@ -1,14 +1,18 @@
-"""Each customer's first and last activity, kept current so that churn risk needs no full refresh."""
+"""Each customer's first and last activity, kept current so that churn risk needs no full refresh.
 
-from pyspark.sql import Column, DataFrame
+A batch stores rows only for its own customers. Readers combine a customer's rows, of which there are a few at most.
+"""
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from countinghouse.incremental.merge import MergedTable
+from countinghouse.incremental.tiers import TieredTable
 from countinghouse.marts.churn import CHURN_MONTHS
 from countinghouse.operators.activity import flag_inactive
-from countinghouse.operators.aggregate import stack, totals
-from countinghouse.operators.joins import lookup
+from countinghouse.operators.aggregate import stack, sums_of, totals
+from countinghouse.operators.joins import key_ranges, prefilter
 from countinghouse.plans.gold import CALENDAR_END, CALENDAR_START
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import CUSTOMERS
@@ -17,53 +21,69 @@ from countinghouse.streaming.jobs import start_loads
 from countinghouse.streaming.ledger import account_parents, record_batch
 
 ACTIVITY = "live.customer_activity"
+ACTIVE_DAYS = "live.customer_days"
 LEDGER = MergedTable("live.customer_ledger", remembered=("transaction_date", "customer_id"))
 # Stands for all unknown customers, whose transactions count towards the latest date. No real id is blank.
 NOBODY = ""
-_STORED = "customer_id string, first_transaction_date date, last_transaction_date date, transaction_count bigint"
+_STORED = (
+    "customer_id string, first_transaction_date date, last_transaction_date date, transaction_count bigint, "
+    "version int, is_recount boolean"
+)
+
+
+def _per_day(counts: DataFrame) -> DataFrame:
+    days = totals(counts, "customer_id", "transaction_date", **sums_of("transaction_count"))
+    return days.where(F.col("transaction_count") != 0)
+
 
+def _spans(days: DataFrame) -> DataFrame:
+    limits = {"first_transaction_date": F.min("transaction_date"), "last_transaction_date": F.max("transaction_date")}
+    return totals(days, "customer_id", **limits, **sums_of("transaction_count"))
 
-def _span(rows: DataFrame, first: str, last: str, count: Column) -> DataFrame:
+
+def _combined(spans: DataFrame) -> DataFrame:
+    """One row per customer, from their last recount and what came after it."""
+    last_recount = F.max(F.when(F.col("is_recount"), F.col("version")).otherwise(0))
+    counted = spans.withColumn("since", last_recount.over(Window.partitionBy("customer_id"))).where("version >= since")
     return totals(
-        rows,
+        counted,
         "customer_id",
-        first_transaction_date=F.min(first),
-        last_transaction_date=F.max(last),
-        transaction_count=count,
+        first_transaction_date=F.min("first_transaction_date"),
+        last_transaction_date=F.max("last_transaction_date"),
+        **sums_of("transaction_count"),
+        version=F.max("version"),
+        is_recount=F.bool_or("is_recount"),
     )
 
 
-def _activity(entries: DataFrame) -> DataFrame:
-    counted = entries.where(F.col("transaction_date").between(CALENDAR_START, CALENDAR_END))
-    return _span(counted, "transaction_date", "transaction_date", F.count("*"))
-
-
 def start_customer_activity(
     transactions: DataFrame, wh: Warehouse, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
-    """After each batch, widen the stored activity by its new transactions.
+    """After each batch, store how its new transactions widen their customers' activity.
 
-    A first or last date cannot be taken back by subtraction, so the customers who had a transaction displaced,
-    and only they, are recounted from the ledger.
+    A first or last date cannot be taken back by subtraction. So the customers who lost a transaction on some day, and
+    only they, are recounted from their transactions per day.
     """
     accounts = account_parents(wh, CUSTOMERS).fillna({"customer_id": NOBODY})
 
     def apply(load: Load, batch: DataFrame) -> None:
-        changes = record_batch(load, LEDGER, batch, accounts)
-        both = stack([load.or_empty(ACTIVITY, _STORED), _activity(changes.added)])
-        activity = _span(both, "first_transaction_date", "last_transaction_date", F.sum("transaction_count"))
-        if not changes.retired.isEmpty():
-            corrected = changes.retired.select("customer_id").distinct()
-            entries = LEDGER.rows(load, corrected, "customer_id")
-            entries = lookup(entries, corrected, ["customer_id"], how="inner", spread_by="row_no")
-            activity = activity.join(corrected, "customer_id", "left_anti").unionByName(_activity(entries))
-        load.replace(ACTIVITY, activity)
+        changes = record_batch(load, LEDGER, batch, accounts).signed().withColumnRenamed("sign", "transaction_count")
+        counted = changes.where(F.col("transaction_date").between(CALENDAR_START, CALENDAR_END))
+        days = TieredTable(ACTIVE_DAYS, "customer_id", _per_day).append(load, _per_day(counted))
+        spans = _spans(days).withColumn("is_recount", F.lit(False))
+        losers = days.where(F.col("transaction_count") < 0).select("customer_id").distinct()
+        if not losers.isEmpty():
+            history = prefilter(load[ACTIVE_DAYS].where(key_ranges(losers, "customer_id")), "customer_id", losers)
+            recounts = losers.join(_spans(_per_day(history)), "customer_id", "left")
+            spans = stack([spans.join(losers, "customer_id", "left_anti"), recounts]).fillna({"is_recount": True})
+        TieredTable(ACTIVITY, "customer_id", _combined).append(load, spans.withColumn("version", F.lit(load.version)))
 
     return start_loads(transactions, store, ACTIVITY, apply, every)
 
 
 def customer_activity(store: TableStore, months: int = CHURN_MONTHS) -> DataFrame:
     """The activity of each known customer so far, `at_risk` if none falls in the last `months` of the stream."""
-    stored = store.snapshot().or_empty(ACTIVITY, _STORED)
-    flagged = flag_inactive(stored, "last_transaction_date", months).where(F.col("customer_id") != NOBODY)
-    return flagged.select(*stored.columns, F.col("is_inactive").alias("at_risk"))
+    spans = _combined(store.snapshot().or_empty(ACTIVITY, _STORED))
+    active = spans.where(F.col("transaction_count") > 0).drop("version", "is_recount")
+    flagged = flag_inactive(active, "last_transaction_date", months).where(F.col("customer_id") != NOBODY)
+    return flagged.select(*active.columns, F.col("is_inactive").alias("at_risk"))

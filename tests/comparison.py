@@ -1,12 +1,14 @@
 """Comparing a Spark result with the same result stated in SQL and run by DuckDB."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.sources.landed import LANDED_SCHEMAS
 from countinghouse.sql_definitions import SqlDefinitions
@@ -56,3 +58,14 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str, definitions: S
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """A result's rows, or just the named columns of them, as tuples in a fixed order."""
     return sorted(map(tuple, result.select(*(columns or "*")).collect()), key=repr)
+
+
+def work_done(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int, int]]:
+    """For each stage that `job` runs, the rows that it reads from tables and the rows that it shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "measured")
+    job()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in map(records.lastStageAttempt, stages)]

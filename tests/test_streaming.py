@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import key_date
 from countinghouse.functions.numbers import money_sum
+from countinghouse.incremental import tiers
 from countinghouse.marts.churn import churn_risk
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.sources.files import Folder
@@ -22,6 +23,11 @@ from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import arrow_table, messy_bank, small_warehouse
 
 
+@pytest.fixture(autouse=True)
+def compact_after_every_other_batch(monkeypatch):
+    monkeypatch.setattr(tiers, "FOLDERS_PER_TIER", 2)
+
+
 class Inbox:
     """A folder in which each delivery becomes one micro-batch."""
 
