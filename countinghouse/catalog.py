@@ -51,6 +51,7 @@ DASHBOARDS: Reports = {
     "inactive_accounts": churn.inactive_accounts,
     "monthly_churn_history": churn.monthly_churn_history,
     "cohort_retention": customers.cohort_retention,
+    "loan_amortization": loans.loan_amortization,
     "complaint_backlog": complaints.complaint_backlog,
     "activity_around_complaints": complaints.activity_around_complaints,
     "approx_monthly_active_customers": estimates.approx_monthly_active_customers,
@@ -75,6 +76,7 @@ AUDITS: Reports = {
     "date_format_audit": audits.date_format_audit,
     "approx_column_profile": audits.column_profile,
     "implausible_records": plausibility.implausible_records,
+    "repair_month_first_dates": lambda wh: plausibility.repair_month_first_dates(wh.bronze("transactions")),
     "mart_consistency": reconciliation.mart_consistency,
 }
 IDENTITY: Reports = {
@@ -89,6 +91,7 @@ IDENTITY: Reports = {
 MODELS: Reports = {
     "churn_prediction": lambda wh: risk.predict_churn(wh).rows,
     "loan_default_prediction": lambda wh: risk.predict_defaults(wh).rows,
+    "model_accuracy": risk.model_accuracy,
     "customer_segments": segments.customer_segments,
     "unusual_transactions": anomalies.unusual_transactions,
 }

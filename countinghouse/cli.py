@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.catalog import MAINTAINED_TABLES, REPORTS
-from countinghouse.incremental import accounts, history, orphans, transactions
-from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views, update_catalog
+from countinghouse.incremental import accounts, history, orphans, star, transactions
+from countinghouse.incremental.changes import store_changes
+from countinghouse.marts.views import publish_tables, publish_to_catalog, publish_views
 from countinghouse.plans import loads
 from countinghouse.plans.refresh import refresh as refresh_warehouse
 from countinghouse.plans.warehouse import Warehouse
@@ -59,9 +60,11 @@ def _announce(verdict: gates.Verdict) -> None:
     print(verdict.summary)
 
 
-def refresh(spark: SparkSession, store: str, extracts: str, as_of: date, multiline: list[str]) -> None:
+def refresh(
+    spark: SparkSession, store: str, extracts: str, as_of: date, multiline: list[str], date_formats: list[str]
+) -> None:
     """Rebuild all three layers from the CSV extracts, then apply the quality gate."""
-    _announce(refresh_warehouse(TableStore(spark, store), extracts, as_of, multiline))
+    _announce(refresh_warehouse(TableStore(spark, store), extracts, as_of, multiline, date_formats))
 
 
 def load_bronze(spark: SparkSession, store: str, extracts: str, multiline: list[str]) -> None:
@@ -69,21 +72,34 @@ def load_bronze(spark: SparkSession, store: str, extracts: str, multiline: list[
     loads.load_bronze(TableStore(spark, store), extracts, multiline)
 
 
-def load_silver(spark: SparkSession, store: str, landed: str | None) -> None:
+def load_silver(spark: SparkSession, store: str, landed: str | None, date_formats: list[str]) -> None:
     """Clean the stored bronze layer, or landed raw tables, into the silver layer."""
     tables = TableStore(spark, store)
-    loads.load_silver(tables, Warehouse.over_landed(spark, landed) if landed else loads.stored_layer(tables, "bronze"))
+    source = Warehouse.over_landed(spark, landed) if landed else loads.stored_layer(tables, "bronze")
+    loads.load_silver(tables, source, date_formats=date_formats)
 
 
 def load_gold(spark: SparkSession, store: str, as_of: date) -> None:
     """Build the star schema from the stored silver layer."""
     tables = TableStore(spark, store)
     loads.load_gold(tables, loads.stored_layer(tables, "silver", as_of))
-    update_catalog(tables)
 
 
-def publish(spark: SparkSession, store: str, prefix: str) -> None:
-    """Expose the loaded warehouse in the Spark catalog, as the schemas bronze, silver and gold, from now on."""
+def update_gold(spark: SparkSession, store: str, as_of: date) -> None:
+    """Bring the star schema up to the stored silver layer, keeping the keys of surviving records."""
+    tables = TableStore(spark, store)
+    star.update_gold(tables, loads.stored_layer(tables, "silver", as_of))
+
+
+def changes(spark: SparkSession, store: str, output: str | None) -> None:
+    """List the rows that the last gold load inserted, changed and removed."""
+    tables = TableStore(spark, store)
+    after = Warehouse.open(tables)
+    _deliver(store_changes(tables, Warehouse.open(tables, after.stored.version - 1), after), output)
+
+
+def publish(spark: SparkSession, store: str, prefix: str | None) -> None:
+    """Expose the loaded warehouse in the Spark catalog again, or under another prefix from now on."""
     publish_to_catalog(TableStore(spark, store), prefix)
 
 
@@ -136,10 +152,8 @@ def update_accounts(spark: SparkSession, store: str, landed: str) -> None:
 
 def recover_orphans(spark: SparkSession, store: str, landed: str, output: str | None) -> None:
     """Add newly arrived accounts, and the transactions that waited for them, to the loaded warehouse."""
-    tables = TableStore(spark, store)
-    recovered = orphans.recover_orphan_transactions(tables, read_landed(spark, landed, "raw_account_updates"))
-    update_catalog(tables)
-    _deliver(recovered, output)
+    updates = read_landed(spark, landed, "raw_account_updates")
+    _deliver(orphans.recover_orphan_transactions(TableStore(spark, store), updates), output)
 
 
 def stream_feeds(spark: SparkSession, store: str, inbox: str, every: str | None) -> None:
@@ -180,16 +194,19 @@ ARGUMENTS = {
     "--inbox": {"help": "folder in which Parquet files arrive"},
     "--as-of": {"type": date.fromisoformat, "default": date.today(), "help": "day for ages and tenure (today)"},
     "--multiline": {"nargs": "+", "choices": ENTITIES, "default": [], "help": "extracts with quoted line breaks"},
-    "--prefix": {"default": "", "help": "text to put before each schema's name"},
+    "--date-formats": {"nargs": "+", "default": [], "help": "further date formats, such as d/M/yy"},
+    "--prefix": {"help": "text to put before each schema's name"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of stopping when caught up"},
     "--output": {"help": f"new folder for the whole result as Parquet, instead of printing {SHOWN_ROWS} rows"},
 }
 # Each command with its required and its optional arguments.
 COMMANDS: dict[Callable[..., None], tuple[str, str]] = {
-    refresh: ("--store --extracts", "--as-of --multiline"),
+    refresh: ("--store --extracts", "--as-of --multiline --date-formats"),
     load_bronze: ("--store --extracts", "--multiline"),
-    load_silver: ("--store", "--landed"),
+    load_silver: ("--store", "--landed --date-formats"),
     load_gold: ("--store", "--as-of"),
+    update_gold: ("--store", "--as-of"),
+    changes: ("--store", "--output"),
     publish: ("--store", "--prefix"),
     gate: ("--store", "--landed"),
     source_gate: ("--landed", ""),

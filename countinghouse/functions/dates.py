@@ -1,5 +1,6 @@
 """Reading mixed date formats, and the date arithmetic of the star schema."""
 
+import re
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,12 +20,34 @@ _DAY_FIRST = rf"^{_PART}([/.-])(?:0?[1-9]|1[0-2])\1{_YEAR}\z"
 _MONTH_NAMED = rf"(?i)^{_PART}(?:-(?:{_SHORT})-| (?:{_SHORT}|{_FULL}) ){_YEAR}\z"
 _MONTH_FIRST = rf"^({_PART}-{_PART})-({_YEAR})\z"
 
+# Two-digit years mean the hundred years from this one.
+FIRST_SHORT_YEAR = 1950
+# The fields of a date format, and the text that each stands for.
+_FIELDS = {
+    "yyyy": _YEAR,
+    "yy": "[0-9]{2}",
+    "MMMM": f"(?i:{_FULL})",
+    "MMM": f"(?i:{_SHORT})",
+    "MM": "[0-9]{2}",
+    "M": _PART,
+    "dd": "[0-9]{2}",
+    "d": _PART,
+    "HH": "[01][0-9]|2[0-3]",
+    "H": "[01]?[0-9]|2[0-3]",
+    "mm": "[0-5][0-9]",
+    "ss": "[0-5][0-9]",
+}
+
+
+def _month_number(name: Column) -> Column:
+    return F.array_position(F.lit(_SHORT_NAMES), F.upper(F.substring(name, 1, 3)))
+
 
 def parse_date(text: Column | str, extra_formats: Sequence[str] = ()) -> Column:
     """Read 2024-03-09, 09/03/2024, 09.03.2024, 09-03-2024, 09-Mar-2024, 9 Mar 2024 or 9 March 2024.
 
     Leading zeros and outer spaces are optional. Nothing is read month-first, and anything else gives null
-    unless it fits one of `extra_formats` (Spark datetime patterns).
+    unless it fits one of `extra_formats` (see `parse_format`).
 
     The text is told apart by shape and rewritten as an ISO date. Trying one datetime pattern after another
     would cost a JVM exception for every miss.
@@ -33,13 +56,33 @@ def parse_date(text: Column | str, extra_formats: Sequence[str] = ()) -> Column:
     day = F.rtrim(F.substring(value, 1, 2), F.lit("/.- "))
     month = F.trim(F.substr(value, F.lit(3), F.length(value) - 7), F.lit("/.- "))
     year = F.substring(value, -4, 4)
-    month_number = F.array_position(F.lit(_SHORT_NAMES), F.upper(F.substring(month, 1, 3)))
     iso = (
         F.when(value.rlike(_YEAR_FIRST), value)
         .when(value.rlike(_DAY_FIRST), F.concat_ws("-", year, month, day))
-        .when(value.rlike(_MONTH_NAMED), F.concat_ws("-", year, month_number, day))
+        .when(value.rlike(_MONTH_NAMED), F.concat_ws("-", year, _month_number(month), day))
     )
-    return F.coalesce(iso.try_cast("date"), *[F.try_to_date(value, pattern) for pattern in extra_formats])
+    return F.coalesce(iso.try_cast("date"), *[parse_format(text, pattern) for pattern in extra_formats])
+
+
+def parse_format(text: Column | str, pattern: str) -> Column:
+    """Read trimmed text of one format, such as "d/M/yy" or "yyyy-M-d HH:mm"; null unless it names a real day.
+
+    A format has one year (yy, yyyy), month (M to MMMM) and day (d, dd). A time (H, HH, mm, ss) is checked and dropped.
+    All other characters stand for themselves.
+    """
+    parts = re.split(f"({'|'.join(_FIELDS)})", pattern)
+    fields = parts[1::2]
+    if sorted(field[0] for field in fields if field[0] in "yMd") != ["M", "d", "y"]:
+        raise ValueError(f"a date format needs one year, one month and one day, unlike {pattern!r}")
+    shape = "".join(f"({_FIELDS[part]})" if part in _FIELDS else re.escape(part) for part in parts)
+    read = {}
+    for group, field in enumerate(fields, start=1):
+        value = F.regexp_extract(F.trim(text), rf"^{shape}\z", group)
+        if field == "yy":
+            value = FIRST_SHORT_YEAR + F.pmod(value.try_cast("int") - FIRST_SHORT_YEAR, F.lit(100))
+        read[field[0]] = _month_number(value) if field.startswith("MMM") else value
+    iso = F.concat_ws("-", read["y"], read["M"], read["d"])
+    return F.when(F.trim(text).rlike(rf"^{shape}\z"), iso).try_cast("date")
 
 
 def parse_month_first(text: Column | str) -> Column:

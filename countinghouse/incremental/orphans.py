@@ -5,81 +5,43 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.text import folded
 from countinghouse.incremental.accounts import latest_updates
-from countinghouse.operators.aggregate import overall, totals
-from countinghouse.operators.constraints import conform
-from countinghouse.operators.joins import MATCH_ID, distinct_ids, flag_known, lookup, lookup_id
-from countinghouse.plans import gold
-from countinghouse.plans.loads import with_load_time
-from countinghouse.plans.warehouse import GOLD_LOAD, Warehouse
-from countinghouse.schema import GOLD
-from countinghouse.session import together
-from countinghouse.sources.store import Load, TableStore
-
-WAITING = "current.orphan_transactions"
-RECOVERED = "report.recovered_transactions"
-
-
-def _append_numbered(load: Load, table: str, rows: DataFrame) -> DataFrame:
-    """Add rows that are numbered from 1 to a gold table, moving their keys past those in use."""
-    key = next(iter(GOLD[table]))
-    in_use = overall(load[f"gold.{table}"], F.count("*"))
-    return load.append(f"gold.{table}", conform(rows.withColumn(key, F.col(key) + in_use), GOLD[table]))
-
-
-def _add_new_accounts(load: Load, wh: Warehouse, updates: DataFrame) -> None:
-    """Add the accounts that only the updates know to the silver table and to the dimension."""
-
-    def missing_from(table: DataFrame) -> DataFrame:
-        return latest_updates(updates).join(distinct_ids(table, "account_id"), MATCH_ID, "left_anti")
-
-    members = gold.dim_account(wh.reading({"silver.accounts": missing_from(wh.gold("dim_account"))}))
-    together(
-        load.spark,
-        lambda: load.append("silver.accounts", with_load_time(missing_from(wh.silver("accounts")))),
-        lambda: _append_numbered(load, "dim_account", members),
-    )
-
-
-def _describe(posted: DataFrame, accounts: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
-    """Fact rows with the ids that their keys stand for, and the day on which their account was first delivered."""
-    arrivals = totals(updates, folded("account_id").alias(MATCH_ID), account_arrived_on=F.min("extract_date"))
-    rows = lookup(posted, accounts.select("AccountKey", "account_id"), ["AccountKey"], spread_by="TransactionKey")
-    rows = lookup(rows, customers.select("CustomerKey", "customer_id"), ["CustomerKey"], spread_by="TransactionKey")
-    rows = lookup_id(rows, "account_id", arrivals, spread_by="TransactionKey")
-    return rows.select("transaction_id", "account_id", "customer_id", "DateKey", "Amount", "account_arrived_on")
+from countinghouse.marts.views import publish_to_catalog
+from countinghouse.operators.aggregate import stack, totals
+from countinghouse.operators.dedupe import keep_first
+from countinghouse.operators.joins import MATCH_ID
+from countinghouse.plans.late_accounts import RECOVERED, post_late_accounts
+from countinghouse.plans.loads import complete_gold
+from countinghouse.plans.warehouse import GOLD_LOAD, LATE_ACCOUNTS, Warehouse
+from countinghouse.sources.store import Load, NotLoaded, TableStore
+
+
+def _record_late_accounts(load: Load, wh: Warehouse, updates: DataFrame) -> None:
+    """Keep the latest update of each account that silver lacks, with the day and the load in which it first came."""
+    firsts = {"account_arrived_on": F.col("extract_date"), "recorded_in": F.lit(load.version)}
+    earlier = [load[LATE_ACCOUNTS]] if LATE_ACCOUNTS in load else []
+    sightings = updates.withColumns({MATCH_ID: folded("account_id"), **firsts}).select(MATCH_ID, *firsts)
+    arrivals = totals(stack([sightings, *earlier]), MATCH_ID, **{name: F.min(name) for name in firsts})
+    unknown = stack([latest_updates(updates), *earlier]).join(wh.ids("accounts"), MATCH_ID, "left_anti")
+    load.replace(LATE_ACCOUNTS, keep_first(unknown.drop(*firsts), [MATCH_ID], "precedence").join(arrivals, MATCH_ID))
 
 
 def recover_orphan_transactions(store: TableStore, updates: DataFrame) -> DataFrame:
     """Add the new accounts in `updates` to a loaded warehouse, and their waiting transactions to its fact.
 
-    The dated transactions of unknown accounts wait in a table of their own, which is started afresh from silver
-    whenever the fact has been reloaded. A row leaves it in the same load that adds it to the fact, so it is posted
-    exactly once. Returns all rows that have been recovered into the present fact.
+    Each transaction is in the fact once, however often this runs, and belongs to whoever owns its account now. Silver
+    stays as it is, and later gold loads keep the recovered rows. Returns all of those.
     """
+    stored = store.snapshot()
+    is_whole = GOLD_LOAD in stored.progress
+    wh = Warehouse.open(store) if is_whole else Warehouse(store.spark, stored)
+    layers = [name for name in wh.stored if name.startswith(("bronze.", "silver.", "gold."))]
+    if any(stored.folders(name) != wh.stored.folders(name) for name in layers):
+        raise NotLoaded(f"a refresh of {store.location} is unfinished: load the gold layer first")
     with store.load() as load:
-        wh = Warehouse(store.spark, store.snapshot(load.version - 1))
-        fact_origin = load.folders("gold.fact_transactions")[0].rsplit("/", 1)[1]
-        resuming = load.progress.get(WAITING) == fact_origin
-        if resuming:
-            waiting = load[WAITING]
-        else:
-            waiting = wh.silver("transactions").where("transaction_date IS NOT NULL AND NOT is_valid_account")
-        _add_new_accounts(load, wh, updates)
-        accounts = load["gold.dim_account"]
-
-        def post() -> None:
-            rows = wh.with_key(gold.post_transactions(waiting, accounts), "TransactionKey", "transaction_id")
-            posted = _append_numbered(load, "fact_transactions", rows)
-            record = load.append if resuming else load.replace
-            record(RECOVERED, _describe(posted, accounts, wh.gold("dim_customer"), updates))
-
-        def keep_the_rest() -> None:
-            ids = distinct_ids(accounts, "account_id")
-            flagged = flag_known(waiting, "account_id", ids, "arrived", spread_by="transaction_id")
-            load.replace(WAITING, flagged.where("NOT arrived").drop("arrived"))
-
-        together(store.spark, post, keep_the_rest)
-        load.progress[WAITING] = fact_origin
-        if GOLD_LOAD in load.progress:
-            load.progress[GOLD_LOAD]["version"] = load.version
+        _record_late_accounts(load, wh, updates)
+        post_late_accounts(load, wh)
+        if is_whole:
+            complete_gold(load, wh)
+    if is_whole:
+        publish_to_catalog(store)
     return store.snapshot()[RECOVERED]

@@ -1,14 +1,20 @@
 """The incremental loads, run from scratch on a folder of landed raw tables. Each returns what it stored."""
 
+from collections.abc import Callable
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.incremental import accounts, history, orphans
+from countinghouse.incremental import accounts, changes, history, orphans, star
 from countinghouse.incremental.transactions import current_transactions, load_new_transactions
-from countinghouse.plans.loads import load_gold, load_silver
+from countinghouse.plans.loads import load_gold, load_silver, stored_layer
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.sources.landed import read_landed
 from countinghouse.sources.store import TableStore
 
+# The day on which the `next_<entity>` extracts were taken.
+NEXT_AS_OF = date(2026, 2, 1)
+
 
 def incremental_transaction_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build the clean transaction table by merging the deliveries in successive loads."""
@@ -37,3 +43,28 @@ def recover_orphan_transactions(spark: SparkSession, folder: str) -> DataFrame:
     load_silver(store, wh, ["accounts", "transactions"])
     load_gold(store, wh.reading(store.snapshot()), ["fact_transactions"])
     return orphans.recover_orphan_transactions(store, read_landed(spark, folder, "raw_account_updates"))
+
+
+def _two_loads(
+    store: TableStore, folder: str, second_gold_load: Callable[[TableStore, Warehouse], None]
+) -> list[Warehouse]:
+    """The warehouse after a load from the raw extracts, and after another from the next ones."""
+    first = Warehouse.over_landed(store.spark, folder)
+    second = Warehouse.over_landed(store.spark, folder, NEXT_AS_OF, extract="next")
+    loaded = []
+    for source, gold_load in ((first, load_gold), (second, second_gold_load)):
+        load_silver(store, source)
+        gold_load(store, stored_layer(store, "silver", source.as_of))
+        loaded.append(Warehouse.open(store))
+    return loaded
+
+
+def refresh_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a full refresh from the next extracts inserts, changes and removes."""
+    store = TableStore.temporary(spark)
+    return changes.store_changes(store, *_two_loads(store, folder, load_gold))
+
+
+def incremental_gold_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Every gold row after an update to the next extracts, with its key before and after."""
+    return star.update_report(*_two_loads(TableStore.temporary(spark), folder, star.update_gold))

@@ -44,7 +44,7 @@ def churn_status(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:
 
 def inactive_accounts(wh: Warehouse, months: int = CHURN_MONTHS) -> DataFrame:
     """The accounts that are marked active but have had no transaction in the last `months`, or ever."""
-    marked_active = wh.silver("accounts").where(has_label("account_status", "Active"))
+    marked_active = wh.accounts().where(has_label("account_status", "Active"))
     return (
         marked_active.withColumn(MATCH_ID, upper("account_id"))
         .join(wh.keys("accounts"), MATCH_ID)

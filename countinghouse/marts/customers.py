@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.numbers import band, money_sum, money_times, ratio, zero_if_null
 from countinghouse.functions.text import has_label
-from countinghouse.operators.aggregate import summarize_children, sums_of, totals, totals_ignoring_case
+from countinghouse.operators.aggregate import overall, summarize_children, sums_of, totals, totals_ignoring_case
 from countinghouse.plans.warehouse import Warehouse
 
 # The first age of each band after the youngest, and the bands' names.
@@ -21,11 +21,11 @@ def customer_summary(wh: Warehouse) -> DataFrame:
     figures that existing dashboards show, which count each amount once per combination of the customer's other
     rows. They are computed by multiplication, so those combinations are never built.
     """
-    rows = F.count("*")
+    rows, accounts = F.count("*"), wh.with_parent_keys("accounts", wh.accounts())
     summary = summarize_children(
         wh.gold("dim_customer"),
         "CustomerKey",
-        (wh.with_parent_keys("accounts"), {"total_accounts": rows, "total_balance": money_sum("current_balance")}),
+        (accounts, {"total_accounts": rows, "total_balance": money_sum("current_balance")}),
         (wh.gold("fact_transactions"), {"total_transactions": rows, "transacted": money_sum("Amount")}),
         (wh.gold("fact_loans"), {"total_loans": rows, "borrowed": money_sum("LoanAmount")}),
         (wh.gold("fact_complaints"), {"total_complaints": rows}),
@@ -74,7 +74,7 @@ def volume_by_age_group(wh: Warehouse) -> DataFrame:
 def balance_by_segment(wh: Warehouse) -> DataFrame:
     """Accounts and balances by their owners' employment status, richest first."""
     measures = {"total_accounts": F.count("*"), "total_balance": money_sum("current_balance")}
-    per_customer = totals(wh.with_parent_keys("accounts"), "CustomerKey", **measures)
+    per_customer = totals(wh.with_parent_keys("accounts", wh.accounts()), "CustomerKey", **measures)
     owners = per_customer.join(wh.gold("dim_customer"), "CustomerKey")
     segments = totals_ignoring_case(owners, "employment_status", **sums_of(*measures))
     return segments.orderBy(F.desc("total_balance"))
@@ -97,18 +97,24 @@ def retention_rate(wh: Warehouse) -> DataFrame:
 
 
 def cohort_retention(wh: Warehouse) -> DataFrame:
-    """For the customers who joined in each year, the share who transact in that year and in each later one."""
-    joiners = wh.gold("dim_customer").select("CustomerKey", F.year("customer_since").alias("joined_in"))
+    """For the customers who joined in each year, the share who transact in that year and in each later one.
+
+    Every cohort has a row for each year up to that of the latest transaction, also where the share is 0.
+    """
+    joiners = wh.gold("dim_customer").select("CustomerKey", F.year("customer_since").alias("joined_in")).dropna()
     active_years = wh.in_calendar("fact_transactions").select("CustomerKey", "Year").distinct()
-    transacting = totals(
-        active_years.join(joiners, "CustomerKey").where(F.col("Year") >= F.col("joined_in")),
-        "joined_in",
-        (F.col("Year") - F.col("joined_in")).alias("years_since_joining"),
-        transacting_customers=F.count("*"),
-    )
+    transacting = totals(active_years.join(joiners, "CustomerKey"), "joined_in", "Year", customers=F.count("*"))
+    last_year = F.greatest(overall(active_years, F.max("Year")), "joined_in")
+    cohorts = totals(joiners, "joined_in", cohort_size=F.count("*")).withColumn("last_year", last_year)
     return (
-        transacting.join(totals(joiners, "joined_in", cohort_size=F.count("*")), "joined_in")
-        .select("joined_in", "years_since_joining", "cohort_size", "transacting_customers")
+        cohorts.withColumn("Year", F.explode(F.sequence("joined_in", "last_year")))
+        .join(transacting, ["joined_in", "Year"], "left")
+        .select(
+            "joined_in",
+            (F.col("Year") - F.col("joined_in")).alias("years_since_joining"),
+            "cohort_size",
+            F.coalesce("customers", F.lit(0)).alias("transacting_customers"),
+        )
         .withColumn("retained_share", ratio("transacting_customers", "cohort_size"))
         .orderBy("joined_in", "years_since_joining")
     )

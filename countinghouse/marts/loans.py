@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import money_sum, ratio
 from countinghouse.functions.text import has_label, upper
 from countinghouse.marts.transactions import accounts_with_region
@@ -97,3 +98,40 @@ def loan_status_mix(wh: Warehouse) -> DataFrame:
 def loan_statuses(wh: Warehouse) -> DataFrame:
     """The loan statuses that occur."""
     return loan_status_mix(wh).select("loan_status")
+
+
+def loan_amortization(wh: Warehouse) -> DataFrame:
+    """The scheduled opening balances, instalments and interest of the loan book, per month and loan type.
+
+    A loan pays equal instalments in each calendar month after its start, up to and including that of its end. Loans
+    without a positive amount, a valid rate or such a month are left out. A schedule is in proportion to the amount, so
+    loans with the same terms are added up first, and each month's balance has a closed form.
+    """
+    loans = wh.silver("loans").where("loan_amount > 0 AND is_interest_rate_valid")
+    first, last = month_start("loan_start_date"), month_start("loan_end_date")
+    books = totals(
+        loans.where(last > first),
+        upper("loan_type").alias("loan_type"),
+        first.alias("start"),
+        F.months_between(last, first).cast("int").alias("term"),
+        (F.col("interest_rate").cast("double") / 1200).alias("rate"),
+        loans=F.count("*"),
+        principal=F.sum("loan_amount").cast("double"),
+    )
+    term, rate, paid = F.col("term"), F.col("rate"), F.col("paid")
+
+    def present_value(instalments: Column) -> Column:
+        return F.when(rate > 0, -F.expm1(-instalments * F.log1p(rate)) / rate).otherwise(instalments)
+
+    books = books.withColumn("instalment", F.col("principal") / present_value(term))
+    months = books.withColumn("paid", F.explode(F.sequence(F.lit(0), term - 1)))
+    balance = F.col("instalment") * present_value(term - paid)
+    return totals(
+        months,
+        F.add_months("start", paid + 1).alias("month_start"),
+        "loan_type",
+        loan_count=F.sum("loans"),
+        opening_balance=F.sum(balance),
+        instalments_due=F.sum("instalment"),
+        interest_due=F.sum(balance * rate),
+    )

@@ -193,3 +193,8 @@ def dashboard_transaction_totals(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each year's new customers who transact in each later year."""
     return customers.cohort_retention(Warehouse.over_landed(spark, folder))
+
+
+def loan_amortization(spark: SparkSession, folder: str) -> DataFrame:
+    """Scheduled balances, instalments and interest per month and loan type."""
+    return loans.loan_amortization(Warehouse.over_landed(spark, folder))

@@ -43,7 +43,7 @@ def kpi_scorecard(wh: Warehouse) -> DataFrame:
         totals(wh.keys("customers"), total_customers=F.count("*")),
         active_customers(wh),
         retention_rate(wh),
-        totals(wh.silver("accounts"), total_balance=zero_if_null(money_sum("current_balance"))),
+        totals(wh.accounts(), total_balance=zero_if_null(money_sum("current_balance"))),
         _transaction_figures(wh),
         totals(
             loan_book(wh),

@@ -9,7 +9,7 @@ from countinghouse.marts.transactions import branch_performance
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import ENTITIES, GOLD
 from countinghouse.session import in_parallel
-from countinghouse.sources.store import TableStore
+from countinghouse.sources.store import Load, TableStore
 
 # The progress entry in which a store remembers the prefix that it was published under.
 CATALOG_PREFIX = "catalog_prefix"
@@ -44,28 +44,57 @@ def publish_tables(wh: Warehouse) -> None:
         wh.gold(table).createOrReplaceTempView(table)
 
 
-def publish_to_catalog(store: TableStore, prefix: str = "") -> None:
+def store_views(load: Load, wh: Warehouse) -> None:
+    """Compute the four reporting views once, as part of the load that they describe."""
+    in_parallel(load.spark, lambda name: load.replace(f"report.{name}", VIEWS[name](wh)), VIEWS)
+
+
+def publish_to_catalog(store: TableStore, prefix: str | None = None) -> None:
     """Make the last complete load readable from any session that shares the catalog, such as a BI tool's.
 
-    The schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` get one catalog view per stored table, and gold
-    gets the four reporting views too, which are computed once for that.
+    The schemas `<prefix>bronze`, `<prefix>silver` and `<prefix>gold` get one view per stored table. The four reporting
+    views are in gold, and as `<prefix><name>` in the default schema. A given `prefix` also holds for later loads.
+
+    None of these views names a folder. They all select from `<prefix>gold.current_load`, so replacing that one view
+    moves them together, and a stop at any point mixes no loads. Catalyst prunes it to the table that is asked for.
     """
-    wh = Warehouse.open(store)
-    with store.load() as load:
-        in_parallel(store.spark, lambda name: load.replace(f"report.{name}", VIEWS[name](wh)), VIEWS)
-        load.progress[CATALOG_PREFIX] = prefix
-    folders = {name: wh.stored.folders(name) for name in wh.stored if name.split(".")[0] in LAYERS}
-    folders |= {f"gold.{name}": load.folders(f"report.{name}") for name in VIEWS}
+    if prefix is not None:
+        with store.load() as load:
+            load.progress[CATALOG_PREFIX] = prefix
+    spark, stored = store.spark, Warehouse.open(store).stored
+    prefix = store.snapshot().progress.get(CATALOG_PREFIX, store.catalog_prefix)
+    tables = {f"{prefix}{name}": name for name in stored if name.split(".")[0] in LAYERS}
+    for name in VIEWS:
+        tables[f"{prefix}gold.{name}"] = tables[f"default.{prefix}{name}"] = f"report.{name}"
 
     for layer in LAYERS:
-        store.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer}")
-    for name, parts in folders.items():
-        rows = " UNION ALL ".join(f"SELECT * FROM parquet.`{part}`" for part in parts)
-        store.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {rows}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION '{store.location}/schemas/{layer}'")
+    pointer = f"{prefix}gold.current_load"
+    folders = {name: stored.folders(name) for name in tables.values()}
+    row_types = {name: f"STRUCT<{stored[name].schema.toDDL()}>" for name in folders}
+    parts = [f"{_select_as(name, row_types)} FROM parquet.`{part}`" for name in folders for part in folders[name]]
+    switch = f"ALTER VIEW {pointer} AS {' UNION ALL '.join(parts)}"
+    missing = [
+        f"CREATE VIEW {view} AS SELECT {_column(name)}.* FROM {pointer} WHERE table_name = '{name}'"
+        for view, name in tables.items()
+        if not spark.catalog.tableExists(view)
+    ]
+    # The first views are defined over a stand-in, which spares Spark a look into every folder for each of them.
+    stand_in = f"CREATE VIEW {pointer} AS {_select_as(None, row_types)}"
+    for statement in [switch, *missing] if spark.catalog.tableExists(pointer) else [stand_in, *missing, switch]:
+        spark.sql(statement)
+    for name in VIEWS:
+        # A session view of the same name would hide the catalog's, and stay on an older load.
+        spark.catalog.dropTempView(f"{prefix}{name}")
 
 
-def update_catalog(store: TableStore) -> None:
-    """Move the catalog's views on to the last complete load, if the store has ever been published there."""
-    prefix = store.snapshot().progress.get(CATALOG_PREFIX)
-    if prefix is not None:
-        publish_to_catalog(store, prefix)
+def _column(table: str) -> str:
+    return table.replace(".", "_")
+
+
+def _select_as(table: str | None, row_types: dict[str, str]) -> str:
+    """The select list with a table's name, its row in its own column and null in those of the other tables."""
+    values = dict.fromkeys(row_types, "NULL") | {table: "struct(*)"}
+    rows = [f"CAST({values[name]} AS {row_types[name]}) AS {_column(name)}" for name in row_types]
+    name = f"'{table}'" if table else "string(raise_error('the warehouse has not been published yet'))"
+    return f"SELECT {name} AS table_name, {', '.join(rows)}"

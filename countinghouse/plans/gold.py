@@ -16,6 +16,7 @@ from countinghouse.functions.dates import age_on, date_key
 from countinghouse.functions.text import upper
 from countinghouse.operators.cleanse import mask_invalid
 from countinghouse.operators.joins import MATCH_ID, lookup_id
+from countinghouse.sources.scratch import materialize
 
 if TYPE_CHECKING:
     from countinghouse.plans.warehouse import Warehouse
@@ -25,6 +26,8 @@ CALENDAR_START = date(2000, 1, 1)
 CALENDAR_END = date(2036, 1, 1)
 # Transactions far outnumber everything else, and are numbered in 65,536 buckets.
 TRANSACTION_BUCKET_DIGITS = 4
+# The column with the upper-cased id of the silver row that a gold row comes from.
+RECORD_ID = "record_id"
 
 
 def calendar(spark: SparkSession, start: date = CALENDAR_START, end: date = CALENDAR_END) -> DataFrame:
@@ -74,14 +77,9 @@ def _dated(rows: DataFrame, day: str) -> DataFrame:
     return rows.where(F.col(day).isNotNull()).withColumn("DateKey", date_key(day))
 
 
-def post_transactions(
-    transactions: DataFrame, accounts: DataFrame, keys_like: DataFrame | None = None
-) -> DataFrame:
-    """Fact rows for the dated silver transactions on the given `dim_account` rows."""
-    owners = accounts.select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
-    dated = _dated(transactions, "transaction_date")
-    posted = lookup_id(dated, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
-    return posted.withColumnsRenamed(
+def as_fact_rows(transactions: DataFrame) -> DataFrame:
+    """The dated ones among silver transactions, under the fact's column names."""
+    return _dated(transactions, "transaction_date").withColumnsRenamed(
         {
             "amount": "Amount",
             "transaction_type": "TransactionType",
@@ -93,12 +91,22 @@ def post_transactions(
 
 def fact_transactions(wh: Warehouse) -> DataFrame:
     """The dated transactions on known accounts. Each belongs to its account's customer, if that is known."""
-    transactions = wh.silver("transactions")
-    if "TransactionKey" in wh.numbered:
-        # The rows that posting drops must not leave gaps in the numbers.
-        transactions = transactions.where("is_valid_account AND transaction_date IS NOT NULL")
-    keyed = wh.with_key(transactions, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS)
-    return post_transactions(keyed, wh.gold("dim_account"), wh.nearest_stored("transactions"))
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return wh.with_key(rows, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS)
+
+    def posted(rows: DataFrame) -> DataFrame:
+        owners = wh.gold("dim_account").select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
+        keys_like = wh.nearest_stored("transactions")
+        return lookup_id(rows, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
+
+    # The rows that posting drops must not leave gaps in the numbers.
+    dated = as_fact_rows(wh.silver("transactions"))
+    if "silver.transactions" in wh.stored:
+        return posted(numbered(dated.where("is_valid_account")))
+    # Without a stored flag, posting has to find those rows. Numbering reads twice, so what is posted is stored first.
+    rows = posted(dated.drop("is_valid_account"))
+    return numbered(materialize(rows) if "TransactionKey" in wh.numbered else rows)
 
 
 def fact_loans(wh: Warehouse) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import logging
 import time
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
 from functools import partial
@@ -10,14 +10,17 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.marts.views import publish_to_catalog, store_views
 from countinghouse.operators.constraints import conform, require_primary_key
-from countinghouse.plans.gold import KEYS_FROM
+from countinghouse.plans.gold import KEYS_FROM, RECORD_ID
+from countinghouse.plans.late_accounts import post_late_accounts
 from countinghouse.plans.silver import rejected_rows
-from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, Warehouse
-from countinghouse.schema import ENTITIES, GOLD, SILVER
+from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, LATE_ACCOUNTS, Warehouse
+from countinghouse.schema import ENTITIES, GOLD, GOLD_SOURCES, SILVER
 from countinghouse.session import in_parallel
 from countinghouse.sources.extracts import read_extract
-from countinghouse.sources.store import NotLoaded, TableStore
+from countinghouse.sources.scratch import materialize
+from countinghouse.sources.store import Load, NotLoaded, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +74,18 @@ def load_bronze(store: TableStore, extracts: str, multiline: Collection[str] = (
 
 
 def load_silver(
-    store: TableStore, source: Warehouse, entities: Collection[str] = ENTITIES, loaded_at: datetime | None = None
+    store: TableStore,
+    source: Warehouse,
+    entities: Collection[str] = ENTITIES,
+    loaded_at: datetime | None = None,
+    date_formats: Sequence[str] = (),
 ) -> None:
     """Clean the bronze tables of `source` into `silver.<entity>`; rows without an id go to `rejected.<entity>`.
 
-    All rows get the same load time. Ids are checked as written, before anything is published.
+    All rows get the same load time. Ids are checked as written, before anything is published. Dates that the
+    standard formats cannot read are tried in the `date_formats`; see `functions.dates.parse_format`.
     """
+    source = Warehouse(source.spark, source.stored, date_formats=date_formats or source.date_formats)
     loaded_at = loaded_at or datetime.now(UTC)
 
     def write(table: str) -> None:
@@ -97,21 +106,49 @@ def load_gold(store: TableStore, source: Warehouse, tables: Collection[str] = GO
     """Build `gold.<table>` from the silver tables of `source`, along with the dimensions that they point to.
 
     Each table takes its keys from the dimensions stored just before it. The calendar is only filled if it is
-    missing or empty. `Warehouse.open` moves on to the load only if it holds the whole star schema.
+    missing or empty. If the load holds the whole star schema, `Warehouse.open` and the catalog's views move on to it.
     """
+    build_gold(store, source, tables, lambda load, wh, table: store_gold_table(load, table, wh.identified(table)))
+
+
+def build_gold(
+    store: TableStore, source: Warehouse, tables: Collection[str], build: Callable[[Load, Warehouse, str], None]
+) -> None:
+    """The frame of a gold load. `build` stores one table, given a warehouse with the dimensions stored so far."""
 
     def write(wh: Warehouse, table: str) -> None:
         with _loading(f"gold.{table}"):
-            store_rows = load.fill_if_empty if table == "dim_date" else load.replace
-            store_rows(f"gold.{table}", conform(wh.gold(table), GOLD[table]))
+            if table == "dim_date":
+                load.fill_if_empty("gold.dim_date", conform(wh.gold(table), GOLD[table]))
+            else:
+                build(load, wh, table)
 
     written: dict[str, DataFrame] = {}
     with store.load() as load:
         for wave in _dimensions_first(tables):
             in_parallel(store.spark, partial(write, source.reading(written)), wave)
             written = written | {f"gold.{table}": load[f"gold.{table}"] for table in wave}
-        if len(written) == len(GOLD):
-            load.progress[GOLD_LOAD] = {"version": load.version, "as_of": source.as_of.isoformat()}
+        if LATE_ACCOUNTS in load and "gold.fact_transactions" in written:
+            post_late_accounts(load, source)
+        if is_whole := len(written) == len(GOLD):
+            complete_gold(load, source)
+    if is_whole:
+        publish_to_catalog(store)
+
+
+def store_gold_table(load: Load, table: str, rows: DataFrame) -> None:
+    """Store rows that have a `record_id`. If the table has no column for it, it goes to `origins.<table>`."""
+    if GOLD_SOURCES[table].id_column not in GOLD[table]:
+        rows = materialize(rows)
+        load.replace(f"origins.{table}", rows.select(next(iter(GOLD[table])), RECORD_ID))
+    load.replace(f"gold.{table}", conform(rows, GOLD[table]))
+
+
+def complete_gold(load: Load, source: Warehouse) -> None:
+    """Add the reporting views to a load that holds the whole star schema, and make it the one that readers open."""
+    with _loading("the reporting views"):
+        store_views(load, source.reading({name: load[name] for name in load if name.startswith(("gold.", "late."))}))
+    load.progress[GOLD_LOAD] = {"version": load.version, "as_of": source.as_of.isoformat()}
 
 
 def _dimensions_first(tables: Collection[str]) -> list[set[str]]:

@@ -3,20 +3,26 @@
 Loads write to a temporary store and return what they stored.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.operators import cleanse
-from countinghouse.operators.joins import MATCH_ID, lookup
+from countinghouse.operators.joins import MATCH_ID
 from countinghouse.operators.keys import with_ordered_key
 from countinghouse.plans import loads
+from countinghouse.plans.links import with_linked_ids
 from countinghouse.plans.load_reports import gold_report, silver_report
 from countinghouse.plans.silver import typed_rows
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.schema import CUSTOMERS, DIMENSIONS, ENTITIES, LOANS
+from countinghouse.quality.date_recovery import recovered_dates
+from countinghouse.schema import CUSTOMERS, ENTITIES, LOANS
 from countinghouse.sources.landed import read_landed
 from countinghouse.sources.store import TableStore
 
+EXTRA_DATE_FORMATS = ("d/M/yy", "yyyy-M-d HH:mm")
+
 
 def standardize_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw customer row's names and contact details under the text rules of the silver layer."""
@@ -85,17 +91,11 @@ def load_silver(spark: SparkSession, folder: str) -> DataFrame:
     return silver_report(_stored_silver(spark, folder, *ENTITIES))
 
 
-def _stored_gold(spark: SparkSession, folder: str, table: str, *shown: str) -> DataFrame:
-    """Load one gold table, and add the ids that its keys into the dimensions of `shown` stand for."""
+def _stored_gold(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """Load one gold table, and add the ids that its keys into the dimensions stand for."""
     source, store = Warehouse.over_landed(spark, folder), TableStore.temporary(spark)
     loads.load_gold(store, source, [table])
-    wh = source.reading(store.snapshot())
-    rows = stored = wh.gold(table)
-    for entity in shown:
-        dimension, key = DIMENSIONS[entity]
-        ids = wh.gold(dimension).select(key, ENTITIES[entity].id_column)
-        rows = lookup(rows, ids, [key], spread_by=stored.columns[0], keys_like=stored)
-    return rows.select(*stored.columns, *[ENTITIES[entity].id_column for entity in shown])
+    return with_linked_ids(source.reading(store.snapshot()), table)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +110,7 @@ def dim_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_account(spark: SparkSession, folder: str) -> DataFrame:
     """Load the account dimension, shown with the ids of each account's customer and branch."""
-    return _stored_gold(spark, folder, "dim_account", "customers", "branches")
+    return _stored_gold(spark, folder, "dim_account")
 
 
 def dim_loan(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,23 +120,23 @@ def dim_loan(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Load the transaction fact, shown with the ids of each row's account and customer."""
-    return _stored_gold(spark, folder, "fact_transactions", "accounts", "customers")
+    return _stored_gold(spark, folder, "fact_transactions")
 
 
 def fact_loans(spark: SparkSession, folder: str) -> DataFrame:
     """Load the loan fact, shown with the ids of each row's loan and customer."""
-    return _stored_gold(spark, folder, "fact_loans", "loans", "customers")
+    return _stored_gold(spark, folder, "fact_loans")
 
 
 def fact_complaints(spark: SparkSession, folder: str) -> DataFrame:
     """Load the complaint fact, shown with the ids of each row's customer and branch."""
-    return _stored_gold(spark, folder, "fact_complaints", "customers", "branches")
+    return _stored_gold(spark, folder, "fact_complaints")
 
 
-def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+def loaded_warehouse(spark: SparkSession, folder: str, date_formats: Sequence[str] = ()) -> Warehouse:
     """Load the silver layer and, from it, the gold layer."""
     source, store = Warehouse.over_landed(spark, folder), TableStore.temporary(spark)
-    loads.load_silver(store, source)
+    loads.load_silver(store, source, date_formats=date_formats)
     loads.load_gold(store, loads.stored_layer(store, "silver", source.as_of))
     return source.reading(store.snapshot())
 
@@ -144,3 +144,8 @@ def loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
 def load_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Load the whole star schema and report on each of its tables."""
     return gold_report(loaded_warehouse(spark, folder))
+
+
+def load_extra_date_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the warehouse with two-digit years and times allowed, and show which dates and facts that recovers."""
+    return recovered_dates(loaded_warehouse(spark, folder, EXTRA_DATE_FORMATS), EXTRA_DATE_FORMATS)

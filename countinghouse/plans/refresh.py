@@ -1,25 +1,23 @@
 """The nightly job: CSV extracts to bronze, silver, gold and the reporting views, then the quality gate."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from countinghouse.marts.views import publish_views, update_catalog
 from countinghouse.plans.loads import load_bronze, load_gold, load_silver, stored_layer
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality.gate import Verdict, warehouse_gate
 from countinghouse.sources.store import TableStore
 
 
-def refresh(store: TableStore, extracts: str, as_of: date, multiline: Collection[str] = ()) -> Verdict:
+def refresh(
+    store: TableStore, extracts: str, as_of: date, multiline: Collection[str] = (), date_formats: Sequence[str] = ()
+) -> Verdict:
     """Rebuild every layer from the one stored before it, and return the gate's verdict on the result.
 
-    A failing load raises `LoadError`. Readers of `Warehouse.open` keep the previous refresh until the gold layer
-    of this one is complete.
+    A failing load raises `LoadError`. Readers of `Warehouse.open` and of the catalog's views keep the previous
+    refresh until the gold layer of this one is complete.
     """
     load_bronze(store, extracts, multiline)
-    load_silver(store, stored_layer(store, "bronze"))
+    load_silver(store, stored_layer(store, "bronze"), date_formats=date_formats)
     load_gold(store, stored_layer(store, "silver", as_of))
-    loaded = Warehouse.open(store)
-    publish_views(loaded)
-    update_catalog(store)
-    return warehouse_gate(loaded)
+    return warehouse_gate(Warehouse.open(store))

@@ -1,6 +1,6 @@
 """What makes a bronze table a silver one: one typed row per id, with doubtful values flagged and kept."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import lru_cache, partial
 
 from pyspark import SparkContext
@@ -13,7 +13,7 @@ from countinghouse.functions.numbers import in_range, parse_int, parse_money, pa
 from countinghouse.operators.cleanse import Rule
 from countinghouse.operators.dedupe import keep_first
 from countinghouse.operators.joins import flag_known
-from countinghouse.schema import ENTITIES, Entity
+from countinghouse.schema import ENTITIES, Entity, silver_columns_of_type
 
 # The source systems' abbreviations of transaction types.
 TRANSACTION_TYPES = {"WDRL": "Withdrawal", "DEP": "Deposit", "DBT": "Debit", "CR": "Credit", "TRF": "Transfer"}
@@ -21,22 +21,19 @@ TRANSACTION_TYPES = {"WDRL": "Withdrawal", "DEP": "Deposit", "DBT": "Debit", "CR
 RATE_BOUNDS = (0, 100)
 DEFAULT_CATEGORY = "Uncategorized"
 
-# Source columns without a rule are only trimmed.
+# Dates are parsed, and all other source columns without a rule are only trimmed.
 RULES: Mapping[str, Mapping[str, Rule]] = {
-    "branches": {"city": text.folded, "opening_date": parse_date},
+    "branches": {"city": text.folded},
     "customers": {
         "first_name": text.proper_case,
         "last_name": text.proper_case,
-        "date_of_birth": parse_date,
         "email": text.blank_to_null,
         "city": text.folded,
         "postcode": text.postcode,
-        "customer_since": parse_date,
         "annual_income": parse_money,
     },
-    "accounts": {"open_date": parse_date, "current_balance": parse_money},
+    "accounts": {"current_balance": parse_money},
     "transactions": {
-        "transaction_date": parse_date,
         "transaction_type": partial(text.decode_label, codes=TRANSACTION_TYPES),
         "amount": parse_money,
     },
@@ -44,11 +41,8 @@ RULES: Mapping[str, Mapping[str, Rule]] = {
         "loan_type": text.proper_case,
         "loan_amount": parse_money,
         "interest_rate": parse_rate,
-        "loan_start_date": parse_date,
-        "loan_end_date": parse_date,
     },
     "complaints": {
-        "complaint_date": parse_date,
         "complaint_category": partial(text.blank_to_default, default=DEFAULT_CATEGORY),
         "resolution_days": parse_int,
     },
@@ -63,25 +57,26 @@ FLAGS: Mapping[str, Mapping[str, Callable[[], Column]]] = {
 
 
 @lru_cache(maxsize=len(ENTITIES))
-def _typed_columns(context: SparkContext, entity: str) -> dict[str, Column]:
+def _typed_columns(context: SparkContext, entity: str, date_formats: tuple[str, ...]) -> dict[str, Column]:
     """An entity's cleaning expressions. Building them takes hundreds of JVM calls, so it is done once a context."""
-    rules = {**dict.fromkeys(ENTITIES[entity].columns, F.trim), **RULES[entity]}
+    dates = dict.fromkeys(silver_columns_of_type(entity, "date"), partial(parse_date, extra_formats=date_formats))
+    rules = dict.fromkeys(ENTITIES[entity].columns, F.trim) | dates | RULES[entity]
     flags = {name: flag() for name, flag in FLAGS.get(entity, {}).items()}
     return {name: rule(name) for name, rule in rules.items()} | flags
 
 
-def typed_rows(raw: DataFrame, entity: Entity) -> DataFrame:
+def typed_rows(raw: DataFrame, entity: Entity, date_formats: Sequence[str] = ()) -> DataFrame:
     """Every raw row with its values cleaned and its own validity flags added."""
-    return raw.withColumns(_typed_columns(raw.sparkSession.sparkContext, entity.name))
+    return raw.withColumns(_typed_columns(raw.sparkSession.sparkContext, entity.name, tuple(date_formats)))
 
 
-def first_occurrences(raw: DataFrame, entity: Entity, *within: str) -> DataFrame:
+def first_occurrences(raw: DataFrame, entity: Entity, *within: str, date_formats: Sequence[str] = ()) -> DataFrame:
     """The cleaned row with the lowest `row_no` of each id, or of each id and the `within` columns.
 
     Values are typed before the shuffle. It then moves dates and decimals instead of text, and Catalyst cannot
     copy the parsing into later filters.
     """
-    identified = typed_rows(raw.where(text.is_filled(entity.id_column)), entity)
+    identified = typed_rows(raw.where(text.is_filled(entity.id_column)), entity, date_formats)
     return keep_first(identified, [text.upper(entity.id_column), *within], "row_no")
 
 

@@ -1,7 +1,7 @@
 """One handle on all three layers, whether they are stored or computed on the fly."""
 
 from collections import ChainMap
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 from functools import wraps
 
@@ -11,7 +11,7 @@ from countinghouse.functions.text import upper
 from countinghouse.operators.joins import MATCH_ID, distinct_ids, lookup_id
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import gold, silver
-from countinghouse.schema import DIMENSIONS, ENTITIES, GOLD, SILVER
+from countinghouse.schema import DIMENSIONS, ENTITIES, GOLD, GOLD_SOURCES, SILVER
 from countinghouse.sources.landed import LandedBronze
 from countinghouse.sources.store import NotLoaded, TableStore
 
@@ -20,6 +20,7 @@ DEFAULT_AS_OF = date(2026, 1, 1)
 ALL_KEYS = frozenset(next(iter(columns)) for columns in GOLD.values())
 # The progress entry in which a store remembers its last gold load.
 GOLD_LOAD = "gold_load"
+LATE_ACCOUNTS = "late.accounts"
 
 
 def _planned_once(method: Callable[["Warehouse", str], DataFrame]) -> Callable[["Warehouse", str], DataFrame]:
@@ -43,6 +44,8 @@ class Warehouse:
 
     Numbering a table costs a shuffle, which a report that merely joins on the key has no use for. Keys of
     computed tables that are not in `numbered` therefore hold the upper-cased id instead of a number.
+
+    Computed silver tables also read dates of the `date_formats`; see `functions.dates.parse_format`.
     """
 
     def __init__(
@@ -51,31 +54,41 @@ class Warehouse:
         stored: Mapping[str, DataFrame],
         as_of: date = DEFAULT_AS_OF,
         numbered: Collection[str] = ALL_KEYS,
+        date_formats: Sequence[str] = (),
     ):
         self.spark = spark
         self.stored = stored
         self.as_of = as_of
         self.numbered = numbered
+        self.date_formats = date_formats
         self._plans: dict[tuple, DataFrame] = {}
 
     @classmethod
-    def open(cls, store: TableStore) -> "Warehouse":
-        """The warehouse as its last gold load left it, even if a newer refresh is under way or has failed."""
-        last = store.snapshot().progress.get(GOLD_LOAD)
+    def open(cls, store: TableStore, version: int | None = None) -> "Warehouse":
+        """The warehouse as its last gold load left it, even if a newer refresh is under way or has failed.
+
+        With `version`, it is the last gold load up to that version of the store.
+        """
+        last = store.snapshot(version).progress.get(GOLD_LOAD)
         if last is None:
             raise NotLoaded(f"no gold layer has been loaded into {store.location}")
         return cls(store.spark, store.snapshot(last["version"]), date.fromisoformat(last["as_of"]))
 
     @classmethod
     def over_landed(
-        cls, spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, numbered: Collection[str] = ()
+        cls,
+        spark: SparkSession,
+        folder: str,
+        as_of: date = DEFAULT_AS_OF,
+        numbered: Collection[str] = (),
+        extract: str = "raw",
     ) -> "Warehouse":
-        """A warehouse that stores nothing and takes the `raw_<entity>.parquet` tables in `folder` as bronze."""
-        return cls(spark, LandedBronze(spark, folder), as_of, numbered)
+        """A warehouse that stores nothing and takes the `<extract>_<entity>.parquet` tables in `folder` as bronze."""
+        return cls(spark, LandedBronze(spark, folder, extract), as_of, numbered)
 
     def reading(self, tables: Mapping[str, DataFrame]) -> "Warehouse":
         """This warehouse with all keys numbered and `tables`, such as those of a running load, put first."""
-        return Warehouse(self.spark, ChainMap(tables, self.stored), self.as_of)
+        return Warehouse(self.spark, ChainMap(tables, self.stored), self.as_of, date_formats=self.date_formats)
 
     def bronze(self, entity: str) -> DataFrame:
         """An extract as delivered, with `row_no`."""
@@ -86,7 +99,7 @@ class Warehouse:
         """One clean, typed row per id."""
         if f"silver.{entity}" in self.stored:
             return self.stored[f"silver.{entity}"].selectExpr(*SILVER[entity])
-        rows = silver.first_occurrences(self.bronze(entity), ENTITIES[entity])
+        rows = silver.first_occurrences(self.bronze(entity), ENTITIES[entity], date_formats=self.date_formats)
         if entity == "transactions":
             rows = silver.flag_accounts(rows, self.ids("accounts"), self.bronze(entity))
         return rows.selectExpr(*SILVER[entity])
@@ -97,6 +110,26 @@ class Warehouse:
         is_stored = f"gold.{table}" in self.stored
         return (self.stored[f"gold.{table}"] if is_stored else gold.DEFINITIONS[table](self)).selectExpr(*GOLD[table])
 
+    def identified(self, table: str) -> DataFrame:
+        """A gold table other than the calendar, with the `record_id` of the silver row that each row comes from."""
+        id_column = GOLD_SOURCES[table].id_column
+        if f"gold.{table}" not in self.stored:
+            rows = gold.DEFINITIONS[table](self)
+        elif id_column in GOLD[table]:
+            rows = self.gold(table)
+        else:
+            return self.gold(table).join(self.stored[f"origins.{table}"], next(iter(GOLD[table])))
+        return rows.select(*GOLD[table], upper(id_column).alias(gold.RECORD_ID))
+
+    def late_accounts(self) -> DataFrame:
+        """The accounts that came with the daily updates and that silver still lacks, once any were recovered."""
+        return self.stored[LATE_ACCOUNTS].join(self.ids("accounts"), MATCH_ID, "left_anti")
+
+    def accounts(self) -> DataFrame:
+        """Every account of the dimension as a silver row, and so with its balance."""
+        known = self.silver("accounts")
+        return known.union(self.late_accounts().select(known.columns)) if LATE_ACCOUNTS in self.stored else known
+
     def with_parent_keys(self, entity: str, rows: DataFrame | None = None) -> DataFrame:
         """A silver table, or `rows` made from it, with the surrogate key of each parent; null if that is unknown."""
         child = ENTITIES[entity]

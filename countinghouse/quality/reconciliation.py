@@ -1,6 +1,6 @@
 """Accounting for the differences between raw rows, facts and views."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.functions.dates import parse_date
@@ -12,6 +12,7 @@ from countinghouse.operators.joins import MATCH_ID, flag_known, lookup, prefilte
 from countinghouse.plans.silver import rejected_rows
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import TOTAL, TRANSACTIONS
+from countinghouse.session import in_parallel
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import TableStore
 
@@ -143,3 +144,15 @@ def mart_consistency(wh: Warehouse) -> DataFrame:
     figures = {name: zero_if_null(F.sum(name)) for name in ("view_total", "fact_total", "unassigned")}
     difference = F.col("view_total") + F.col("unassigned") - F.col("fact_total")
     return totals(entries, "view_name", "measure", **figures).withColumn("difference", difference)
+
+
+def published_view_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """The rows and the totals of each reporting view, as this session reads it from the catalog by name."""
+
+    def read(view: str) -> DataFrame:
+        rows = spark.table(f"{prefix}gold.{view}")
+        measures = [*VIEW_MEASURES[view], *{"total_balance"}.intersection(rows.columns)]
+        figures = totals(rows, row_count=F.count("*"), **{name: zero_if_null(money_sum(name)) for name in measures})
+        return labelled(figures.unpivot("row_count", measures, "measure", "view_total"), view_name=view)
+
+    return stack(in_parallel(spark, read, VIEW_MEASURES)).select("view_name", "measure", "row_count", "view_total")

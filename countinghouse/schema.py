@@ -266,6 +266,17 @@ GOLD: Mapping[str, Columns] = {
     },
 }
 
+# The entity whose records make up each gold table. The calendar has none.
+GOLD_SOURCES = {
+    "dim_customer": CUSTOMERS,
+    "dim_branch": BRANCHES,
+    "dim_account": ACCOUNTS,
+    "dim_loan": LOANS,
+    "fact_transactions": TRANSACTIONS,
+    "fact_loans": LOANS,
+    "fact_complaints": COMPLAINTS,
+}
+
 # The dimension that describes each entity, and that dimension's surrogate key.
 DIMENSIONS = {
     "customers": ("dim_customer", "CustomerKey"),

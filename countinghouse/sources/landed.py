@@ -15,9 +15,9 @@ LANDED_SCHEMAS = {
 }
 
 
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One landed table, with its declared schema."""
-    return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{folder}/{table}.parquet")
+def read_landed(spark: SparkSession, folder: str, table: str, like: str | None = None) -> DataFrame:
+    """One landed table, with its declared schema or that of the table that it is `like`."""
+    return spark.read.schema(LANDED_SCHEMAS[like or table]).parquet(f"{folder}/{table}.parquet")
 
 
 def stream_landed(spark: SparkSession, inbox: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -27,12 +27,14 @@ def stream_landed(spark: SparkSession, inbox: str, table: str, files_per_batch:
 
 
 class LandedBronze(dict):
-    """The landed `raw_<entity>` tables under their names `bronze.<entity>`, each opened when first used."""
+    """The landed `<extract>_<entity>` tables under their names `bronze.<entity>`, each opened when first used."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, extract: str = "raw"):
         self._spark = spark
         self._folder = folder
+        self._extract = extract
 
     def __missing__(self, name: str) -> DataFrame:
-        self[name] = read_landed(self._spark, self._folder, name.replace("bronze.", "raw_"))
+        entity = name.removeprefix("bronze.")
+        self[name] = read_landed(self._spark, self._folder, f"{self._extract}_{entity}", like=f"raw_{entity}")
         return self[name]

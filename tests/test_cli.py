@@ -33,6 +33,8 @@ def test_layer_by_layer_then_reports_and_sql(spark, run, tmp_path):
     assert rows_of(spark.newSession().sql(query)) == [(35,)]
     assert run("load-gold", "--as-of", "2027-01-01")[0] == 0
     assert rows_of(spark.newSession().sql(query)) == [(36,)]
+    assert run("update-gold", "--as-of", "2028-01-01")[0] == 0
+    assert "|dim_customer|C1       |changed|age " in run("changes")[1]
 
 
 def test_a_failed_gate_fails_the_refresh(run, tmp_path):

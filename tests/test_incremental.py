@@ -2,18 +2,22 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import is_filled
-from countinghouse.incremental import accounts, history, orphans, transactions
+from countinghouse.incremental import accounts, history, orphans, tiers, transactions
 from countinghouse.incremental.deliveries import catch_up
+from countinghouse.incremental.merge import MergedTable
 from countinghouse.marts.customers import customer_summary
-from countinghouse.plans import loads
+from countinghouse.plans import late_accounts, loads
 from countinghouse.plans.warehouse import Warehouse
+from countinghouse.quality.counts import account_reconciliation
 from countinghouse.sources.landed import read_landed
-from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import raw_frame, small_warehouse
+from countinghouse.sources.store import TableStore
+from tests.comparison import assert_matches_sql, rows_of, work_done
+from tests.made_up import arrow_table, raw_frame, small_warehouse
 
 
 def out_of_order_and_repeated(raw):
@@ -75,7 +79,7 @@ def test_a_stopped_job_resumes_after_its_last_load(spark, store, messy_dir, monk
 def test_late_and_grown_deliveries_are_picked_up(spark, store):
     def days_loaded(*days: int) -> list[int]:
         seen = []
-        raw = raw_frame(spark, "raw_transactions", [{"extract_date": date(2026, 1, day)} for day in days])
+        raw = raw_frame(spark, "raw_transactions", [{"extract_date": date(2026, 1, day), "row_no": 1} for day in days])
         catch_up(store, "job", raw, lambda load, rows: seen.extend(row.extract_date.day for row in rows.collect()))
         return seen
 
@@ -84,10 +88,59 @@ def test_late_and_grown_deliveries_are_picked_up(spark, store):
     assert days_loaded(3, 4, 5, 5) == []
 
 
+def test_a_changed_day_with_as_many_rows_is_merged_by_every_job(spark, store):
+    wh = small_warehouse(spark)
+    for number in (1, 2):
+        row = {"transaction_id": f"T{number}", "account_id": f"A{number}"}
+        transactions.load_new_transactions(store, raw_frame(spark, "raw_transactions", [row]), wh.ids("accounts"))
+        for job in accounts.upsert_accounts, history.update_history:
+            job(store, wh.silver("accounts"), raw_frame(spark, "raw_account_updates", [row]))
+    for read in transactions.current_transactions, accounts.current_accounts, history.account_history:
+        assert rows_of(read(store), "account_id") == [("A1",), ("A2",)]
+
+
+def test_only_new_files_are_read_unless_the_table_was_filtered(spark, store, tmp_path):
+    def loaded_after(file: str, days: list[int], condition: str | None = None) -> list[int]:
+        rows = arrow_table("raw_transactions", [{"extract_date": date(2026, 1, day)} for day in days])
+        pq.write_to_dataset(rows, tmp_path / "raw_transactions.parquet", basename_template=file + " {i}.parquet")
+        raw, seen = read_landed(spark, str(tmp_path), "raw_transactions"), []
+        raw = raw.where(condition) if condition else raw
+        catch_up(store, "job", raw, lambda load, rows: seen.extend(row.extract_date.day for row in rows.collect()))
+        return seen
+
+    assert loaded_after("a", [1, 2, 2], "day(extract_date) = 1") == [1]
+    assert loaded_after("b", [3]) == [2, 2, 3]
+    assert loaded_after("c", [2]) == [2]
+    assert loaded_after("b", [3, 4]) == [4]
+
+
+def test_a_merge_costs_the_same_against_a_ten_times_larger_table(shuffling_spark):
+    def ids(numbers):
+        return numbers.select(F.format_string("T%09d", "id").alias("match_id"), F.col("id").alias("row_no"))
+
+    def rows_read(stored: int) -> int:
+        table = MergedTable("ledger")
+        with TableStore.temporary(shuffling_spark).load() as load:
+            table.merge(load, ids(shuffling_spark.range(stored)))
+            with_late_repeat = shuffling_spark.range(stored, stored + 500).union(shuffling_spark.range(1))
+            return sum(read for read, _ in work_done(shuffling_spark, lambda: table.merge(load, ids(with_late_repeat))))
+
+    assert rows_read(400_000) <= 1.2 * rows_read(40_000)
+
+
+def test_a_tiered_table_compacts_itself(spark, store, monkeypatch):
+    monkeypatch.setattr(tiers, "FOLDERS_PER_TIER", 2)
+    for number in range(5):
+        with store.load() as load:
+            tiers.TieredTable("numbers", "id").append(load, spark.range(number, number + 1))
+        assert len(load.folders("numbers")) == (number + 1).bit_count()
+    assert rows_of(store.snapshot()["numbers"]) == [(number,) for number in range(5)]
+
+
 def test_orphans_are_posted_once_as_their_accounts_arrive(spark, store):
     source = small_warehouse(
         spark,
-        customers=[{"customer_id": "C1"}],
+        customers=[{"customer_id": "C1"}, {"customer_id": "C2"}],
         accounts=[{"account_id": "A1", "customer_id": "C1"}],
         transactions=[
             {"transaction_id": f"T{n}", "account_id": f"A{n}", "transaction_date": "2025-01-01"} for n in (1, 2, 3, 4)
@@ -96,17 +149,24 @@ def test_orphans_are_posted_once_as_their_accounts_arrive(spark, store):
     loads.load_silver(store, source)
     loads.load_gold(store, loads.stored_layer(store, "silver"))
 
-    def recover(*arrived: str) -> list[tuple]:
-        updates = raw_frame(spark, "raw_account_updates", [{"account_id": a, "customer_id": "c1"} for a in arrived])
+    def recover(*arrived: str, owner: str = "c1", day: int = 2) -> list[tuple]:
+        update = {"customer_id": owner, "extract_date": date(2026, 1, day)}
+        updates = raw_frame(spark, "raw_account_updates", [update | {"account_id": account} for account in arrived])
         return rows_of(orphans.recover_orphan_transactions(store, updates), "transaction_id", "customer_id")
 
     assert recover("a2") == [("T2", "C1")]
     assert recover("a2", "A3") == [("T2", "C1"), ("T3", "C1")]
-    assert rows_of(store.snapshot()[orphans.WAITING], "transaction_id") == [("T4",)]
+    assert rows_of(store.snapshot()[late_accounts.WAITING], "transaction_id") == [("T4",)]
     wh = Warehouse.open(store)
     assert rows_of(wh.gold("fact_transactions"), "TransactionKey", "AccountKey") == [(1, 1), (2, 2), (3, 3)]
-    assert rows_of(customer_summary(wh), "total_accounts", "total_transactions") == [(3, 3)]
+    assert rows_of(customer_summary(wh), "total_accounts", "total_transactions") == [(0, 0), (3, 3)]
+
+    assert recover("a3", owner="C2", day=9) == [("T2", "C1"), ("T3", "C2")]
+    assert rows_of(account_reconciliation(source.reading(store.snapshot()))) == [(1, 1, 0)]
+    holdings = "SELECT customer_id, total_accounts, total_transactions FROM gold.customer_summary"
+    assert rows_of(spark.newSession().sql(holdings)) == [("C1", 2, 2), ("C2", 1, 1)]
 
     loads.load_gold(store, loads.stored_layer(store, "silver"))
-    assert recover("a2", "A3") == [("T2", "C1"), ("T3", "C1")]
     assert rows_of(Warehouse.open(store).gold("fact_transactions"), "TransactionKey") == [(1,), (2,), (3,)]
+    arrivals = rows_of(store.snapshot()[orphans.RECOVERED], "account_id", "account_arrived_on")
+    assert arrivals == [("a2", date(2026, 1, 2)), ("a3", date(2026, 1, 2))]

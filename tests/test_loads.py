@@ -7,12 +7,16 @@ from pathlib import Path
 
 import pytest
 
+from countinghouse.marts.views import VIEWS
 from countinghouse.plans import loads
 from countinghouse.plans.gold import calendar
+from countinghouse.plans.load_reports import bronze_report, refresh_report
+from countinghouse.plans.queries import load_extra_date_formats
 from countinghouse.plans.refresh import refresh
 from countinghouse.plans.warehouse import DEFAULT_AS_OF, Warehouse
+from countinghouse.quality.reconciliation import mart_consistency, published_view_totals
 from countinghouse.schema import BRANCHES, ENTITIES, GOLD, SILVER
-from countinghouse.sources.extracts import read_extract
+from countinghouse.sources.extracts import MalformedExtract, read_extract
 from countinghouse.sources.store import NotLoaded, TableStore
 from tests.comparison import assert_matches_sql, rows_of
 from tests.made_up import messy_bank, small_warehouse, tidy_bank, write_extracts, write_landed
@@ -28,7 +32,7 @@ def with_empty_as_null(tables):
 @pytest.fixture(scope="module")
 def refreshed(spark, tmp_path_factory) -> TableStore:
     folder = tmp_path_factory.mktemp("refreshed")
-    store = TableStore(spark, folder / "store")
+    store = TableStore(spark, folder / "store", catalog_prefix="messy_")
     assert refresh(store, write_extracts(folder, messy_bank()), DEFAULT_AS_OF, multiline=ENTITIES).passed
     return store
 
@@ -54,23 +58,54 @@ def test_stored_tables_have_their_declared_columns(refreshed):
         assert tables[f"gold.{table}"].dtypes == list(columns.items())
 
 
-def test_rows_keep_their_order_across_files_and_blocks(spark, tmp_path):
+def test_the_bronze_report_gives_the_control_totals_of_what_was_sent(refreshed):
+    expected = []
+    for name, entity in ENTITIES.items():
+        for column in entity.columns:
+            sent = [row[column] for row in messy_bank()[f"raw_{name}"]]
+            filled = list(filter(None, sent))
+            expected.append((name, column, len(sent), len(sent) - len(filled), len(set(filled)), sum(map(len, filled))))
+    assert rows_of(bronze_report(Warehouse.open(refreshed))) == sorted(expected, key=repr)
+
+
+def test_the_refresh_report_counts_every_table_and_view(refreshed):
+    stored = refreshed.snapshot()
+    objects = {"bronze": ENTITIES, "silver": ENTITIES, "gold": GOLD, "view": VIEWS}
+    assert rows_of(refresh_report(Warehouse.open(refreshed), True)) == sorted(
+        (layer, name, stored[f"{layer.replace('view', 'report')}.{name}"].count(), True)
+        for layer, names in objects.items()
+        for name in names
+    )
+
+
+def test_a_new_session_reads_all_four_views_after_a_refresh_alone(spark, refreshed):
+    published = published_view_totals(spark.newSession(), "messy_").where("measure <> 'total_balance'")
+    columns = ("view_name", "measure", "view_total")
+    assert rows_of(published, *columns) == rows_of(mart_consistency(Warehouse.open(refreshed)), *columns)
+
+
+@pytest.mark.parametrize("broken_value", ["", "line\r\n" * 400])
+def test_rows_keep_their_order_across_files_and_blocks(spark, tmp_path, broken_value):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 700)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
     (tmp_path / "branches.csv").mkdir()
     for part, numbers in enumerate([range(10), range(10, 400), range(400, 430)]):
         lines = ["header,is,not,read,here", *[f'{number}," a,""b"" ",,,' for number in numbers]]
+        lines[5] += f'"{broken_value}"'
         (tmp_path / "branches.csv" / f"part-{part}.csv").write_text("\r\n".join(lines))
 
-    rows = read_extract(session, str(tmp_path), BRANCHES)
+    rows = read_extract(session, str(tmp_path), BRANCHES, multiline=bool(broken_value))
 
     assert rows.rdd.getNumPartitions() > 5
+    assert rows_of(rows.dropna(subset="opening_date"), "opening_date") == [(broken_value,)] * 3 * bool(broken_value)
     landed = rows.orderBy("row_no").select("branch_id", "branch_name").collect()
     assert landed == [(str(number), ' a,"b" ') for number in range(430)]
 
 
-@pytest.mark.parametrize(("characters", "multiline"), [('", \\a\t#\0\ufeff\u2028', False), ('", \\a\r\n', True)])
+@pytest.mark.parametrize(
+    ("characters", "multiline"), [('", \\a\t#\0\ufeff\uffff\u2028', False), ('", \\\uffff\r\n', True)]
+)
 def test_any_text_survives_an_extract(spark, tmp_path, characters, multiline):
     values = ["".join(text) for length in (1, 2, 3) for text in product(characters, repeat=length)]
     extracts = write_extracts(tmp_path, {"raw_branches": [dict.fromkeys(BRANCHES.columns, value) for value in values]})
@@ -78,16 +113,41 @@ def test_any_text_survives_an_extract(spark, tmp_path, characters, multiline):
     assert landed == [(value,) * len(BRANCHES.columns) for value in values]
 
 
-@pytest.mark.parametrize("bad_line", ["L2,C1", "L2,C1,,,,,,,one too many"])
+@pytest.mark.parametrize("bad_line", ["L2,C1", "L2,C1,,,,,,,one too many", "\n", "  ", 'L2,,,,,,,"cut', 'L2,,,,,,,a"b'])
 def test_a_malformed_line_lands_nothing(store, tmp_path, bad_line):
     extracts = write_extracts(tmp_path, tidy_bank())
     with open(Path(extracts) / "loans.csv", "a") as file:
         file.write(bad_line)
-    with pytest.raises(loads.LoadError, match=f"(?s)bronze.loans.*{bad_line}"):
+    with pytest.raises(loads.LoadError, match=f"(?s)bronze.loans.*{bad_line.strip()}"):
         loads.load_bronze(store, extracts)
     assert not store.snapshot()
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+@pytest.mark.parametrize("content", [b"", b"\na,b,c,d,e\n", b'a,b,c,d,e\nB1,,,,"cut\noff', b"a,b,c,d,e\nB1,\xff,,,"])
+def test_one_unusable_file_refuses_the_extract(spark, tmp_path, content, multiline):
+    (tmp_path / "branches.csv").mkdir()
+    (tmp_path / "branches.csv" / "good.csv").write_text("a,b,c,d,e\n")
+    (tmp_path / "branches.csv" / "other.csv").write_bytes(content)
+    with pytest.raises(MalformedExtract):
+        read_extract(spark, str(tmp_path), BRANCHES, multiline)
+
+
+def test_further_date_formats_recover_dates_and_facts(spark, tmp_path):
+    bank = tidy_bank()
+    bank["raw_customers"][0] |= {"date_of_birth": "15/6/50", "customer_since": "2020-1-1 24:00"}
+    bank["raw_transactions"][0]["transaction_date"] = " 09/03/49"
+    bank["raw_transactions"][1] |= {"transaction_date": "2025-2-1 23:59", "account_id": "unknown"}
+    bank["raw_loans"][0] |= {"loan_start_date": "30/02/24", "loan_end_date": " "}
+    assert rows_of(load_extra_date_formats(spark, write_landed(tmp_path, bank))) == [
+        ("customers", "C1", "customer_since", "2020-1-1 24:00", None, None, False),
+        ("customers", "C1", "date_of_birth", "15/6/50", date(1950, 6, 15), "d/M/yy", False),
+        ("loans", "L1", "loan_start_date", "30/02/24", None, None, False),
+        ("transactions", "T1", "transaction_date", " 09/03/49", date(2049, 3, 9), "d/M/yy", True),
+        ("transactions", "T2", "transaction_date", "2025-2-1 23:59", date(2025, 2, 1), "yyyy-M-d HH:mm", False),
+    ]
+
+
 def test_layers_must_be_loaded_in_order(store, tmp_path):
     with pytest.raises(loads.LoadError, match="branches.csv is missing"):
         loads.load_bronze(store, str(tmp_path))
@@ -97,7 +157,7 @@ def test_layers_must_be_loaded_in_order(store, tmp_path):
         Warehouse.open(store)
 
 
-def test_readers_keep_the_last_whole_refresh_until_a_rerun_completes(spark, store, tmp_path):
+def test_readers_keep_the_last_whole_refresh_until_a_rerun_completes(spark, store, tmp_path, monkeypatch):
     bank = tidy_bank()
     refresh(store, write_extracts(tmp_path / "monday", bank), date(2026, 6, 14))
     calendar_folders = store.snapshot().folders("gold.dim_date")
@@ -108,7 +168,21 @@ def test_readers_keep_the_last_whole_refresh_until_a_rerun_completes(spark, stor
     loads.load_silver(store, loads.stored_layer(store, "bronze"))
     assert rows_of(Warehouse.open(store).silver("accounts"), "current_balance") == [(5,), (5,)]
 
+    reader, run_sql = spark.newSession(), spark.sql
+    both = "SELECT total_balance, c.age FROM gold.customer_summary JOIN gold.dim_customer c USING (CustomerKey)"
+
+    def stop_at_the_switch(statement: str):
+        if statement.startswith("ALTER"):
+            raise InterruptedError
+        return run_sql(statement)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(spark, "sql", stop_at_the_switch)
+        loads.load_gold(store, loads.stored_layer(store, "silver", date(2026, 6, 15)))
+    assert rows_of(reader.sql(both)) == [(10, 35)]
+
     assert refresh(store, tuesday, date(2026, 6, 15)).passed
+    assert rows_of(reader.sql(both)) == [(100, 36)]
     assert rows_of(spark.sql("SELECT age, total_balance, total_transactions FROM customer_summary")) == [(36, 100, 3)]
     assert store.snapshot().folders("gold.dim_date") == calendar_folders
 

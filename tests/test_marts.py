@@ -90,3 +90,19 @@ def test_a_complaint_that_closes_on_a_month_end_is_not_pending_there(spark):
 def test_the_day_of_a_complaint_is_neither_before_nor_after_it(spark):
     activity = complaints.activity_around_complaints(tidy_warehouse(spark))
     assert rows_of(activity, "count_before", "amount_before", "count_after", "amount_after") == [(1, 10, 1, 30)] * 2
+
+
+def test_cohorts_show_the_years_in_which_nobody_transacts(spark):
+    joined = {"C1": "2022-05-01", "C2": "2022-06-01", "C3": "2024-01-01", "C4": None}
+    wh = small_warehouse(
+        spark,
+        customers=[{"customer_id": name, "customer_since": day} for name, day in joined.items()],
+        accounts=[{"account_id": "A1", "customer_id": "C1"}],
+        transactions=[
+            {"transaction_id": day, "account_id": "A1", "transaction_date": day} for day in ("2022-07-01", "2025-01-01")
+        ],
+    )
+    assert rows_of(customers.cohort_retention(wh)) == [
+        *[(2022, 0, 2, 1, 0.5), (2022, 1, 2, 0, 0.0), (2022, 2, 2, 0, 0.0), (2022, 3, 2, 1, 0.5)],
+        *[(2024, 0, 1, 0, 0.0), (2024, 1, 1, 0, 0.0)],
+    ]

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from countinghouse import catalog
 from countinghouse.marts.views import VIEWS
+from countinghouse.plans.queries import fact_transactions
 from countinghouse.plans.warehouse import Warehouse
+from tests.comparison import work_done
 
 LAZY_REPORTS = VIEWS | catalog.BUSINESS_QUESTIONS | catalog.DASHBOARDS | catalog.QUALITY_COUNTS | catalog.AUDITS
 UNSCALABLE = "Cartesian|NestedLoop|Python|Pandas|Arrow"
@@ -36,8 +39,24 @@ def test_reports_are_lazy_and_free_of_cross_joins_and_python(large, plan_of, nam
 
 
 @pytest.mark.parametrize("name", [*catalog.IDENTITY, "unusual_transactions"])
-def test_matching_and_scoring_are_free_of_cross_joins_and_python(large, plan_of, name):
-    assert not re.search(UNSCALABLE, plan_of(catalog.REPORTS[name](large)))
+def test_no_step_of_matching_and_scoring_has_a_cross_join_or_python_per_row(large, monkeypatch, name):
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        steps.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    steps.append(catalog.REPORTS[name](large))
+    plans = "".join(step._jdf.queryExecution().sparkPlan().toString() for step in steps)
+    contracts_a_graph = name in ("customer_identity_groups", "merged_customer_view")
+    assert set(re.findall(UNSCALABLE, plans)) == ({"Arrow"} if contracts_a_graph else set())
+
+
+def test_the_transaction_fact_is_shuffled_at_most_four_times(shuffling_spark, data_dir):
+    rows, folder = [], str(data_dir / "sf0.01")
+    stages = work_done(shuffling_spark, lambda: rows.extend(fact_transactions(shuffling_spark, folder).collect()))
+    assert sum(shuffled >= len(rows) for _, shuffled in stages) <= 4
 
 
 def test_a_report_reads_only_the_tables_and_columns_that_it_needs(spark, large, messy_dir, plan_of):
