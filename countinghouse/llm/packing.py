@@ -77,12 +77,11 @@ def assemble_sequences(pieces: DataFrame, *, pad_token: int, sequence_tokens: in
 
 
 def _encode(texts: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    encoder = Encoder(Path(tokenizer_file).read_text("utf-8"), end_token)
 
     def encode(batches):
-        encoder, position = None, 0
+        position = 0
         for batch in small_batches(batches, ENCODE_BYTES):
-            encoder = encoder or Encoder(definition.value, end_token)
             ids = encoder.encode(batch["text"])
             counts = pc.binary_length(ids).cast("int64").to_numpy() // TOKEN_TYPE.itemsize
             positions = position + bounds_of(counts)

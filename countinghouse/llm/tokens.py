@@ -1,48 +1,63 @@
 """Token ids of a batch of texts, by a tokenizer of the `tokenizers` library."""
 
+import json
+from collections.abc import Callable
+from itertools import chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, slices
 
 TOKEN_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 500
+# How byte-level tokenizers split a text before merging, and the bytes that their vocabularies spell as themselves.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+# Longer runs can exhaust the stack of tiktoken's pattern matcher, and are left to the tokenizer itself.
+LONGEST_WORD = 1000
 
 
 class Encoder:
     """Turns texts into their ids plus `end_token`, as little-endian unsigned 32-bit numbers. Null is empty.
 
-    The strings of special tokens count as ordinary text. A byte-level tokenizer never merges across the space
-    before a word, so with one of those each different word is encoded only once per call.
+    The strings of special tokens count as ordinary text. A plain byte-level BPE never merges across the space before a
+    word. With one of those, each different word is encoded only once per call, and by tiktoken's faster merging.
     """
 
     def __init__(self, definition: str, end_token: int):
-        self._end = pa.scalar(np.array(end_token, TOKEN_TYPE).tobytes())
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._token_bytes = None
-        if _splits_before_words(tokenizer):
-            tokens = map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))
-            self._token_bytes = np.array([len(token or "") for token in tokens])
+        self._definition = definition
+        self._end = np.array(end_token, TOKEN_TYPE).tobytes()
+        self._ranks = _merge_ranks(json.loads(definition))
+        # Built on first use, in the task.
+        self._tokenizer = self._merger = None
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """One binary value per text."""
-        by_word = self._token_bytes is not None
-        ids = self._by_word(texts) if by_word else pa.array([self._ids(text or "").tobytes() for text in texts.tolist()])
+        ids = self._by_word(texts) if self._ranks else _encoded(texts.fill_null(""), self._text_ids)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _ids(self, text: str | list[str]) -> np.ndarray:
-        options = {"is_pretokenized": isinstance(text, list), "add_special_tokens": False}
-        return np.array(self._tokenizer.encode_batch_fast([text], **options)[0].ids, TOKEN_TYPE)
+    def _text_ids(self, text: str) -> list[int]:
+        if self._tokenizer is None:
+            self._tokenizer = Tokenizer.from_str(self._definition)
+            self._tokenizer.encode_special_tokens = True
+            self._tokenizer.no_truncation()
+            self._tokenizer.no_padding()
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        return self._merger.encode_ordinary(word) if len(word) <= LONGEST_WORD else self._text_ids(word)
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
+        if self._merger is None:
+            self._merger = tiktoken.Encoding(
+                "byte_level", pat_str=SPLIT_PATTERN, mergeable_ranks=self._ranks, special_tokens={}
+            )
         parts = [_cut_before_words(texts[rows]) for rows in slices(texts)]
         words = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
-        ids_of = self._word_ids(words.dictionary)
+        ids_of = _encoded(words.dictionary, self._word_ids)
         joined, first = [], 0
         for part in parts:
             ids = ids_of.take(words.indices[first : first + len(part.values)])
@@ -50,22 +65,30 @@ class Encoder:
             first += len(ids)
         return pa.concat_arrays(joined)
 
-    def _word_ids(self, words: pa.Array) -> pa.Array:
-        calls = (words[first : first + _WORDS_PER_CALL].tolist() for first in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([np.empty(0, TOKEN_TYPE), *map(self._ids, calls)])
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), flat_bytes(words)[1])
-        return from_bytes(ids, bounds * TOKEN_TYPE.itemsize, pa.binary())
-
-
-def _splits_before_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and tokenizer.normalizer is None
-        and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
-    )
+
+def _encoded(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.Array:
+    parts = []
+    for rows in slices(texts):
+        ids = list(map(ids_of, texts[rows].to_numpy(zero_copy_only=False)))
+        bounds = bounds_of(list(map(len, ids))) * TOKEN_TYPE.itemsize
+        parts.append(from_bytes(np.fromiter(chain.from_iterable(ids), TOKEN_TYPE), bounds, pa.binary()))
+    return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+
+def _merge_ranks(definition: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the tokenizer is a plain byte-level BPE whose ids are in merge order."""
+    model, splitter = definition["model"], definition["pre_tokenizer"] or {}
+    is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in model
+    extras = [definition["normalizer"], splitter.get("add_prefix_space")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if not is_byte_level or any(extras) or not all(token["special"] for token in definition["added_tokens"]):
+        return None
+    stand_ins = {0x100 + place: byte for place, byte in enumerate(sorted({*range(0x100)}.difference(PRINTABLE_BYTES)))}
+    merged = ["".join(merge.split(" ") if isinstance(merge, str) else merge) for merge in model["merges"]]
+    tokens, ids = [*map(chr, [*PRINTABLE_BYTES, *stand_ins]), *merged], model["vocab"]
+    if not ids.keys() >= set(tokens) or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return None
+    return {token.translate(stand_ins).encode("latin-1"): ids[token] for token in tokens}
 
 
 def _cut_before_words(texts: pa.Array) -> pa.ListArray:
