@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, odd_constants, ranges
+from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, odd_constants, ranges, row_sums
 from countinghouse.llm.words import Words
 
 STEM_BYTES = (4, 6, None)
@@ -34,7 +34,7 @@ def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def telling_terms(own: list[np.ndarray], other: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that far more of the `own` term sets hold than of the `other`, and the log-likelihood ratio of each."""
+    """The terms that far more `own` term sets hold than `other` ones, and their log-likelihood ratios, best first."""
     none = np.empty(0, np.uint64)
     terms, here = np.unique(np.concatenate([none, *own]), return_counts=True)
     elsewhere = np.sort(np.concatenate([none, *other]))
@@ -43,14 +43,18 @@ def telling_terms(own: list[np.ndarray], other: list[np.ndarray]) -> tuple[np.nd
     is_telling = (here > 1) & (here * (1 - share) >= MIN_RATE_RATIO * there * share)
     here, there = here[is_telling], there[is_telling]
     evidence = here * np.log(here / (here + there) / share)
-    return terms[is_telling], evidence + there * np.log(np.maximum(there, 1) / (here + there) / (1 - share))
+    evidence += there * np.log(np.maximum(there, 1) / (here + there) / (1 - share))
+    strongest_first = np.argsort(-evidence, kind="stable")
+    return terms[is_telling][strongest_first], evidence[strongest_first]
 
 
 def train_dictionary(term_sets: list[np.ndarray], wanted: np.ndarray) -> bytes:
     """A Zstandard dictionary trained on the `wanted` terms of each text, or just those terms if they are too few."""
-    wanted = np.sort(wanted)
-    samples = [terms[np.searchsorted(wanted, terms, "right") > np.searchsorted(wanted, terms)] for terms in term_sets]
-    samples = [sample.tobytes() + bytes(8) for sample in samples if len(sample)]
+    holdings = pa.chunked_array(term_sets, pa.uint64())
+    is_wanted = pc.is_in(holdings, pa.array(wanted)).to_numpy()
+    counts = row_sums(is_wanted, bounds_of([len(terms) for terms in term_sets]))
+    per_text = np.split(holdings.filter(is_wanted).to_numpy(), np.cumsum(counts))
+    samples = [terms.tobytes() + bytes(8) for terms in per_text if len(terms)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples, k=16, d=8, split_point=1.0).as_bytes()
     except zstandard.ZstdError:

@@ -17,7 +17,7 @@ from countinghouse.llm.compression import DictionaryPair, spell, telling_terms,
 from countinghouse.sources.scratch import small_table
 
 FOLDS = 4
-# The log-likelihood ratios that are tried as the least that a dictionary's terms must have.
+# The log-likelihood ratios that are tried as the least that the toxic dictionary's terms must have.
 EVIDENCE_THRESHOLDS = (5, 8, 14, 25)
 # Two dictionaries can differ by this much on a window that matches neither.
 NOISE_BYTES = 2
@@ -106,14 +106,16 @@ def _training_sample(
 
 
 def _dictionary_pairs(term_sets: list[np.ndarray], is_toxic: np.ndarray, in_use: np.ndarray) -> list[DictionaryPair]:
-    """The dictionaries that the texts `in_use` give at each of the evidence thresholds."""
-    toxic, ordinary = ([term_sets[row] for row in np.flatnonzero(in_use & side)] for side in (is_toxic, ~is_toxic))
-
-    def dictionaries(own: list[np.ndarray], other: list[np.ndarray]) -> list[bytes]:
-        terms, evidence = telling_terms(own, other)
-        return [train_dictionary(own, terms[evidence >= threshold]) for threshold in EVIDENCE_THRESHOLDS]
+    """The dictionaries that the texts `in_use` give at each of the evidence thresholds.
 
-    return list(map(DictionaryPair, dictionaries(toxic, ordinary), dictionaries(ordinary, toxic)))
+    The ordinary one gets as many terms as the toxic one, so that neither compresses better merely by its size.
+    """
+    toxic, ordinary = ([term_sets[row] for row in np.flatnonzero(in_use & side)] for side in (is_toxic, ~is_toxic))
+    (toxic_terms, evidence), (ordinary_terms, _) = telling_terms(toxic, ordinary), telling_terms(ordinary, toxic)
+    return [
+        DictionaryPair(train_dictionary(toxic, toxic_terms[:size]), train_dictionary(ordinary, ordinary_terms[:size]))
+        for size in (np.count_nonzero(evidence >= threshold) for threshold in EVIDENCE_THRESHOLDS)
+    ]
 
 
 def _features(compressors: list, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
