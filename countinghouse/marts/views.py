@@ -61,8 +61,10 @@ def publish_to_catalog(store: TableStore, prefix: str | None = None) -> None:
     if prefix is not None:
         with store.load() as load:
             load.progress[CATALOG_PREFIX] = prefix
-    spark, stored = store.spark, Warehouse.open(store).stored
     prefix = store.snapshot().progress.get(CATALOG_PREFIX, store.catalog_prefix)
+    if prefix is None:
+        return
+    spark, stored = store.spark, Warehouse.open(store).stored
     tables = {f"{prefix}{name}": name for name in stored if name.split(".")[0] in LAYERS}
     for name in VIEWS:
         tables[f"{prefix}gold.{name}"] = tables[f"default.{prefix}{name}"] = f"report.{name}"

@@ -101,9 +101,10 @@ class TableStore:
     """A folder of named tables. It never deletes anything; see `superseded_folders`.
 
     `catalog_prefix` goes before the names under which it is published, so that several stores can share a catalog.
+    With None it is not published.
     """
 
-    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str = ""):
+    def __init__(self, spark: SparkSession, location: str, catalog_prefix: str | None = ""):
         self.spark = spark
         self.catalog_prefix = catalog_prefix
         self.location = str(location).rstrip("/")
@@ -111,9 +112,12 @@ class TableStore:
         self._manifests = Folder(spark, f"{self.location}/manifests")
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "TableStore":
-        """An empty store on shared storage that lasts as long as the Spark application."""
-        return cls(spark, scratch_folder(spark), catalog_prefix=f"scratch_{uuid4().hex[:12]}_")
+    def temporary(cls, spark: SparkSession, published: bool = False) -> "TableStore":
+        """An empty store on shared storage that lasts as long as the Spark application.
+
+        It stays out of the catalog unless it is `published`, and then gets a prefix of its own.
+        """
+        return cls(spark, scratch_folder(spark), f"scratch_{uuid4().hex[:12]}_" if published else None)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of the given load, by default the newest. Version 0 is the empty store."""

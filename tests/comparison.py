@@ -68,4 +68,6 @@ def work_done(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int,
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in map(records.lastStageAttempt, stages)]
+    # In a long session Spark forgets skipped stages at once.
+    attempts = map(records.lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in attempts]

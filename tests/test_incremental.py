@@ -114,6 +114,13 @@ def test_only_new_files_are_read_unless_the_table_was_filtered(spark, store, tmp
     assert loaded_after("b", [3, 4]) == [4]
 
 
+def test_several_loads_read_a_sorted_copy_instead_of_the_raw_table(spark, store, messy_dir):
+    raw, files = read_landed(spark, messy_dir, "raw_transactions"), []
+    stages = work_done(spark, lambda: catch_up(store, "job", raw, lambda load, rows: files.append(rows.inputFiles())))
+    assert sum(read for read, _ in stages) == 2 * raw.count()
+    assert len(files) == 3 and len({*raw.inputFiles()}.union(*files)) == 1 + sum(map(len, files))
+
+
 def test_a_merge_costs_the_same_against_a_ten_times_larger_table(shuffling_spark):
     def ids(numbers):
         return numbers.select(F.format_string("T%09d", "id").alias("match_id"), F.col("id").alias("row_no"))

@@ -9,7 +9,7 @@ from countinghouse.plans.queries import loaded_warehouse
 from countinghouse.quality import feeds
 from countinghouse.quality.gate import GateFailure, source_gate, warehouse_gate
 from countinghouse.quality.guarded_writes import Candidate, replace_if_valid
-from countinghouse.quality.plausibility import repair_month_first_dates
+from countinghouse.quality.plausibility import implausible_records, repair_month_first_dates
 from countinghouse.quality.reconciliation import NOT_LOADED, reconcile_transactions
 from countinghouse.schema import BRANCHES
 from tests.comparison import rows_of
@@ -124,3 +124,25 @@ def test_the_delivery_day_decides_between_two_readings_of_a_date(spark):
         ("lost", date(2025, 3, 29), "recovered"),
         ("months too early", date(2025, 9, 3), "corrected"),
     ]
+
+
+def test_records_that_contradict_themselves_their_account_or_the_day(spark):
+    posted = {"T1": "2024-12-31", "T2": "2025-01-01", "T3": "2026-01-01", "T4": "2026-01-02"}
+    wh = small_warehouse(
+        spark,
+        customers=[{"customer_id": "C1", "date_of_birth": "2030-01-01", "customer_since": "2020-01-01"}],
+        accounts=[{"account_id": "A1", "open_date": "2025-01-01", "account_status": "closed", "current_balance": "1"}],
+        transactions=[{"transaction_id": t, "account_id": "a1", "transaction_date": day} for t, day in posted.items()],
+        loans=[{"loan_id": "L1", "loan_amount": "0", "loan_start_date": "2025-01-02", "loan_end_date": "2025-01-01"}],
+        complaints=[{"complaint_id": "P1", "complaint_status": "Open", "resolution_days": "3"}, {"complaint_id": "P2"}],
+    )
+    assert rows_of(implausible_records(wh), "record_id", "finding") == [
+        ("A1", "closed_with_balance"),
+        ("C1", "born_in_future"),
+        ("C1", "joined_before_birth"),
+        ("L1", "ends_before_start"),
+        ("L1", "nothing_lent"),
+        ("P1", "open_with_resolution_time"),
+        ("T1", "before_account_opened"),
+        ("T4", "dated_in_future"),
+    ]
