@@ -2,8 +2,12 @@
 
 A stage is a function of the session, the documents that the stage before kept, and the folder of the input tables.
 All but the last return the columns that they were given. The operators' docstrings say what becomes of odd rows.
+
+    spark-submit corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,7 @@ from countinghouse.llm.near_duplicates import drop_near_duplicates
 from countinghouse.llm.packing import pack_documents
 from countinghouse.llm.personal_data import mask_personal_data
 from countinghouse.llm.queries import END_TOKEN, SOURCE_WEIGHTS, read_table, tokenizer_file
+from countinghouse.session import session_builder
 from countinghouse.sources.scratch import materialize
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn a raw corpus into packed training sequences.")
+    parser.add_argument("input", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(session_builder("corpus pipeline").getOrCreate(), arguments.input).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
