@@ -5,6 +5,8 @@ NIPS 2012). An empty bin borrows from the first filled one in a random order of
 densification (Shrivastava, ICML 2017). Only the lowest bits of each bin are stored (Li and König, WWW 2010).
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -41,19 +43,18 @@ def likeness(first: Column | str, second: Column | str, *, bins: int = 256, bits
     first, second = (F.col(value) if isinstance(value, str) else value for value in (first, second))
     lowest_bits = sum(1 << shift for shift in range(0, 32, bits))
 
-    def add_differing(total: Column, place: Column) -> Column:
+    def differing_bits(place: Column) -> Column:
         one, other = (F.conv(F.hex(value.substr(place, F.lit(4))), 16, 10).cast("long") for value in (first, second))
-        return F.aggregate(F.array(one.bitwiseXOR(other)), total, lambda so_far, word: so_far + bins_set(word))
+        return one.bitwiseXOR(other)
 
-    def bins_set(word: Column) -> Column:
-        any_bit = word
-        for shift in range(1, bits):
-            any_bit = any_bit.bitwiseOR(F.shiftright(word, shift))
-        return F.bit_count(any_bit.bitwiseAND(lowest_bits))
+    def add_differing_bins(total: Column, word: Column) -> Column:
+        any_bit = reduce(lambda seen, shift: seen.bitwiseOR(F.shiftright(word, shift)), range(1, bits), word)
+        return total + F.bit_count(any_bit.bitwiseAND(lowest_bits))
 
-    differing = F.aggregate(F.sequence(F.lit(1), F.lit(bins * bits // 8), F.lit(4)), F.lit(0), add_differing)
-    estimate = F.greatest(1 - differing / (bins * (1 - 0.5**bits)), F.lit(0.0))
-    return F.when(first == second, 1.0).when(first != second, estimate)
+    words = F.transform(F.sequence(F.lit(1), F.lit(bins * bits // 8), F.lit(4)), differing_bits)
+    estimate = 1 - F.aggregate(words, F.lit(0), add_differing_bins) / (bins * (1 - 0.5**bits))
+    both_have_words = (F.length(first) > 0) & (F.length(second) > 0)
+    return F.when(both_have_words, F.greatest(estimate, F.lit(0.0))).otherwise((first == second).cast("double"))
 
 
 def _check_layout(bins: int, bits: int) -> None:

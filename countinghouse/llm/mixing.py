@@ -55,10 +55,15 @@ def mix_sources(
     preference: Callable[[Column], Column] = F.log1p,
     seed: int = 0,
 ) -> DataFrame:
-    """Every row of `docs`, with all its columns, as many times as `plan_mix` says."""
+    """Every row of `docs`, with all its columns, as many times as `plan_mix` says.
+
+    The rows are shuffled once by a hash, so that neither a source nor the copies of a document stay together.
+    """
     allocate = _allocation(materialize(_sized(docs, preference)), weights, total_share, max_copies, seed)
     rows = allocate(_sized(docs, preference, F.struct("*").alias("row")))
-    return rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
+    copies = rows.select("row", F.posexplode(F.array_repeat(F.lit(seed), F.col("copies"))).alias("copy", "seed"))
+    place = F.xxhash64("row.doc_id", "row.text", "copy", "seed")
+    return copies.repartition(place).sortWithinPartitions(place).select("row.*")
 
 
 def _source_key(source: str) -> Column:
@@ -76,7 +81,7 @@ def _sized(docs: DataFrame, preference: Callable[[Column], Column], *carried: Co
 def _allocation(
     sized: DataFrame, weights: Weights, total_share: float, max_copies: int, seed: int
 ) -> Callable[[DataFrame], DataFrame]:
-    """A function that adds `copies` to sized rows. It needs only one row per source, so texts can stay in place."""
+    """A function that adds `copies` to sized rows. It needs only one row per source for that."""
     sources = sized.groupBy("key").agg(
         F.sum("size").alias("source_size"),
         F.sum(F.col("size") * F.col("preference")).alias("preferred_size"),
