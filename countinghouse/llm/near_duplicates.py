@@ -25,7 +25,7 @@ from countinghouse.llm.words import shingle_sets
 from countinghouse.operators.aggregate import totals
 from countinghouse.operators.components import connected_components
 from countinghouse.operators.dedupe import keep_first
-from countinghouse.operators.joins import lookup
+from countinghouse.operators.joins import lookup, prefilter
 from countinghouse.sources.scratch import materialize
 
 _SET_DIGEST = ["digest_high", "digest_low"]
@@ -58,11 +58,12 @@ def near_duplicate_groups(
     needed = collisions_needed(coordinates, similarity, miss_rate)
     shared = materialize(_shared_postings(keep_first(linkable, _SET_DIGEST, "doc_id"), needed))
     postings = shared.select("doc_id", F.col("postings").alias("content"), (8 * F.size("postings")).alias("bytes"))
-    candidates = regroup_linked(_prefix_groups(shared, needed), postings, partial(_collide, needed), block_bytes)
+    collide = partial(_collide, needed)
+    candidates = materialize(regroup_linked(_prefix_groups(shared, needed), postings, collide, block_bytes))
 
     full_texts = texts.select("doc_id", F.col("text").alias("content"), F.octet_length("text").alias("bytes"))
     resemble = partial(_resemble, shingle_words, Fraction(similarity).limit_denominator(10**6))
-    links = regroup_linked(candidates, full_texts, resemble, block_bytes)
+    links = regroup_linked(candidates, prefilter(full_texts, "doc_id", candidates), resemble, block_bytes)
 
     sets = linkable.groupBy(*_SET_DIGEST).agg(F.min("doc_id").alias("node"))
     sets = sets.join(_smallest_linked(links), "node", "left")
