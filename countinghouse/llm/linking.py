@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import rows_of
+from countinghouse.operators.aggregate import totals
 from countinghouse.operators.joins import lookup
 from countinghouse.sources.scratch import materialize
 
@@ -21,6 +22,8 @@ from countinghouse.sources.scratch import materialize
 LinkTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 # Counted for every member on top of its content, so that a block of small members is not a long one.
 MEMBER_BYTES = 2048
+# Blocks are this many times smaller at first, when one more block costs only one more copy of the anchor.
+FIRST_SPLIT = 4
 
 
 def overlap_counter(values: np.ndarray, bounds: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
@@ -41,9 +44,9 @@ def regroup_linked(members: DataFrame, contents: DataFrame, test: LinkTest, bloc
     `doc_id`, the `content` that the test reads, and its size in `bytes`. The result has the columns of `members`.
     Two linked members of a group share a group in it, and each of its groups is connected by links.
     """
-    blocks_needed = F.ceil(F.sum(F.col("bytes") + MEMBER_BYTES) / block_bytes)
+    weight = F.sum(F.col("bytes") + MEMBER_BYTES) / block_bytes
     rows = materialize(members.join(contents, "doc_id"))
-    heavy = materialize(rows.groupBy("anchor").agg(blocks_needed.alias("blocks")).where(F.col("blocks") > 1))
+    heavy = materialize(totals(rows, "anchor", blocks=F.ceil(weight * FIRST_SPLIT)).where(F.col("blocks") > 1))
     rows = lookup(rows, heavy, ["anchor"], spread_by="doc_id").fillna({"blocks": 1})
 
     is_anchor = F.col("doc_id") == F.col("anchor")
@@ -53,8 +56,9 @@ def regroup_linked(members: DataFrame, contents: DataFrame, test: LinkTest, bloc
         settled = linked.where(F.col("leader") == F.col("anchor")).select("anchor", "doc_id").distinct()
         rows = rows.where(F.col("blocks") > 1).join(settled.withColumn("settled", F.lit(True)), settled.columns, "left")
         rows = rows.withColumn("settled", F.coalesce("settled", is_anchor))
-        strays = materialize(rows.where(~F.col("settled")).groupBy("anchor").agg(blocks_needed.alias("stray_blocks")))
+        strays = materialize(totals(rows.where(~F.col("settled")), "anchor", stray_blocks=F.ceil(weight)))
         rows = lookup(rows, strays, ["anchor"], spread_by="doc_id", how="inner")
+        rows = rows.withColumn("blocks", F.ceil(F.col("blocks") / FIRST_SPLIT))
         linked = linked.unionByName(_link_tiles(_stray_tiles(rows), test))
     return linked.select(F.col("leader").alias("anchor"), "doc_id", "typicality").distinct()
 
