@@ -15,8 +15,8 @@ from countinghouse.llm.arrays import bounds_of, small_batches
 from countinghouse.llm.tokens import TOKEN_TYPE, Encoder
 from countinghouse.sources.scratch import materialize
 
-# The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODE_BYTES = 32 << 20
+# The more text is encoded at once, the more of its words are repeats that cost nothing, but the more memory it takes.
+ENCODE_BYTES = 8 << 20
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, *, end_token: int, sequence_tokens: int = 2048) -> DataFrame:
