@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.llm.arrays import bounds_of, row_sums, rows_of, slices, text_function
+from countinghouse.llm.arrays import bounds_of, rows_of, slices, text_function
 from countinghouse.llm.compression import DictionaryPair, spell, telling_terms, train_dictionary, window_savings
+from countinghouse.llm.words import window_hashes
 from countinghouse.sources.scratch import small_table
 
 FOLDS = 4
@@ -21,8 +22,10 @@ FOLDS = 4
 EVIDENCE_THRESHOLDS = (5, 8, 14, 25)
 # Two dictionaries can differ by this much on a window that matches neither.
 NOISE_BYTES = 2
-# A passage of this many windows is judged on its own, so that a long text cannot dilute it.
-PASSAGE_WINDOWS = 8
+# A text is judged by its worst passages of so many windows, so that no amount of other text can dilute them.
+PASSAGE_WINDOWS = (8, 32)
+# Texts whose least hash of any run of so many terms is the same count as near copies.
+SHINGLE_TERMS = 15
 
 
 @dataclass(frozen=True)
@@ -41,18 +44,15 @@ def learn_toxicity(
     The model is fitted on a sample of whole texts, drawn by hash: per class at most `max_examples` that together have
     at most `max_bytes`. Its probabilities reflect the classes' shares of all labels.
 
-    Rows with a null id, text or label teach nothing. Repeated texts count once, and an id with both labels is toxic.
-    Other columns are ignored. Without a toxic example every score is below 0.5.
+    Rows with a null id, text or label teach nothing. Copies and most near copies count once, and an id with both labels
+    is toxic. Other columns are ignored. Without a toxic example every score is below 0.5.
     """
     texts, is_toxic, class_sizes = _training_sample(docs, labels, max_examples, max_bytes)
-    spelled = []
-    for rows in slices(texts):
-        terms, bounds = spell(texts[rows])
-        spelled += np.split(terms, bounds[1:-1])
+    spelled, is_toxic = _spell_different(texts, is_toxic)
     term_sets = [np.unique(terms) for terms in spelled]
 
     folds = np.arange(len(spelled)) % FOLDS
-    features = np.zeros((len(EVIDENCE_THRESHOLDS), len(spelled), 5))
+    features = np.zeros((len(EVIDENCE_THRESHOLDS), len(spelled), len(PASSAGE_WINDOWS) + 2))
     for fold in np.unique(folds):
         held_out = [spelled[row] for row in np.flatnonzero(folds == fold)]
         terms, bounds = np.concatenate(held_out), bounds_of([len(terms) for terms in held_out])
@@ -105,6 +105,17 @@ def _training_sample(
     return sample["text"].combine_chunks(), sample["toxic"].to_numpy(), sizes
 
 
+def _spell_different(texts: pa.Array, is_toxic: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """The terms and label of one text per group of near copies, whose rare words would otherwise all look telling."""
+    different = {}
+    for rows in slices(texts):
+        terms, bounds = spell(texts[rows])
+        for text, label in zip(np.split(terms, bounds[1:-1]), is_toxic[rows], strict=True):
+            shingles = window_hashes(text, min(SHINGLE_TERMS, len(text)))
+            different.setdefault((label, shingles.min() if len(text) else None), text)
+    return list(different.values()), np.array([label for label, _ in different], bool)
+
+
 def _dictionary_pairs(term_sets: list[np.ndarray], is_toxic: np.ndarray, in_use: np.ndarray) -> list[DictionaryPair]:
     """The dictionaries that the texts `in_use` give at each of the evidence thresholds.
 
@@ -119,13 +130,15 @@ def _dictionary_pairs(term_sets: list[np.ndarray], is_toxic: np.ndarray, in_use:
 
 
 def _features(compressors: list, terms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text a constant and the logarithms of its savings, those of its worst passage, its losses and its length."""
+    """Per text a constant, and the logarithms of its worst passages' savings and of its longest passage's length."""
     savings, windows = window_savings(compressors, terms, bounds)
-    saved, lost = np.maximum(savings - NOISE_BYTES, 0), np.maximum(-savings - NOISE_BYTES, 0)
-    so_far = bounds_of(saved)
-    passage_ends = np.minimum(np.arange(len(saved)) + PASSAGE_WINDOWS, windows[1:][rows_of(windows)])
-    worst = np.maximum.reduceat(so_far[passage_ends] - so_far[:-1], windows[:-1])
-    amounts = np.column_stack([row_sums(saved, windows), worst, row_sums(lost, windows), np.diff(windows)])
+    so_far, text_ends = bounds_of(np.maximum(savings - NOISE_BYTES, 0)), windows[1:][rows_of(windows)]
+
+    def worst(length: int) -> np.ndarray:
+        ends = np.minimum(np.arange(len(savings)) + length, text_ends)
+        return np.maximum.reduceat(so_far[ends] - so_far[:-1], windows[:-1])
+
+    amounts = np.column_stack([*map(worst, PASSAGE_WINDOWS), np.minimum(np.diff(windows), max(PASSAGE_WINDOWS))])
     return np.column_stack([np.ones(len(amounts)), np.log1p(amounts)])
 
 
