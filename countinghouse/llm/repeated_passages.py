@@ -26,7 +26,7 @@ from countinghouse.llm.words import Words, window_hashes
 WINDOWS_AT_ONCE = 1 << 15
 # A stretch of windows is one number: its first window within the document, followed by its length in these bits.
 _LENGTH_BITS = 16
-_PLACE = "occurrences long, doc_id long, stretch long"
+_PLACE = "occurrences long, text_key long, stretch long"
 _KEYED = f"high long, low int, {_PLACE}"
 
 Batches = Iterator[pa.RecordBatch]
@@ -38,21 +38,20 @@ def remove_repeated_passages(docs: DataFrame, *, window_words: int = 50) -> Data
     A word is removed if it lies in a window of `window_words` consecutive words that also starts anywhere else, in
     the same document or another. All occurrences go. Words are compared unchanged, and joined by single spaces.
 
-    A null text is empty, and one shorter than a window loses nothing. A repeated row is a copy like any other. If
-    different texts share an id, a window stays where any of them has a unique one. A row without an id is not
-    searched and loses nothing. Texts of any length count in full, other columns are ignored, and an empty table
-    gives an empty result.
+    A null text is empty, and one shorter than a window loses nothing. A repeated row is a copy like any other. Rows
+    are told apart by a hash of id and text, so those that share an id or have none are each judged on their own text.
+    Texts of any length count in full, other columns are ignored, and an empty table gives an empty result.
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("doc_id", "text").alias("text_key"))
     anchors = texts.mapInArrow(partial(_anchors, window_words), f"anchor long, {_PLACE}")
     # Every reader of these joins takes all columns, so Spark shuffles each side only once.
-    texts = texts.join(_places(anchors, ["anchor"], lone="lone_anchors"), "doc_id", "left")
+    texts = texts.join(_places(anchors, ["anchor"], lone="lone_anchors"), "text_key", "left")
     stretches = texts.mapInArrow(partial(_named_stretches, window_words), _KEYED)
-    sampled = texts.join(_places(stretches, ["high", "low"], lone="lone_stretches", shared="samples"), "doc_id", "left")
-    windows = sampled.mapInArrow(partial(_named_windows, window_words), _KEYED)
-    verified = texts.join(_places(windows, ["high", "low"], lone="lone_windows"), "doc_id", "left")
+    samples = _places(stretches, ["high", "low"], lone="lone_stretches", shared="samples")
+    windows = texts.join(samples, "text_key", "left").mapInArrow(partial(_named_windows, window_words), _KEYED)
+    verified = texts.join(_places(windows, ["high", "low"], lone="lone_windows"), "text_key", "left")
     return verified.mapInArrow(partial(_cut, window_words), "doc_id long, n_words long, n_removed long, text string")
 
 
@@ -60,14 +59,14 @@ def _places(keyed: DataFrame, key: list[str], lone: str, shared: str | None = No
     """List per document its stretches whose key is `lone`, and on request one stretch of each `shared` key."""
     places = keyed.groupBy(*key).agg(
         (F.sum("occurrences") == 1).alias("is_lone"),
-        F.min("doc_id").alias("doc_id"),
-        F.min_by("stretch", "doc_id").alias("stretch"),
+        F.min("text_key").alias("text_key"),
+        F.min_by("stretch", "text_key").alias("stretch"),
     )
     lists = [F.collect_list(F.when(F.col("is_lone"), F.col("stretch"))).alias(lone)]
     if shared:
         lists.append(F.collect_list(F.when(~F.col("is_lone"), F.col("stretch"))).alias(shared))
     # A document's stretches lie scattered over all tasks, so collecting them before the shuffle would gain nothing.
-    return (places if shared else places.where("is_lone")).repartition("doc_id").groupBy("doc_id").agg(*lists)
+    return (places if shared else places.where("is_lone")).repartition("text_key").groupBy("text_key").agg(*lists)
 
 
 class _Windows:
@@ -76,8 +75,7 @@ class _Windows:
     def __init__(self, batch: pa.RecordBatch, width: int):
         self.batch, self.width, self.words = batch, width, Words(batch["text"])
         self.size, self._firsts = self.words.bounds[-1], self.words.bounds[:-1]
-        has_id = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-        self._ends = self._firsts + has_id * np.maximum(np.diff(self.words.bounds) - width + 1, 0)
+        self._ends = self._firsts + np.maximum(np.diff(self.words.bounds) - width + 1, 0)
 
     def existing(self) -> np.ndarray:
         """Which words start a window."""
@@ -106,11 +104,11 @@ class _Windows:
     def rows(
         self, key: dict, starts: np.ndarray, ends: np.ndarray, occurrences: np.ndarray | int = 1
     ) -> pa.RecordBatch:
-        """The `key` columns of some stretches, with their `occurrences`, `doc_id` and `stretch`."""
+        """The `key` columns of some stretches, with their `occurrences`, `text_key` and `stretch`."""
         row = np.searchsorted(self.words.bounds, starts, "right") - 1
         stretch = (starts - self._firsts[row]) << _LENGTH_BITS | (ends - starts)
-        counts, ids = np.full(len(starts), occurrences, np.int64), self.batch["doc_id"].take(row)
-        return pa.record_batch(key | {"occurrences": counts, "doc_id": ids, "stretch": stretch})
+        counts, texts = np.full(len(starts), occurrences, np.int64), self.batch["text_key"].take(row)
+        return pa.record_batch(key | {"occurrences": counts, "text_key": texts, "stretch": stretch})
 
 
 def _name(high: np.ndarray, low: np.ndarray) -> dict:

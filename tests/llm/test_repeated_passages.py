@@ -54,10 +54,10 @@ def test_planted_repeats_and_odd_rows_match_brute_force(shuffling_spark, width):
     assert rows_of(cleaned) == brute_force(rows, width)
 
 
-def test_missing_and_shared_ids(spark):
-    rows = [(None, "a b c"), (1, "a b c"), (2, "d e f g h"), (2, "i j")]
+def test_rows_with_missing_and_shared_ids_are_judged_on_their_own_text(spark):
+    rows = [(None, "a b c"), (None, "k l m"), (None, None), (1, "a b c"), (2, "d e f g h"), (2, "i j"), (3, "x d e")]
     cleaned = remove_repeated_passages(corpus(spark, rows), window_words=2)
-    assert rows_of(cleaned, "doc_id", "text") == sorted(rows, key=repr)
+    assert rows_of(cleaned) == brute_force(rows, 2)
 
 
 def test_an_empty_table(spark):
