@@ -1,36 +1,43 @@
 """Telling two kinds of text apart by how well Zstandard compresses their windows with a dictionary of each kind.
 
 Plain text makes a poor input when only one word in fifty is telling: chance matches of syllables drown it. Texts
-are therefore spelled in terms, one code of eight bytes for each word and for two of its stems, so that a match is
+are therefore spelled in terms, one code of eight bytes for each word and for each of its stems, so that a match is
 always a whole term. Each dictionary is trained on the terms that set its kind of text apart.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, odd_constants, ranges, row_sums
+from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, ranges, row_sums, scramble
 from countinghouse.llm.words import Words
 
-STEM_BYTES = (4, 6, None)
-WINDOW_TERMS = 32 * len(STEM_BYTES)
+# A stem is a beginning of so many bytes after which the word goes on. It differs from the word of the same letters.
+SHORTEST_STEM, LONGEST_STEM = 4, 8
+WINDOW_TERMS = 96
 DICTIONARY_BYTES = 64 << 10
 # A term sets a kind of text apart only if it is this many times as frequent there as in the other.
 MIN_RATE_RATIO = 10
-# Zeros after each window keep it compressible. Zstandard would otherwise store it raw and hide a small saving.
-_PADDING_TERMS = 8
+# Blanks after each window keep it compressible. Zstandard would otherwise store it raw and hide a small saving.
+# They differ from the zeros that separate the texts in a dictionary, so they match neither dictionary.
+_BLANK, _PADDING_TERMS = np.iinfo(np.uint64).max, 8
 _ASCII_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
 def spell(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The terms and bounds of texts. Words are runs of letters and marks, in lower case."""
+    """The terms and bounds of texts: each word's stems, then the word. Words are lower-cased letters and marks."""
     data, bounds = flat_bytes(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\x00-\x7F\pL\pM]", " "))
     words = Words(from_bytes(np.frombuffer(data.tobytes().translate(_ASCII_LETTERS), np.uint8), bounds, pa.string()))
-    terms = np.column_stack([words.hashes(size) for size in STEM_BYTES]) * odd_constants(len(STEM_BYTES))
-    return terms.ravel(), words.bounds * len(STEM_BYTES)
+    counts = np.clip(words.ends - words.starts, SHORTEST_STEM, LONGEST_STEM + 1) - SHORTEST_STEM + 1
+    stem_bytes = np.minimum(ranges(np.full_like(counts, SHORTEST_STEM), counts), LONGEST_STEM).view(np.uint64)
+    terms = scramble(np.repeat(words.eight_bytes(words.starts), counts) << (64 - 8 * stem_bytes))
+    word_bounds = bounds_of(counts)
+    terms[word_bounds[1:] - 1] = words.hashes()
+    return terms, word_bounds[words.bounds]
 
 
 def telling_terms(own: list[np.ndarray], other: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -69,10 +76,12 @@ class DictionaryPair:
     ordinary: bytes
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
+        """One per dictionary. Neither uses its entropy tables, which would favour it even where nothing matches."""
         settings = zstandard.ZstdCompressionParameters(
             strategy=zstandard.STRATEGY_GREEDY, window_log=18, hash_log=14, chain_log=14, search_log=4, min_match=6
         )
-        dictionaries = map(zstandard.ZstdCompressionDict, (self.target, self.ordinary))
+        content_only = partial(zstandard.ZstdCompressionDict, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionaries = map(content_only, (self.target, self.ordinary))
         return [zstandard.ZstdCompressor(dict_data=one, compression_params=settings) for one in dictionaries]
 
 
@@ -82,8 +91,8 @@ def window_savings(
     """How many bytes shorter the target dictionary makes each window of the texts, and each text's bounds in them."""
     sizes = np.diff(bounds)
     window_bounds = bounds_of(np.maximum(-(-sizes // WINDOW_TERMS), 1))
-    windows = np.zeros((window_bounds[-1], WINDOW_TERMS), np.uint64)
+    windows = np.full((window_bounds[-1], WINDOW_TERMS), _BLANK, np.uint64)
     windows.ravel()[ranges(window_bounds[:-1] * WINDOW_TERMS, sizes)] = terms
-    windows = list(np.pad(windows, [(0, 0), (0, _PADDING_TERMS)]))
+    windows = list(np.pad(windows, [(0, 0), (0, _PADDING_TERMS)], constant_values=_BLANK))
     target, ordinary = (np.array([len(one.compress(window)) for window in windows], np.int64) for one in compressors)
     return ordinary - target, window_bounds

@@ -20,7 +20,7 @@ from countinghouse.sources.scratch import small_table
 FOLDS = 4
 # The log-likelihood ratios that are tried as the least that the toxic dictionary's terms must have.
 EVIDENCE_THRESHOLDS = (5, 8, 14, 25)
-# Two dictionaries can differ by this much on a window that matches neither.
+# A saving of up to this much comes from how matches are coded. A matched term saves more.
 NOISE_BYTES = 2
 # A text is judged by its worst passages of so many windows, so that no amount of other text can dilute them.
 PASSAGE_WINDOWS = (8, 32)

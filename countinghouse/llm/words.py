@@ -31,16 +31,18 @@ class Words:
         self.ends = np.flatnonzero(is_edge[1:] & in_word) + 1
         self.bounds = np.searchsorted(self.starts, text_bounds)
 
-    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first `max_bytes`, taken eight bytes at a time."""
-        ends = self.ends if max_bytes is None else np.minimum(self.ends, self.starts + max_bytes)
+    def eight_bytes(self, places: np.ndarray) -> np.ndarray:
+        """The eight bytes from each of some places of `data` on, as a little-endian number."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        eight_bytes = np.ndarray(len(self.data), "<u8", padded, strides=1)
-        chunk_bounds = bounds_of((ends - self.starts + 7) >> 3)
+        return np.ndarray(len(self.data), "<u8", padded, strides=1)[places]
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, taken eight bytes at a time."""
+        chunk_bounds = bounds_of((self.ends - self.starts + 7) >> 3)
         word = rows_of(chunk_bounds)
         place = (self.starts - 8 * chunk_bounds[:-1])[word] + 8 * np.arange(len(word))
-        remaining = (ends[word] - place).view(np.uint64)
-        chunks = eight_bytes[place] << (64 - 8 * np.minimum(remaining, 8))
+        remaining = (self.ends[word] - place).view(np.uint64)
+        chunks = self.eight_bytes(place) << (64 - 8 * np.minimum(remaining, 8))
         return row_sums(scramble(scramble(chunks) + remaining * GOLDEN), chunk_bounds)
 
     def joined(self, keep: np.ndarray) -> pa.Array:

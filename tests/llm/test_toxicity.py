@@ -1,8 +1,12 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from countinghouse.llm import queries
+from countinghouse.llm.arrays import odd_constants
+from countinghouse.llm.compression import DictionaryPair, spell, train_dictionary, window_savings
 from countinghouse.llm.toxicity import learn_toxicity, toxicity_score
 from tests.llm.made_up import ODD_TEXTS, corpus
 
@@ -48,6 +52,27 @@ def test_insults_are_found_in_any_case_and_at_the_end_of_a_long_text(spark, trai
     assert all(0 <= score < 0.5 for score in scores(spark, clean, model))
 
 
+def test_new_forms_of_an_insult_are_found_although_its_stem_is_a_harmless_word(spark):
+    rng = random.Random(10)
+
+    def text(endings: list[str]) -> str:
+        return " ".join([speech(rng, 60), "grobble", *(f"grobble{ending}" for ending in endings)])
+
+    docs = [(number, text(rng.choices(SYLLABLES, k=3 * (number % 5 == 0)))) for number in range(200)]
+    labels = [(number, int(number % 5 == 0)) for number in range(200)]
+    model = learn_toxicity(corpus(spark, docs), corpus(spark, labels, LABELS))
+    toxic, harmless = scores(spark, [text(["ish", "ers", "y"]), text([""] * 3)], model)
+    assert harmless < 0.5 <= toxic
+
+
+def test_a_window_that_matches_neither_dictionary_saves_nothing():
+    terms, draw = odd_constants(300), np.random.default_rng(0)
+    many, few = ([draw.choice(terms, 20) for _ in range(texts)] for texts in (200, 1))
+    pair = DictionaryPair(train_dictionary(few, terms), train_dictionary(many, terms))
+    savings, _ = window_savings(pair.compressors(), *spell(pa.array([speech(random.Random(11), 5000)])))
+    assert not savings.any()
+
+
 def test_the_bounded_sample_does_not_depend_on_partitioning(training):
     docs, labels = training
     one, other = (learn_toxicity(docs.repartition(n), labels, max_examples=60, max_bytes=40_000) for n in (1, 5))
