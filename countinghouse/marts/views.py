@@ -1,5 +1,7 @@
 """Making the warehouse readable with `spark.sql`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from countinghouse.marts.complaints import complaint_analysis
@@ -73,8 +75,10 @@ def publish_to_catalog(store: TableStore, prefix: str | None = None) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{layer} LOCATION '{store.location}/schemas/{layer}'")
     pointer = f"{prefix}gold.current_load"
     folders = {name: stored.folders(name) for name in tables.values()}
-    row_types = {name: f"STRUCT<{stored[name].schema.toDDL()}>" for name in folders}
-    parts = [f"{_select_as(name, row_types)} FROM parquet.`{part}`" for name in folders for part in folders[name]]
+    schemas = {name: stored[name].schema for name in folders}
+    row_types = {name: f"STRUCT<{schemas[name].toDDL()}>" for name in folders}
+    selects = {name: _select_as(name, row_types, schemas[name].names) for name in folders}
+    parts = [f"{selects[name]} FROM parquet.`{part}`" for name in folders for part in folders[name]]
     switch = f"ALTER VIEW {pointer} AS {' UNION ALL '.join(parts)}"
     missing = [
         f"CREATE VIEW {view} AS SELECT {_column(name)}.* FROM {pointer} WHERE table_name = '{name}'"
@@ -94,9 +98,9 @@ def _column(table: str) -> str:
     return table.replace(".", "_")
 
 
-def _select_as(table: str | None, row_types: dict[str, str]) -> str:
+def _select_as(table: str | None, row_types: dict[str, str], columns: Sequence[str] = ()) -> str:
     """The select list with a table's name, its row in its own column and null in those of the other tables."""
-    values = dict.fromkeys(row_types, "NULL") | {table: "struct(*)"}
+    values = dict.fromkeys(row_types, "NULL") | {table: f"struct({', '.join(columns)})"}
     rows = [f"CAST({values[name]} AS {row_types[name]}) AS {_column(name)}" for name in row_types]
     name = f"'{table}'" if table else "string(raise_error('the warehouse has not been published yet'))"
     return f"SELECT {name} AS table_name, {', '.join(rows)}"

@@ -19,7 +19,6 @@ from countinghouse.plans.warehouse import DEFAULT_AS_OF, GOLD_LOAD, LATE_ACCOUNT
 from countinghouse.schema import ENTITIES, GOLD, GOLD_SOURCES, SILVER
 from countinghouse.session import in_parallel
 from countinghouse.sources.extracts import read_extract
-from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import Load, NotLoaded, TableStore
 
 log = logging.getLogger(__name__)
@@ -137,11 +136,12 @@ def build_gold(
 
 
 def store_gold_table(load: Load, table: str, rows: DataFrame) -> None:
-    """Store rows that have a `record_id`. If the table has no column for it, it goes to `origins.<table>`."""
-    if GOLD_SOURCES[table].id_column not in GOLD[table]:
-        rows = materialize(rows)
-        load.replace(f"origins.{table}", rows.select(next(iter(GOLD[table])), RECORD_ID))
-    load.replace(f"gold.{table}", conform(rows, GOLD[table]))
+    """Store rows that have a `record_id`. If the table has no column for it, only `identified.<table>` shows it."""
+    if GOLD_SOURCES[table].id_column in GOLD[table]:
+        load.replace(f"gold.{table}", conform(rows, GOLD[table]))
+    else:
+        load.replace(f"gold.{table}", conform(rows, {**GOLD[table], RECORD_ID: "string"}))
+        load.narrow(f"gold.{table}", GOLD[table], whole=f"identified.{table}")
 
 
 def complete_gold(load: Load, source: Warehouse) -> None:

@@ -118,7 +118,7 @@ class Warehouse:
         elif id_column in GOLD[table]:
             rows = self.gold(table)
         else:
-            return self.gold(table).join(self.stored[f"origins.{table}"], next(iter(GOLD[table])))
+            return self.stored[f"identified.{table}"]
         return rows.select(*GOLD[table], upper(id_column).alias(gold.RECORD_ID))
 
     def late_accounts(self) -> DataFrame:

@@ -7,7 +7,7 @@ folders and the load's progress. Readers follow the newest manifest. A store has
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -60,7 +60,8 @@ class Snapshot(Mapping[str, DataFrame]):
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table."""
-        return [f"{self._root}/{name}/{folder}" for folder in self._tables[name]["folders"]]
+        table = self._tables[name]
+        return [f"{self._root}/{table.get('written_as', name)}/{folder}" for folder in table["folders"]]
 
 
 class Load(Snapshot):
@@ -80,6 +81,11 @@ class Load(Snapshot):
         table = self._tables[name]
         return self._write(name, rows.to(StructType.fromDDL(table["schema"])), table["folders"][:keep], options)
 
+    def narrow(self, name: str, columns: Iterable[str], whole: str) -> None:
+        """Leave a table only these `columns`. The same files can still be read in full, as the table `whole`."""
+        self._tables[whole] = self._tables[name] | {"written_as": name}
+        self._tables[name]["schema"] = self[whole].select(*columns).schema.toDDL()
+
     def fill_if_empty(self, name: str, rows: DataFrame) -> None:
         """Store `rows` only if the table is missing or has no row."""
         if name not in self or self[name].isEmpty():

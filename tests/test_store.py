@@ -71,3 +71,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     files = materialize(session.range(3)).inputFiles()
     assert files and all(Path(file.removeprefix("file://")).is_relative_to(tmp_path) for file in files)
+
+
+def test_a_narrowed_table_shares_its_files_with_the_whole_one(spark, store):
+    with store.load() as load:
+        load.replace("short", spark.range(1).selectExpr("id", "'a' AS origin"))
+        load.narrow("short", ["id"], whole="long")
+        load.append("short", spark.range(1, 2))
+    tables = store.snapshot()
+    assert sorted(tables["short"].collect()) == [(0,), (1,)]
+    assert tables["long"].collect() == [(0, "a")]
+    assert tables.folders("long") == tables.folders("short")[:1]
+    assert store.superseded_folders(keep_from=tables.version) == []
