@@ -62,6 +62,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 def work_done(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int, int]]:
     """For each stage that `job` runs, the rows that it reads from tables and the rows that it shuffles."""
+    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages_of(spark, job)]
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Spark's figures for each stage that `job` runs."""
     context, group = spark.sparkContext, uuid4().hex
     context.setJobGroup(group, "measured")
     job()
@@ -69,5 +74,4 @@ def work_done(spark: SparkSession, job: Callable[[], object]) -> list[tuple[int,
     tracker, records = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
     # In a long session Spark forgets skipped stages at once.
-    attempts = map(records.lastStageAttempt, filter(tracker.getStageInfo, stages))
-    return [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in attempts]
+    return list(map(records.lastStageAttempt, filter(tracker.getStageInfo, stages)))
