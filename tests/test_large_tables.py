@@ -6,7 +6,8 @@ import pytest
 
 from countinghouse.operators import joins
 from countinghouse.plans import queries
-from tests.comparison import assert_matches_sql, stages_of
+from countinghouse.sources.scratch import materialize
+from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
 from tests.made_up import messy_bank, write_landed
 
 BULKY_ROWS, BULKY_CHARACTERS = 2000, 2000
@@ -40,3 +41,11 @@ def bulk_shuffles_of_query(spark, query, folder: str) -> int:
 
 def test_cleaning_does_not_shuffle_faultless_rows(shuffling_spark, bulky_dir):
     assert bulk_shuffles_of_query(shuffling_spark, queries.silver_transactions, bulky_dir) == 0
+
+
+def test_removing_a_few_keys_does_not_shuffle_the_other_rows(shuffling_spark):
+    table = materialize(shuffling_spark.range(5000).selectExpr("id", "nullif(id, 0) AS key"))
+    unwanted, kept = materialize(table.where("id < 10")), []
+    stages = work_done(shuffling_spark, lambda: kept.extend(rows_of(joins.without_keys(table, unwanted, ["key"]))))
+    assert kept == rows_of(table.where("id >= 10 OR key IS NULL"))
+    assert sum(shuffled for _, shuffled in stages) < 100
