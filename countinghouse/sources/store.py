@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from countinghouse.sources.files import Folder
 from countinghouse.sources.scratch import scratch_folder, small_table
 
+# Every load is kept, so size counts for more than the last bit of speed.
+COMPRESSION = "zstd"
+
 
 class NotLoaded(KeyError):
     """A store does not hold the table or layer that was asked for."""
@@ -94,7 +97,7 @@ class Load(Snapshot):
     def _write(self, name: str, rows: DataFrame, kept: list[str], options: Mapping | None = None) -> DataFrame:
         folder = f"{self.version:08d}-{uuid4().hex[:12]}"
         path = f"{self._root}/{name}/{folder}"
-        rows.write.options(**options or {}).parquet(path)
+        rows.write.option("compression", COMPRESSION).options(**options or {}).parquet(path)
         schema = rows.schema.toNullable().toDDL()
         self._tables[name] = {"schema": schema, "folders": [*kept, folder]}
         return self.spark.read.schema(schema).parquet(path)

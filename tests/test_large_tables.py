@@ -1,6 +1,7 @@
 """Tables that count as large give the same results as any other, with less shuffling and smaller tasks."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -49,3 +50,10 @@ def test_removing_a_few_keys_does_not_shuffle_the_other_rows(shuffling_spark):
     stages = work_done(shuffling_spark, lambda: kept.extend(rows_of(joins.without_keys(table, unwanted, ["key"]))))
     assert kept == rows_of(table.where("id >= 10 OR key IS NULL"))
     assert sum(shuffled for _, shuffled in stages) < 100
+
+
+def test_stored_text_takes_little_more_room_than_its_information(spark, store, bulky_dir):
+    with store.load() as load:
+        load.replace("rows", spark.read.parquet(f"{bulky_dir}/raw_transactions.parquet"))
+    stored_bytes = sum(file.stat().st_size for file in Path(store.location).rglob("*.parquet"))
+    assert 0 < stored_bytes < 0.7 * BULKY_ROWS * BULKY_CHARACTERS
