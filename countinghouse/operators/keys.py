@@ -24,8 +24,10 @@ def with_surrogate_key(df: DataFrame, name: str, natural_key: Column, bucket_dig
     bucket = F.substring(F.md5(natural_key), 1, bucket_digits)
     sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
     offsets = sizes.select("_bucket", _rows_before("_bucket").alias("_offset"))
+    # The bucket and the natural key are computed again after the shuffle, so that they need not travel with each row.
     return (
-        df.withColumn("_bucket", bucket)
+        df.repartition(bucket)
+        .withColumn("_bucket", bucket)
         .withColumn(name, F.row_number().over(Window.partitionBy("_bucket").orderBy(natural_key)))
         .join(F.broadcast(offsets), "_bucket", "left")
         .withColumn(name, F.col("_offset") + F.col(name))

@@ -4,8 +4,10 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from countinghouse.operators import joins
+from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
 from countinghouse.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
@@ -57,3 +59,9 @@ def test_stored_text_takes_little_more_room_than_its_information(spark, store, b
         load.replace("rows", spark.read.parquet(f"{bulky_dir}/raw_transactions.parquet"))
     stored_bytes = sum(file.stat().st_size for file in Path(store.location).rglob("*.parquet"))
     assert 0 < stored_bytes < 0.7 * BULKY_ROWS * BULKY_CHARACTERS
+
+
+def test_numbering_shuffles_a_natural_key_once(spark, bulky_dir):
+    names = spark.read.parquet(f"{bulky_dir}/raw_transactions.parquet").select("merchant_name")
+    numbered = with_surrogate_key(names.where("length(merchant_name) > 100"), "key", F.upper("merchant_name"))
+    assert bulk_shuffles(spark, numbered.collect) == 1
