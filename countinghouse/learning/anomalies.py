@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.text import upper
 from countinghouse.operators.aggregate import sums_of, totals
-from countinghouse.operators.joins import lookup
+from countinghouse.operators.joins import lookup, prefilter
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.sources.scratch import materialize
 
@@ -26,6 +26,8 @@ CHOICE_PRIOR_BOUNDS = (0.02, 1000.0)
 MIN_SPREAD = 0.1
 # In nats: a chance of one in a thousand, which is about the most that one aspect flags of ordinary transactions.
 DEFAULT_THRESHOLD = math.log(1000)
+# Surprises are shown, and compared with the threshold, to this many decimal places.
+DECIMALS = 3
 
 
 def _label(name: str) -> Column:
@@ -43,7 +45,8 @@ def _observations(transactions: DataFrame) -> DataFrame:
         "merchant": _label("merchant_name"),
         "log_amount": F.log1p(F.abs("amount")),
     }
-    rows = materialize(well_formed.drop("is_valid_account").withColumns(features))
+    # Stored by account, the rows add up to few totals before those are shuffled. Rebalancing splits busy accounts.
+    rows = materialize(well_formed.drop("is_valid_account").hint("rebalance", "account_id").withColumns(features))
     spread = F.greatest(F.stddev_pop("log_amount"), F.lit(MIN_SPREAD))
     types = materialize(totals(rows, "type", type_mean=F.avg("log_amount"), type_spread=spread))
     typed = lookup(rows, types, ["type"], spread_by="transaction_id")
@@ -61,14 +64,18 @@ def _prior_weights(cells: DataFrame, shares: DataFrame) -> DataFrame:
     return both.select("aspect", F.greatest(F.least(estimate, highest), lowest).alias("prior"))
 
 
-def _choice_surprises(habits: DataFrame) -> DataFrame:
-    """The `surprise` of each `value` that an `account` chose in an `aspect`. A missing value is no choice.
+def _choices(rows: DataFrame) -> DataFrame:
+    """The `uses` of each `value` that an `account` chose in an `aspect`. A missing value is no choice."""
+    chosen = rows.unpivot("account", CHOICES, "aspect", "value").where(F.col("value") != "")
+    return materialize(totals(chosen, "aspect", "account", "value", uses=F.count("*")))
+
+
+def _choice_surprises(cells: DataFrame) -> DataFrame:
+    """The `surprise` of any value with so many `uses` among the `_choices` of an `account` in an `aspect`.
 
     All uses of the value are set aside, so that a second payment to a strange merchant does not excuse the first.
     The chance is that of the account's other values that are no more common, and of all that it has yet to use.
     """
-    chosen = habits.unpivot(["account", "uses"], CHOICES, "aspect", "value").where(F.col("value") != "")
-    cells = materialize(totals(chosen, "aspect", "account", "value", **sums_of("uses")))
     # The two broadcast tables have one row per aspect.
     in_bank = totals(cells, "aspect", "value", **sums_of("uses"))
     in_bank = in_bank.join(F.broadcast(totals(cells, "aspect", all_uses=F.sum("uses"))), "aspect")
@@ -84,49 +91,73 @@ def _choice_surprises(habits: DataFrame) -> DataFrame:
     surprises = counts.join(F.broadcast(_prior_weights(cells, shares)), "aspect").select(
         "aspect", "account", "uses", (-F.log(chance)).alias("surprise")
     )
-    telling = surprises.where(F.col("surprise") > 0)
-    return materialize(lookup(cells, telling, ["aspect", "account", "uses"], spread_by="value", how="inner"))
+    return materialize(surprises.where(F.col("surprise") > 0))
+
+
+def _judge_size(size: Column) -> tuple[Column, Column]:
+    """What is usual for an account apart from one transaction of this `size`, and the surprise of that one."""
+    evidence = F.col("uses") - 1 + PRIOR_WEIGHT
+    usual_size = (F.col("size_sum") - size) / evidence
+    size_variance = (F.col("size_squares") - size**2 + PRIOR_WEIGHT) / evidence - usual_size**2
+    return usual_size, (size - usual_size) ** 2 / (2 * size_variance)
 
 
-def _profiles(rows: DataFrame) -> DataFrame:
+def _accounts_reaching(threshold: float, accounts: DataFrame, telling: DataFrame) -> DataFrame:
+    """The accounts with a surprise that may round to `threshold` or more.
+
+    An amount is the more surprising the further it lies from its account's mean, so the two extremes decide.
+    """
+    least = threshold - 10**-DECIMALS
+    by_amount = F.greatest(*(_judge_size(F.col(extreme))[1] for extreme in ("smallest", "largest"))) >= least
+    by_choice = telling.where(F.col("surprise") >= least)
+    return materialize(accounts.where(by_amount).select("account").union(by_choice.select("account")))
+
+
+def _profiles(rows: DataFrame, accounts: DataFrame, cells: DataFrame, telling: DataFrame) -> DataFrame:
     """Per account and combination of choices: the surprise of each choice, and the account's size moments."""
-    moments = {"uses": F.count("*"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
-    habits = materialize(totals(rows, "account", *CHOICES, **moments))
-    surprises = _choice_surprises(habits)
+    habits = materialize(rows.select("account", *CHOICES).distinct())
+    surprises = materialize(lookup(cells, telling, ["aspect", "account", "uses"], spread_by="value", how="inner"))
     profiles = habits.select("account", *CHOICES, F.xxhash64(*CHOICES).alias("combination"))
     for aspect in CHOICES:
         of_aspect = surprises.where(F.col("aspect") == aspect).select("account", "value", "surprise")
         of_aspect = of_aspect.toDF("account", aspect, f"{aspect}_surprise")
         profiles = lookup(profiles, of_aspect, ["account", aspect], spread_by="combination", keys_like=habits)
-    accounts = totals(habits, "account", **sums_of(*moments))
     return lookup(profiles, accounts, ["account"], spread_by="combination", keys_like=habits)
 
 
-def score_transactions(transactions: DataFrame) -> DataFrame:
+def score_transactions(transactions: DataFrame, threshold: float | None = None) -> DataFrame:
     """Every well-formed silver transaction with how surprising, in nats, its amount, sign, channel and merchant are.
 
     `anomaly_score` is the largest of the four and `reason` its name. `typical_amount` is what the account usually
-    moves in that transaction type.
+    moves in that transaction type. With a `threshold`, only the transactions that reach it are returned: all are
+    learned from and all accounts are judged, but the rows of accounts that stay below it are not joined to a profile.
     """
     rows = _observations(transactions)
-    profiled = lookup(rows, _profiles(rows), ["account", *CHOICES], spread_by="transaction_id")
-
-    size, evidence = F.col("size"), F.col("uses") - 1 + PRIOR_WEIGHT
-    usual_size = (F.col("size_sum") - size) / evidence
-    size_variance = (F.col("size_squares") - size**2 + PRIOR_WEIGHT) / evidence - usual_size**2
+    moments = {"uses": F.count("*"), "size_sum": F.sum("size"), "size_squares": F.sum(F.pow("size", 2))}
+    accounts = materialize(totals(rows, "account", **moments, smallest=F.min("size"), largest=F.max("size")))
+    cells = _choices(rows)
+    telling = _choice_surprises(cells)
+    tables = [rows, accounts, cells, telling]
+    if threshold is not None:
+        reaching = _accounts_reaching(threshold, accounts, telling)
+        tables = [prefilter(table, "account", reaching) for table in tables]
+    profiled = lookup(tables[0], _profiles(*tables), ["account", *CHOICES], spread_by="transaction_id")
+
+    usual_size, amount_surprise = _judge_size(F.col("size"))
     surprises = {
-        "amount": (size - usual_size) ** 2 / (2 * size_variance),
+        "amount": amount_surprise,
         **{aspect: F.coalesce(f"{aspect}_surprise", F.lit(0.0)) for aspect in CHOICES},
     }
     scored = profiled.select(
         *[name for name in transactions.columns if name != "is_valid_account"],
         F.round(F.expm1(F.col("type_mean") + usual_size * F.col("type_spread")), 2).alias("typical_amount"),
-        *[F.round(surprise, 3).alias(f"{aspect}_surprise") for aspect, surprise in surprises.items()],
+        *[F.round(surprise, DECIMALS).alias(f"{aspect}_surprise") for aspect, surprise in surprises.items()],
     )
     ranked = [F.struct(F.col(f"{name}_surprise").alias("nats"), F.lit(name).alias("aspect")) for name in surprises]
-    return scored.withColumns({"anomaly_score": F.greatest(*ranked)["nats"], "reason": F.greatest(*ranked)["aspect"]})
+    scored = scored.withColumns({"anomaly_score": F.greatest(*ranked)["nats"], "reason": F.greatest(*ranked)["aspect"]})
+    return scored if threshold is None else scored.where(F.col("anomaly_score") >= threshold)
 
 
 def unusual_transactions(wh: Warehouse, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """The transactions whose `anomaly_score` reaches `threshold`, for an analyst to look at."""
-    return score_transactions(wh.silver("transactions")).where(F.col("anomaly_score") >= threshold)
+    return score_transactions(wh.whole_silver("transactions"), threshold)

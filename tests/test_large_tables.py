@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from countinghouse.learning.anomalies import score_transactions
 from countinghouse.operators import joins
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
@@ -65,3 +66,24 @@ def test_numbering_shuffles_a_natural_key_once(spark, bulky_dir):
     names = spark.read.parquet(f"{bulky_dir}/raw_transactions.parquet").select("merchant_name")
     numbered = with_surrogate_key(names.where("length(merchant_name) > 100"), "key", F.upper("merchant_name"))
     assert bulk_shuffles(spark, numbered.collect) == 1
+
+
+def test_a_threshold_spares_the_rows_of_ordinary_accounts_and_loses_no_other(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    columns = {
+        "transaction_id": "string(id)",
+        "account_id": "string(id % 100)",
+        "transaction_date": "DATE'2024-05-06'",
+        "transaction_type": "'Debit'",
+        "amount": "CAST(CASE id WHEN 1 THEN 90000 WHEN 2 THEN 0 ELSE 50 + id % 7 END AS decimal(18,2))",
+        "merchant_name": "string(if(id = 3, 9, id % 10))",
+        "transaction_channel": "'Online'",
+        "is_valid_account": "true",
+    }
+    rows = materialize(session.range(20_000).selectExpr(*columns.values()).toDF(*columns))
+    flagged = []
+    stages = work_done(session, lambda: flagged.extend(rows_of(score_transactions(rows, 7))))
+    assert [row[0] for row in flagged] == ["1", "2", "3"]
+    assert flagged == rows_of(score_transactions(rows).where("anomaly_score >= 7"))
+    assert sum(shuffled >= 20_000 for _, shuffled in stages) == 1
