@@ -82,10 +82,15 @@ def lookup(
     salted_key = ["_slot", "_salt", *on]
     salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again sends each row to the same place.
-    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts)).drop("_slot")
     # Stating that the copies are unique lets Catalyst drop the whole lookup if no column of it is used.
     copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).dropDuplicates(salted_key)
-    return spread.join(copies, salted_key, how).drop("_slot", "_salt")
+    theirs = {name: f"_their_{name}" for name in salted_key}
+    # The slot of `rows` is computed on both sides of the shuffle, so that it need not travel with each of them.
+    ours = [slot, *map(F.col, salted_key[1:])]
+    matches = [own == F.col(other) for own, other in zip(ours, theirs.values(), strict=True)]
+    joined = spread.join(copies.withColumnsRenamed(theirs), matches, how)
+    return joined.select(*on, *[name for name in (*rows.columns, *table.columns) if name not in on])
 
 
 def _busy_slots(slots: DataFrame) -> DataFrame:

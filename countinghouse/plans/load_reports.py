@@ -70,7 +70,8 @@ def silver_report(wh: Warehouse) -> DataFrame:
 
 def gold_report(wh: Warehouse) -> DataFrame:
     """Each gold table's rows, unresolved keys and measure total; null where a figure does not apply."""
-    days = wh.gold("dim_date").select("DateKey", "FullDate")
+    # The calendar never grows with the data, so no fact is shuffled to meet it.
+    days = F.broadcast(wh.gold("dim_date").select("DateKey", "FullDate"))
     parts = []
     for table, columns in GOLD.items():
         rows = wh.gold(table)

@@ -1,6 +1,7 @@
 """Tables that count as large give the same results as any other, with less shuffling and smaller tasks."""
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,9 @@ from countinghouse.learning.anomalies import score_transactions
 from countinghouse.operators import joins
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
+from countinghouse.plans.load_reports import gold_report
+from countinghouse.plans.warehouse import Warehouse
+from countinghouse.schema import GOLD, ddl
 from countinghouse.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
 from tests.made_up import messy_bank, write_landed
@@ -87,3 +91,9 @@ def test_a_threshold_spares_the_rows_of_ordinary_accounts_and_loses_no_other(spa
     assert [row[0] for row in flagged] == ["1", "2", "3"]
     assert flagged == rows_of(score_transactions(rows).where("anomaly_score >= 7"))
     assert sum(shuffled >= 20_000 for _, shuffled in stages) == 1
+
+
+def test_no_fact_is_shuffled_to_meet_the_calendar(shuffling_spark):
+    stored = {f"gold.{name}": shuffling_spark.createDataFrame([], ddl(columns)) for name, columns in GOLD.items()}
+    plan = gold_report(Warehouse(shuffling_spark, stored))._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
