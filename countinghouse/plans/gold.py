@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countinghouse.functions.dates import age_on, date_key
 from countinghouse.functions.text import upper
 from countinghouse.operators.cleanse import mask_invalid
-from countinghouse.operators.joins import MATCH_ID, lookup_id
+from countinghouse.operators.joins import MATCH_ID, is_large, lookup_id
 from countinghouse.sources.scratch import materialize
 
 if TYPE_CHECKING:
@@ -101,12 +101,12 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
         return lookup_id(rows, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
 
     # The rows that posting drops must not leave gaps in the numbers.
-    dated = as_fact_rows(wh.silver("transactions"))
-    if "silver.transactions" in wh.stored:
-        return posted(numbered(dated.where("is_valid_account")))
-    # Without a stored flag, posting has to find those rows. Numbering reads twice, so what is posted is stored first.
-    rows = posted(dated.drop("is_valid_account"))
-    return numbered(materialize(rows) if "TransactionKey" in wh.numbered else rows)
+    is_numbered = "TransactionKey" in wh.numbered
+    if "silver.transactions" in wh.stored or (is_numbered and is_large(wh.bronze("transactions"))):
+        return posted(numbered(as_fact_rows(wh.whole_silver("transactions")).where("is_valid_account")))
+    # The flag would cost a shuffle here, so posting finds those rows. Numbering reads twice, so they are stored first.
+    rows = posted(as_fact_rows(wh.silver("transactions")).drop("is_valid_account"))
+    return numbered(materialize(rows) if is_numbered else rows)
 
 
 def fact_loans(wh: Warehouse) -> DataFrame:

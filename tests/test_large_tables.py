@@ -97,3 +97,7 @@ def test_no_fact_is_shuffled_to_meet_the_calendar(shuffling_spark):
     stored = {f"gold.{name}": shuffling_spark.createDataFrame([], ddl(columns)) for name, columns in GOLD.items()}
     plan = gold_report(Warehouse(shuffling_spark, stored))._jdf.queryExecution().executedPlan().toString()
     assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
+
+
+def test_the_fact_is_shuffled_only_to_number_link_and_show_it(shuffling_spark, bulky_dir):
+    assert bulk_shuffles_of_query(shuffling_spark, queries.fact_transactions, bulky_dir) == 3
