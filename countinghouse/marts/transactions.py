@@ -7,7 +7,7 @@ from countinghouse.functions.dates import month_start
 from countinghouse.functions.numbers import money_sum, money_times, ratio
 from countinghouse.functions.text import upper
 from countinghouse.operators.aggregate import Measures, summarize_children, sums_of, totals, totals_ignoring_case
-from countinghouse.operators.joins import lookup
+from countinghouse.operators.joins import in_small_parts, lookup
 from countinghouse.plans.warehouse import Warehouse
 
 
@@ -115,11 +115,11 @@ def dashboard_transaction_totals(wh: Warehouse) -> DataFrame:
     region and 1 for the channel.
     """
     activity = monthly_account_activity(wh, upper("TransactionChannel").alias("channel"))
-    attributes = ("month_start", "region", "channel")
-    cube = activity.cube(*attributes).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("transaction_count").alias("transaction_count"),
-        F.sum("total_amount").alias("total_amount"),
-        F.count_distinct("CustomerKey").alias("customer_count"),
-    )
-    return cube.select("rolled_up", *attributes, "transaction_count", "total_amount", "customer_count")
+    attributes, volume = {"month_start": 4, "region": 2, "channel": 1}, sums_of(*_volume())
+    # A customer has at most one row per combination, and all are in one task, so their eight copies need no shuffle.
+    cells = totals(activity, "CustomerKey", *attributes, **volume)
+    together = in_small_parts(cells, "CustomerKey", sized_like=activity)
+    copies = together.withColumn("rolled_up", F.explode(F.lit(list(range(2 ** len(attributes))))))
+    shown = {name: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(name)) for name, bit in attributes.items()}
+    per_customer = totals(copies.withColumns(shown), "CustomerKey", "rolled_up", *attributes, **volume)
+    return totals(per_customer, "rolled_up", *attributes, **volume, customer_count=F.count("CustomerKey"))

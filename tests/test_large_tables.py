@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.learning.anomalies import score_transactions
+from countinghouse.marts.queries import dashboard_transaction_totals
 from countinghouse.operators import joins
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
@@ -101,3 +102,15 @@ def test_no_fact_is_shuffled_to_meet_the_calendar(shuffling_spark):
 
 def test_the_fact_is_shuffled_only_to_number_link_and_show_it(shuffling_spark, bulky_dir):
     assert bulk_shuffles_of_query(shuffling_spark, queries.fact_transactions, bulky_dir) == 3
+
+
+def test_dashboard_totals_shuffle_no_copy_per_filter(shuffling_spark, tmp_path):
+    accounts = [{"account_id": f"A{n}", "customer_id": f"C{n}"} for n in range(500)]
+    paid = [{"transaction_id": f"T{n}", "transaction_date": "2024-05-06", **row} for n, row in enumerate(accounts)]
+    folder = write_landed(tmp_path, {"raw_customers": accounts[5:], "raw_accounts": accounts, "raw_transactions": paid})
+
+    def compare() -> None:
+        result = dashboard_transaction_totals(shuffling_spark, folder)
+        assert_matches_sql(result, folder, "dashboard_transaction_totals")
+
+    assert max(shuffled for _, shuffled in work_done(shuffling_spark, compare)) <= len(paid)
