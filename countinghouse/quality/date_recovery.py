@@ -9,9 +9,11 @@ from countinghouse.functions.dates import parse_date, parse_format
 from countinghouse.functions.text import folded, is_filled, upper
 from countinghouse.operators.aggregate import labelled, stack
 from countinghouse.operators.dedupe import keep_first
+from countinghouse.operators.joins import is_large, prefilter
 from countinghouse.plans.gold import RECORD_ID
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.schema import ENTITIES, Entity, silver_columns_of_type
+from countinghouse.sources.scratch import materialize
 
 # The date without which a record is left out of its fact.
 FACT_DATES = ("transaction_date", "loan_start_date", "complaint_date")
@@ -33,9 +35,14 @@ def recovered_dates(wh: Warehouse, formats: Sequence[str]) -> DataFrame:
 def _unread_dates(wh: Warehouse, entity: Entity) -> DataFrame:
     dates, raw = silver_columns_of_type(entity.name, "date"), wh.bronze(entity.name)
     texts = {f"raw_{name}": F.when(is_filled(name) & parse_date(name).isNull(), F.col(name)) for name in dates}
-    rows = raw.where(is_filled(entity.id_column)).withColumns({RECORD_ID: folded(entity.id_column), **texts})
-    kept = keep_first(rows, [RECORD_ID], "row_no").select(RECORD_ID, *texts).dropna(how="all", subset=list(texts))
+    rows = raw.where(is_filled(entity.id_column)).withColumn(RECORD_ID, folded(entity.id_column))
     silver = wh.silver(entity.name).withColumns({RECORD_ID: upper(entity.id_column), "id": F.col(entity.id_column)})
+    if is_large(raw):
+        # Only an id with an unread date in some row can have one in its first.
+        unread = materialize(rows.withColumns(texts).dropna(how="all", subset=list(texts)).select(RECORD_ID))
+        rows, silver = prefilter(rows, RECORD_ID, unread), prefilter(silver, RECORD_ID, unread)
+    firsts = keep_first(rows.withColumns(texts), [RECORD_ID], "row_no")
+    kept = firsts.select(RECORD_ID, *texts).dropna(how="all", subset=list(texts))
     may_be_fact = F.col("is_valid_account") if "is_valid_account" in silver.columns else F.lit(True)
 
     def entry(name: str) -> Column:

@@ -14,7 +14,8 @@ from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
 from countinghouse.plans.load_reports import gold_report
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.schema import GOLD, ddl
+from countinghouse.quality.date_recovery import recovered_dates
+from countinghouse.schema import ENTITIES, GOLD, ddl
 from countinghouse.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
 from tests.made_up import messy_bank, write_landed
@@ -114,3 +115,14 @@ def test_dashboard_totals_shuffle_no_copy_per_filter(shuffling_spark, tmp_path):
         assert_matches_sql(result, folder, "dashboard_transaction_totals")
 
     assert max(shuffled for _, shuffled in work_done(shuffling_spark, compare)) <= len(paid)
+
+
+def test_only_ids_with_an_unread_date_are_shuffled_to_report_it(shuffling_spark, bulky_dir):
+    raw, formats = Warehouse.over_landed(shuffling_spark, bulky_dir), queries.EXTRA_DATE_FORMATS
+    source = Warehouse(shuffling_spark, raw.stored, date_formats=formats)
+    wh = source.reading({f"silver.{name}": materialize(source.silver(name)) for name in ENTITIES})
+
+    def compare() -> None:
+        assert_matches_sql(recovered_dates(wh, formats), bulky_dir, "load_extra_date_formats")
+
+    assert max(shuffled for _, shuffled in work_done(shuffling_spark, compare)) < BULKY_ROWS
