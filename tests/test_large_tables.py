@@ -15,6 +15,7 @@ from countinghouse.plans import queries
 from countinghouse.plans.load_reports import gold_report
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality.date_recovery import recovered_dates
+from countinghouse.quality.queries import quality_gate
 from countinghouse.schema import ENTITIES, GOLD, ddl
 from countinghouse.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
@@ -126,3 +127,7 @@ def test_only_ids_with_an_unread_date_are_shuffled_to_report_it(shuffling_spark,
         assert_matches_sql(recovered_dates(wh, formats), bulky_dir, "load_extra_date_formats")
 
     assert max(shuffled for _, shuffled in work_done(shuffling_spark, compare)) < BULKY_ROWS
+
+
+def test_a_gated_load_shuffles_transactions_only_to_number_and_link_them(shuffling_spark, bulky_dir):
+    assert bulk_shuffles_of_query(shuffling_spark, quality_gate, bulky_dir) == 2
