@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from countinghouse.incremental import queries as incremental
 from countinghouse.learning.anomalies import score_transactions
 from countinghouse.marts.queries import dashboard_transaction_totals
 from countinghouse.operators import joins
@@ -131,3 +132,7 @@ def test_only_ids_with_an_unread_date_are_shuffled_to_report_it(shuffling_spark,
 
 def test_a_gated_load_shuffles_transactions_only_to_number_and_link_them(shuffling_spark, bulky_dir):
     assert bulk_shuffles_of_query(shuffling_spark, quality_gate, bulky_dir) == 2
+
+
+def test_recovering_orphans_shuffles_other_transactions_only_to_load_the_fact(shuffling_spark, bulky_dir):
+    assert bulk_shuffles_of_query(shuffling_spark, incremental.recover_orphan_transactions, bulky_dir) == 2
