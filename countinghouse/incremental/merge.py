@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.incremental.tiers import TieredTable
-from countinghouse.operators.joins import MATCH_ID, key_ranges, prefilter
+from countinghouse.operators.joins import MATCH_ID, key_ranges, prefilter, without_keys
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import Load, Snapshot
 
@@ -54,6 +54,8 @@ class MergedTable:
         if self._retired.name not in snapshot:
             return rows
         retired = snapshot[self._retired.name].where(nearby)
+        if wanted is None:
+            return without_keys(rows, retired, [MATCH_ID, self.precedence])
         return rows.join(retired, [MATCH_ID, self.precedence], "left_anti").select(*rows.columns)
 
     def merge(self, load: Load, incoming: DataFrame) -> Changes:

@@ -7,7 +7,7 @@ from countinghouse.functions.text import upper
 from countinghouse.incremental.deliveries import DEFAULT_LOADS, catch_up, set_aside
 from countinghouse.incremental.merge import MergedTable
 from countinghouse.operators.joins import MATCH_ID
-from countinghouse.plans.silver import first_occurrences, flag_accounts, rejected_rows
+from countinghouse.plans.silver import clean_rows, rejected_rows
 from countinghouse.schema import SILVER, TRANSACTIONS
 from countinghouse.session import together
 from countinghouse.sources.store import Load, TableStore
@@ -18,7 +18,7 @@ REJECTED = "rejected.transaction_deliveries"
 
 def merge_transactions(load: Load, delivery: DataFrame, account_ids: DataFrame) -> None:
     """Clean raw transactions and merge them. A row replaces a stored one only if its `row_no` is lower."""
-    clean = flag_accounts(first_occurrences(delivery, TRANSACTIONS), account_ids, delivery).withColumns(
+    clean = clean_rows(delivery, TRANSACTIONS, account_ids, sifted=True).withColumns(
         {MATCH_ID: upper("transaction_id"), "delivery_days": F.datediff("extract_date", "transaction_date")}
     )
     together(

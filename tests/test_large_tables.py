@@ -136,3 +136,7 @@ def test_a_gated_load_shuffles_transactions_only_to_number_and_link_them(shuffli
 
 def test_recovering_orphans_shuffles_other_transactions_only_to_load_the_fact(shuffling_spark, bulky_dir):
     assert bulk_shuffles_of_query(shuffling_spark, incremental.recover_orphan_transactions, bulky_dir) == 2
+
+
+def test_a_delivery_is_shuffled_only_to_merge_it(shuffling_spark, bulky_dir):
+    assert bulk_shuffles_of_query(shuffling_spark, incremental.incremental_transaction_load, bulky_dir) == 1
