@@ -30,5 +30,5 @@ def sift_repeats(df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
 
 def repeated_keys(df: DataFrame, key: Column) -> DataFrame:
     """The non-null values of `key` that occur in more than one row, as `key` and `row_count`."""
-    counts = df.groupBy(key.alias("key")).agg(F.count("*").alias("row_count"))
+    counts = key_counts(df.select(key.alias("key")))
     return counts.where(F.col("key").isNotNull() & (F.col("row_count") > 1))

@@ -11,6 +11,7 @@ from countinghouse.incremental import queries as incremental
 from countinghouse.learning.anomalies import score_transactions
 from countinghouse.marts.queries import dashboard_transaction_totals
 from countinghouse.operators import joins
+from countinghouse.operators.dedupe import repeated_keys
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
 from countinghouse.plans.load_reports import gold_report
@@ -140,3 +141,21 @@ def test_recovering_orphans_shuffles_other_transactions_only_to_load_the_fact(sh
 
 def test_a_delivery_is_shuffled_only_to_merge_it(shuffling_spark, bulky_dir):
     assert bulk_shuffles_of_query(shuffling_spark, incremental.incremental_transaction_load, bulky_dir) == 1
+
+
+@pytest.fixture
+def many_ids(spark, monkeypatch):
+    """One file of different ids, but for a thousand copies of "0" in every ten thousand rows."""
+    monkeypatch.setattr(joins, "TASK_BYTES", 20_000)
+    return materialize(spark.range(50_000, numPartitions=1).selectExpr("string(if(id % 10 = 0, 0, id)) AS account_id"))
+
+
+def most_rows_per_task(spark, job) -> float:
+    """The most rows that the tasks of any stage of `job` receive from a shuffle, on average."""
+    return max(stage.shuffleReadRecords() / max(stage.numTasks(), 1) for stage in stages_of(spark, job))
+
+
+def test_repeated_keys_are_counted_in_small_parts(spark, many_ids):
+    repeated = repeated_keys(many_ids, F.col("account_id"))
+    assert most_rows_per_task(spark, repeated.collect) < 10_000
+    assert rows_of(repeated) == [("0", 5000)]
