@@ -7,20 +7,25 @@ from countinghouse.functions.numbers import money_sum, zero_if_null
 from countinghouse.functions.text import is_filled
 from countinghouse.marts.views import VIEWS
 from countinghouse.operators.aggregate import labelled, stack, sums_of, totals
+from countinghouse.operators.joins import key_counts
 from countinghouse.plans.warehouse import Warehouse
-from countinghouse.schema import ENTITIES, GOLD, silver_columns_of_type
+from countinghouse.schema import ENTITIES, GOLD, Entity, silver_columns_of_type
 from countinghouse.sources.scratch import small_table
 
 FACT_MEASURES = {"fact_transactions": "Amount", "fact_loans": "LoanAmount", "fact_complaints": "ResolutionDays"}
 
 
+def _frequencies(raw: DataFrame, entity: Entity) -> DataFrame:
+    """In how many `rows` each `value` of each source column occurs. Ids seldom repeat, and are counted apart."""
+    ids = [table.id_column for table in (entity, *entity.parents)]
+    others = raw.unpivot([], [name for name in entity.columns if name not in ids], "column_name", "value")
+    parts = [labelled(key_counts(raw.select(name)).toDF("value", "rows"), column_name=name) for name in ids]
+    return labelled(stack([*parts, totals(others, "column_name", "value", rows=F.count("*"))]), entity=entity.name)
+
+
 def bronze_report(wh: Warehouse) -> DataFrame:
     """Control totals for each source column, to compare with those of the sending system."""
-    values = stack(
-        labelled(wh.bronze(name).unpivot([], entity.columns, "column_name", "value"), entity=name)
-        for name, entity in ENTITIES.items()
-    )
-    frequencies = totals(values, "entity", "column_name", "value", rows=F.count("*"))
+    frequencies = stack(_frequencies(wh.bronze(name), entity) for name, entity in ENTITIES.items())
     # Listing every column keeps a row for each column of an empty table.
     every_column = small_table(
         wh.spark,

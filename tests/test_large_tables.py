@@ -14,14 +14,14 @@ from countinghouse.operators import joins
 from countinghouse.operators.dedupe import repeated_keys
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
-from countinghouse.plans.load_reports import gold_report
+from countinghouse.plans.load_reports import bronze_report, gold_report
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality.date_recovery import recovered_dates
 from countinghouse.quality.queries import quality_gate
 from countinghouse.schema import ENTITIES, GOLD, ddl
 from countinghouse.sources.scratch import materialize
 from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
-from tests.made_up import messy_bank, write_landed
+from tests.made_up import messy_bank, small_warehouse, write_landed
 
 BULKY_ROWS, BULKY_CHARACTERS = 2000, 2000
 
@@ -159,3 +159,11 @@ def test_repeated_keys_are_counted_in_small_parts(spark, many_ids):
     repeated = repeated_keys(many_ids, F.col("account_id"))
     assert most_rows_per_task(spark, repeated.collect) < 10_000
     assert rows_of(repeated) == [("0", 5000)]
+
+
+def test_control_totals_count_ids_in_small_parts(spark, many_ids):
+    others = dict.fromkeys(ENTITIES["accounts"].columns[1:], F.lit(None).cast("string"))
+    wh, rows = small_warehouse(spark).reading({"bronze.accounts": many_ids.withColumns(others)}), []
+    assert most_rows_per_task(spark, lambda: rows.extend(rows_of(bronze_report(wh).drop("total_chars")))) < 10_000
+    assert ("accounts", "account_id", 50_000, 0, 45_001) in rows
+    assert ("accounts", "customer_id", 50_000, 50_000, 0) in rows
