@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.text import any_too_wide, blank_to_null, upper
+from countinghouse.operators.dedupe import sift_repeats
+from countinghouse.operators.joins import is_large
 from countinghouse.schema import Columns
 
 
@@ -36,6 +38,10 @@ def check_constraints(df: DataFrame, key: str, widths: Mapping[str, int]) -> Dat
 
 def require_primary_key(df: DataFrame, key: str) -> None:
     """Raise `ConstraintViolation` unless `key` is filled and unique."""
+    if is_large(df):
+        compared = upper(blank_to_null(key))
+        doubtful, _ = sift_repeats(df.where(compared.isNotNull()), compared)
+        df = doubtful.union(df.where(compared.isNull()))
     found = check_constraints(df, key, {}).first()
     if not found.accepted:
         raise ConstraintViolation(

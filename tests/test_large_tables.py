@@ -11,6 +11,7 @@ from countinghouse.incremental import queries as incremental
 from countinghouse.learning.anomalies import score_transactions
 from countinghouse.marts.queries import dashboard_transaction_totals
 from countinghouse.operators import joins
+from countinghouse.operators.constraints import ConstraintViolation, require_primary_key
 from countinghouse.operators.dedupe import repeated_keys
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
@@ -167,3 +168,13 @@ def test_control_totals_count_ids_in_small_parts(spark, many_ids):
     assert most_rows_per_task(spark, lambda: rows.extend(rows_of(bronze_report(wh).drop("total_chars")))) < 10_000
     assert ("accounts", "account_id", 50_000, 0, 45_001) in rows
     assert ("accounts", "customer_id", 50_000, 50_000, 0) in rows
+
+
+def test_a_primary_key_is_checked_exactly_in_small_parts(spark, many_ids):
+    ids = materialize(many_ids.replace({"1": " ", "2": "a", "3": "A "}))
+
+    def check() -> None:
+        with pytest.raises(ConstraintViolation, match="missing in 1 rows and repeated in 5000$"):
+            require_primary_key(ids, "account_id")
+
+    assert most_rows_per_task(spark, check) < 10_000
