@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from countinghouse.incremental import queries as incremental
 from countinghouse.learning.anomalies import score_transactions
 from countinghouse.marts.queries import dashboard_transaction_totals
-from countinghouse.operators import joins
+from countinghouse.operators import dedupe, joins
 from countinghouse.operators.constraints import ConstraintViolation, require_primary_key
 from countinghouse.operators.dedupe import repeated_keys
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import queries
 from countinghouse.plans.load_reports import bronze_report, gold_report
+from countinghouse.plans.silver import clean_rows
 from countinghouse.plans.warehouse import Warehouse
 from countinghouse.quality.date_recovery import recovered_dates
 from countinghouse.quality.queries import quality_gate
@@ -178,3 +179,11 @@ def test_a_primary_key_is_checked_exactly_in_small_parts(spark, many_ids):
             require_primary_key(ids, "account_id")
 
     assert most_rows_per_task(spark, check) < 10_000
+
+
+def test_colliding_hashes_and_a_crowded_filter_change_no_clean_row(shuffling_spark, messy_dir, monkeypatch):
+    monkeypatch.setattr(dedupe, "HASH_BITS", 10)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 16)
+    wh = Warehouse.over_landed(shuffling_spark, messy_dir)
+    given = wh.bronze("transactions"), ENTITIES["transactions"], wh.ids("accounts")
+    assert rows_of(clean_rows(*given, sifted=True)) == rows_of(clean_rows(*given))
