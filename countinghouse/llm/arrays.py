@@ -90,13 +90,24 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, firsts, [*firsts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. The allocators would keep it for as long as the Python worker lives."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in `slices` by their `text`, so that a task's memory does not depend on Spark's batch size."""
     # Once a large block has been freed, the C allocator keeps NumPy's temporaries instead of mapping each anew.
     np.empty(24 << 20, np.uint8)
-    for batch in batches:
-        for rows in slices(batch["text"], max_bytes):
-            yield batch[rows]
+    # Arrow's own allocator keeps much of what is freed. Sharing NumPy's lets each reuse the other's, and return it all.
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from (batch[rows] for batch in batches for rows in slices(batch["text"], max_bytes))
+    finally:
+        pa.set_memory_pool(usual_pool)
+        release_memory()
 
 
 def text_function(prepare: Callable[[], Callable[[pa.Array], pa.Array]], result: str, text: Column | str) -> Column:

@@ -88,6 +88,8 @@ def _encode(texts: DataFrame, tokenizer_file: str, end_token: int) -> DataFrame:
             position = positions[-1]
             columns = {"doc_id": batch["doc_id"], "doc_tokens": counts, "position_in_part": positions[:-1], "ids": ids}
             yield from pa.table(columns).to_batches(max_chunksize=1000)
+            del batch, ids, columns
+        encoder.close()
 
     encoded = texts.mapInArrow(encode, "doc_id long, doc_tokens long, position_in_part long, ids binary")
     return encoded.withColumn("part", F.spark_partition_id())

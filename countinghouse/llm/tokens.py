@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, slices
+from countinghouse.llm.arrays import bounds_of, flat_bytes, from_bytes, release_memory, slices
 
 TOKEN_TYPE = np.dtype("<u4")
 # How byte-level tokenizers split a text before merging, and the bytes that their vocabularies spell as themselves.
@@ -39,6 +39,11 @@ class Encoder:
         ids = self._by_word(texts) if self._ranks else _encoded(texts.fill_null(""), self._text_ids)
         return pc.binary_join_element_wise(ids, self._end, b"")
 
+    def close(self) -> None:
+        """Free the tokenizer's tables. They are built again if more is encoded."""
+        self._tokenizer = self._merger = None
+        release_memory()
+
     def _text_ids(self, text: str) -> list[int]:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
@@ -57,6 +62,7 @@ class Encoder:
             )
         parts = [_cut_before_words(texts[rows]) for rows in slices(texts)]
         words = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
+        release_memory()
         ids_of = _encoded(words.dictionary, self._word_ids)
         joined, first = [], 0
         for part in parts:

@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from countinghouse.llm import queries
+from countinghouse.llm import arrays, queries
 from countinghouse.llm.packing import assemble_sequences, pack_documents
 from countinghouse.llm.tokens import Encoder
 from tests.llm.made_up import ODD_TEXTS, corpus, prose
@@ -80,3 +80,18 @@ def test_the_sample_is_packed_without_gaps(spark, sample_dir, sample_texts):
 
 def test_an_empty_table(spark):
     assert pack_documents(corpus(spark, []), queries.tokenizer_file(), end_token=1).collect() == []
+
+
+def test_a_task_takes_memory_that_can_be_returned_and_returns_it(monkeypatch):
+    usual, released = pa.default_memory_pool().backend_name, []
+    monkeypatch.setattr(arrays, "release_memory", lambda: released.append(pa.default_memory_pool().backend_name))
+    batches = arrays.small_batches([pa.record_batch({"text": ["a b"]})])
+    assert [pa.default_memory_pool().backend_name for _ in batches] == ["system"]
+    assert released == [usual]
+
+
+def test_a_closed_encoder_gives_the_same_ids():
+    encoder, texts = encoders()[1], pa.array(FRAGMENTS)
+    ids = encoder.encode(texts)
+    encoder.close()
+    assert encoder.encode(texts) == ids
