@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.text import folded, is_filled
 from countinghouse.operators.aggregate import stack, totals
+from countinghouse.operators.packed import MAX_PARTS, PART, join_packed
 from countinghouse.sources.scratch import materialize
 
 MATCH_ID = "match_id"
@@ -44,6 +45,12 @@ def in_small_parts(rows: DataFrame, *keys: str, sized_like: DataFrame) -> DataFr
     return rows.repartition(part_count(sized_like), *keys) if is_large(sized_like) else rows.repartition(*keys)
 
 
+def packed_part_count(*tables: DataFrame) -> int | None:
+    """In how many parts to shuffle rows of these tables as compressed blocks, or None where that would not pay."""
+    parts = max((part_count(table) for table in tables if is_large(table)), default=0)
+    return parts if 0 < parts <= MAX_PARTS else None
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table is within `spark.sql.autoBroadcastJoinThreshold`, judged without running it.
 
@@ -62,12 +69,15 @@ def lookup(
     spread_by: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    packed_parts: int | None = None,
 ) -> DataFrame:
     """Join `rows` ("left" or "inner") to a `table` that has one row per value of `on`.
 
     A table that passes the size check is broadcast. Beyond that the join is shuffled and busy keys are
     salted by `spread_by`, a column that tells the rows of one key apart. Finding busy keys takes a pass over
     the key columns; `keys_like` can name a cheaper DataFrame in which they are about as frequent.
+
+    With `packed_parts`, a shuffled join on one column moves compressed blocks; see `operators.packed`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
@@ -83,14 +93,19 @@ def lookup(
     salts = F.coalesce("_salts", F.lit(1))
     # The salt comes from the row's content, so a task that is run again sends each row to the same place.
     spread = salted(rows, F.pmod(F.xxhash64(spread_by), salts)).drop("_slot")
+    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    columns = [*on, *[name for name in (*rows.columns, *table.columns) if name not in on]]
+    if packed_parts and len(on) == 1:
+        part = F.pmod(F.xxhash64(*on, "_salt"), F.lit(packed_parts)).cast("int").alias(PART)
+        sides = spread.select(*rows.columns, part), copies.select(*table.columns, part)
+        return join_packed(*sides, on[0], how, packed_parts).select(columns)
     # Stating that the copies are unique lets Catalyst drop the whole lookup if no column of it is used.
-    copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1))).dropDuplicates(salted_key)
+    copies = copies.dropDuplicates(salted_key)
     theirs = {name: f"_their_{name}" for name in salted_key}
     # The slot of `rows` is computed on both sides of the shuffle, so that it need not travel with each of them.
     ours = [slot, *map(F.col, salted_key[1:])]
     matches = [own == F.col(other) for own, other in zip(ours, theirs.values(), strict=True)]
-    joined = spread.join(copies.withColumnsRenamed(theirs), matches, how)
-    return joined.select(*on, *[name for name in (*rows.columns, *table.columns) if name not in on])
+    return spread.join(copies.withColumnsRenamed(theirs), matches, how).select(columns)
 
 
 def _busy_slots(slots: DataFrame) -> DataFrame:
@@ -201,12 +216,15 @@ def lookup_id(
     spread_by: str,
     how: str = "left",
     keys_like: DataFrame | None = None,
+    packed_parts: int | None = None,
 ) -> DataFrame:
     """`lookup` a loosely spelled id in a table that has one row per `match_id`."""
     named = folded(id_column).alias("_named")
     rows, table = rows.select("*", named), table.withColumnRenamed(MATCH_ID, "_named")
     keys_like = None if keys_like is None else keys_like.select(named)
-    return lookup(rows, table, ["_named"], spread_by=spread_by, how=how, keys_like=keys_like).drop("_named")
+    return lookup(
+        rows, table, ["_named"], spread_by=spread_by, how=how, keys_like=keys_like, packed_parts=packed_parts
+    ).drop("_named")
 
 
 def flag_known(

@@ -7,21 +7,32 @@ earlier groups.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.operators.packed import PART, repartition_packed
 from countinghouse.sources.scratch import materialize
 
+# The bits of `monotonically_increasing_id` that count the rows of one partition.
+_PLACE_IN_PARTITION = 2**33 - 1
+
 
 def _rows_before(group: str) -> Column:
     return F.sum("_rows").over(Window.orderBy(group)) - F.col("_rows")
 
 
-def with_surrogate_key(df: DataFrame, name: str, natural_key: Column, bucket_digits: int = 3) -> DataFrame:
+def with_surrogate_key(
+    df: DataFrame, name: str, natural_key: Column, bucket_digits: int = 3, packed_parts: int | None = None
+) -> DataFrame:
     """Number the rows by the MD5 bucket of their unique `natural_key`, and then by that key.
 
     The numbers depend on the set of natural keys alone, so any cluster, partitioning or retry gives the same
     ones, and nothing runs until the result is used. A bucket is named by `bucket_digits` hex digits, so three give
     4,096. That bounds both the parallelism and the rows of the broadcast offsets; changing it changes every key.
+
+    With `packed_parts`, the rows are shuffled as compressed blocks and get the same numbers; see `operators.packed`.
     """
     bucket = F.substring(F.md5(natural_key), 1, bucket_digits)
+    if packed_parts:
+        part = F.shiftright(F.conv(bucket, 16, 10).cast("long") * packed_parts, 4 * bucket_digits).cast("int")
+        return _number_packed(df.withColumn(PART, part), name, packed_parts, _bucket=bucket, _natural=natural_key)
     sizes = df.groupBy(bucket.alias("_bucket")).agg(F.count("*").alias("_rows"))
     offsets = sizes.select("_bucket", _rows_before("_bucket").alias("_offset"))
     # The bucket and the natural key are computed again after the shuffle, so that they need not travel with each row.
@@ -35,6 +46,21 @@ def with_surrogate_key(df: DataFrame, name: str, natural_key: Column, bucket_dig
     )
 
 
+def _number_packed(df: DataFrame, name: str, parts: int, **order: Column) -> DataFrame:
+    """Number the rows by their `PART`, and then by the values in `order`."""
+    sizes = df.groupBy(PART).agg(F.count("*").alias("_rows"))
+    offsets = sizes.select(PART, _rows_before(PART).alias("_offset"))
+    return (
+        repartition_packed(df, parts)
+        .withColumns(order)
+        .sortWithinPartitions(*order)
+        .withColumn(name, F.monotonically_increasing_id().bitwiseAND(_PLACE_IN_PARTITION) + 1)
+        .join(F.broadcast(offsets), PART, "left")
+        .withColumn(name, F.col("_offset") + F.col(name))
+        .drop(PART, "_offset", *order)
+    )
+
+
 def with_ordered_key(df: DataFrame, name: str, natural_key: str) -> DataFrame:
     """Number the rows in ascending order of their unique `natural_key`.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from countinghouse.functions.dates import age_on, date_key
 from countinghouse.functions.text import upper
 from countinghouse.operators.cleanse import mask_invalid
-from countinghouse.operators.joins import MATCH_ID, is_large, lookup_id
+from countinghouse.operators.joins import MATCH_ID, is_large, lookup_id, packed_part_count
 from countinghouse.sources.scratch import materialize
 
 if TYPE_CHECKING:
@@ -91,19 +91,23 @@ def as_fact_rows(transactions: DataFrame) -> DataFrame:
 
 def fact_transactions(wh: Warehouse) -> DataFrame:
     """The dated transactions on known accounts. Each belongs to its account's customer, if that is known."""
+    owners = wh.gold("dim_account").select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
+    source = wh.nearest_stored("transactions")
 
-    def numbered(rows: DataFrame) -> DataFrame:
-        return wh.with_key(rows, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS)
+    def numbered(rows: DataFrame, parts: int | None = None) -> DataFrame:
+        return wh.with_key(rows, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS, parts)
 
-    def posted(rows: DataFrame) -> DataFrame:
-        owners = wh.gold("dim_account").select(upper("account_id").alias(MATCH_ID), "AccountKey", "CustomerKey")
-        keys_like = wh.nearest_stored("transactions")
-        return lookup_id(rows, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=keys_like)
+    def posted(rows: DataFrame, parts: int | None = None) -> DataFrame:
+        return lookup_id(
+            rows, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=source, packed_parts=parts
+        )
 
     # The rows that posting drops must not leave gaps in the numbers.
     is_numbered = "TransactionKey" in wh.numbered
     if "silver.transactions" in wh.stored or (is_numbered and is_large(wh.bronze("transactions"))):
-        return posted(numbered(as_fact_rows(wh.whole_silver("transactions")).where("is_valid_account")))
+        rows = as_fact_rows(wh.whole_silver("transactions")).where("is_valid_account")
+        parts = packed_part_count(source, owners)
+        return posted(numbered(rows.drop("transaction_date", "is_valid_account"), parts), parts)
     # The flag would cost a shuffle here, so posting finds those rows. Numbering reads twice, so they are stored first.
     rows = posted(as_fact_rows(wh.silver("transactions")).drop("is_valid_account"))
     return numbered(materialize(rows) if is_numbered else rows)

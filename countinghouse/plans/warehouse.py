@@ -175,8 +175,10 @@ class Warehouse:
             return self.gold(dimension).select(upper(ENTITIES[entity].id_column).alias(MATCH_ID), key)
         return self.with_key(self.ids(entity), key, MATCH_ID)
 
-    def with_key(self, rows: DataFrame, key: str, id_column: str, bucket_digits: int = 3) -> DataFrame:
+    def with_key(
+        self, rows: DataFrame, key: str, id_column: str, bucket_digits: int = 3, packed_parts: int | None = None
+    ) -> DataFrame:
         """Add the surrogate `key` to rows with a unique id."""
         if key in self.numbered:
-            return with_surrogate_key(rows, key, upper(id_column), bucket_digits)
+            return with_surrogate_key(rows, key, upper(id_column), bucket_digits, packed_parts)
         return rows.withColumn(key, upper(id_column))
