@@ -3,10 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from countinghouse.incremental.orphans import recover_orphan_transactions
 from countinghouse.operators import joins, packed
 from countinghouse.operators.keys import with_surrogate_key
+from countinghouse.plans.loads import load_gold, load_silver
+from countinghouse.plans.warehouse import Warehouse
+from countinghouse.sources.landed import read_landed
 from countinghouse.sources.scratch import materialize
-from tests.comparison import rows_of, stages_of
+from countinghouse.sources.store import TableStore
+from tests.comparison import assert_matches_sql, rows_of, stages_of, work_done
+from tests.made_up import write_landed
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +63,27 @@ def test_only_large_tables_with_few_enough_parts_are_packed(payments, monkeypatc
     assert joins.packed_part_count(payments) == joins.part_count(payments)
     monkeypatch.setattr(joins, "TASK_BYTES", 1)
     assert joins.packed_part_count(payments) is None
+
+
+def test_recovery_finds_late_accounts_beside_a_fact_that_is_never_shuffled_row_by_row(
+    shuffling_spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "LARGE_BYTES", 0)
+    accounts = [{"account_id": f"A{n}", "customer_id": "C1"} for n in range(50)]
+    paid = [
+        {"transaction_id": f"T{n}", "account_id": f"a{n % 50}", "transaction_date": "2024-05-06", "amount": "1"}
+        for n in range(3000)
+    ]
+    known = {"raw_customers": [{"customer_id": "C1"}], "raw_accounts": accounts[2:], "raw_transactions": paid}
+    folder = write_landed(tmp_path, {**known, "raw_account_updates": accounts[:1]})
+    wh, store = Warehouse.over_landed(shuffling_spark, folder), TableStore.temporary(shuffling_spark)
+    load_silver(store, wh, ["accounts", "transactions"])
+
+    def load_and_recover() -> None:
+        load_gold(store, wh.reading(store.snapshot()), ["fact_transactions"])
+        recovered = recover_orphan_transactions(store, read_landed(shuffling_spark, folder, "raw_account_updates"))
+        assert_matches_sql(recovered, folder, "recover_orphan_transactions")
+
+    assert max(shuffled for _, shuffled in work_done(shuffling_spark, load_and_recover)) < 500
+    keys = rows_of(store.snapshot()["gold.fact_transactions"], "TransactionKey")
+    assert sorted(keys) == [(key,) for key in range(1, 2941)]
