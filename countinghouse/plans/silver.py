@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from countinghouse.functions import text
 from countinghouse.functions.dates import parse_date
 from countinghouse.functions.numbers import in_range, parse_int, parse_money, parse_rate
+from countinghouse.operators.aggregate import stack
 from countinghouse.operators.cleanse import Rule
 from countinghouse.operators.dedupe import keep_first, sift_repeats
-from countinghouse.operators.joins import MATCH_ID, flag_known, is_large, key_counts, sift
+from countinghouse.operators.joins import (
+    MATCH_ID,
+    flag_known,
+    is_large,
+    packed_part_count,
+    sift,
+    split_by_frequency,
+    unknown_ids,
+)
 from countinghouse.schema import ENTITIES, TRANSACTIONS, Entity, silver_columns_of_type
 from countinghouse.sources.scratch import materialize
 
@@ -93,6 +102,15 @@ def flag_accounts(transactions: DataFrame, account_ids: DataFrame, raw: DataFram
     )
 
 
+def _flag_by_unknown_accounts(transactions: DataFrame, unknown: DataFrame, raw: DataFrame) -> DataFrame:
+    """Like `flag_accounts`, given all the `unknown` ids that are named, which tend to be far fewer than the known."""
+    parts = packed_part_count(raw, unknown)
+    flagged = flag_known(
+        transactions, "account_id", unknown, "_unknown", spread_by="transaction_id", keys_like=raw, packed_parts=parts
+    )
+    return flagged.withColumn("is_valid_account", F.isnotnull("account_id") & ~F.col("_unknown")).drop("_unknown")
+
+
 def clean_rows(
     raw: DataFrame,
     entity: Entity,
@@ -101,24 +119,25 @@ def clean_rows(
     *,
     sifted: bool = False,
 ) -> DataFrame:
-    """The `first_occurrences` of an extract. Transactions are flagged against the `account_ids`.
+    """The `first_occurrences` of an extract. Transactions are flagged against the `account_ids`, which may repeat.
 
     With `sifted`, a large extract is searched at once for repeated ids and unknown accounts, and only the rows that
     may have one are shuffled. That pays when all columns are needed.
     """
-
-    def compared(rows: DataFrame) -> DataFrame:
-        firsts = first_occurrences(rows, entity, date_formats=date_formats)
-        return flag_accounts(firsts, account_ids, rows) if entity is TRANSACTIONS else firsts
-
+    firsts_of = partial(first_occurrences, entity=entity, date_formats=date_formats)
     if not (sifted and is_large(raw)):
-        return compared(raw)
+        firsts = firsts_of(raw)
+        return flag_accounts(firsts, account_ids.distinct(), raw) if entity is TRANSACTIONS else firsts
     doubtful, plain = sift_repeats(raw.where(text.is_filled(entity.id_column)), text.folded(entity.id_column))
     if entity is TRANSACTIONS:
         account = text.folded("account_id")
-        unknown = key_counts(raw.select(account.alias(MATCH_ID))).join(account_ids, MATCH_ID, "left_anti")
-        strays, plain = sift(plain, account, unknown.select(MATCH_ID))
+        unknown = materialize(unknown_ids(raw.select(account.alias(MATCH_ID)), account_ids))
+        strays, plain = sift(plain, account, unknown)
         doubtful, plain = doubtful.union(strays), plain.withColumn("is_valid_account", F.lit(True))
+    doubtful = materialize(doubtful)
+    firsts = stack(map(firsts_of, split_by_frequency(doubtful, text.folded(entity.id_column))))
+    if entity is TRANSACTIONS:
+        firsts = _flag_by_unknown_accounts(firsts, unknown, doubtful)
     # Like a shuffle, the generator keeps Catalyst from copying the parsing into later filters.
     typed = typed_rows(plain, entity, date_formats).select(F.inline(F.array(F.struct("*"))))
-    return compared(materialize(doubtful)).unionByName(typed)
+    return firsts.unionByName(typed)

@@ -8,7 +8,7 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from countinghouse.functions.text import upper
-from countinghouse.operators.joins import MATCH_ID, distinct_ids, lookup_id
+from countinghouse.operators.joins import MATCH_ID, distinct_ids, lookup_id, match_ids
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans import gold, silver
 from countinghouse.schema import DIMENSIONS, ENTITIES, GOLD, GOLD_SOURCES, SILVER
@@ -107,7 +107,7 @@ class Warehouse:
     def _silver(self, entity: str, sifted: bool) -> DataFrame:
         if f"silver.{entity}" in self.stored:
             return self.stored[f"silver.{entity}"].selectExpr(*SILVER[entity])
-        account_ids = self.ids("accounts") if entity == "transactions" else None
+        account_ids = match_ids(self.nearest_stored("accounts"), "account_id") if entity == "transactions" else None
         rows = silver.clean_rows(self.bronze(entity), ENTITIES[entity], account_ids, self.date_formats, sifted=sifted)
         return rows.selectExpr(*SILVER[entity])
 

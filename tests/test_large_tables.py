@@ -181,6 +181,26 @@ def test_a_primary_key_is_checked_exactly_in_small_parts(spark, many_ids):
     assert most_rows_per_task(spark, check) < 10_000
 
 
+@pytest.mark.parametrize("accounts, ids", [(60_000, 100), (100, 30_000)])
+def test_cleaning_gives_no_task_many_accounts_or_repeated_rows(shuffling_spark, monkeypatch, accounts, ids):
+    monkeypatch.setattr(joins, "TASK_BYTES", 20_000)
+    # The filter's size is fixed, and shrinks here along with the tasks.
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    entity, rows = ENTITIES["transactions"], []
+    named = f"if(id < {ids}, concat('a', nullif(id, 0) * 2), 'A1')"
+    values = dict.fromkeys(entity.columns, "string(NULL)")
+    values |= {"transaction_id": f"string(id % {ids})", "account_id": named, "row_no": "id"}
+    raw = shuffling_spark.range(2 * ids, numPartitions=1).selectExpr(*values.values()).toDF(*values)
+    known = shuffling_spark.range(accounts, numPartitions=1).selectExpr("'A' || greatest(id, 2) AS account_id")
+    wh = Warehouse(shuffling_spark, {"bronze.transactions": materialize(raw), "bronze.accounts": materialize(known)})
+
+    def clean() -> None:
+        rows.extend(rows_of(wh.whole_silver("transactions"), "transaction_id", "is_valid_account"))
+
+    assert most_rows_per_task(shuffling_spark, clean) < 20_000
+    assert sorted(rows) == sorted((str(n), 0 < 2 * n < accounts) for n in range(ids))
+
+
 def test_colliding_hashes_and_a_crowded_filter_change_no_clean_row(shuffling_spark, messy_dir, monkeypatch):
     monkeypatch.setattr(dedupe, "HASH_BITS", 10)
     monkeypatch.setattr(joins, "FILTER_WORDS", 16)
