@@ -236,10 +236,15 @@ def lookup_id(
     how: str = "left",
     keys_like: DataFrame | None = None,
     packed_parts: int | None = None,
+    keep_id: bool = True,
 ) -> DataFrame:
-    """`lookup` a loosely spelled id in a table that has one row per `match_id`."""
+    """`lookup` a loosely spelled id in a table that has one row per `match_id`.
+
+    Without `keep_id` the result lacks `id_column`, which then need not be shuffled beside its matching form.
+    """
     named = folded(id_column).alias("_named")
     rows, table = rows.select("*", named), table.withColumnRenamed(MATCH_ID, "_named")
+    rows = rows if keep_id else rows.drop(id_column)
     keys_like = None if keys_like is None else keys_like.select(named)
     return lookup(
         rows, table, ["_named"], spread_by=spread_by, how=how, keys_like=keys_like, packed_parts=packed_parts

@@ -30,6 +30,7 @@ BUFFER_BYTES = 64 << 20
 BATCH_ROWS = 10_000
 # Among more parts than this, a buffer's blocks are too small to be worth their headers.
 MAX_PARTS = 4096
+_DICTIONARY = "RLE_DICTIONARY"
 
 
 def repartition_packed(rows: DataFrame, parts: int) -> DataFrame:
@@ -75,10 +76,13 @@ def _blocks(rows: DataFrame) -> DataFrame:
     """One `block` for each `PART` in each buffer of rows."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in _buffered(map(pa.table, batches)):
+        for some in _buffered(map(pa.table, filter(len, batches))):
             some, start = some.sort_by(PART), 0
-            for part, count in (entry.values() for entry in pc.value_counts(some[PART]).to_pylist()):
-                yield pa.record_batch({PART: pa.array([part], pa.int32()), "block": [_write(some.slice(start, count))]})
+            counts = pc.value_counts(some[PART]).to_pylist()
+            encodings = _smallest_encodings(some.slice(0, min(len(some) // len(counts), BATCH_ROWS)))
+            for part, count in (entry.values() for entry in counts):
+                block = _write(some.slice(start, count), encodings)
+                yield pa.record_batch({PART: pa.array([part], pa.int32()), "block": [block]})
                 start += count
 
     return rows.mapInArrow(pack, f"{PART} int, block binary")
@@ -97,9 +101,33 @@ def _buffered(pieces: Iterable[pa.Table]) -> Iterator[pa.Table]:
         yield pa.concat_tables(held)
 
 
-def _write(rows: pa.Table) -> bytes:
+def _smallest_encodings(typical: pa.Table) -> dict[str, str]:
+    """For each column, the encoding in which it takes the least room in a `typical` block. All are lossless."""
+
+    def smallest(name: str) -> str:
+        column = typical.select([name])
+        return min(_encodings_for(column[name].type), key=lambda encoding: len(_write(column, {name: encoding})))
+
+    return {field.name: smallest(field.name) for field in typical.schema if _encodings_for(field.type)}
+
+
+def _encodings_for(kind: pa.DataType) -> list[str]:
+    """The encodings worth trying on text and on what is stored as integers. Other types are written plainly."""
+    if pa.types.is_string(kind) or pa.types.is_large_string(kind):
+        return ["PLAIN", _DICTIONARY, "DELTA_BYTE_ARRAY"]
+    if pa.types.is_integer(kind) or pa.types.is_date(kind) or (pa.types.is_decimal(kind) and kind.precision <= 18):
+        return ["PLAIN", _DICTIONARY, "DELTA_BINARY_PACKED", "BYTE_STREAM_SPLIT"]
+    return []
+
+
+def _write(rows: pa.Table, encodings: dict[str, str]) -> bytes:
     block = pa.BufferOutputStream()
-    lean = {"use_dictionary": False, "write_statistics": False, "store_schema": False}
+    lean = {
+        "use_dictionary": [name for name, encoding in encodings.items() if encoding == _DICTIONARY],
+        "column_encoding": {name: encoding for name, encoding in encodings.items() if encoding != _DICTIONARY},
+        "write_statistics": False,
+        "store_schema": False,
+    }
     pq.write_table(rows, block, compression="zstd", store_decimal_as_integer=True, **lean)
     return block.getvalue().to_pybytes()
 

@@ -98,9 +98,8 @@ def fact_transactions(wh: Warehouse) -> DataFrame:
         return wh.with_key(rows, "TransactionKey", "transaction_id", TRANSACTION_BUCKET_DIGITS, parts)
 
     def posted(rows: DataFrame, parts: int | None = None) -> DataFrame:
-        return lookup_id(
-            rows, "account_id", owners, how="inner", spread_by="transaction_id", keys_like=source, packed_parts=parts
-        )
+        spreading = {"spread_by": "transaction_id", "keys_like": source, "packed_parts": parts}
+        return lookup_id(rows, "account_id", owners, how="inner", keep_id=False, **spreading)
 
     # The rows that posting drops must not leave gaps in the numbers.
     is_numbered = "TransactionKey" in wh.numbered

@@ -8,6 +8,7 @@ from countinghouse.operators import joins, packed
 from countinghouse.operators.keys import with_surrogate_key
 from countinghouse.plans.loads import load_gold, load_silver
 from countinghouse.plans.warehouse import Warehouse
+from countinghouse.schema import GOLD, SILVER
 from countinghouse.sources.landed import read_landed
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.store import TableStore
@@ -57,6 +58,52 @@ def test_a_packed_lookup_equals_a_join_and_spreads_a_busy_key(shuffling_spark, p
     assert all(count < 12_000 for _, count in found.groupBy(F.spark_partition_id()).count().collect())
 
 
+def test_labels_and_running_numbers_take_little_more_room_than_their_information(spark, monkeypatch):
+    monkeypatch.setattr(packed, "BUFFER_BYTES", 1 << 24)
+    channel = "elt(int(pmod(xxhash64(id), 4)) + 1, 'Online', 'Branch', 'ATM', 'Mobile App') AS channel"
+    table = spark.range(40_000, numPartitions=1).selectExpr("id", channel, f"int(id % 2) AS {packed.PART}")
+    rows, shuffled = rows_and_bytes(packed.repartition_packed(table, 2))
+    assert rows == rows_of(table)
+    assert shuffled < len(rows) / 2
+
+
+def test_blocks_keep_values_unlike_those_that_their_encodings_were_chosen_on(spark):
+    values = [
+        "if(id % 2 = 0, 9223372036854775807 - id, -9223372036854775807 + id)",
+        "tinyint(id % 256 - 128)",
+        "CAST(xxhash64(id) % 999999999999999999 AS decimal(18,0))",
+        "CAST(xxhash64(id) AS decimal(38,4))",
+        "date_add(DATE'1500-01-01', int(id * 100))",
+        "repeat('é', int(id % 40))",
+        "id / 7",
+        "id % 3 = 0",
+        "array(id, NULL)",
+    ]
+    columns = [f"if(id % 1000 >= 500, {value}, NULL) AS value_{n}" for n, value in enumerate(values)]
+    table = spark.range(6000, numPartitions=1).selectExpr(*columns, f"int(id % 1500 DIV 500) AS {packed.PART}")
+    assert rows_of(packed.repartition_packed(table, 3)) == rows_of(table)
+
+
+def test_a_transaction_takes_its_account_id_through_each_shuffle_once(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(joins, "LARGE_BYTES", 0)
+    # The account ids are made up, and so long that they outweigh all the rest.
+    count, id_bytes = 2000, 512
+    long_id = " || ".join(f"upper(sha2(string(id * 8 + {n}), 512))" for n in range(8))
+
+    def stored(columns, **values):
+        values["account_id"] = long_id
+        typed = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items()]
+        return materialize(shuffling_spark.range(count, numPartitions=1).selectExpr(*typed))
+
+    paid = stored(SILVER["transactions"], transaction_id="id", transaction_date="'2024-05-06'", is_valid_account="true")
+    accounts = stored(GOLD["dim_account"], AccountKey="id")
+    wh = Warehouse(shuffling_spark, {"silver.transactions": paid, "gold.dim_account": accounts})
+    rows, shuffled = rows_and_bytes(wh.gold("fact_transactions").select("AccountKey"))
+    assert sorted(rows) == [(key,) for key in range(count)]
+    # Once to number the transactions, once to link them, and once with the accounts.
+    assert shuffled // (count * id_bytes) == 3
+
+
 def test_only_large_tables_with_few_enough_parts_are_packed(payments, monkeypatch):
     assert joins.packed_part_count(payments) is None
     monkeypatch.setattr(joins, "LARGE_BYTES", 0)
